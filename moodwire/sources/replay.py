@@ -1,0 +1,38 @@
+"""Deliver a stored table to a stream in order, for jobs whose result depends on arrival order."""
+
+from collections.abc import Iterator
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from moodwire.stores import files
+
+DELIVERIES = 2
+
+
+def deliver_in_order(
+    table: DataFrame, order: str, landing: str, deliveries: int = DELIVERIES
+) -> Iterator[int]:
+    """Append the table to the folder ``landing`` in consecutive ranges of a non-null column.
+
+    Yields the number of each delivery once it has landed, so that the caller can let its stream
+    catch up. Ranges are about equally large, and each is a pruned scan without a shuffle. Rows up
+    to the greatest value that has landed before are not delivered again.
+    """
+    spark = table.sparkSession
+    position = F.col(order)
+    if files.exists(spark, landing):
+        landed = spark.read.schema(table.schema).parquet(landing).agg(F.max(order)).first()[0]
+        if landed is not None:
+            table = table.filter(position > landed)
+
+    shares = [number / deliveries for number in range(1, deliveries + 1)]
+    ends = table.agg(F.percentile_approx(order, shares, 100)).first()[0]
+    for number in range(deliveries):
+        part = table
+        if ends and number > 0:
+            part = part.filter(position > ends[number - 1])
+        if ends and number < deliveries - 1:
+            part = part.filter(position <= ends[number])
+        part.write.mode("append").parquet(landing)
+        yield number
