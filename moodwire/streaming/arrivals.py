@@ -1,0 +1,30 @@
+"""Recognising a comment the first time that it arrives."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from moodwire.functions.text import is_filled
+
+
+def first_arrivals(stream: DataFrame, columns: Sequence[Column | str]) -> DataFrame:
+    """Emit ``columns`` of each id's row with the lowest ``seq``, once; for update mode.
+
+    The stream must be in ``seq`` order from batch to batch. Rows without an id are left out.
+
+    ``dropDuplicates`` would keep an arbitrary row of the batch and shuffle every copy of a hot id.
+    This aggregate combines them first. An id is new exactly if all its rows so far carry one batch
+    timestamp, since update mode emits only ids that the present batch holds.
+    """
+    return (
+        stream.filter(is_filled("id"))
+        .withColumn("batch_time", F.current_timestamp())
+        .groupBy("id")
+        .agg(
+            F.min_by(F.struct(*columns), "seq").alias("first"),
+            (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
+        )
+        .filter("is_new")
+        .select("first.*")
+    )
