@@ -35,6 +35,11 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if fits_broadcast(rows) else rows.hint("merge")
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's guess at the size, which for a scan is about its share of the files."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Deal a small scan out to all cores ahead of costly per-row work.
 
@@ -43,6 +48,6 @@ def spread(rows: DataFrame) -> DataFrame:
     """
     if rows.isStreaming:
         return rows
-    estimate = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    estimate = estimated_bytes(rows)
     tasks = min(estimate // _BYTES_WORTH_A_TASK, rows.sparkSession.sparkContext.defaultParallelism)
     return rows.repartition(tasks) if tasks > 1 and estimate <= _CHEAP_SHUFFLE_BYTES else rows

@@ -1,38 +1,65 @@
 """Deliver a stored table to a stream in order, for jobs whose result depends on arrival order."""
 
+import math
+import uuid
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from moodwire import settings
+from moodwire.operators.sizing import estimated_bytes
+from moodwire.schemas import TIME
 from moodwire.stores import files
 
-DELIVERIES = 2
 
+class Replay:
+    """Lands a table in ``folder`` in consecutive ranges of ``order``, a non-null number or time.
 
-def deliver_in_order(
-    table: DataFrame, order: str, landing: str, deliveries: int = DELIVERIES
-) -> Iterator[int]:
-    """Append the table to the folder ``landing`` in consecutive ranges of a non-null column.
-
-    Yields the number of each delivery once it has landed, so that the caller can let its stream
-    catch up. Ranges are about equally large, and each is a pruned scan without a shuffle. Rows up
-    to the greatest value that has landed before are not delivered again.
+    Rows up to the greatest value that has landed before are not delivered again, so a job that is
+    run once more gets only what has been added since.
     """
-    spark = table.sparkSession
-    position = F.col(order)
-    if files.exists(spark, landing):
-        landed = spark.read.schema(table.schema).parquet(landing).agg(F.max(order)).first()[0]
-        if landed is not None:
-            table = table.filter(position > landed)
-
-    shares = [number / deliveries for number in range(1, deliveries + 1)]
-    ends = table.agg(F.percentile_approx(order, shares, 100)).first()[0]
-    for number in range(deliveries):
-        part = table
-        if ends and number > 0:
-            part = part.filter(position > ends[number - 1])
-        if ends and number < deliveries - 1:
-            part = part.filter(position <= ends[number])
-        part.write.mode("append").parquet(landing)
-        yield number
+
+    def __init__(self, table: DataFrame, order: str, folder: str):
+        self._table = table
+        self._spark = table.sparkSession
+        self._folder = folder
+        self._landed = f"{folder}/landed"
+        is_time = table.schema[order].dataType == TIME
+        self._position = F.unix_micros(order) if is_time else F.col(order)
+
+    def deliveries_needed(self) -> int:
+        """Enough deliveries for each to make a micro-batch of ordinary size; at least two."""
+        by_size = math.ceil(estimated_bytes(self._table) / settings.batch_bytes(self._spark))
+        return max(2, min(by_size, len(self._table.inputFiles())))
+
+    def stream(self, **options: object) -> DataFrame:
+        """What has landed. The files of one delivery are in no order, so a batch takes them all."""
+        reader = self._spark.readStream.schema(self._table.schema).options(**options)
+        return reader.parquet(f"{self._landed}/*")
+
+    def deliver(self, deliveries: int) -> Iterator[int]:
+        """Stage the table in one pass without a shuffle, then land one range at each step."""
+        run = uuid.uuid4().hex
+        staged = f"{self._folder}/staged/{run}"
+        pending = self._pending()
+        numbered = pending.withColumn("delivery", self._delivery_no(pending, deliveries))
+        numbered.write.partitionBy("delivery").parquet(staged)
+        for number in range(deliveries):
+            source = f"{staged}/delivery={number}"
+            if files.exists(self._spark, source):
+                files.move(self._spark, source, f"{self._landed}/{run}-{number}")
+            yield number
+
+    def _pending(self) -> DataFrame:
+        if not files.children(self._spark, self._landed):
+            return self._table
+        landed = self._spark.read.schema(self._table.schema).parquet(f"{self._landed}/*")
+        return self._table.filter(self._position > landed.agg(F.max(self._position)).first()[0])
+
+    def _delivery_no(self, rows: DataFrame, deliveries: int) -> Column:
+        """Numbers ranges that hold about equally many rows."""
+        shares = [number / deliveries for number in range(1, deliveries + 1)]
+        ends = rows.agg(F.percentile_approx(self._position, shares, 10 * deliveries)).first()[0]
+        cuts = F.lit((ends or [])[:-1]).cast("array<bigint>")
+        return F.size(F.filter(cuts, lambda cut: cut < self._position))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from moodwire.operators.columns import with_costly_column
 from moodwire.operators.sizing import spread
 from moodwire.schemas import INPUT_TABLES
-from moodwire.sources.tables import read_table
+from moodwire.sources.tables import read_table, table_path
 from moodwire.stores import files
 from moodwire.stores.batches import no_rows
 
@@ -72,6 +72,6 @@ def snapshot_records(snapshot_files: DataFrame) -> DataFrame:
 
 def snapshot_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the saved CSV snapshot in either header layout; a missing snapshot is an empty one."""
-    if files.exists(spark, f"{data_dir}/snapshot_files.parquet"):
+    if files.exists(spark, table_path(data_dir, "snapshot_files")):
         return snapshot_records(read_table(spark, data_dir, "snapshot_files"))
     return snapshot_records(no_rows(spark, INPUT_TABLES["snapshot_files"]))

@@ -1,7 +1,6 @@
 """The input tables in a data folder, each a Parquet file or folder called ``<name>.parquet``."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from moodwire import schemas, settings
 from moodwire.functions.text import is_filled
@@ -9,23 +8,23 @@ from moodwire.operators.ranking import earliest_per_key, latest_per_key
 from moodwire.stores import files
 
 
+def table_path(data_dir: str, name: str) -> str:
+    """Where an input table lies."""
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read an input table with its declared schema."""
-    return spark.read.schema(schemas.INPUT_TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.schema(schemas.INPUT_TABLES[name]).parquet(table_path(data_dir, name))
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Follow an input table from its beginning, taking its files as they arrive."""
-    return stream_files(spark, f"{data_dir}/{name}.parquet", schemas.INPUT_TABLES[name])
-
-
-def stream_files(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Follow a Parquet file or folder in micro-batches of bounded size."""
+    """Follow an input table from its beginning, in micro-batches of bounded size."""
+    path = table_path(data_dir, name)
     if files.is_file(spark, path):
         # The file source takes folders and patterns, so a single file is given as a pattern.
-        folder, _, name = path.rpartition("/")
-        path = f"{folder}/{{{name}}}"
-    reader = spark.readStream.schema(schema)
+        path = table_path(data_dir, "{" + name + "}")
+    reader = spark.readStream.schema(schemas.INPUT_TABLES[name])
     return reader.option("maxBytesPerTrigger", settings.batch_bytes(spark)).parquet(path)
 
 

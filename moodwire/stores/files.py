@@ -32,6 +32,14 @@ def children(spark: SparkSession, path: str) -> list[str]:
     return [entry[:-1] for entry in listing.split(f"{system.makeQualified(location)}/")[1:]]
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a folder that this run made its final name."""
+    system, old = _locate(spark, source)
+    _, new = _locate(spark, target)
+    if not (system.mkdirs(new.getParent()) and system.rename(old, new)):
+        raise OSError(f"could not move {source} to {target}")
+
+
 def remove(spark: SparkSession, path: str) -> None:
     """Remove a folder that this run made."""
     system, location = _locate(spark, path)

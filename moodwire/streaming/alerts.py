@@ -74,5 +74,6 @@ class NegativeAlerts(StreamJob):
 def stream_negative_alerts(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
     """Alert once per article when at least five comments are in and three fifths are negative."""
     job = NegativeAlerts(spark, job_home(spark, home))
-    job.run_in_order((read_table(spark, data_dir, "master_log"), "seq"))
+    writes = read_table(spark, data_dir, "master_log")
+    job.run_in_order((writes.select("seq", "id", "article_url", "created_at", "sentiment"), "seq"))
     return job.alerts.read()

@@ -6,8 +6,8 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
 from moodwire.schemas import SIGHTING
-from moodwire.sources.replay import deliver_in_order
-from moodwire.sources.tables import read_table
+from moodwire.sources.replay import Replay
+from moodwire.sources.tables import read_table, table_path
 from moodwire.stores.batches import Batch, BatchTable
 from moodwire.streaming.job import StreamJob
 from moodwire.workspace import job_home
@@ -65,9 +65,13 @@ def stream_resume(
 ) -> DataFrame:
     """Archive the comment stream across a stop in mid-batch, losing and repeating nothing."""
     home = job_home(spark, home)
-    landing = f"{home}/landing/{Archiver.name}"
-    for _ in deliver_in_order(read_table(spark, data_dir, "raw_comments"), "seq", landing, batches):
-        pass
-    landed_files = len(spark.read.schema(SIGHTING).parquet(landing).inputFiles())
-    reader = spark.readStream.option("maxFilesPerTrigger", max(1, landed_files // batches))
-    return recovery_drill(reader.schema(SIGHTING).parquet(landing), home, stop_after)
+    sightings = read_table(spark, data_dir, "raw_comments")
+    files_per_batch = len(sightings.inputFiles()) // batches
+    if files_per_batch:
+        reader = spark.readStream.schema(SIGHTING).option("maxFilesPerTrigger", files_per_batch)
+        return recovery_drill(reader.parquet(table_path(data_dir, "raw_comments")), home, stop_after)
+
+    # A batch holds whole files, so a table with too few of them is cut up first.
+    replay = Replay(sightings, "seq", f"{home}/replay/{Archiver.name}")
+    list(replay.deliver(batches))
+    return recovery_drill(replay.stream(maxFilesPerTrigger=1), home, stop_after)

@@ -67,5 +67,6 @@ class ChangeFeed(StreamJob):
 def stream_comment_changes(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
     """Reduce the stream of sightings to the moments at which a comment is new or has changed."""
     job = ChangeFeed(spark, job_home(spark, home))
-    job.run_in_order((read_table(spark, data_dir, "raw_comments"), "seq"))
+    sightings = read_table(spark, data_dir, "raw_comments")
+    job.run_in_order((sightings.select("seq", "id", "comment_text", "topic", "score"), "seq"))
     return job.changes.read()

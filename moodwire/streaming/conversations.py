@@ -77,5 +77,6 @@ class Conversations(StreamJob):
 def stream_conversations(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
     """Group each article's newly seen comments into bursts, split by over two quiet hours."""
     job = Conversations(spark, job_home(spark, home))
-    job.run_in_order((read_table(spark, data_dir, "raw_comments"), "seq"))
+    sightings = read_table(spark, data_dir, "raw_comments")
+    job.run_in_order((sightings.select("seq", "id", "article_url", "created_at"), "seq"))
     return job.bursts()

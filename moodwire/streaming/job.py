@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from moodwire.session import recommended_settings
-from moodwire.sources.replay import deliver_in_order
-from moodwire.sources.tables import stream_files
+from moodwire.sources.replay import Replay
 from moodwire.stores.batches import Batch
 
 
@@ -59,11 +58,13 @@ class StreamJob(ABC):
 
     def run_in_order(self, *tables: tuple[DataFrame, str]) -> None:
         """Stream each (table, column) in the order of that column, restarting at each delivery."""
-        landings = [f"{self.home}/landing/{self.name}/{order}" for _, order in tables]
-        deliveries = [deliver_in_order(*table, path) for table, path in zip(tables, landings)]
-        schemas = [rows.schema for rows, _ in tables]
-        for _ in zip(*deliveries):
-            self.run(*(stream_files(self.spark, *source) for source in zip(landings, schemas)))
+        replays = [
+            Replay(table, order, f"{self.home}/replay/{self.name}/{number}")
+            for number, (table, order) in enumerate(tables)
+        ]
+        deliveries = max(replay.deliveries_needed() for replay in replays)
+        for _ in zip(*(replay.deliver(deliveries) for replay in replays)):
+            self.run(*(replay.stream() for replay in replays))
 
     def _on_batch(self, rows: DataFrame, number: int) -> None:
         # Batch numbers restart with a new progress folder; so does this id.
