@@ -26,6 +26,7 @@ _SERVICES = {
 
 _OPTION_HELP = {
     "home": "folder for the job's tables and progress; reuse it to resume (default: a new one)",
+    "model": "deployed, network, or the folder of a model that a training job has saved",
     "clock": "ISO time to stamp on stored rows (default: now)",
     "every": "keep running and look for input every so many seconds",
     "sql": "query over the views comments and comment_log",

@@ -6,8 +6,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A word ends at a space, a tab, a line feed or any ASCII punctuation but the apostrophe.
-_WORD_BREAKS = " \t\n" + string.punctuation.replace("'", "")
-_WORD = "[^" + "".join(f"\\x{ord(mark):02x}" for mark in _WORD_BREAKS) + "]+"
+WORD_BREAKS = " \t\n" + string.punctuation.replace("'", "")
+_WORD = "[^" + "".join(f"\\x{ord(mark):02x}" for mark in WORD_BREAKS) + "]+"
 
 # The look-behind tries each inner run of white space once, which keeps the scan linear.
 _SPACE = r"[\s\x1c-\x1f]"

@@ -89,7 +89,7 @@ class BayesModel:
         def add_up(likelihoods: Ragged) -> Ragged:
             return Ragged.from_matrix(likelihoods.sums() + priors)
 
-        scored = self._lexicon.apply(rows, words(text), add_up, "_scores")
+        scored = self._lexicon.apply(rows, text, add_up, "_scores")
         winner = best_label(F.col("_scores"), list(self._priors), TIE_SLACK)
         return scored.withColumn(into, winner).drop("_scores")
 

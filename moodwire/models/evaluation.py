@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from moodwire.functions.labels import LABELS
 from moodwire.models import Labeller
 from moodwire.models.examples import usable
-from moodwire.models.linear import deployed_model
+from moodwire.models.saved import DEPLOYED, open_model
 from moodwire.operators.sizing import spread
 from moodwire.sources.tables import read_current_comments, read_table
 
@@ -50,12 +50,12 @@ def label_changes(comments: DataFrame, model: Labeller) -> DataFrame:
     )
 
 
-def evaluate_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure the deployed model against hand labels: precision, recall and F1 per class."""
+def evaluate_model(spark: SparkSession, data_dir: str, model: str = DEPLOYED) -> DataFrame:
+    """Measure a model against hand labels: precision, recall and F1 per class."""
     examples = spread(usable(read_table(spark, data_dir, "labelled_comments")))
-    return class_report(examples, deployed_model(spark, data_dir))
+    return class_report(examples, open_model(spark, data_dir, model))
 
 
-def relabel_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show per topic how the deployed model would change the stored labels, before a replay."""
-    return label_changes(read_current_comments(spark, data_dir), deployed_model(spark, data_dir))
+def relabel_drift(spark: SparkSession, data_dir: str, model: str = DEPLOYED) -> DataFrame:
+    """Show per topic how a model would change the stored labels, before a replay."""
+    return label_changes(read_current_comments(spark, data_dir), open_model(spark, data_dir, model))

@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodwire.functions.labels import LABELS, best_label
-from moodwire.functions.text import words
 from moodwire.models.vocabulary import INPUT_LENGTH, PADDING_ID
 from moodwire.operators.lexicon import Lexicon
 from moodwire.operators.ragged import Ragged
@@ -36,7 +35,7 @@ class LinearModel:
             read = weights.last(INPUT_LENGTH)
             return Ragged.from_matrix(read.sums() + np.outer(INPUT_LENGTH - read.lengths, padding))
 
-        scored = self._lexicon.apply(rows, words(text), add_up, "class_scores")
+        scored = self._lexicon.apply(rows, text, add_up, "class_scores")
         return scored.withColumn("sentiment", best_label(F.col("class_scores")))
 
     def label(self, rows: DataFrame, text: str) -> DataFrame:

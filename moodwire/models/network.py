@@ -5,13 +5,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodwire.functions.labels import LABELS, best_label
-from moodwire.functions.text import words
 from moodwire.models.vocabulary import INPUT_LENGTH, PADDING_ID
 from moodwire.operators.lexicon import Lexicon
 from moodwire.operators.ragged import Ragged
 from moodwire.operators.sizing import spread
 from moodwire.sources.tables import read_table
 
+NETWORK_TABLES = ("tokenizer_words", "token_weights", "network_layers")
 LAYERS = ("recurrent", "dense", "bias")
 
 
@@ -66,7 +66,7 @@ class RecurrentModel:
             states = _final_states(embeddings.last(INPUT_LENGTH), padding, recurrent)
             return Ragged.from_matrix(softmax(states @ dense + bias))
 
-        scored = self._lexicon.apply(rows, words(text), forward, "probabilities")
+        scored = self._lexicon.apply(rows, text, forward, "probabilities")
         return scored.withColumn("sentiment", best_label(F.col("probabilities")))
 
     def label(self, rows: DataFrame, text: str) -> DataFrame:
@@ -76,8 +76,7 @@ class RecurrentModel:
 
 def saved_network(spark: SparkSession, data_dir: str) -> RecurrentModel:
     """The network saved in a data folder."""
-    names = ("tokenizer_words", "token_weights", "network_layers")
-    return RecurrentModel(*(read_table(spark, data_dir, name) for name in names))
+    return RecurrentModel(*(read_table(spark, data_dir, name) for name in NETWORK_TABLES))
 
 
 def score_with_network(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,8 +29,8 @@ from moodwire.workspace import cached, job_home
 log = logging.getLogger(__name__)
 
 WIDTH = 8
-_MINIBATCH = 32
 _EXAMPLES_PER_TASK = 4000
+_UPDATES_PER_EPOCH = 200
 
 
 def unpack(weights: np.ndarray) -> list[np.ndarray]:
@@ -78,7 +78,7 @@ def loss_and_gradient(
 
 
 def _local_epoch(
-    shared: np.ndarray, batches: Iterator[pa.RecordBatch], rate: float, seed: int
+    shared: np.ndarray, batches: Iterator[pa.RecordBatch], rate: float, minibatch: int, seed: int
 ) -> np.ndarray:
     """One partition's summed loss, followed by its weight change times its number of examples."""
     weights, mean, square = shared.copy(), np.zeros_like(shared), np.zeros_like(shared)
@@ -86,9 +86,10 @@ def _local_epoch(
     for batch in batches:
         token_ids = batch["token_ids"].flatten().to_numpy().reshape(-1, INPUT_LENGTH)
         classes = batch["class_no"].to_numpy()
-        order = random.permutation(len(batch))
-        for start in range(0, len(batch), _MINIBATCH):
-            picked = order[start : start + _MINIBATCH]
+        # Texts of similar length go together, so that one long text does not hold up short ones.
+        order = np.lexsort([random.random(len(batch)), np.count_nonzero(token_ids, axis=1)])
+        for start in random.permutation(range(0, len(batch), minibatch)):
+            picked = order[start : start + minibatch]
             loss, gradient = loss_and_gradient(weights, token_ids[picked], classes[picked])
             updates += 1
             mean += 0.1 * (gradient - mean)
@@ -112,13 +113,14 @@ def fit_network(
 
     size = examples.count()
     tasks = max(1, min(size // _EXAMPLES_PER_TASK, settings.shuffle_partitions(spark)))
+    minibatch = min(max(32, size // tasks // _UPDATES_PER_EPOCH), 512)
     mixed = examples.repartition(tasks, "example_id").sortWithinPartitions(F.xxhash64("example_id"))
     encoded = Tokenizer(spark.createDataFrame(row_numbers)).encode(mixed, "comment_text")
 
     weights = initial_weights(len(tokens) + 1, seed)
     with cached(encoded.select("token_ids", class_no("sentiment").alias("class_no"))) as rows:
         for epoch in range(1, epochs + 1 if size else 0):
-            local_epoch = partial(_local_epoch, rate=rate, seed=seed + epoch)
+            local_epoch = partial(_local_epoch, rate=rate, minibatch=minibatch, seed=seed + epoch)
             means = sum_over_partitions(rows, weights, local_epoch, weights.size + 1) / size
             weights = weights + means[1:]
             log.info("epoch %d of %d: training loss %.4f", epoch, epochs, means[0])

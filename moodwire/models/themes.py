@@ -27,10 +27,11 @@ THEMES = record(
     main_topic_share=DOUBLE,
 )
 
+_LEAST_MINIBATCH = 2000
 
-def _content_words(texts: DataFrame, size: int, max_share: float) -> list[str]:
-    """The most widely used words, without those so common that they tell themes apart no more."""
-    ceiling = max(2, max_share * texts.count())
+
+def _content_words(texts: DataFrame, size: int, ceiling: float) -> list[str]:
+    """The most widely used words, without those too common to tell themes apart."""
     usage = texts.select(F.explode("words").alias("word")).groupBy("word").count()
     content = usage.filter(F.col("count").between(2, ceiling))
     return [row.word for row in content.orderBy(F.desc("count"), "word").limit(size).collect()]
@@ -61,14 +62,16 @@ def find_themes(
             "id", "topic", "score", "sentiment", "words"
         )
     )
-    vocabulary = _content_words(texts, vocabulary_size, max_share)
+    size = texts.count()
+    vocabulary = _content_words(texts, vocabulary_size, max(2, max_share * size))
     if not vocabulary:
         return no_rows(comments.sparkSession, THEMES)
     counter = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features")
     counted = counter.transform(texts)
-    model = LDA(
-        k=themes, maxIter=iterations, seed=seed, subsamplingRate=0.25, learningOffset=1.0
-    ).fit(counted)
+    # The minibatches add up to one pass over a large input, and to several over a small one.
+    rate = min(1.0, max(1 / iterations, _LEAST_MINIBATCH / size))
+    lda = LDA(k=themes, maxIter=iterations, subsamplingRate=rate, learningOffset=1.0, seed=seed)
+    model = lda.fit(counted)
 
     mixture = vector_to_array("topicDistribution")
     strongest = F.array_position("mixture", F.array_max("mixture")).cast("int")

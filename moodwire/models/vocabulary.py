@@ -1,6 +1,6 @@
 """The vocabulary that training and scoring share, and the model input made from it."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from moodwire.functions.text import words
@@ -25,15 +25,15 @@ class Tokenizer:
     def __init__(self, vocabulary: DataFrame):
         self._lexicon = Lexicon(vocabulary.withColumn("vector", F.array("token_id")), width=1)
 
-    def known_ids(self, rows: DataFrame, word_list: Column, into: str) -> DataFrame:
-        """Add the ids of all known words of ``word_list``, in order."""
-        return self._lexicon.apply(rows, word_list, lambda ids: ids, into)
+    def known_ids(self, rows: DataFrame, text: str, into: str) -> DataFrame:
+        """Add the ids of all known words in the column ``text``, in order."""
+        return self._lexicon.apply(rows, text, lambda ids: ids, into)
 
     def encode(self, rows: DataFrame, text: str) -> DataFrame:
         """Add ``known_words`` and the padded model input ``token_ids``."""
         padding = F.array_repeat(F.lit(PADDING_ID).cast("bigint"), INPUT_LENGTH - F.size("_ids"))
         padded = F.slice(F.concat(padding, "_ids"), -INPUT_LENGTH, INPUT_LENGTH)
-        encoded = self.known_ids(rows, words(text), "_ids")
+        encoded = self.known_ids(rows, text, "_ids")
         return encoded.withColumns({"known_words": F.size("_ids"), "token_ids": padded}).drop("_ids")
 
 
@@ -62,11 +62,11 @@ def most_frequent_words(rows: DataFrame, text: str, size: int = VOCABULARY_SIZE)
 
 def daily_coverage(comments: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     """Per UTC day, the words that the vocabulary misses and the comments a model cannot read whole."""
-    split = with_costly_column(comments, "words", words("user_comment"))
     known = F.size("known_ids")
-    all_words, unknown_words = F.sum(F.size("words")), F.sum(F.size("words") - known)
+    all_words = F.sum(F.size(words("user_comment")))
+    unknown_words = all_words - F.sum(known)
     return (
-        tokenizer.known_ids(split, F.col("words"), "known_ids")
+        tokenizer.known_ids(comments, "user_comment", "known_ids")
         .groupBy(utc_day("created_at").alias("seen_day"))
         .agg(
             F.count("*").alias("comments"),

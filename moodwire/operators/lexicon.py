@@ -8,12 +8,25 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from moodwire.functions.text import digest
+from moodwire.functions.text import WORD_BREAKS, digest, or_empty, words
 from moodwire.operators.ragged import Ragged
 from moodwire.operators.sizing import fits_broadcast
 
 Combine = Callable[[Ragged], Ragged]
 
+_BREAKS_TO_SPACES = bytes.maketrans(WORD_BREAKS.encode(), b" " * len(WORD_BREAKS))
+
+
+def _split(texts: pa.Array) -> pa.ListArray:
+    """Split a batch of texts at every word break, leaving empty pieces between adjacent ones.
+
+    All breaks are ASCII, so they can be replaced in the UTF-8 bytes of the whole batch at once.
+    """
+    nulls, offsets, data = texts.buffers()
+    buffers = [nulls, offsets, pa.py_buffer(bytes(data or b"").translate(_BREAKS_TO_SPACES))]
+    spaced = pa.Array.from_buffers(texts.type, len(texts), buffers, offset=texts.offset)
+    return pc.split_pattern(spaced, " ")
+
 
 class Lexicon:
     """A table of ``(word, vector)`` with unique words and ``width`` numbers per vector.
@@ -24,7 +37,7 @@ class Lexicon:
     """
 
     def __init__(self, entries: DataFrame, width: int):
-        self._entries = entries.select("word", "vector")
+        self._entries = entries.filter(F.col("word") != "").select("word", "vector")
         self._width = width
         self._vector_type = entries.schema["vector"].dataType.simpleString()
         self._shared = None
@@ -34,27 +47,28 @@ class Lexicon:
             context = entries.sparkSession.sparkContext
             self._shared = context.broadcast((table["word"].combine_chunks(), vectors))
 
-    def apply(self, rows: DataFrame, words: Column, combine: Combine, into: str) -> DataFrame:
+    def apply(self, rows: DataFrame, text: Column | str, combine: Combine, into: str) -> DataFrame:
         """Add the array column ``into``, of the vectors' type.
 
         ``combine`` gets the vectors of each row's known words, in text order, and returns one
         sequence of numbers per row.
         """
         if self._shared is None:
-            return self._by_join(rows, words, combine, into)
+            return self._by_join(rows, words(text), combine, into)
         shared = self._shared
 
         @F.arrow_udf(self._vector_type)
         def look_up(texts: pa.Array) -> pa.Array:
             vocabulary, vectors = shared.value
-            found = pc.index_in(texts.flatten(), value_set=vocabulary).fill_null(-1).to_numpy()
+            pieces = _split(texts)
+            found = pc.index_in(pieces.flatten(), value_set=vocabulary).fill_null(-1).to_numpy()
             known = found >= 0
-            lengths = Ragged(known.astype(np.int64), texts.value_lengths().to_numpy()).sums()
+            lengths = Ragged(known.astype(np.int64), pieces.value_lengths().to_numpy()).sums()
             return combine(Ragged(vectors[found[known]], lengths)).to_arrow()
 
-        return rows.withColumn(into, look_up(words))
+        return rows.withColumn(into, look_up(F.lower(or_empty(text))))
 
-    def _by_join(self, rows: DataFrame, words: Column, combine: Combine, into: str) -> DataFrame:
+    def _by_join(self, rows: DataFrame, split: Column, combine: Combine, into: str) -> DataFrame:
         """Score each distinct text once. Adaptive execution splits hot words and hot texts."""
         width = self._width
 
@@ -63,10 +77,10 @@ class Lexicon:
             vectors = found.flatten().flatten().to_numpy().reshape(-1, width)
             return combine(Ragged(vectors, found.value_lengths().to_numpy())).to_arrow()
 
-        text_key = digest(F.to_json(words))
+        text_key = digest(F.to_json(split))
         hit = F.when(F.col("vector").isNotNull(), F.struct("place", "vector"))
         results = (
-            rows.select(text_key.alias("_text"), words.alias("words"))
+            rows.select(text_key.alias("_text"), split.alias("words"))
             .dropDuplicates(["_text"])
             .select("_text", F.posexplode_outer("words").alias("place", "word"))
             .join(self._entries.hint("merge"), "word", "left")

@@ -49,5 +49,7 @@ def spread(rows: DataFrame) -> DataFrame:
     if rows.isStreaming:
         return rows
     estimate = estimated_bytes(rows)
+    if estimate > _CHEAP_SHUFFLE_BYTES:
+        return rows
     tasks = min(estimate // _BYTES_WORTH_A_TASK, rows.sparkSession.sparkContext.defaultParallelism)
-    return rows.repartition(tasks) if tasks > 1 and estimate <= _CHEAP_SHUFFLE_BYTES else rows
+    return rows.repartition(tasks) if tasks > max(1, len(rows.inputFiles())) else rows

@@ -47,7 +47,13 @@ from moodwire.models.vocabulary import encode_tokens, fit_vocabulary, vocabulary
 from moodwire.plans.adhoc import adhoc_sql
 from moodwire.plans.dashboard import dashboard_from_snapshot, dashboard_refresh, snapshot_merge
 from moodwire.plans.export import harvest_export
-from moodwire.plans.loads import ensure_tables, master_compaction, master_upsert, processed_upsert
+from moodwire.plans.loads import (
+    ensure_tables,
+    master_compaction,
+    master_upsert,
+    processed_upsert,
+    repair_processed,
+)
 from moodwire.plans.publishing import publish_messages
 from moodwire.plans.relational import relational_catalog_scan
 from moodwire.plans.retraining import retrain_and_relabel
@@ -118,6 +124,7 @@ __all__ = [
     "reactions_by_sentiment",
     "relabel_drift",
     "relational_catalog_scan",
+    "repair_processed",
     "replay_history",
     "reply_threads",
     "retrain_and_relabel",

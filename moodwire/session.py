@@ -1,4 +1,4 @@
-"""Session settings that suit these jobs. Whatever the user has set is left as it is."""
+"""Session settings that suit these jobs."""
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -7,6 +7,12 @@ from pyspark.sql import SparkSession
 
 from moodwire import settings
 
+# These can be set only when a session is created.
+_AT_START = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 _RECOMMENDED = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -42,7 +48,7 @@ def recommended_settings(spark: SparkSession, extra: Mapping[str, str]) -> Itera
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session with the recommended settings. The library works with any other."""
-    builder = SparkSession.builder.appName("moodwire").config(map=dict(conf or {}))
+    builder = SparkSession.builder.appName("moodwire").config(map=_AT_START | dict(conf or {}))
     spark = (builder.master(master) if master else builder).getOrCreate()
     _fill_in(spark, {})
     return spark

@@ -2,7 +2,7 @@
 
 from xml.etree import ElementTree
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -28,21 +28,27 @@ def _read_items(document: str | None) -> list[tuple[str | None, str | None]]:
     return [(_child_text(item, "link"), _child_text(item, "title")) for item in root.iter("item")]
 
 
-def feed_entries(polls: DataFrame) -> DataFrame:
-    """One row per item of each poll, in batch or stream. Unreadable documents give none."""
-    documents = polls.select("poll_id", "polled_at", "feed_xml")
-    items = parse_documents(documents, "feed_xml", _read_items, "items", _ITEMS).select(
-        "poll_id", "polled_at", F.posexplode("items").alias("place", "item")
-    )
-    return items.select(
-        "poll_id",
-        (F.col("place") + 1).alias("item_no"),
-        "polled_at",
-        F.nullif(strip("item.link"), F.lit("")).alias("article_url"),
-        clean_title("item.title").alias("article_title"),
+def _entry(item: Column, place: Column) -> Column:
+    return F.struct(
+        (place + 1).alias("item_no"),
+        F.nullif(strip(item["link"]), F.lit("")).alias("article_url"),
+        clean_title(item["title"]).alias("article_title"),
     )
 
 
+def parse_polls(polls: DataFrame) -> DataFrame:
+    """Replace each poll's XML with the array of its ``entries``, empty if it is unreadable."""
+    documents = polls.select("poll_id", "polled_at", "feed_xml")
+    parsed = parse_documents(documents, "feed_xml", _read_items, "items", _ITEMS)
+    return parsed.select("poll_id", "polled_at", F.transform("items", _entry).alias("entries"))
+
+
+def feed_entries(polls: DataFrame) -> DataFrame:
+    """One row per item of each poll, in batch or stream."""
+    entries = parse_polls(polls).select("poll_id", "polled_at", F.inline("entries"))
+    return entries.select("poll_id", "item_no", "polled_at", "article_url", "article_title")
+
+
 def feed_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the articles of every saved feed poll, with cleaned link and title."""
     return feed_entries(read_table(spark, data_dir, "feed_polls"))

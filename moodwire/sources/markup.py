@@ -1,10 +1,14 @@
-"""Find the breadcrumb and the comments in one article page. Cleaning is left to Spark."""
+"""Find the breadcrumb and the comments in one article page. Cleaning is left to Spark.
 
-from collections import Counter
+Replies nest and tags go unclosed, which neither ``xpath`` nor a regular expression alone can follow.
+Pages are the bulk of the input, so this is one pass over the tags that builds no tree, and reads
+attributes and text only where they matter.
+"""
+
+import re
 from collections.abc import Callable
-from contextlib import suppress
 from dataclasses import dataclass
-from html.parser import HTMLParser
+from html import unescape
 
 # The site's markup, as (tag, class). It does spell the score's class that way.
 BREADCRUMB = ("ol", "breadcrumb")
@@ -12,10 +16,27 @@ COMMENT_LIST = ("ul", "comment-list")
 COMMENT = ("li", "comment")
 COMMENT_TEXT = ("div", "comment-text")
 COMMENT_SCORE = ("span", "comment-recat-number")
-
-# HTML elements that have no content, and those whose content is not text.
-_VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_HIDDEN_TAGS = frozenset({"script", "style"})
+_CLASS_OF_TAG = dict([BREADCRUMB, COMMENT_LIST, COMMENT, COMMENT_TEXT, COMMENT_SCORE])
+
+# HTML elements that have no content and no end tag.
+_VOID_TAGS = frozenset(
+    "area base br col embed hr img input link meta param source track wbr".split()
+)
+
+_ATTRIBUTES = r"""(?:[^>=]++|=\s*+"[^"]*+"?+|=\s*+'[^']*+'?+|=)*+"""
+_TEXT_THEN_MARKUP = re.compile(
+    rf"""
+    ((?:[^<]++|<(?![a-z/!?]))*+)
+    (?: <(script|style)(?=[\s/>]){_ATTRIBUTES}(?<!/)>.*?(?:</\2(?=[\s/>])[^>]*+>|\Z)
+      | <(/?)([a-z][^\s/>]*+)({_ATTRIBUTES})>
+      | <!--.*?(?:-->|\Z)
+      | </?[a-z].*              # a tag that is cut off
+      | <[^>]*+>?               # a declaration
+      | \Z )
+    """,
+    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
+)
+_ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
 
 
 @dataclass
@@ -30,66 +51,65 @@ class _Comment:
     score: list[str] | None = None
 
 
-class _Finished(Exception):
-    """Nothing that is wanted can follow."""
+def _read_attributes(source: str) -> dict[str, str]:
+    return {name.lower(): unescape("".join(value)) for name, *value in _ATTRIBUTE.findall(source)}
 
 
-class _PageScanner(HTMLParser):
-    """One pass over the tags, without a tree. An unclosed element ends with its parent."""
+class _PageScanner:
+    """Tracks the open elements. An end tag also closes whatever was left open inside it."""
 
-    def __init__(self, wants_comments: bool):
-        super().__init__()
+    def __init__(self, *sections: tuple[str, str]):
         self.topic: list[str] | None = None
         self.comments: list[_Comment] | None = None
-        self._wanted = {BREADCRUMB, COMMENT_LIST} if wants_comments else {BREADCRUMB}
+        self._wanted = set(sections)
         self._inside: set[tuple[str, str]] = set()
         self._crumbs = 0
         self._open: list[tuple[str, list[Callable[[], object]]]] = []
-        self._open_tags: Counter[str] = Counter()
+        self._open_tags: dict[str, int] = {}
         self._thread: list[_Comment] = []
         self._captures: list[list[str]] = []
 
     def scan(self, html: str) -> None:
-        with suppress(_Finished):
-            self.feed(html)
-            self.close()
+        """Read until the wanted sections have ended, or the page has."""
+        for token in _TEXT_THEN_MARKUP.finditer(html):
+            text, _, is_end, tag, attributes = token.groups()
+            if text:
+                for pieces in self._captures:
+                    pieces.append(unescape(text))
+            if is_end:
+                self._close(tag.lower())
+                if not self._wanted:
+                    break
+            elif tag:
+                self._start(tag.lower(), attributes)
         while self._thread:
             self._end_comment()
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def _start(self, tag: str, attributes: str) -> None:
         if tag in _VOID_TAGS:
             return
         self._open.append((tag, []))
-        self._open_tags[tag] += 1
+        self._open_tags[tag] = self._open_tags.get(tag, 0) + 1
         if tag == "li" and BREADCRUMB in self._inside:
             self._crumbs += 1
             if self._crumbs == 2:
                 self.topic = self._capture()
-        attributes = dict(attrs)
-        for name in set((attributes.get("class") or "").split()):
-            element = (tag, name)
-            if element in self._wanted and element not in self._inside:
-                self._start_section(element)
-            elif element == COMMENT and COMMENT_LIST in self._inside:
-                self._start_comment(attributes.get("id"))
-            elif element == COMMENT_TEXT:
-                self._offer("text")
-            elif element == COMMENT_SCORE:
-                self._offer("score")
-
-    def handle_endtag(self, tag: str) -> None:
+        name = _CLASS_OF_TAG.get(tag)
+        if name and (name in attributes or "&" in attributes):
+            values = _read_attributes(attributes)
+            if name in values.get("class", "").split():
+                self._start_known((tag, name), values.get("id"))
+        if attributes.endswith("/"):
+            self._close(tag)
+
+    def _close(self, tag: str) -> None:
         closed = None
-        while self._open_tags[tag] and closed != tag:
+        while closed != tag and self._open_tags.get(tag):
             closed, endings = self._open.pop()
             self._open_tags[closed] -= 1
             for end in endings:
                 end()
 
-    def handle_data(self, data: str) -> None:
-        if self._captures and self._open[-1][0] not in _HIDDEN_TAGS:
-            for pieces in self._captures:
-                pieces.append(data)
-
     def _at_end(self, action: Callable[[], object]) -> None:
         self._open[-1][1].append(action)
 
@@ -99,17 +119,22 @@ class _PageScanner(HTMLParser):
         self._at_end(self._captures.pop)
         return self._captures[-1]
 
-    def _start_section(self, section: tuple[str, str]) -> None:
-        def end() -> None:
-            self._inside.remove(section)
-            self._wanted.remove(section)
-            if not self._wanted:
-                raise _Finished
-
-        self._inside.add(section)
-        self._at_end(end)
-        if section == COMMENT_LIST:
-            self.comments = []
+    def _start_known(self, element: tuple[str, str], element_id: str | None) -> None:
+        if element == COMMENT_TEXT:
+            self._offer("text")
+        elif element == COMMENT_SCORE:
+            self._offer("score")
+        elif element == COMMENT and COMMENT_LIST in self._inside:
+            self._start_comment(element_id)
+        elif element in self._wanted and element not in self._inside:
+            self._inside.add(element)
+            self._at_end(lambda: self._end_section(element))
+            if element == COMMENT_LIST:
+                self.comments = []
+
+    def _end_section(self, section: tuple[str, str]) -> None:
+        self._inside.remove(section)
+        self._wanted.remove(section)
 
     def _start_comment(self, element_id: str | None) -> None:
         number = len(self.comments) + 1
@@ -140,15 +165,15 @@ def _joined(pieces: list[str] | None) -> str | None:
 
 
 def read_topic(html: str | None) -> str | None:
-    """The text of the breadcrumb's second item. The rest of the page is not parsed."""
-    scanner = _PageScanner(wants_comments=False)
+    """The text of the breadcrumb's second item. The rest of the page is not read."""
+    scanner = _PageScanner(BREADCRUMB)
     scanner.scan(html or "")
     return _joined(scanner.topic)
 
 
 def read_page(html: str | None) -> dict:
     """The page's raw ``topic`` and ``comments``; either is None if its element is absent."""
-    scanner = _PageScanner(wants_comments=True)
+    scanner = _PageScanner(BREADCRUMB, COMMENT_LIST)
     scanner.scan(html or "")
     comments = scanner.comments and [
         vars(comment) | {"text": _joined(comment.text), "score": _joined(comment.score)}

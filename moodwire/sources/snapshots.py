@@ -70,8 +70,16 @@ def snapshot_records(snapshot_files: DataFrame) -> DataFrame:
     )
 
 
+def read_csv_file(spark: SparkSession, path: str) -> DataFrame:
+    """The single CSV file of a small installation, as the one row of a ``snapshot_files`` table."""
+    text = spark.read.text(path, wholetext=True)
+    return text.select(F.lit(0).cast("bigint").alias("file_no"), F.col("value").alias("csv_text"))
+
+
 def snapshot_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the saved CSV snapshot in either header layout; a missing snapshot is an empty one."""
     if files.exists(spark, table_path(data_dir, "snapshot_files")):
         return snapshot_records(read_table(spark, data_dir, "snapshot_files"))
+    if files.is_file(spark, f"{data_dir}/snapshot.csv"):
+        return snapshot_records(read_csv_file(spark, f"{data_dir}/snapshot.csv"))
     return snapshot_records(no_rows(spark, INPUT_TABLES["snapshot_files"]))

@@ -160,3 +160,12 @@ def save_table(rows: DataFrame, home: str, name: str) -> DataFrame:
     """Store ``rows`` as the new content of the table ``name`` and return them as stored."""
     schema = rows.schema.toNullable()
     return BatchTable(rows.sparkSession, f"{home}/{name}", schema).replace(rows)
+
+
+def load_table(spark: SparkSession, path: str) -> DataFrame:
+    """The live batches of a Parquet table, with the schema that its files declare."""
+    table = BatchTable(spark, path, StructType())
+    folders = table.live_folders()
+    if not folders:
+        raise FileNotFoundError(f"there is no table at {path}")
+    return spark.read.parquet(*map(table.locate, folders))

@@ -1,6 +1,8 @@
 """Upserts on plain Parquet: append versions, and read the latest one of each key."""
 
+import operator
 from collections.abc import Sequence
+from functools import reduce
 from itertools import takewhile
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,9 +13,10 @@ from moodwire.operators.columns import join_null_safe
 from moodwire.operators.ranking import latest_per_key
 from moodwire.operators.sizing import broadcast_if_small
 from moodwire.schemas import TEXT, TIME, record
-from moodwire.stores.batches import Batch, BatchTable, Folder, no_rows
+from moodwire.stores.batches import Batch, BatchTable, Folder, load_table, no_rows
 
 _VERSION = "_version"
+_LONGEST_NUMBER = 20
 
 
 class KeyedTable:
@@ -57,25 +60,27 @@ class KeyedTable:
         folders = self.versions.live_folders(before)
         return self._latest(self.versions.read_folders(folders), folders).drop(_VERSION)
 
-    def lookup(self, wanted: DataFrame, before: Batch | None = None) -> DataFrame:
-        """The current rows that match ``wanted``, which holds some or all of the key columns.
+    def lookup(self, wanted: DataFrame, key: str, before: Batch | None = None) -> DataFrame:
+        """The current rows whose ``key``, a key column of text, occurs in ``wanted``.
 
-        The match comes first, so for a batch of ordinary size the table is not shuffled.
+        The match comes before versions are resolved, so a batch of ordinary size never shuffles the
+        table. Where keys are issued in rising order, their range also spares reading older files.
         """
         folders = self.versions.live_folders(before)
         rows = self.versions.read_folders(folders)
         if folders:
-            rows = join_null_safe(rows, broadcast_if_small(wanted.distinct()), wanted.columns, "semi")
+            keys = wanted.select(key)
+            candidates = rows.filter(_in_range_of(keys, key))
+            rows = join_null_safe(candidates, broadcast_if_small(keys.distinct()), [key], "semi")
         return self._latest(rows, folders).drop(_VERSION)
 
-    def stored_keys(self) -> DataFrame:
-        """Every key in the table, possibly more than once; enough for a semi or anti join."""
-        return self.versions.read().select(*self.keys)
+    def write_log(self) -> DataFrame:
+        """All stored versions, without a shuffle; that with a key's greatest ``seq`` is current."""
+        return self.versions.read().withColumnRenamed(_VERSION, "seq")
 
     def stored_schema(self) -> StructType:
         """The columns as the files hold them."""
-        newest = self.versions.locate(self.versions.live_folders()[-1])
-        return self.spark.read.parquet(newest).drop(_VERSION).schema
+        return load_table(self.spark, self.versions.path).drop(_VERSION).schema
 
     def compact(self) -> None:
         """Rewrite the table with one version per key, after which reading needs no shuffle."""
@@ -97,6 +102,14 @@ class KeyedTable:
         return latest_per_key(rows, self.keys, [_VERSION]) if len(folders) > 1 else rows
 
 
+def _in_range_of(keys: DataFrame, key: str) -> Column:
+    """A filter for Parquet's statistics. Numbers as text sort rightly only within one length."""
+    length = F.least(F.length(key), F.lit(_LONGEST_NUMBER))
+    ranges = keys.groupBy(length, F.isnull(key)).agg(F.min(key), F.max(key)).collect()
+    tests = [F.isnull(key) if is_null else F.col(key).between(*ends) for _, is_null, *ends in ranges]
+    return reduce(operator.or_, tests, F.lit(False))
+
+
 def _digits(number: Column) -> Column:
     """A 64-bit integer as text that sorts like the number."""
     return F.lpad(F.hex(number.cast("bigint").bitwiseXOR(-(1 << 63))), 16, "0")

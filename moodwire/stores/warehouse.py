@@ -53,7 +53,7 @@ class ProcessedTable(KeyedTable):
         """Add all rows and return their number, or raise ``PrimaryKeyError`` and add none."""
         rows = stamp(comments, clock)
         offered = rows.select("id", F.lit(1).alias("offered"), F.lit(0).alias("stored"))
-        stored = self.stored_keys().withColumns({"offered": F.lit(0), "stored": F.lit(1)})
+        stored = self.write_log().select("id", F.lit(0).alias("offered"), F.lit(1).alias("stored"))
         uses = (
             offered.unionByName(stored)
             .groupBy("id")

@@ -5,6 +5,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from moodwire.models.saved import DEPLOYED
 from moodwire.plans.dashboard import Dashboard
 from moodwire.plans.loads import seed_master, seed_processed
 from moodwire.settings import FIXED_CLOCK
@@ -30,7 +31,7 @@ class Refresher(StreamJob):
         self.dashboard = Dashboard(spark, home)
 
     def store(self, rows: DataFrame, batch: Batch) -> None:
-        self.dashboard.refresh(self.saved_records, self.master.read(), batch)
+        self.dashboard.refresh(self.saved_records, self.master.write_log(), batch)
 
 
 def run_application(
@@ -59,6 +60,7 @@ def live_application(
     spark: SparkSession,
     data_dir: str,
     home: str | None = None,
+    model: str = DEPLOYED,
     clock: datetime | None = FIXED_CLOCK,
     every: float | None = None,
 ) -> DataFrame:
@@ -67,7 +69,7 @@ def live_application(
     warehouse = Warehouse(spark, home)
     collector, *_ = run_together(
         spark,
-        lambda: folder_collector(spark, data_dir, home, clock),
+        lambda: folder_collector(spark, data_dir, home, model, clock),
         lambda: seed_master(warehouse, data_dir),
         lambda: seed_processed(warehouse, data_dir),
     )

@@ -56,7 +56,7 @@ class ChangeFeed(StreamJob):
 
     def store(self, rows: DataFrame, batch: Batch) -> None:
         with cached(rows) as arrived:
-            events = change_events(self.last_seen.lookup(arrived.select("id"), before=batch), arrived)
+            events = change_events(self.last_seen.lookup(arrived, "id", before=batch), arrived)
             run_together(
                 self.spark,
                 lambda: self.changes.append(events, batch),

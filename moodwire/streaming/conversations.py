@@ -65,7 +65,7 @@ class Conversations(StreamJob):
 
     def store(self, rows: DataFrame, batch: Batch) -> None:
         with cached(rows) as comments:
-            stored = self._table.lookup(comments.select("article_url"), before=batch)
+            stored = self._table.lookup(comments, "article_url", before=batch)
             merged = extend_bursts(stored.filter(F.col("comments") > 0), comments, self.quiet)
             self._table.upsert(merged, batch)
 

@@ -7,7 +7,7 @@ from moodwire.analytics.crawl import HTTP_OK
 from moodwire.functions.time import elapsed
 from moodwire.operators.ranking import latest_per_key
 from moodwire.schemas import INT, LONG, TEXT, record
-from moodwire.sources.feeds import feed_entries
+from moodwire.sources.feeds import parse_polls
 from moodwire.sources.tables import read_table
 from moodwire.stores.batches import Batch
 from moodwire.stores.keyed import KeyedTable
@@ -21,9 +21,6 @@ _OUTCOME = record(
     poll_id=LONG, item_no=INT, article_url=TEXT, fetch_id=LONG, delay_micros=LONG, status=INT
 )
 
-# Downloads are spread over lanes and entries copied to each, which splits a storm of retries.
-_LANES = 8
-
 
 class FetchWatch(StreamJob):
     """Joins the stream of polls with the stream of pages; either may run ahead of the other.
@@ -31,46 +28,64 @@ class FetchWatch(StreamJob):
     Each stream must be in time order to within ``disorder``. Watermarks then clear the join's state.
     An entry is stored as waiting at once, so it has an outcome even if the streams end before its
     deadline has passed.
+
+    Downloads are spread over ``lanes`` and each poll is copied to all of them, which splits a storm
+    of retries. One more copy goes to a lane without downloads; the outer join lets go of it when the
+    deadline has passed, and so marks the poll's unfetched entries as overdue.
     """
 
     name = "fetch_watch"
     spark_settings = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
 
     def __init__(
-        self, spark: SparkSession, home: str, deadline: str = "10 minutes", disorder: str = "1 minute"
+        self,
+        spark: SparkSession,
+        home: str,
+        deadline: str = "10 minutes",
+        disorder: str = "1 minute",
+        lanes: int = 16,
     ):
         super().__init__(spark, home)
         self.deadline = deadline
         self.disorder = disorder
+        self.lanes = lanes
         self._table = KeyedTable(spark, f"{home}/fetch_outcomes", _OUTCOME, ["poll_id", "item_no"])
 
     def prepare(self, polls: DataFrame, pages: DataFrame) -> DataFrame:
-        entries = feed_entries(polls).dropna(subset=["article_url"]).drop("article_title")
+        listings = parse_polls(polls).select(
+            "poll_id", "polled_at", F.col("entries.article_url").alias("links")
+        )
         downloads = (
             pages.filter(F.col("http_status") == HTTP_OK)
             .select(
                 F.col("poll_id").alias("page_poll_id"),
-                F.pmod(F.hash("fetch_id"), F.lit(_LANES)).alias("page_lane"),
+                F.pmod(F.hash("fetch_id"), F.lit(self.lanes)).alias("page_lane"),
                 "url",
                 "fetch_id",
                 "fetched_at",
             )
             .withWatermark("fetched_at", self.disorder)
         )
-        is_match = F.expr(
-            "poll_id = page_poll_id AND article_url = url AND lane = page_lane"
+        is_timely = F.expr(
+            "poll_id = page_poll_id AND lane = page_lane"
             f" AND fetched_at >= polled_at AND fetched_at <= polled_at + INTERVAL {self.deadline}"
         )
         decided = (
-            entries.withColumn("lane", F.explode(F.lit(list(range(_LANES)))))
+            listings.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(self.lanes))))
             .withWatermark("polled_at", self.disorder)
-            .join(downloads, is_match, "left")
+            .join(downloads, is_timely, "left")
             .withColumn("delay_micros", elapsed("polled_at", "fetched_at"))
             .withColumn("status", F.when(F.col("fetch_id").isNull(), OVERDUE).otherwise(FETCHED))
+            .select("poll_id", "links", "url", "fetch_id", "delay_micros", "status")
+        )
+        waiting = listings.select("poll_id", "links", F.lit(WAITING).alias("status"))
+        return (
+            decided.unionByName(waiting, allowMissingColumns=True)
+            .select("*", F.posexplode("links").alias("place", "article_url"))
+            .filter(F.col("article_url") == F.coalesce("url", "article_url"))
+            .withColumn("item_no", F.col("place") + 1)
             .select(*_OUTCOME.names)
         )
-        waiting = entries.drop("polled_at").withColumn("status", F.lit(WAITING))
-        return decided.unionByName(waiting, allowMissingColumns=True)
 
     def store(self, rows: DataFrame, batch: Batch) -> None:
         # The greatest version is kept, so delay and fetch id are inverted to prefer the least.

@@ -3,12 +3,13 @@
 import logging
 from collections.abc import Callable, Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodwire.models import Labeller
-from moodwire.models.linear import deployed_model
+from moodwire.models.saved import DEPLOYED, open_model
 from moodwire.operators.ranking import latest_per_key
 from moodwire.operators.sizing import broadcast_if_small
 from moodwire.plans.loads import seed_master, seed_processed, upsert_labelled
@@ -118,11 +119,11 @@ class Relabeller(StreamJob):
 
 
 def folder_collector(
-    spark: SparkSession, data_dir: str, home: str, clock: datetime | None
+    spark: SparkSession, data_dir: str, home: str, model: str, clock: datetime | None
 ) -> Collector:
-    """A collector that uses the polls and the model of a data folder."""
-    model = deployed_model(spark, data_dir)
-    return Collector(spark, home, lambda: read_table(spark, data_dir, "feed_polls"), model, clock)
+    """A collector that uses the polls of a data folder and the named model."""
+    read_polls = partial(read_table, spark, data_dir, "feed_polls")
+    return Collector(spark, home, read_polls, open_model(spark, data_dir, model), clock)
 
 
 def side_by_side(warehouse: Warehouse) -> DataFrame:
@@ -143,11 +144,12 @@ def collect_and_store(
     spark: SparkSession,
     data_dir: str,
     home: str | None = None,
+    model: str = DEPLOYED,
     clock: datetime | None = FIXED_CLOCK,
     every: float | None = None,
 ) -> DataFrame:
     """Extract and label the comments of arriving pages into both stores; returns the master."""
-    collector = folder_collector(spark, data_dir, job_home(spark, home), clock)
+    collector = folder_collector(spark, data_dir, job_home(spark, home), model, clock)
     collector.run(stream_table(spark, data_dir, "article_pages"), every=every)
     return collector.warehouse.master.read()
 
@@ -156,24 +158,28 @@ def stream_fanout(
     spark: SparkSession,
     data_dir: str,
     home: str | None = None,
+    model: str = DEPLOYED,
     clock: datetime | None = FIXED_CLOCK,
     every: float | None = None,
 ) -> DataFrame:
     """Send each batch of collected comments to both existing stores, and compare them per id."""
     home = job_home(spark, home)
     warehouse = Warehouse(spark, home)
-    model, *_ = run_together(
+    labeller, *_ = run_together(
         spark,
-        lambda: deployed_model(spark, data_dir),
+        lambda: open_model(spark, data_dir, model),
         lambda: seed_master(warehouse, data_dir),
         lambda: seed_processed(warehouse, data_dir),
     )
-    FanOut(spark, home, model, clock).run(stream_table(spark, data_dir, "raw_comments"), every=every)
+    job = FanOut(spark, home, labeller, clock)
+    job.run(stream_table(spark, data_dir, "raw_comments"), every=every)
     return side_by_side(warehouse)
 
 
-def replay_history(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
-    """Replay the whole log through the deployed model into a new master, beside the old labels."""
-    job = Relabeller(spark, job_home(spark, home), deployed_model(spark, data_dir))
+def replay_history(
+    spark: SparkSession, data_dir: str, home: str | None = None, model: str = DEPLOYED
+) -> DataFrame:
+    """Replay the whole log through a model into a new master, beside the old labels."""
+    job = Relabeller(spark, job_home(spark, home), open_model(spark, data_dir, model))
     job.run(stream_table(spark, data_dir, "master_log"))
     return job.master.read()

@@ -80,8 +80,8 @@ def test_data_decide_within_a_writer_and_the_later_writer_wins(spark, home):
     table.upsert(pairs(spark, ("a", 3), ("b", 3)), order_by=["seq"])
     table.upsert(pairs(spark, ("b", 1)), Batch("stream", 2), ["seq"])
     assert dict(table.read().collect()) == {"a": 3, "b": 1, None: -2, "": 0}
-    wanted = pairs(spark, (None, 0), ("b", 0), ("absent", 0)).select("id")
-    assert dict(table.lookup(wanted, before=Batch("stream", 2)).collect()) == {None: -2, "b": 3}
+    wanted = pairs(spark, (None, 0), ("b", 0), ("absent", 0))
+    assert dict(table.lookup(wanted, "id", before=Batch("stream", 2)).collect()) == {None: -2, "b": 3}
 
 
 def test_merging_and_compaction_change_no_row(spark, home):
