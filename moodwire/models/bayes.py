@@ -1,108 +1,112 @@
 """Multinomial naive Bayes with add-one smoothing, trained by counting."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import math
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from moodwire.functions.labels import best_label
 from moodwire.functions.text import words
 from moodwire.models.examples import set_aside_unusable, training
 from moodwire.operators.lexicon import Lexicon
-from moodwire.operators.ragged import Ragged
 from moodwire.operators.sizing import spread
 from moodwire.schemas import DOUBLE, LONG, TEXT, record
 from moodwire.sources.tables import read_table
 from moodwire.stores.batches import no_rows, save_table
 from moodwire.workspace import checkpointed, job_home
 
-# One row per label and word. Each label also has a row with a null word, so that its prior is kept
-# even when there are no words. The words are the model's vocabulary.
-PARAMETERS = record(label=TEXT, word=TEXT, occurrences=LONG, log_likelihood=DOUBLE, log_prior=DOUBLE)
+# One row per word of the vocabulary, with a count and a log likelihood per label. The one row with a
+# null word names the labels, counts their examples and holds their log priors.
+PARAMETERS = record(
+    word=TEXT, labels=ArrayType(TEXT), counts=ArrayType(LONG), log_weights=ArrayType(DOUBLE)
+)
 
 # Sums of logarithms that differ by less than this are equal but for rounding.
 TIE_SLACK = 1e-9
 
-# The model is dense, with a number per word and label, so labels must be classes and not free text.
-MAX_LABELS = 10_000
-
-
-def count_words(examples: DataFrame, text: str, keys: list[Column | str]) -> DataFrame:
-    """Appearances per group and word. The null word stands for the example itself."""
-    word = F.explode(F.array_append(words(text), F.lit(None).cast("string"))).alias("word")
-    listed = examples.select(*keys, word)
-    return listed.groupBy(*listed.columns).agg(F.count("*").alias("occurrences"))
+# The model is dense, so labels must be classes and not free text.
+MAX_LABELS = 1000
 
 
 def fit_bayes(examples: DataFrame, text: str, label: str) -> DataFrame:
     """The ``PARAMETERS`` of a model that predicts the non-null column ``label`` from ``text``."""
-    counts = count_words(examples, text, [F.col(label).alias("label")])
-    by_label = F.map_from_entries(F.collect_list(F.struct("label", "occurrences")))
-    vocabulary = checkpointed(counts.groupBy("word").agg(by_label.alias("by_label")))
-
-    is_word = F.col("word").isNotNull()
-    classes = (
-        vocabulary.select("word", F.explode("by_label").alias("label", "count"))
-        .groupBy("label")
-        .agg(
-            F.sum(F.when(~is_word, F.col("count"))).alias("examples"),
-            F.sum(F.when(is_word, F.col("count")).otherwise(0)).alias("words"),
-        )
-        .take(MAX_LABELS + 1)
-    )
-    if not classes:
+    labels = sorted(row[0] for row in examples.select(label).distinct().take(MAX_LABELS + 1))
+    if not labels:
         return no_rows(examples.sparkSession, PARAMETERS)
-    if len(classes) > MAX_LABELS:
+    if len(labels) > MAX_LABELS:
         raise ValueError(f"{label} has more than {MAX_LABELS} distinct values")
 
-    labels, sizes, lengths = map(list, zip(*classes))
-    per_class = F.arrays_zip(F.lit(labels), F.lit(sizes), F.lit(lengths))
-    occurrences = F.coalesce(F.try_element_at("by_label", "label"), F.lit(0))
-    smoothed_length = F.col("length").cast("bigint") + vocabulary.filter(is_word).count()
-    return vocabulary.select("*", F.inline(per_class).alias("label", "size", "length")).select(
-        "label",
+    classes = range(len(labels))
+    vocabulary = checkpointed(
+        spread(examples)
+        .withColumn("class_no", F.array_position(F.lit(labels), F.col(label)) - 1)
+        .withColumn("word", F.explode(F.array_append(words(text), F.lit(None).cast(TEXT))))
+        .groupBy("word")
+        .agg(F.array(*(F.count_if(F.col("class_no") == no) for no in classes)).alias("counts"))
+    )
+    is_word = F.col("word").isNotNull()
+    sizes, totals, distinct_words = vocabulary.agg(
+        F.max(F.when(~is_word, F.col("counts"))),
+        F.array(*(F.sum(F.col("counts")[no]) for no in classes)),
+        F.count("word"),
+    ).first()
+
+    lengths = F.lit([float(total - size + distinct_words) for size, total in zip(sizes, totals)])
+    likelihoods = F.zip_with("counts", lengths, lambda count, length: F.log((count + 1) / length))
+    priors = F.lit([math.log(size / sum(sizes)) for size in sizes])
+    return vocabulary.select(
         "word",
-        occurrences.alias("occurrences"),
-        F.when(is_word, F.log((occurrences + 1) / smoothed_length)).alias("log_likelihood"),
-        F.log(F.col("size") / sum(sizes)).alias("log_prior"),
+        F.when(~is_word, F.lit(labels)).alias("labels"),
+        "counts",
+        F.when(is_word, likelihoods).otherwise(priors).alias("log_weights"),
     )
 
 
+def _log_priors(parameters: DataFrame) -> dict[str, float]:
+    head = parameters.filter(F.col("word").isNull()).collect()
+    return dict(zip(head[0].labels, head[0].log_weights)) if head else {}
+
+
 class BayesModel:
     """Predicts from a table of ``PARAMETERS``. Ties go to the label that sorts first."""
 
     def __init__(self, parameters: DataFrame):
-        priors = parameters.filter(F.col("word").isNull()).select("label", "log_prior")
-        self._priors = dict(sorted(priors.collect()))
-        in_label_order = F.sort_array(F.collect_list(F.struct("label", "log_likelihood")))
-        entries = (
-            parameters.filter(F.col("word").isNotNull())
-            .groupBy("word")
-            .agg(in_label_order["log_likelihood"].alias("vector"))
-        )
-        self._lexicon = Lexicon(checkpointed(entries), len(self._priors)) if self._priors else None
+        self._priors = _log_priors(parameters)
+        entries = parameters.withColumnRenamed("log_weights", "vector")
+        self._lexicon = Lexicon(entries, len(self._priors)) if self._priors else None
 
     def label(self, rows: DataFrame, text: str, into: str = "sentiment") -> DataFrame:
         """Set ``into`` from the whole text. A model trained on nothing returns no rows."""
         if self._lexicon is None:
-            return rows.withColumn(into, F.lit(None).cast("string")).filter(F.lit(False))
-        priors = list(self._priors.values())
-
-        def add_up(likelihoods: Ragged) -> Ragged:
-            return Ragged.from_matrix(likelihoods.sums() + priors)
-
-        scored = self._lexicon.apply(rows, text, add_up, "_scores")
+            return rows.withColumn(into, F.lit(None).cast(TEXT)).filter(F.lit(False))
+        scored = self._lexicon.add_up(rows, text, list(self._priors.values()), "_scores")
         winner = best_label(F.col("_scores"), list(self._priors), TIE_SLACK)
         return scored.withColumn(into, winner).drop("_scores")
 
 
+def weights_per_label(parameters: DataFrame) -> DataFrame:
+    """The parameters of a sentiment model as one readable row per label and word."""
+    priors = _log_priors(parameters)
+    per_label = F.arrays_zip(
+        F.lit(list(priors)).cast(ArrayType(TEXT)),
+        "counts",
+        "log_weights",
+        F.lit(list(priors.values())).cast(ArrayType(DOUBLE)),
+    )
+    names = ("sentiment", "occurrences", "log_likelihood", "log_prior")
+    listed = parameters.dropna(subset=["word"]).select("word", F.inline(per_label).alias(*names))
+    return listed.select("sentiment", "word", *names[1:])
+
+
 def train_and_save(examples: DataFrame, home: str) -> DataFrame:
     """Fit a sentiment model to the training examples and return its parameters as saved."""
     set_aside_unusable(examples, home)
-    parameters = fit_bayes(spread(training(examples)), "comment_text", "sentiment")
+    parameters = fit_bayes(training(examples), "comment_text", "sentiment")
     return save_table(parameters, home, "sentiment_model")
 
 
 def train_sentiment(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
     """Train and save the baseline sentiment model, and list its weight per label and word."""
     examples = read_table(spark, data_dir, "labelled_comments")
-    saved = train_and_save(examples, job_home(spark, home))
-    return saved.filter(F.col("word").isNotNull()).withColumnRenamed("label", "sentiment")
+    return weights_per_label(train_and_save(examples, job_home(spark, home)))

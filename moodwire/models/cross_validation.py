@@ -7,25 +7,30 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from moodwire.functions.labels import LABELS, best_label
-from moodwire.functions.text import or_empty, words
-from moodwire.models.bayes import TIE_SLACK, count_words
+from moodwire.functions.text import words
+from moodwire.models.bayes import TIE_SLACK
 from moodwire.models.examples import usable
 from moodwire.operators.sizing import broadcast_if_small, spread
 from moodwire.sources.tables import read_table
 from moodwire.workspace import checkpointed
 
 
+def _terms(examples: DataFrame) -> DataFrame:
+    """A row per word of each example, and one with the empty word for the example itself."""
+    word = F.explode(F.array_append(words("comment_text"), "")).alias("word")
+    return examples.select("fold_no", "example_id", "sentiment", word)
+
+
 def _in_other_folds(count: Column, folds: WindowSpec) -> Column:
     return F.sum(count).over(folds) - count
 
 
 def _word_counts(examples: DataFrame) -> DataFrame:
     """Per fold and word, arrays by label of its ``own`` counts and those in ``other`` folds."""
-    occurrences = F.col("occurrences")
-    own = [F.sum(F.when(F.col("sentiment") == name, occurrences).otherwise(0)) for name in LABELS]
+    own = [F.count_if(F.col("sentiment") == label) for label in LABELS]
     folds = Window.partitionBy("word")
     return (
-        count_words(examples, "comment_text", ["fold_no", "sentiment"])
+        _terms(examples)
         .groupBy("fold_no", "word")
         .agg(
             F.array(*own).alias("own"),
@@ -37,7 +42,7 @@ def _word_counts(examples: DataFrame) -> DataFrame:
 
 def _smoothed_lengths(counts: DataFrame) -> DataFrame:
     """Per fold, the array by label of word appearances plus vocabulary size in the other folds."""
-    is_word = F.col("word").isNotNull()
+    is_word = F.col("word") != ""
     folds = Window.partitionBy()
     all_words = F.sum(F.count_if(is_word & F.col("is_first_fold"))).over(folds)
     vocabulary_size = all_words - F.count_if(is_word & (F.array_max("other") == 0))
@@ -57,8 +62,9 @@ def _fold_weights(examples: DataFrame) -> DataFrame:
     """
     counts = checkpointed(_word_counts(examples))
     other = [F.col("other")[no] for no in range(len(LABELS))]
+    is_prior = F.col("word") == ""
     chances = [
-        F.when(F.col("word").isNull(), count / sum(other)).otherwise((count + 1) / F.col("lengths")[no])
+        F.when(is_prior, count / sum(other)).otherwise((count + 1) / F.col("lengths")[no])
         for no, count in enumerate(other)
     ]
     return (
@@ -66,7 +72,7 @@ def _fold_weights(examples: DataFrame) -> DataFrame:
         .join(_smoothed_lengths(counts), "fold_no")
         .select(
             "fold_no",
-            or_empty("word").alias("word"),
+            "word",
             *(F.log(chance).alias(label) for chance, label in zip(chances, LABELS)),
         )
     )
@@ -75,10 +81,9 @@ def _fold_weights(examples: DataFrame) -> DataFrame:
 def confusion_by_fold(examples: DataFrame) -> DataFrame:
     """For each fold of usable examples, the counts of all nine pairs of actual and predicted."""
     weights = broadcast_if_small(checkpointed(_fold_weights(examples)))
-    word = F.explode(F.array_append(words("comment_text"), "")).alias("word")
     scores = [F.sum(F.coalesce(label, F.lit(float("-inf")))) for label in LABELS]
     predictions = (
-        examples.select("fold_no", "example_id", "sentiment", word)
+        _terms(examples)
         .join(weights, ["fold_no", "word"])
         .groupBy("fold_no", "example_id", "sentiment")
         .agg(F.array(*scores).alias("scores"))

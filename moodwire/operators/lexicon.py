@@ -1,6 +1,6 @@
 """Look up every word of every text in a table of vectors, and combine the vectors per text."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -68,6 +68,12 @@ class Lexicon:
 
         return rows.withColumn(into, look_up(F.lower(or_empty(text))))
 
+    def add_up(
+        self, rows: DataFrame, text: Column | str, start: Sequence[float], into: str
+    ) -> DataFrame:
+        """Add the array column ``into``: ``start`` plus the vectors of all known words."""
+        return self.apply(rows, text, lambda found: Ragged.from_matrix(found.sums() + start), into)
+
     def _by_join(self, rows: DataFrame, split: Column, combine: Combine, into: str) -> DataFrame:
         """Score each distinct text once. Adaptive execution splits hot words and hot texts."""
         width = self._width

@@ -1,39 +1,45 @@
 """The distributed step of iterative training: add up one vector per partition."""
 
-from collections.abc import Callable, Iterator
+import math
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 PartitionVector = Callable[[np.ndarray, Iterator[pa.RecordBatch]], np.ndarray]
 
 
+def _as_batch(vector: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch({"vector": [vector.tobytes()]})
+
+
+def _total(batches: Iterable[pa.RecordBatch], size: int) -> np.ndarray:
+    vectors = (np.frombuffer(cell.as_buffer()) for batch in batches for cell in batch["vector"])
+    return sum(vectors, np.zeros(size))
+
+
 def sum_over_partitions(
-    rows: DataFrame, parameters: np.ndarray, compute: PartitionVector, size: int
+    rows: DataFrame, parameters: np.ndarray, compute: PartitionVector, size: int, fan_in: int = 16
 ) -> np.ndarray:
-    """Add up ``compute(parameters, batches)``, a vector of ``size``, over all partitions.
+    """Add up ``compute(parameters, batches)``, a vector of ``size`` doubles, over all partitions.
 
-    The vectors are added by a shuffle on their index, so only the finished sum is collected,
-    however many partitions there are. The caller bounds the size of ``parameters``.
+    The vectors are added in a tree, so no more than ``fan_in`` of them are collected however many
+    partitions there are. The caller bounds the size of ``parameters``.
     """
     shared = rows.sparkSession.sparkContext.broadcast(parameters)
 
-    def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vector = compute(shared.value, batches)
-        slots = np.flatnonzero(vector)
-        yield pa.record_batch({"slot": slots, "value": vector[slots]})
+    def leaves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield _as_batch(compute(shared.value, batches))
+
+    def branches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield _as_batch(_total(batches, size))
 
+    sums, count = rows.mapInArrow(leaves, "vector binary"), rows.rdd.getNumPartitions()
+    while count > fan_in:
+        count = math.ceil(count / fan_in)
+        sums = sums.repartition(count).mapInArrow(branches, sums.schema)
     try:
-        sums = (
-            rows.mapInArrow(emit, "slot bigint, value double")
-            .groupBy("slot")
-            .agg(F.sum("value").alias("value"))
-            .toArrow()
-        )
+        return _total(sums.toArrow().to_batches(), size)
     finally:
         shared.destroy()
-    total = np.zeros(size)
-    total[sums["slot"].to_numpy()] = sums["value"].to_numpy()
-    return total

@@ -2,6 +2,7 @@
 
 from random import Random
 
+import numpy as np
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from moodwire import settings
 from moodwire.operators.components import connected_components
 from moodwire.operators.lexicon import Lexicon
 from moodwire.operators.sizing import fits_broadcast
+from moodwire.operators.vectors import sum_over_partitions
 from moodwire.operators.windows import BLOCK, KeyWindows
 from tests.support.compare import assert_same_rows
 from tests.support.folders import session_settings
@@ -83,6 +85,15 @@ def test_lexicon_keeps_order_repeats_and_empty_texts(spark, limit):
     assert [row.ids for row in sorted(found.collect())] == [[2, 1, 2], [], [], [], [1]]
 
 
+def test_vectors_are_added_through_several_levels(spark):
+    def scaled_sum(scale, batches):
+        return scale * sum(batch["id"].to_numpy().sum() for batch in batches)
+
+    rows = spark.range(100, numPartitions=11)
+    total = sum_over_partitions(rows, np.array([1.0, -2.0]), scaled_sum, size=2, fan_in=2)
+    assert total.tolist() == [4950, -9900]
+
+
 def test_the_broadcast_check_counts_real_bytes(spark):
     compressible = spark.range(100).select(F.repeat(F.lit("a"), 10_000).alias("text"))
     with session_settings(spark, {settings.BROADCAST_BYTES: 500_000}):
