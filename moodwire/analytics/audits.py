@@ -30,7 +30,8 @@ def offset_gaps(deliveries: DataFrame) -> DataFrame:
     )
     zero_runs = F.regexp_extract_all(F.bin("bits"), F.lit("(0++)1"))
     distance = F.col("first_offset") - F.col("previous.last_offset") - 1
-    sizes = F.array_append(F.transform(zero_runs, lambda run: F.length(run).cast("bigint")), distance)
+    inner_sizes = F.transform(zero_runs, lambda run: F.length(run).cast("bigint"))
+    sizes = F.array_append(inner_sizes, distance)
     messages = F.sum(F.bit_count("bits"))
     return (
         KeyWindows(placed, keys, F.col("bitmap_no"))

@@ -28,9 +28,8 @@ def stacked_bars(ranking: DataFrame, topics: int = 10) -> DataFrame:
     segments, height = [], F.lit(0).cast("bigint")
     for label, count in zip(DISPLAY_LABELS, map(F.col, LABEL_COUNTS)):
         bounds = height.alias("lower_bound"), (height + count).alias("upper_bound")
-        segments.append(
-            F.struct(F.lit(label).alias("sentiment"), "topic_rank", count.alias("comments"), *bounds)
-        )
+        sentiment = F.lit(label).alias("sentiment")
+        segments.append(F.struct(sentiment, "topic_rank", count.alias("comments"), *bounds))
         height += count
     return (
         ranking.filter(F.col("topic_rank") <= topics)

@@ -111,7 +111,8 @@ def previewed_shares(log: DataFrame, model: Labeller, draws: int = _DRAWS_PER_TO
     members = checkpointed(current_comments(log).dropna(subset=["topic"]).select("seq", "topic"))
     sizes = checkpointed(members.groupBy("topic").agg(F.count("*").alias("comments")))
     chance = F.shiftrightunsigned(F.xxhash64("seq"), 11) / 2.0**53
-    drawn = members.join(broadcast_if_small(sizes), "topic").filter(chance < draws / F.col("comments"))
+    is_drawn = chance < draws / F.col("comments")
+    drawn = members.join(broadcast_if_small(sizes), "topic").filter(is_drawn)
     texts = log.select("seq", "user_comment").join(broadcast_if_small(drawn), "seq").distinct()
 
     shares = [F.avg((F.col("sentiment") == label).cast("int")).alias(label) for label in LABELS]

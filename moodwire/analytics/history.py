@@ -54,7 +54,7 @@ def lifetimes(sightings: DataFrame) -> DataFrame:
 
 
 def versions(log: DataFrame) -> DataFrame:
-    """One row per unbroken run of writes that left a comment's text, topic, score and label alone."""
+    """One row per run of writes that left a comment's text, topic, score and label alone."""
     windows = KeyWindows(log, ["id"], F.col("seq"))
     compared = ("text_digest", "topic", "score", "sentiment")
     writes = windows.add(

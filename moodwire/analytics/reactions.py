@@ -15,7 +15,8 @@ _CUBE_FLAGS = {"topic": "all_topics", "seen_day": "all_days", "sentiment": "all_
 def best_received(comments: DataFrame, per_group: int = 3) -> DataFrame:
     """The highest-scoring comments of each topic and label; the later write wins a tie."""
     scored = comments.dropna(subset=["topic", "score"]).filter(has_usable_label())
-    best = top_per_group(scored, _GROUP, [F.desc("score"), F.desc("seq")], per_group, "comment_rank")
+    order = [F.desc("score"), F.desc("seq")]
+    best = top_per_group(scored, _GROUP, order, per_group, "comment_rank")
     return best.select(*_GROUP, "comment_rank", "id", "article_url", "user_comment", "score")
 
 

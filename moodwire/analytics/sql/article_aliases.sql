@@ -1,5 +1,6 @@
 WITH RECURSIVE seen AS (
-    SELECT DISTINCT article_url, nullif(id, '') AS id FROM raw_comments WHERE article_url IS NOT NULL
+    SELECT DISTINCT article_url, nullif(id, '') AS id FROM raw_comments
+    WHERE article_url IS NOT NULL
 ),
 reached(article_url, origin) AS (
     SELECT article_url, article_url FROM seen

@@ -1,4 +1,6 @@
-WITH states AS (SELECT DISTINCT *, (user_comment, topic, score, sentiment) AS state FROM master_log),
+WITH states AS (
+    SELECT DISTINCT *, (user_comment, topic, score, sentiment) AS state FROM master_log
+),
 marked AS (
     SELECT *, state IS DISTINCT FROM lag(state) OVER (PARTITION BY id ORDER BY seq) AS is_start
     FROM states

@@ -9,4 +9,5 @@ WITH totals AS (
     WHERE topic IS NOT NULL AND $label_is_usable
     GROUP BY topic, sentiment
 )
-SELECT *, approval / nullif(sum(approval) OVER (PARTITION BY topic), 0) AS approval_share FROM totals
+SELECT *, approval / nullif(sum(approval) OVER (PARTITION BY topic), 0) AS approval_share
+FROM totals

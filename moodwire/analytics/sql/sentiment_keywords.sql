@@ -8,8 +8,8 @@ WITH counts AS (
     GROUP BY topic, sentiment, word
 )
 SELECT topic, sentiment, word,
-       CAST(row_number() OVER (PARTITION BY topic, sentiment ORDER BY contrast DESC, word) AS INTEGER)
-           AS word_rank,
+       CAST(row_number() OVER (PARTITION BY topic, sentiment ORDER BY contrast DESC, word)
+            AS INTEGER) AS word_rank,
        with_label, with_others, contrast
 FROM counts
 WHERE with_label >= 3

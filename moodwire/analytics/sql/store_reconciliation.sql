@@ -18,6 +18,7 @@ WITH compared AS (
     FROM (SELECT * FROM $current_comments WHERE id IS NOT NULL) AS m
     FULL JOIN processed_comments AS p ON m.id = p.id
 )
-SELECT id, finding, CASE WHEN finding = 'differs' THEN unequal END AS differing, master_seq, stored_at
+SELECT id, finding, CASE WHEN finding = 'differs' THEN unequal END AS differing,
+       master_seq, stored_at
 FROM compared
 WHERE finding <> 'differs' OR unequal <> ''

@@ -17,7 +17,8 @@ def threads(parsed: DataFrame, model: Labeller) -> DataFrame:
     Each comment is sent to its own number and to its parent's, so one aggregation does the work of
     a self-join, and pages are parsed and labelled once.
     """
-    last_pages = latest_per_key(parsed.filter(F.exists("comments", is_readable)), ["url"], ["fetch_id"])
+    commented = parsed.filter(F.exists("comments", is_readable))
+    last_pages = latest_per_key(commented, ["url"], ["fetch_id"])
     labelled = model.label(page_comments(last_pages), "comment_text")
     is_own = F.col("target_no") == F.col("comment_no")
     sent = (

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from moodwire import schemas
 from moodwire.analytics.tallies import all_rows, label_shares, rank_topics, tally
 from moodwire.functions.time import DAY, elapsed, in_utc
-from moodwire.sources.tables import as_comments, read_current_comments, read_table
+from moodwire.sources.tables import as_comments, current_comments, read_current_comments, read_table
+from moodwire.workspace import checkpointed
 
 BATCH_VIEW = "comments_batch"
 SPORT = "رياضة"
@@ -19,8 +20,12 @@ def trending(comments: DataFrame) -> DataFrame:
     return rank_topics(tally(comments, ["topic"]))
 
 
-def trending_until(comments: DataFrame, as_of: datetime | None = None, span: int = DAY) -> DataFrame:
+def trending_until(
+    comments: DataFrame, as_of: datetime | None = None, span: int = DAY
+) -> DataFrame:
     """The ranking over the ``span`` that ends at ``as_of``, by default at the newest comment."""
+    if as_of is None:
+        comments = checkpointed(comments.select("id", "topic", "score", "sentiment", "created_at"))
     end = comments.agg(F.max("created_at")).scalar() if as_of is None else F.lit(in_utc(as_of))
     age = elapsed("created_at", "as_of")
     recent = comments.withColumn("as_of", end).filter((age >= 0) & (age < span))
@@ -28,6 +33,17 @@ def trending_until(comments: DataFrame, as_of: datetime | None = None, span: int
     return ranking.select(*ranking.columns[1:], "as_of")
 
 
+def current_in_topic(log: DataFrame, topic: str) -> DataFrame:
+    """The comments whose latest write has exactly this topic.
+
+    Filtering first would bring old writes back. Writes with other topics take part, but as bare
+    keys, so their texts are not shuffled.
+    """
+    wanted = F.when(F.col("topic") == topic, F.struct(*schemas.MASTER.names)).alias("wanted")
+    latest = current_comments(log.select("id", "seq", wanted))
+    return latest.filter(F.col("wanted").isNotNull()).select("wanted.*")
+
+
 def insights(comments: DataFrame) -> DataFrame:
     """The number and percentage of comments with each of the three labels."""
     return tally(comments, []).agg(label_shares().alias("shares")).select(F.inline("shares"))
@@ -76,8 +92,8 @@ def sentiment_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def topic_slice(spark: SparkSession, data_dir: str, topic: str = SPORT) -> DataFrame:
-    """Drill down to the comments whose latest write has exactly this topic."""
-    return read_current_comments(spark, data_dir).filter(F.col("topic") == topic).drop("seq")
+    """Drill down from the dashboard to all current comments of one topic."""
+    return current_in_topic(read_table(spark, data_dir, "master_log"), topic)
 
 
 def topic_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,7 +25,8 @@ def rising_words(comments: DataFrame, per_day: int = 10, min_comments: int = 3)
         .filter(F.col("comments") >= min_comments)
         .withColumn("rise", (F.col("comments") + 1) / (F.col("previous_comments") + 1))
     )
-    leaders = top_per_group(candidates, ["seen_day"], [F.desc("rise"), "word"], per_day, "word_rank")
+    order = [F.desc("rise"), "word"]
+    leaders = top_per_group(candidates, ["seen_day"], order, per_day, "word_rank")
     return leaders.select("seen_day", "word", "word_rank", "comments", "previous_comments", "rise")
 
 

@@ -8,10 +8,11 @@ from collections.abc import Callable, Sequence
 from datetime import datetime
 from typing import get_args
 
-from pyspark.sql import DataFrame
+from pyspark.sql import SparkSession
 
 from moodwire import queries
 from moodwire.session import build_session
+from moodwire.stores.warehouse import Warehouse
 from moodwire.streaming.ingest import COLLECT_SECONDS
 from moodwire.streaming.tallies import REFRESH_SECONDS
 
@@ -35,72 +36,93 @@ _OPTION_HELP = {
     "as_of": "ISO time at which the 24 hours end (default: the newest comment)",
     "topic": "the topic, spelled exactly",
     "size": "number of words to keep",
-    "batches": "number of batches to read the input in",
     "stop_after": "number of the batch, from 0, after which the first run stops",
 }
 
 
 def _job_options(job: Callable) -> list[inspect.Parameter]:
+    """A job's parameters after the session and the data folder."""
     return list(inspect.signature(job).parameters.values())[2:]
 
 
-def _add_command(commands, name: str, job: Callable, summary: str, **defaults: object) -> None:
-    command = commands.add_parser(name, help=summary, description=summary)
+def _run_job(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    names = [option.name for option in _job_options(arguments.job)]
+    options = {name: getattr(arguments, name) for name in names}
+    result = arguments.job(spark, arguments.data, **options)
+    if arguments.output:
+        result.write.parquet(arguments.output)
+    else:
+        result.show(arguments.rows, truncate=40)
+
+
+def _compact(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    for name, table in Warehouse(spark, arguments.home).tables.items():
+        table.compact()
+        log.info("%s holds %d rows", name, table.read().count())
+
+
+def _setting(text: str) -> tuple[str, str]:
+    key, equals, value = text.partition("=")
+    if not equals:
+        raise argparse.ArgumentTypeError(f"{text!r} is not KEY=VALUE")
+    return key, value
+
+
+def _add_job_options(command: argparse.ArgumentParser, job: Callable, **defaults: object) -> None:
     command.add_argument("--data", required=True, help="folder of the input tables")
-    command.add_argument("--output", help="new folder to write the result to, instead of showing it")
-    command.add_argument("--rows", type=int, default=30, help="number of rows to show")
-    command.add_argument("--master", help="Spark master URL")
-    command.add_argument(
-        "--conf", action="append", default=[], type=_setting, metavar="KEY=VALUE", help="Spark setting"
-    )
+    command.add_argument("--output", help="new folder to write the result to as Parquet")
+    command.add_argument("--rows", type=int, default=30, help="rows to show without --output")
     for option in _job_options(job):
         kind = next(iter(get_args(option.annotation)), option.annotation)
         command.add_argument(
             f"--{option.name.replace('_', '-')}",
             type=datetime.fromisoformat if kind is datetime else kind,
             default=option.default,
-            help=_OPTION_HELP.get(option.name),
+            help=_OPTION_HELP[option.name],
         )
-    command.set_defaults(job=job, clock=None, **defaults)
-
-
-def _setting(text: str) -> tuple[str, str]:
-    key, equals, value = text.partition("=")
-    if not equals:
-        raise argparse.ArgumentTypeError(f"{text!r} is not KEY=VALUE")
-    return key, value
+    command.set_defaults(action=_run_job, job=job, clock=None, **defaults)
 
 
 def build_parser() -> argparse.ArgumentParser:
     """One sub-command per service and named job, whose options are the job's parameters."""
     parser = argparse.ArgumentParser(prog="moodwire", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
+
+    def add_command(name: str, summary: str) -> argparse.ArgumentParser:
+        command = commands.add_parser(name, help=summary, description=summary)
+        command.add_argument("--master", help="Spark master URL")
+        command.add_argument(
+            "--conf", action="append", default=[], type=_setting, help="Spark setting, KEY=VALUE"
+        )
+        return command
+
     for name, (job, seconds) in _SERVICES.items():
         summary = f"Run {job.__name__} until stopped, looking for input every {seconds} seconds."
-        _add_command(commands, name, job, summary, every=seconds)
+        _add_job_options(add_command(name, summary), job, every=seconds)
+
+    compact = add_command("compact", "Rewrite both stores with one version of each comment.")
+    compact.add_argument("--home", required=True, help="folder of stores that no job is writing")
+    compact.set_defaults(action=_compact)
+
     for name in queries.__all__:
         job = getattr(queries, name)
-        _add_command(commands, name, job, inspect.getdoc(job).splitlines()[0])
+        _add_job_options(add_command(name, inspect.getdoc(job).splitlines()[0]), job)
     return parser
 
 
-def _deliver(result: DataFrame, arguments: argparse.Namespace) -> None:
-    if arguments.output:
-        result.write.parquet(arguments.output)
-    else:
-        result.show(arguments.rows, truncate=40)
-
-
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command. An interrupt or a termination signal stops streams cleanly."""
     arguments = build_parser().parse_args(argv)
-    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
-    logging.getLogger("moodwire").setLevel(logging.INFO)
+    handler = logging.StreamHandler()
+    handler.setFormatter(logging.Formatter("%(asctime)s %(levelname)s %(name)s: %(message)s"))
+    handler.addFilter(logging.Filter("moodwire"))
+    logging.basicConfig(level=logging.INFO, handlers=[handler])
+
     spark = build_session(arguments.master, dict(arguments.conf))
     for stop in (signal.SIGINT, signal.SIGTERM):
         signal.signal(stop, signal.default_int_handler)
-    options = {option.name: getattr(arguments, option.name) for option in _job_options(arguments.job)}
     try:
-        _deliver(arguments.job(spark, arguments.data, **options), arguments)
+        arguments.action(spark, arguments)
     except KeyboardInterrupt:
         log.info("stopped; start again with the same --home to resume")
+        raise SystemExit(128 + signal.SIGINT) from None

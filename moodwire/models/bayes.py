@@ -16,8 +16,8 @@ from moodwire.sources.tables import read_table
 from moodwire.stores.batches import no_rows, save_table
 from moodwire.workspace import checkpointed, job_home
 
-# One row per word of the vocabulary, with a count and a log likelihood per label. The one row with a
-# null word names the labels, counts their examples and holds their log priors.
+# One row per word of the vocabulary, with a count and a log likelihood per label. The one row with
+# a null word names the labels, counts their examples and holds their log priors.
 PARAMETERS = record(
     word=TEXT, labels=ArrayType(TEXT), counts=ArrayType(LONG), log_weights=ArrayType(DOUBLE)
 )

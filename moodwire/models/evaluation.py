@@ -41,7 +41,8 @@ def class_report(examples: DataFrame, model: Labeller) -> DataFrame:
 
 def label_changes(comments: DataFrame, model: Labeller) -> DataFrame:
     """Per topic, how many comments would go from each stored label to each new one."""
-    relabelled = model.label(comments.withColumn("stored_sentiment", F.col("sentiment")), "user_comment")
+    stored = comments.withColumnRenamed("sentiment", "stored_sentiment")
+    relabelled = model.label(stored, "user_comment")
     topic_comments = F.sum("comments").over(Window.partitionBy("topic"))
     return (
         relabelled.groupBy("topic", "stored_sentiment", F.col("sentiment").alias("new_sentiment"))

@@ -46,7 +46,8 @@ class RecurrentModel:
     """
 
     def __init__(self, vocabulary: DataFrame, embeddings: DataFrame, layers: DataFrame):
-        saved = dict(layers.filter(F.col("layer").isin(*LAYERS)).select("layer", "weights").collect())
+        wanted = layers.filter(F.col("layer").isin(*LAYERS))
+        saved = {row.layer: row.weights for row in wanted.collect()}
         self._bias = np.array(saved["bias"])
         self._dense = np.reshape(saved["dense"], (-1, len(LABELS)))
         width = len(self._dense)

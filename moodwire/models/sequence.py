@@ -20,7 +20,6 @@ from moodwire.models.examples import held_out, training
 from moodwire.models.network import LAYERS, RecurrentModel, softmax
 from moodwire.models.vocabulary import INPUT_LENGTH, PADDING_ID, Tokenizer
 from moodwire.operators.ragged import Ragged
-from moodwire.operators.sizing import fits_broadcast
 from moodwire.operators.vectors import sum_over_partitions
 from moodwire.sources.tables import read_table
 from moodwire.stores.batches import save_table
@@ -102,22 +101,30 @@ def _local_epoch(
 
 
 def fit_network(
-    examples: DataFrame, vocabulary: DataFrame, epochs: int = 5, rate: float = 0.002, seed: int = 0
+    examples: DataFrame,
+    vocabulary: DataFrame,
+    epochs: int = 5,
+    rate: float = 0.002,
+    max_embeddings: int = 1 << 16,
+    seed: int = 0,
 ) -> tuple[DataFrame, DataFrame]:
-    """Train on usable examples. Returns the ``embeddings`` and ``layers`` of a ``RecurrentModel``."""
+    """Train on usable examples; returns the embeddings and layers of a ``RecurrentModel``.
+
+    Token ids beyond ``max_embeddings`` wrap around and share an embedding, which bounds the
+    weights that are broadcast whatever the vocabulary.
+    """
     spark = examples.sparkSession
-    if not fits_broadcast(vocabulary.select("word", F.lit([0.0] * WIDTH).alias("embedding"))):
-        raise ValueError(f"the embeddings of this vocabulary exceed {settings.BROADCAST_BYTES}")
-    tokens = vocabulary.select("word", "token_id").toArrow().sort_by("token_id")
-    row_numbers = pa.table({"word": tokens["word"], "token_id": np.arange(1, len(tokens) + 1)})
+    slots = min(max(vocabulary.agg(F.max("token_id")).first()[0] or 1, 1), max_embeddings)
+    slotted = vocabulary.withColumn("slot", F.pmod(F.col("token_id") - 1, F.lit(slots)) + 1)
+    tokenizer = Tokenizer(slotted.withColumn("token_id", F.col("slot")))
 
     size = examples.count()
     tasks = max(1, min(size // _EXAMPLES_PER_TASK, settings.shuffle_partitions(spark)))
     minibatch = min(max(32, size // tasks // _UPDATES_PER_EPOCH), 512)
     mixed = examples.repartition(tasks, "example_id").sortWithinPartitions(F.xxhash64("example_id"))
-    encoded = Tokenizer(spark.createDataFrame(row_numbers)).encode(mixed, "comment_text")
+    encoded = tokenizer.encode(mixed, "comment_text")
 
-    weights = initial_weights(len(tokens) + 1, seed)
+    weights = initial_weights(slots + 1, seed)
     with cached(encoded.select("token_ids", class_no("sentiment").alias("class_no"))) as rows:
         for epoch in range(1, epochs + 1 if size else 0):
             local_epoch = partial(_local_epoch, rate=rate, minibatch=minibatch, seed=seed + epoch)
@@ -126,15 +133,14 @@ def fit_network(
             log.info("epoch %d of %d: training loss %.4f", epoch, epochs, means[0])
 
     *matrices, embeddings = unpack(weights.astype(np.float32))
-    vectors = Ragged.from_matrix(embeddings[1:]).to_arrow()
-    return (
-        spark.createDataFrame(pa.table({"token_id": tokens["token_id"], "embedding": vectors})),
-        spark.createDataFrame(pa.table({"layer": LAYERS, "weights": [m.ravel() for m in matrices]})),
-    )
+    vectors = {"slot": np.arange(slots + 1), "embedding": Ragged.from_matrix(embeddings).to_arrow()}
+    layers = {"layer": LAYERS, "weights": [matrix.ravel() for matrix in matrices]}
+    per_token = slotted.join(spark.createDataFrame(pa.table(vectors)), "slot")
+    return per_token.select("token_id", "embedding"), spark.createDataFrame(pa.table(layers))
 
 
 def train_sequence_model(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
-    """Train and save a recurrent sentiment network, and test the saved copy on held-out comments."""
+    """Train and save a recurrent network, and test the saved copy on held-out comments."""
     home = job_home(spark, home)
     examples = read_table(spark, data_dir, "labelled_comments")
     vocabulary = read_table(spark, data_dir, "tokenizer_words")

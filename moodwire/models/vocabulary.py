@@ -34,7 +34,8 @@ class Tokenizer:
         padding = F.array_repeat(F.lit(PADDING_ID).cast("bigint"), INPUT_LENGTH - F.size("_ids"))
         padded = F.slice(F.concat(padding, "_ids"), -INPUT_LENGTH, INPUT_LENGTH)
         encoded = self.known_ids(rows, text, "_ids")
-        return encoded.withColumns({"known_words": F.size("_ids"), "token_ids": padded}).drop("_ids")
+        columns = {"known_words": F.size("_ids"), "token_ids": padded}
+        return encoded.withColumns(columns).drop("_ids")
 
 
 def most_frequent_words(rows: DataFrame, text: str, size: int = VOCABULARY_SIZE) -> DataFrame:
@@ -61,7 +62,7 @@ def most_frequent_words(rows: DataFrame, text: str, size: int = VOCABULARY_SIZE)
 
 
 def daily_coverage(comments: DataFrame, tokenizer: Tokenizer) -> DataFrame:
-    """Per UTC day, the words that the vocabulary misses and the comments a model cannot read whole."""
+    """Per UTC day, the words that the vocabulary misses and the comments that are blind or cut."""
     known = F.size("known_ids")
     all_words = F.sum(F.size(words("user_comment")))
     unknown_words = all_words - F.sum(known)
@@ -94,7 +95,7 @@ def encode_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 def fit_vocabulary(
     spark: SparkSession, data_dir: str, home: str | None = None, size: int = VOCABULARY_SIZE
 ) -> DataFrame:
-    """Build and save a vocabulary from the hand-labelled comments, with ids by falling frequency."""
+    """Build and save a vocabulary from the hand-labelled comments, most frequent words first."""
     examples = read_table(spark, data_dir, "labelled_comments")
     vocabulary = most_frequent_words(examples, "comment_text", size)
     return save_table(vocabulary, job_home(spark, home), "vocabulary")
@@ -102,4 +103,5 @@ def fit_vocabulary(
 
 def vocabulary_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track how much of each day's language the vocabulary misses, to tell when to retrain."""
-    return daily_coverage(read_current_comments(spark, data_dir), deployed_tokenizer(spark, data_dir))
+    comments = read_current_comments(spark, data_dir)
+    return daily_coverage(comments, deployed_tokenizer(spark, data_dir))

@@ -7,10 +7,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType
 
 from moodwire.functions.text import WORD_BREAKS, digest, or_empty, words
 from moodwire.operators.ragged import Ragged
 from moodwire.operators.sizing import fits_broadcast
+from moodwire.settings import shuffle_partitions
 
 Combine = Callable[[Ragged], Ragged]
 
@@ -75,7 +77,10 @@ class Lexicon:
         return self.apply(rows, text, lambda found: Ragged.from_matrix(found.sums() + start), into)
 
     def _by_join(self, rows: DataFrame, split: Column, combine: Combine, into: str) -> DataFrame:
-        """Score each distinct text once. Adaptive execution splits hot words and hot texts."""
+        """Score the distinct texts, and join the results back to the rows.
+
+        A salt from the row's scalar columns splits a hot text; adaptive execution splits hot words.
+        """
         width = self._width
 
         @F.arrow_udf(self._vector_type)
@@ -83,7 +88,9 @@ class Lexicon:
             vectors = found.flatten().flatten().to_numpy().reshape(-1, width)
             return combine(Ragged(vectors, found.value_lengths().to_numpy())).to_arrow()
 
-        text_key = digest(F.to_json(split))
+        scalars = [field.name for field in rows.schema if isinstance(field.dataType, AtomicType)]
+        salt = F.pmod(F.xxhash64(*scalars), F.lit(shuffle_partitions(rows.sparkSession) * 4))
+        text_key = digest(F.concat_ws(" ", salt.cast("string"), split))
         hit = F.when(F.col("vector").isNotNull(), F.struct("place", "vector"))
         results = (
             rows.select(text_key.alias("_text"), split.alias("words"))

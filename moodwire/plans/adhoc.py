@@ -33,7 +33,7 @@ GROUP BY topic
 def register_views(log: DataFrame) -> None:
     """Offer the current comments as ``comments`` and the distinct writes as ``comment_log``."""
     current_comments(log).createOrReplaceTempView("comments")
-    log.dropDuplicates(["seq"]).createOrReplaceTempView("comment_log")
+    log.dropDuplicates(["id", "seq"]).createOrReplaceTempView("comment_log")
 
 
 def adhoc_sql(spark: SparkSession, data_dir: str, sql: str = TOPIC_ACTIVITY) -> DataFrame:

@@ -15,7 +15,13 @@ from moodwire.stores.formats import CsvTable, TextTable
 from moodwire.workspace import checkpointed, job_home
 
 SNAPSHOT_FILE = record(
-    id=TEXT, comment=TEXT, topic=TEXT, article_title=TEXT, article_url=TEXT, score=LONG, sentiment=TEXT
+    id=TEXT,
+    comment=TEXT,
+    topic=TEXT,
+    article_title=TEXT,
+    article_url=TEXT,
+    score=LONG,
+    sentiment=TEXT,
 )
 SNAPSHOT_COLUMNS = ("id", "user_comment", *SNAPSHOT_FILE.names[2:])
 
@@ -39,7 +45,8 @@ def _snapshot_side(rows: DataFrame, origin: str) -> DataFrame:
     absent = [name for name in SNAPSHOT_COLUMNS if name not in rows.columns]
     blanks = {name: F.lit(None).cast(LONG) if name == "score" else F.lit("") for name in absent}
     positions = [name for name in _POSITIONS if name in rows.columns]
-    return rows.withColumns(blanks).select(*SNAPSHOT_COLUMNS, F.lit(origin).alias("origin"), *positions)
+    filled = rows.withColumns(blanks).withColumn("origin", F.lit(origin))
+    return filled.select(*SNAPSHOT_COLUMNS, "origin", *positions)
 
 
 def merge_into_snapshot(snapshot: DataFrame, master: DataFrame) -> DataFrame:
@@ -111,8 +118,10 @@ class Dashboard:
         """Replace the document."""
         self.document.replace(render_document(topic_tallies), batch)
 
-    def refresh(self, saved_records: DataFrame, master: DataFrame, batch: Batch | None = None) -> None:
-        """Merge the master into the snapshot, rewrite it unless the master is empty, and publish."""
+    def refresh(
+        self, saved_records: DataFrame, master: DataFrame, batch: Batch | None = None
+    ) -> None:
+        """Merge the master into the snapshot, save that unless the master is empty, and publish."""
         comments = merge_into_snapshot(self.load(saved_records), master)
         if not master.isEmpty():
             comments = self.save(comments, batch)
@@ -127,7 +136,8 @@ def snapshot_merge(spark: SparkSession, data_dir: str, home: str | None = None)
     """Upsert the master's current comments into the CSV snapshot, keeping those only it has."""
     dashboard = Dashboard(spark, job_home(spark, home))
     master = read_table(spark, data_dir, "master_log")
-    merged = checkpointed(merge_into_snapshot(dashboard.load(snapshot_scan(spark, data_dir)), master))
+    snapshot = dashboard.load(snapshot_scan(spark, data_dir))
+    merged = checkpointed(merge_into_snapshot(snapshot, master))
     if not master.isEmpty():
         dashboard.save(merged)
     return merged
@@ -140,7 +150,9 @@ def dashboard_refresh(spark: SparkSession, data_dir: str, home: str | None = Non
     return dashboard.entries()
 
 
-def dashboard_from_snapshot(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
+def dashboard_from_snapshot(
+    spark: SparkSession, data_dir: str, home: str | None = None
+) -> DataFrame:
     """Answer the dashboard's first request from the snapshot alone, counting every record."""
     dashboard = Dashboard(spark, job_home(spark, home))
     dashboard.publish(tally(dashboard.load(snapshot_scan(spark, data_dir)), ["topic"]))

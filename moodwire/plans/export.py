@@ -43,7 +43,10 @@ def read_export(spark: SparkSession, path: str) -> DataFrame:
 
 
 def harvest_export(
-    spark: SparkSession, data_dir: str, home: str | None = None, clock: datetime | None = FIXED_CLOCK
+    spark: SparkSession,
+    data_dir: str,
+    home: str | None = None,
+    clock: datetime | None = FIXED_CLOCK,
 ) -> DataFrame:
     """Harvest all saved feeds and pages into a timestamped CSV export, and read it back."""
     export = write_export(harvest_comments(spark, data_dir), job_home(spark, home), clock)

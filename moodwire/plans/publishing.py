@@ -45,7 +45,7 @@ def send_to_kafka(messages: DataFrame, servers: str, topic: str = TOPIC_PREFIX)
 
 
 def publish_messages(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
-    """Write every collected comment to the outbox as a JSON message, in order within its article."""
+    """Write every collected comment to the outbox as a JSON message, in order per article."""
     messages = as_messages(read_table(spark, data_dir, "raw_comments"))
     return save_table(messages, job_home(spark, home), "outbox").select(
         "seq",

@@ -35,6 +35,8 @@ def retrain_and_relabel(spark: SparkSession, data_dir: str, home: str | None = N
         F.lit("master").alias("origin"), "id", F.col("sentiment").alias("predicted")
     )
     from_holdout = tested.select(
-        F.lit("holdout").alias("origin"), F.col("example_id").cast("string").alias("id"), "predicted"
+        F.lit("holdout").alias("origin"),
+        F.col("example_id").cast("string").alias("id"),
+        "predicted",
     )
     return from_master.unionByName(from_holdout)

@@ -37,7 +37,7 @@ def _fill_in(spark: SparkSession, extra: Mapping[str, str]) -> list[str]:
 
 @contextmanager
 def recommended_settings(spark: SparkSession, extra: Mapping[str, str]) -> Iterator[None]:
-    """Use the recommended and ``extra`` settings within a block; a stream keeps those it starts with."""
+    """Use the recommended and ``extra`` settings in a block; streams started there keep them."""
     filled = _fill_in(spark, extra)
     try:
         yield

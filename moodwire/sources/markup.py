@@ -1,8 +1,8 @@
 """Find the breadcrumb and the comments in one article page. Cleaning is left to Spark.
 
-Replies nest and tags go unclosed, which neither ``xpath`` nor a regular expression alone can follow.
-Pages are the bulk of the input, so this is one pass over the tags that builds no tree, and reads
-attributes and text only where they matter.
+Replies nest and tags go unclosed, which neither ``xpath`` nor a regular expression alone can
+follow. Pages are the bulk of the input, so this is one pass over the tags that builds no tree, and
+reads attributes and text only where they matter.
 """
 
 import re

@@ -11,6 +11,7 @@ from moodwire import settings
 from moodwire.operators.sizing import estimated_bytes
 from moodwire.schemas import TIME
 from moodwire.stores import files
+from moodwire.stores.batches import no_rows
 
 
 class Replay:
@@ -33,8 +34,14 @@ class Replay:
         by_size = math.ceil(estimated_bytes(self._table) / settings.batch_bytes(self._spark))
         return max(2, min(by_size, len(self._table.inputFiles())))
 
+    def landed(self) -> DataFrame:
+        """The rows delivered so far."""
+        if not files.children(self._spark, self._landed):
+            return no_rows(self._spark, self._table.schema)
+        return self._spark.read.schema(self._table.schema).parquet(f"{self._landed}/*")
+
     def stream(self, **options: object) -> DataFrame:
-        """What has landed. The files of one delivery are in no order, so a batch takes them all."""
+        """Follow the deliveries. The files of one are in no order, so a batch takes them all."""
         reader = self._spark.readStream.schema(self._table.schema).options(**options)
         return reader.parquet(f"{self._landed}/*")
 
@@ -52,9 +59,9 @@ class Replay:
             yield number
 
     def _pending(self) -> DataFrame:
-        if not files.children(self._spark, self._landed):
+        landed = self.landed()
+        if not landed.inputFiles():
             return self._table
-        landed = self._spark.read.schema(self._table.schema).parquet(f"{self._landed}/*")
         return self._table.filter(self._position > landed.agg(F.max(self._position)).first()[0])
 
     def _delivery_no(self, rows: DataFrame, deliveries: int) -> Column:

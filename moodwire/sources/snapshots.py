@@ -42,7 +42,8 @@ def _unquote(field: Column) -> Column:
 
 
 def _fields(line: Column) -> Column:
-    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_NEXT_FIELD)), _unquote)
+    fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_NEXT_FIELD))
+    return F.transform(fields, _unquote)
 
 
 def snapshot_records(snapshot_files: DataFrame) -> DataFrame:

@@ -14,11 +14,11 @@ _CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
-# A file with line breaks inside fields cannot be split, so files are kept small enough for one task.
+# A file with line breaks inside fields cannot be split, so each is kept small enough for one task.
 CSV_WRITE_OPTIONS = _CSV_DIALECT | {"maxRecordsPerFile": 500_000}
 
-# Null is written as nothing and empty text as "". A null marker that no text equals keeps the reader
-# from folding the two together.
+# Null is written as nothing and empty text as "". A null marker that no text equals keeps the
+# reader from folding the two together.
 CSV_READ_OPTIONS = _CSV_DIALECT | {"multiLine": True, "nullValue": uuid.uuid4().hex}
 
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from functools import reduce
 from itertools import takewhile
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
@@ -60,6 +60,16 @@ class KeyedTable:
         folders = self.versions.live_folders(before)
         return self._latest(self.versions.read_folders(folders), folders).drop(_VERSION)
 
+    def read_with_outcome(self, batch: Batch) -> DataFrame:
+        """The current rows, each ``inserted``, ``updated`` or ``kept`` by the newest batch."""
+        folders = self.versions.live_folders()
+        earlier = self.versions.read(before=batch).withColumn("outcome", F.lit("kept"))
+        written = self.versions.read_folders([f for f in folders if f.batch == batch])
+        is_known = F.count("*").over(Window.partitionBy(*self.keys)) > 1
+        outcome = F.coalesce("outcome", F.when(is_known, "updated").otherwise("inserted"))
+        versions = earlier.unionByName(written, allowMissingColumns=True)
+        return self._latest(versions.withColumn("outcome", outcome), folders).drop(_VERSION)
+
     def lookup(self, wanted: DataFrame, key: str, before: Batch | None = None) -> DataFrame:
         """The current rows whose ``key``, a key column of text, occurs in ``wanted``.
 
@@ -106,7 +116,8 @@ def _in_range_of(keys: DataFrame, key: str) -> Column:
     """A filter for Parquet's statistics. Numbers as text sort rightly only within one length."""
     length = F.least(F.length(key), F.lit(_LONGEST_NUMBER))
     ranges = keys.groupBy(length, F.isnull(key)).agg(F.min(key), F.max(key)).collect()
-    tests = [F.isnull(key) if is_null else F.col(key).between(*ends) for _, is_null, *ends in ranges]
+    column = F.col(key)
+    tests = [column.isNull() if is_null else column.between(*ends) for _, is_null, *ends in ranges]
     return reduce(operator.or_, tests, F.lit(False))
 
 

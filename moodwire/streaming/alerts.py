@@ -71,7 +71,9 @@ class NegativeAlerts(StreamJob):
         return windows.add(steps, running={name: F.col(name) for name in _COUNTERS})
 
 
-def stream_negative_alerts(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
+def stream_negative_alerts(
+    spark: SparkSession, data_dir: str, home: str | None = None
+) -> DataFrame:
     """Alert once per article when at least five comments are in and three fifths are negative."""
     job = NegativeAlerts(spark, job_home(spark, home))
     writes = read_table(spark, data_dir, "master_log")

@@ -64,7 +64,7 @@ def live_application(
     clock: datetime | None = FIXED_CLOCK,
     every: float | None = None,
 ) -> DataFrame:
-    """Collect, label and store comments while the dashboard republishes; returns its last document."""
+    """Collect, label and store comments while the dashboard keeps republishing its document."""
     home = job_home(spark, home)
     warehouse = Warehouse(spark, home)
     collector, *_ = run_together(

@@ -14,6 +14,8 @@ from moodwire.workspace import job_home
 
 log = logging.getLogger(__name__)
 
+DRILL_BATCHES = 3
+
 
 class Archiver(StreamJob):
     """Appends every sighting to the archive exactly once."""
@@ -60,18 +62,20 @@ def recovery_drill(sightings: DataFrame, home: str, stop_after: int) -> DataFram
     return second_run.archive.read()
 
 
-def stream_resume(
-    spark: SparkSession, data_dir: str, home: str | None = None, batches: int = 3, stop_after: int = 1
-) -> DataFrame:
-    """Archive the comment stream across a stop in mid-batch, losing and repeating nothing."""
-    home = job_home(spark, home)
+def _in_batches(spark: SparkSession, data_dir: str, home: str, batches: int) -> DataFrame:
+    """Stream the sightings in at least so many batches, cutting them up if files are too few."""
     sightings = read_table(spark, data_dir, "raw_comments")
-    files_per_batch = len(sightings.inputFiles()) // batches
-    if files_per_batch:
+    if files_per_batch := len(sightings.inputFiles()) // batches:
         reader = spark.readStream.schema(SIGHTING).option("maxFilesPerTrigger", files_per_batch)
-        return recovery_drill(reader.parquet(table_path(data_dir, "raw_comments")), home, stop_after)
-
-    # A batch holds whole files, so a table with too few of them is cut up first.
+        return reader.parquet(table_path(data_dir, "raw_comments"))
     replay = Replay(sightings, "seq", f"{home}/replay/{Archiver.name}")
     list(replay.deliver(batches))
-    return recovery_drill(replay.stream(maxFilesPerTrigger=1), home, stop_after)
+    return replay.stream(maxFilesPerTrigger=max(1, len(replay.landed().inputFiles()) // batches))
+
+
+def stream_resume(
+    spark: SparkSession, data_dir: str, home: str | None = None, stop_after: int = 1
+) -> DataFrame:
+    """Archive the comment stream across a stop in mid-batch, losing and repeating nothing."""
+    home = job_home(spark, home)
+    return recovery_drill(_in_batches(spark, data_dir, home, DRILL_BATCHES), home, stop_after)

@@ -13,7 +13,9 @@ from moodwire.stores.keyed import KeyedTable
 from moodwire.streaming.job import StreamJob
 from moodwire.workspace import cached, job_home, run_together
 
-CHANGE = record(seq=LONG, id=TEXT, change_kind=TEXT, previous_seq=LONG, score=LONG, score_delta=LONG)
+CHANGE = record(
+    seq=LONG, id=TEXT, change_kind=TEXT, previous_seq=LONG, score=LONG, score_delta=LONG
+)
 
 _LAST_SEEN = record(id=TEXT, seq=LONG, text_digest=BYTES, topic=TEXT, score=LONG)
 
@@ -21,7 +23,7 @@ _LAST_SEEN = record(id=TEXT, seq=LONG, text_digest=BYTES, topic=TEXT, score=LONG
 def change_events(known: DataFrame, arrived: DataFrame) -> DataFrame:
     """Compare each arrived sighting with the one before it, which may be its id's ``known`` row."""
     previous = F.col("previous")
-    both = known.withColumn("is_new", F.lit(False)).unionByName(arrived.withColumn("is_new", F.lit(True)))
+    both = known.unionByName(arrived.withColumn("is_new", F.lit(True)), allowMissingColumns=True)
     kind = F.when(previous.isNull(), "new")
     for name, change in (("text_digest", "edited"), ("topic", "moved"), ("score", "rescored")):
         kind = kind.when(~previous[name].eqNullSafe(F.col(name)), change)
@@ -35,7 +37,7 @@ def change_events(known: DataFrame, arrived: DataFrame) -> DataFrame:
             kind.alias("change_kind"),
             previous["seq"].alias("previous_seq"),
             "score",
-            (F.col("score") - previous["score"]).alias("score_delta"),
+            F.try_subtract("score", previous["score"]).alias("score_delta"),
         )
     )
 
@@ -51,8 +53,8 @@ class ChangeFeed(StreamJob):
         self.changes = BatchTable(spark, f"{home}/comment_changes", CHANGE)
 
     def prepare(self, sightings: DataFrame) -> DataFrame:
-        identified = sightings.filter(is_filled("id"))
-        return identified.withColumn("text_digest", digest("comment_text")).select(*_LAST_SEEN.names)
+        digested = sightings.withColumn("text_digest", digest("comment_text"))
+        return digested.filter(is_filled("id")).select(*_LAST_SEEN.names)
 
     def store(self, rows: DataFrame, batch: Batch) -> None:
         with cached(rows) as arrived:
@@ -64,7 +66,9 @@ class ChangeFeed(StreamJob):
             )
 
 
-def stream_comment_changes(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
+def stream_comment_changes(
+    spark: SparkSession, data_dir: str, home: str | None = None
+) -> DataFrame:
     """Reduce the stream of sightings to the moments at which a comment is new or has changed."""
     job = ChangeFeed(spark, job_home(spark, home))
     sightings = read_table(spark, data_dir, "raw_comments")

@@ -49,7 +49,7 @@ def extend_bursts(stored: DataFrame, comments: DataFrame, quiet: int) -> DataFra
 class Conversations(StreamJob):
     """Keeps every article's bursts from sightings in ``seq`` order.
 
-    Spark's session windows need a watermark, which would drop the late comment that joins two bursts.
+    Session windows need a watermark, which would drop the late comment that joins two bursts.
     """
 
     name = "conversations"

@@ -25,13 +25,13 @@ _OUTCOME = record(
 class FetchWatch(StreamJob):
     """Joins the stream of polls with the stream of pages; either may run ahead of the other.
 
-    Each stream must be in time order to within ``disorder``. Watermarks then clear the join's state.
+    Each stream must be in time order to within ``disorder``. Watermarks then clear the state.
     An entry is stored as waiting at once, so it has an outcome even if the streams end before its
     deadline has passed.
 
     Downloads are spread over ``lanes`` and each poll is copied to all of them, which splits a storm
-    of retries. One more copy goes to a lane without downloads; the outer join lets go of it when the
-    deadline has passed, and so marks the poll's unfetched entries as overdue.
+    of retries. One more copy goes to a lane without downloads; the outer join lets go of it when
+    the deadline has passed, and so marks the poll's unfetched entries as overdue.
     """
 
     name = "fetch_watch"
@@ -104,7 +104,7 @@ class FetchWatch(StreamJob):
 
 
 def stream_feed_page_join(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
-    """Match feed entries with downloads as two streams, and flag those not fetched in ten minutes."""
+    """Match the streams of feed entries and downloads, flagging entries unfetched in 10 minutes."""
     job = FetchWatch(spark, job_home(spark, home))
     job.run_in_order(
         (read_table(spark, data_dir, "feed_polls"), "polled_at"),

@@ -34,7 +34,9 @@ SAVED_COUNTS = record(article_url=TEXT, article_title=TEXT, comments=LONG)
 class TwoStoreJob(StreamJob):
     """A job that writes labelled comments to the master and stamped ones to the processed table."""
 
-    def __init__(self, spark: SparkSession, home: str, model: Labeller, clock: datetime | None = None):
+    def __init__(
+        self, spark: SparkSession, home: str, model: Labeller, clock: datetime | None = None
+    ):
         super().__init__(spark, home)
         self.warehouse = Warehouse(spark, home)
         self.model = model
@@ -90,9 +92,9 @@ class Collector(TwoStoreJob):
         with cached(parse_pages(rows)) as pages, cached(self._entries_for(pages)) as entries:
             comments = as_comments(harvest(entries, pages))
             self.write_both(comments, HARVEST_ORDER, batch)
-            counts = comments.groupBy("article_url", "article_title").agg(F.count("*").alias("comments"))
-            self.saved_counts.append(counts, batch)
-        log.info("batch %d is stored; counts per article are in %s", batch.number, self.saved_counts.path)
+            counts = comments.groupBy("article_url", "article_title").count()
+            self.saved_counts.append(counts.withColumnRenamed("count", "comments"), batch)
+        log.info("stored batch %d; counts per article: %s", batch.number, self.saved_counts.path)
 
     def _entries_for(self, pages: DataFrame) -> DataFrame:
         """Parse only the polls that led to these pages; the range of their ids prunes the scan."""
@@ -132,11 +134,20 @@ def side_by_side(warehouse: Warehouse) -> DataFrame:
         "id", F.lit(True).alias("in_master"), F.col("score").alias("master_score"), "sentiment"
     )
     processed = warehouse.processed.read().select(
-        "id", F.lit(True).alias("in_processed"), F.col("score").alias("processed_score"), "stored_at"
+        "id",
+        F.lit(True).alias("in_processed"),
+        F.col("score").alias("processed_score"),
+        "stored_at",
     )
     both = master.join(processed, "id", "full").fillna(False)
     return both.select(
-        "id", "in_master", "in_processed", "master_score", "sentiment", "processed_score", "stored_at"
+        "id",
+        "in_master",
+        "in_processed",
+        "master_score",
+        "sentiment",
+        "processed_score",
+        "stored_at",
     )
 
 

@@ -37,7 +37,8 @@ class StreamJob(ABC):
 
     def start(self, *streams: DataFrame, every: float | None = None) -> StreamingQuery:
         """Look for input ``every`` so many seconds, or take what is there and then end."""
-        trigger = {"availableNow": True} if every is None else {"processingTime": f"{every} seconds"}
+        timed = {"processingTime": f"{every} seconds"}
+        trigger = {"availableNow": True} if every is None else timed
         writer = (
             self.prepare(*streams)
             .writeStream.outputMode(self.output_mode)

@@ -59,7 +59,8 @@ class SlidingRanking(StreamJob):
 
     def store(self, rows: DataFrame, batch: Batch) -> None:
         window_start = F.timestamp_micros(F.col("start_hour") * HOUR).alias("window_start")
-        with cached(rows.groupBy(window_start, "topic").agg(F.count("*").alias("comments"))) as gains:
+        gains = rows.groupBy(window_start, "topic").agg(F.count("*").alias("comments"))
+        with cached(gains):
             counts = self.counts.add(gains, batch)
         order = [F.desc("comments"), "topic"]
         leaders = top_per_group(counts, ["window_start"], order, self.topics, "topic_rank")

@@ -1,5 +1,6 @@
 """Scratch space that every executor can reach and that outlives any one of them."""
 
+import logging
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
@@ -11,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from moodwire import settings
 
+log = logging.getLogger(__name__)
+
 SHARED_FOLDER = "spark.checkpoint.dir"
 
 
@@ -32,7 +35,10 @@ def shared_folder(spark: SparkSession) -> str:
 
 def job_home(spark: SparkSession, home: str | None) -> str:
     """The folder for a job's tables and progress: ``home``, or a new one in the shared folder."""
-    return home or f"{shared_folder(spark)}/moodwire/{uuid.uuid4().hex}"
+    if home is None:
+        home = f"{shared_folder(spark)}/moodwire/{uuid.uuid4().hex}"
+        log.info("writing to %s", home)
+    return home
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:

@@ -191,7 +191,9 @@ def page_comments(pages):
 def harvest(data):
     entries = feed_entries(data.rows("feed_polls"))
     return [
-        entry | comment | {"created_at": comment["fetched_at"], "user_comment": comment["comment_text"]}
+        entry
+        | comment
+        | {"created_at": comment["fetched_at"], "user_comment": comment["comment_text"]}
         for comment in page_comments(data.rows("article_pages"))
         for entry in entries
         if (entry["poll_id"], entry["article_url"]) == (comment["poll_id"], comment["url"])
@@ -279,7 +281,8 @@ def merged_snapshot(data) -> dict:
 def dashboard_entries(comments):
     comments = list(comments)
     labels = ("positive", "negative", "neutral")
-    blank = dict.fromkeys(["percentage", "score_sum", "mean_score", *(f"{x}_count" for x in labels)])
+    counts = [f"{label}_count" for label in labels]
+    blank = dict.fromkeys(["percentage", "score_sum", "mean_score", *counts])
     trending = []
     for topic in {row["topic"] for row in comments} - {None}:
         rows = [row for row in comments if row["topic"] == topic]

@@ -19,7 +19,8 @@ BREAKS = [" ", " ", " ", "  ", "\t", "\n", "\r\n", ", ", '"', "\\", "<", "&", "_
 TOPICS = ["رياضة"] * 6 + ["رياضة ", "sport", "Sport", "", "unknown", 'a, "b"', "NA", "𝔘", "\uffee"]
 TOPICS += ["é", "e\u0301", "unscored", None]
 LABELS = ["negative"] * 5 + ["neutral"] * 2 + ["positive"] * 3 + ["Positive", "mixed", "", None]
-SCORE_TEXTS = ["7", " -3\u00a0", "+4", "١٢", "۴_۵", "1_000", "_1", "1__0", "1.5", "", "- 2", "9" * 19]
+SCORE_TEXTS = ["7", " -3\u00a0", "+4", "١٢", "۴_۵", "1_000"]
+SCORE_TEXTS += ["_1", "1__0", "1.5", "", "- 2", "9" * 19]
 
 BROKEN_MESSAGES = [
     None,
@@ -108,7 +109,7 @@ class _Maker(Random):
         }
 
     def history(self, size):
-        """Rows by rising ``seq``, many of which repeat their id's previous row with little change."""
+        """Rows by rising ``seq``, many of which differ little from their id's previous row."""
         rows, last = [], {}
         for seq in sorted(self.sample(range(-50, 10**5), size - 1)) + [2**62]:
             row = self.comment() | {"seq": seq, "sentiment": self.choice(LABELS)}
@@ -128,7 +129,9 @@ class _Maker(Random):
         names = [f"https://news.test/renamed/{no}" for no in self.sample(range(99), 20)]
         for no, url in enumerate(names):
             for step in (0, 1):
-                rows.append({"seq": -100 - 2 * no - step, "id": f"r{no + step}", "article_url": url})
+                rows.append(
+                    {"seq": -100 - 2 * no - step, "id": f"r{no + step}", "article_url": url}
+                )
         rows.append({"seq": -999, "id": "", "article_url": "https://news.test/without-ids"})
         return [
             row | {"run_id": self.choice([1, 1, 2, 3, 4]), "comment_text": row.get("user_comment")}
@@ -152,7 +155,8 @@ class _Maker(Random):
         for _ in range(400):
             body = self.comment()
             if body["created_at"]:
-                body["created_at"] = body["created_at"].replace(tzinfo=None).isoformat(self.choice("T "))
+                without_zone = body["created_at"].replace(tzinfo=None)
+                body["created_at"] = without_zone.isoformat(self.choice("T "))
             values.append(json.dumps(body, ensure_ascii=self.random() < 0.5).encode())
         topics = ["news.comments"] * 4 + ["news.comments.live", "news.commentsX"]
         foreign = ["News.Comments", "newsXcomments", "old.news.comments"]
@@ -172,12 +176,16 @@ class _Maker(Random):
     def comment_element(self, depth=0):
         comment_id = self.comment_id()
         tag = self.choice(["li", "li", "LI"])
-        kind = self.choice(['"comment"'] * 4 + ["comment", "'odd  comment'", '"Comment"', '"comment-ad"'])
+        look_alikes = ['"Comment"', '"comment-ad"']
+        kind = self.choice(['"comment"'] * 4 + ["comment", "'odd  comment'", *look_alikes])
         id_attribute = "" if comment_id is None else f' ID="comment-{comment_id}"'
-        inner = self.choice(["<p>{}", "<p>{}</p>", " {}&nbsp;<br>", "<b>{}</b><script>a<b</script>!"])
+        inner = self.choice(
+            ["<p>{}", "<p>{}</p>", " {}&nbsp;<br>", "<b>{}</b><script>a<b</script>!"]
+        )
+        text, score = inner.format(escape(self.text())), self.choice(SCORE_TEXTS)
         parts = [
-            self.maybe(f'<div class="x comment-text">{inner.format(escape(self.text()))}</div>', 0.2),
-            self.maybe(f'<span class="comment-recat-number">{self.choice(SCORE_TEXTS)}</span>', 0.2),
+            self.maybe(f'<div class="x comment-text">{text}</div>', 0.2),
+            self.maybe(f'<span class="comment-recat-number">{score}</span>', 0.2),
             self.maybe('<!-- <li class="comment"> --></i>', 0.8),
         ]
         if depth < 4 and self.random() < 0.35:
@@ -189,13 +197,15 @@ class _Maker(Random):
     def page(self):
         crumbs = ["<li>Home</li>", f"<li>&nbsp;<a>{escape(self.choice(TOPICS) or '')}</a> </li>"]
         comments = "".join(self.comment_element() for _ in range(self.randrange(5)))
+        trail = "".join(crumbs[: self.choice([1, 2, 2, 2])])
         sections = [
-            self.maybe(f'<ol class="nav breadcrumb">{"".join(crumbs[: self.choice([1, 2, 2, 2])])}</ol>'),
+            self.maybe(f'<ol class="nav breadcrumb">{trail}</ol>'),
             self.maybe(f'<ul class="comment-list">{comments}</ul>'),
         ]
         self.shuffle(sections)
         html = (
-            '<html><script>"<ul class=comment-list>"</script><ol class="breadcrumb-ads"><li><li></ol>'
+            '<html><script>"<ul class=comment-list>"</script>'
+            '<ol class="breadcrumb-ads"><li><li></ol>'
             + "".join(filter(None, sections))
             + self.choice(["", "", f'<ul class="comment-list">{self.comment_element()}</ul>'])
         )
@@ -237,7 +247,9 @@ class _Maker(Random):
 
     def snapshot_file(self):
         usual = ["id", "comment", "topic", "article_title", "article_url", "score", "sentiment"]
-        header = self.choice([usual, usual, ["user_comment", "extra", *usual[::-1]], ["id", "Topic"]])
+        header = self.choice(
+            [usual, usual, ["user_comment", "extra", *usual[::-1]], ["id", "Topic"]]
+        )
         ending = self.choice(["\n", "\r\n"])
         out = io.StringIO(self.choice(["", "\ufeff"]), newline="")
         out.read()
@@ -278,7 +290,9 @@ def odd_tables(seed: int) -> dict[str, list[dict]]:
         "comment_messages": make.with_copies(make.messages()),
         "master_log": make.with_copies(log),
         "processed_comments": make.processed(log),
-        "snapshot_files": [{"file_no": no, "csv_text": make.snapshot_file()} for no in range(-3, 20)],
+        "snapshot_files": [
+            {"file_no": no, "csv_text": make.snapshot_file()} for no in range(-3, 20)
+        ],
         "labelled_comments": [
             {
                 "example_id": no,

@@ -36,7 +36,7 @@ def test_stream_feed_page_join(spark, data):
     pages, expected = data.rows("article_pages"), []
     for entry in brute.feed_entries(data.rows("feed_polls")):
         delays = [
-            ((page["fetched_at"] - entry["polled_at"]) // timedelta(microseconds=1), page["fetch_id"])
+            ((page["fetched_at"] - entry["polled_at"]) // timedelta.resolution, page["fetch_id"])
             for page in pages_of(entry, pages)
             if page["http_status"] == 200
         ]
@@ -76,8 +76,9 @@ def test_reply_threads(spark, data):
         last_fetch = max(row["fetch_id"] for row in rows)
         page = [row for row in rows if row["fetch_id"] == last_fetch]
         for row in page:
-            answers = [reply["sentiment"] for reply in page if reply["parent_no"] == row["comment_no"]]
-            opposed = sum({row["sentiment"], answer} == {"negative", "positive"} for answer in answers)
+            replies = [reply for reply in page if reply["parent_no"] == row["comment_no"]]
+            moods = [{row["sentiment"], reply["sentiment"]} for reply in replies]
+            opposed = moods.count({"negative", "positive"})
             expected.append(row | {"opposed_replies": opposed})
     actual = queries.reply_threads(spark, data.path)
     assert_same_rows(actual, brute.pick(expected, *actual.columns))

@@ -37,7 +37,11 @@ def test_distinct_counts(spark, data):
     for row in estimates:
         aged = [((row["seen_day"] - r["created_at"].date()).days, r) for r in topics[row["topic"]]]
         assert row["sightings"] == sum(age == 0 for age, _ in aged)
-        spans = [("day_comments", "id", 1), ("day_articles", "article_url", 1), ("week_comments", "id", 7)]
+        spans = [
+            ("day_comments", "id", 1),
+            ("day_articles", "article_url", 1),
+            ("week_comments", "id", 7),
+        ]
         for estimate, column, days in spans:
             exact = len({seen[column] for age, seen in aged if 0 <= age < days} - {None})
             assert abs(row[estimate] - exact) <= max(2, 0.05 * exact)
@@ -73,7 +77,9 @@ def test_frequent_words(spark, data):
 
 def share_errors(data, estimates):
     label, topics = brute.labeller(data), current_by_topic(data)
-    counts = {topic: Counter(label(r["user_comment"]) for r in rows) for topic, rows in topics.items()}
+    counts = {
+        topic: Counter(label(r["user_comment"]) for r in rows) for topic, rows in topics.items()
+    }
     estimates = rows_of(estimates)
     assert len(estimates) == 3 * len(topics)
     assert all(row["comments"] == len(topics[row["topic"]]) for row in estimates)

@@ -44,7 +44,7 @@ def test_titles_and_ids(spark):
 
 
 def test_read_integer(spark):
-    readable = {"+4": 4, " -3 ": -3, "1_000": 1000, "١٢": 12, "۱2": 12, "0" * 30 + "7": 7}
+    readable = {"+4": 4, " -3\xa0": -3, "1_000": 1000, "١٢": 12, "۱2": 12, "0" * 30 + "7": 7}
     limits = {str(2**63 - 1): 2**63 - 1, str(-(2**63)): -(2**63), str(2**63): None}
     unreadable = dict.fromkeys(["1,200", "1e2", "1.5", "_1", "1_", "1__0", "- 1", "−1", "", None])
     assert_maps(spark, text.read_integer, readable | limits | unreadable)
@@ -72,7 +72,9 @@ def test_the_first_best_label_wins(spark):
 
 
 def test_time_is_cut_in_utc_and_downwards(spark):
-    moments = [datetime(2025, 3, 9, 1, 59, 59, 999_999, UTC), datetime(1969, 12, 31, 23, 1, 1, 1, UTC)]
+    moments = [
+        datetime(2025, 3, 9, 1, 59, 59, 999_999, UTC), datetime(1969, 12, 31, 23, 1, 1, 1, UTC)
+    ]
     assert apply(spark, time.utc_day, moments, TIME) == [moment.date() for moment in moments]
     hours = apply(spark, lambda moment: time.cut_down(moment, time.HOUR), moments, TIME)
     assert hours == [moment.replace(minute=0, second=0, microsecond=0) for moment in moments]

@@ -7,16 +7,19 @@ from random import Random
 import numpy as np
 import pytest
 
-from moodwire import queries, settings
+from moodwire import queries
 from moodwire.models import sequence
 from moodwire.models.clusters import SHARES
-from moodwire.models.softmax import fit_softmax
+from moodwire.models.external import ExternalModel
+from moodwire.models.softmax import Goal, fit_softmax
 from moodwire.models.themes import find_themes
+from moodwire.models.vocabulary import deployed_tokenizer
 from moodwire.schemas import INPUT_TABLES, MASTER_LOG
+from moodwire.sources.tables import read_table
 from tests.support import brute_force as brute
 from tests.support.brute_force import LABELS
 from tests.support.compare import assert_same_rows, rows_of
-from tests.support.folders import frame, session_settings, write_tables
+from tests.support.folders import frame, write_tables
 
 
 def usable(data):
@@ -59,7 +62,8 @@ def confusion_by_fold(examples):
             tested = [row for row in examples if row["fold_no"] == fold]
             pairs = Counter((row["sentiment"], predict(row["comment_text"])) for row in tested)
             cells += [
-                {"fold_no": fold, "actual": actual, "predicted": guess, "examples": pairs[actual, guess]}
+                {"fold_no": fold, "actual": actual, "predicted": guess}
+                | {"examples": pairs[actual, guess]}
                 for actual in LABELS
                 for guess in LABELS
             ]
@@ -67,7 +71,9 @@ def confusion_by_fold(examples):
 
 
 def test_cross_validation(spark, data):
-    assert_same_rows(queries.cross_validate_sentiment(spark, data.path), confusion_by_fold(usable(data)))
+    assert_same_rows(
+        queries.cross_validate_sentiment(spark, data.path), confusion_by_fold(usable(data))
+    )
 
 
 def relabelled(data):
@@ -90,9 +96,13 @@ def test_retrain_and_relabel(spark, data):
     "examples",
     [
         pytest.param([("a", "neutral", 0), ("b", "positive", 0)], id="one fold"),
-        pytest.param([(None, "neutral", 0), ("!", "positive", 1), ("", "neutral", None)], id="no words"),
+        pytest.param(
+            [(None, "neutral", 0), ("!", "positive", 1), ("", "neutral", None)], id="no words"
+        ),
         pytest.param([("a", "negative", 0), ("a b", "positive", 1)], id="one label per fold"),
-        pytest.param([("a b", "negative", 0), ("a", "positive", 1), ("b", "neutral", 1)], id="ties"),
+        pytest.param(
+            [("a b", "negative", 0), ("a", "positive", 1), ("b", "neutral", 1)], id="ties"
+        ),
     ],
 )
 def test_training_on_next_to_nothing(spark, tmp_path, examples):
@@ -126,7 +136,9 @@ def test_softmax_reaches_the_minimum(spark, request, folder):
 
 def test_softmax_leaves_rare_words_at_zero_within_the_tolerance(spark, odd):
     examples = usable(odd)
-    fit = fit_softmax(frame(spark, examples, INPUT_TABLES["labelled_comments"]), tolerance=0.01)
+    fit = fit_softmax(
+        frame(spark, examples, INPUT_TABLES["labelled_comments"]), Goal(tolerance=0.01)
+    )
     assert fit.converged
     assert fit.weights.filter("w_negative = 0").count() > 0
     assert largest_derivative(fit.weights, examples) <= 0.01
@@ -134,13 +146,54 @@ def test_softmax_leaves_rare_words_at_zero_within_the_tolerance(spark, odd):
 
 def test_softmax_says_when_it_has_not_converged(spark, odd):
     examples = frame(spark, usable(odd), INPUT_TABLES["labelled_comments"])
-    assert not fit_softmax(examples, max_passes=2).converged
+    assert not fit_softmax(examples, Goal(max_passes=2)).converged
 
 
-@pytest.mark.parametrize("job", [queries.train_softmax_model, queries.train_sequence_model])
-def test_weights_beyond_the_limit_are_not_broadcast(spark, odd, job):
-    with session_settings(spark, {settings.BROADCAST_BYTES: 10}), pytest.raises(ValueError):
-        job(spark, odd.path)
+def test_softmax_converges_with_weights_too_many_to_broadcast(spark, odd, as_if_huge):
+    examples = usable(odd)
+    fit = fit_softmax(frame(spark, examples, INPUT_TABLES["labelled_comments"]))
+    assert fit.converged
+    assert largest_derivative(fit.weights, examples) == pytest.approx(fit.largest_derivative)
+
+
+def test_a_vocabulary_beyond_the_embedding_table_shares_rows(spark, odd):
+    examples = frame(spark, usable(odd), INPUT_TABLES["labelled_comments"])
+    vocabulary = read_table(spark, odd.path, "tokenizer_words")
+    embeddings, _ = sequence.fit_network(examples, vocabulary, epochs=1, max_embeddings=4)
+    assert embeddings.count() == vocabulary.count()
+    assert embeddings.select("embedding").distinct().count() == 4
+
+
+@pytest.mark.parametrize(
+    "train, saved_as",
+    [
+        (queries.train_sentiment, "sentiment_model"),
+        (queries.train_softmax_model, "softmax_model"),
+        (queries.train_sequence_model, "network"),
+    ],
+)
+def test_a_saved_model_beats_guessing_and_can_label_a_replay(spark, given, home, train, saved_as):
+    train(spark, given.path, home)
+    model = f"{home}/{saved_as}"
+    report = rows_of(queries.evaluate_model(spark, given.path, model))
+    commonest = max(row["actual"] for row in report) / len(usable(given))
+    assert report[0]["accuracy"] > commonest + 0.2
+    replayed = queries.replay_history(spark, given.path, model=model)
+    assert {row["sentiment"] for row in rows_of(replayed)} == set(LABELS)
+
+
+def test_an_external_model_gets_padded_ids_and_gives_labels(spark, odd):
+    def load():
+        return lambda token_ids: np.eye(3, dtype=np.float32)[(token_ids @ np.arange(100)) % 3]
+
+    model = ExternalModel(deployed_tokenizer(spark, odd.path), load)
+    encode = brute.encoder(odd)
+    expected = [
+        row | {"sentiment": LABELS[np.dot(encode(row["comment_text"]), range(100)) % 3]}
+        for row in odd.rows("raw_comments")
+    ]
+    sightings = read_table(spark, odd.path, "raw_comments")
+    assert_same_rows(model.label(sightings, "comment_text"), expected)
 
 
 def test_backpropagation_matches_finite_differences():
@@ -181,7 +234,9 @@ def test_infer_unknown_topics(spark, data):
         is_old = row["created_at"] and (newest - row["created_at"]).total_seconds() > 72 * 3600
         return is_old and row["topic"] not in (None, "", "unknown")
 
-    predict = brute.naive_bayes((row["user_comment"], row["topic"]) for row in comments if trains(row))
+    predict = brute.naive_bayes(
+        (row["user_comment"], row["topic"]) for row in comments if trains(row)
+    )
     expected = [
         {"id": row["id"], "topic": row["topic"], "suggested_topic": predict(row["user_comment"])}
         for row in comments
@@ -238,9 +293,13 @@ def test_themes_cover_every_comment(spark, data):
 def test_planted_themes_are_found_across_sections(spark):
     random, comments = Random(0), []
     for no in range(1500):
-        subject, mood = random.choice([("fare", "negative"), ("goal", "positive"), ("rain", "neutral")])
+        subject, mood = random.choice(
+            [("fare", "negative"), ("goal", "positive"), ("rain", "neutral")]
+        )
         text = " ".join(["the", *(f"{subject}{random.randrange(200)}" for _ in range(8))])
-        comments.append({"id": str(no), "topic": str(no % 4), "user_comment": text, "sentiment": mood})
+        comments.append(
+            {"id": str(no), "topic": str(no % 4), "user_comment": text, "sentiment": mood}
+        )
     themes = rows_of(find_themes(frame(spark, comments, MASTER_LOG), themes=3))
     found = {frozenset(word[:4] for word in t["words"]): round(t["net_sentiment"]) for t in themes}
     assert found == {frozenset(["fare"]): -1, frozenset(["goal"]): 1, frozenset(["rain"]): 0}

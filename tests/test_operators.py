@@ -78,10 +78,10 @@ def test_components_of_a_long_chain_a_star_and_a_random_graph(spark, request, is
 @pytest.mark.parametrize("limit", [0, 10_000], ids=["joined", "broadcast"])
 def test_lexicon_keeps_order_repeats_and_empty_texts(spark, limit):
     entries = spark.createDataFrame([("a", [1]), ("b", [2])], "word string, vector array<bigint>")
-    texts = [["b", "x", "a", "b"], [], ["x"], [], ["a"]]
-    rows = spark.createDataFrame(enumerate(texts), "no int, words array<string>")
+    texts = ["B, x a  b", None, "x", "", "a"]
+    rows = spark.createDataFrame(enumerate(texts), "no int, text string")
     with session_settings(spark, {settings.BROADCAST_BYTES: limit}):
-        found = Lexicon(entries, 1).apply(rows, F.col("words"), lambda ids: ids, "ids")
+        found = Lexicon(entries, 1).apply(rows, "text", lambda ids: ids, "ids")
     assert [row.ids for row in sorted(found.collect())] == [[2, 1, 2], [], [], [], [1]]
 
 

@@ -20,11 +20,15 @@ from tests.support.odd_data import START
 
 
 def test_feed_scan(spark, data):
-    assert_same_rows(queries.feed_scan(spark, data.path), brute.feed_entries(data.rows("feed_polls")))
+    assert_same_rows(
+        queries.feed_scan(spark, data.path), brute.feed_entries(data.rows("feed_polls"))
+    )
 
 
 def test_extract_topics(spark, data):
-    pages = [page | {"topic": brute.read_page(page["html"])[0]} for page in data.rows("article_pages")]
+    pages = [
+        page | {"topic": brute.read_page(page["html"])[0]} for page in data.rows("article_pages")
+    ]
     expected = brute.pick(pages, "fetch_id", "url", "topic")
     assert_same_rows(queries.extract_topics(spark, data.path), expected)
 
@@ -51,7 +55,8 @@ def test_extraction_rejects(spark, data):
                 "no_score": not comment["has_score"],
                 "bad_score": comment["has_bad_score"],
             }
-            reasons = ["no_text"] if comment["comment_text"] is None else filter(repairs.get, repairs)
+            is_dropped = comment["comment_text"] is None
+            reasons = ["no_text"] if is_dropped else filter(repairs.get, repairs)
             findings += [(comment["comment_no"], reason) for reason in reasons]
         expected += [page | {"comment_no": no, "reason": reason} for no, reason in findings]
     expected = brute.pick(expected, "fetch_id", "comment_no", "reason", "url")
@@ -74,7 +79,8 @@ def test_a_page_worked_out_by_hand(spark):
       <li class="comment" id="comment-6"><div class="comment-text"></div></li>
       <li class="comment-ad" id="comment-7"><div class="comment-text">advert</div></li>
     </ul>"""
-    comments = page_comments(parse_pages(frame(spark, [{"html": html}], INPUT_TABLES["article_pages"])))
+    pages = frame(spark, [{"html": html}], INPUT_TABLES["article_pages"])
+    comments = page_comments(parse_pages(pages))
     assert comments.select("comment_no", "id", "comment_text", "score", "topic").collect() == [
         (1, "1", "good & fair", -3, "رياضة"),
         (2, "2", "parent", 12, "رياضة"),
@@ -88,7 +94,8 @@ FRAGMENTS = [
     *['<ul class="comment-list">', '<ol class="breadcrumb">', "<ul>", "<li>", "<p>", "<br>"],
     *['<li class="comment" id="comment-1">', '<div class="comment-text">'] * 3,
     *['<span class="comment-recat-number">', '<div class="comment-text"/>', "<style>p</style>"],
-    *["</ul>", "</ol>", "</li>", "</div>", "</span>", "</p>", "</br>", "<!-- c -->", "a ", "4", "&lt;"],
+    *["</ul>", "</ol>", "</li>", "</div>", "</span>", "</p>", "</br>", "</LI >", "<i title='>'>"],
+    *["<!-- c -->", "<!DOCTYPE html>", "a ", "4", "&lt;", "< ", "<3"],
 ]
 
 
@@ -109,7 +116,8 @@ def test_scanner_agrees_with_a_tree_on_any_tag_soup(html):
 
 
 def test_very_deep_threads_need_no_recursion():
-    html = '<ul class="comment-list">' + '<li class="comment"><div class="comment-text">x</div>' * 20_000
+    comment = '<li class="comment"><div class="comment-text">x</div>'
+    html = '<ul class="comment-list">' + comment * 20_000
     comments = markup.read_page(html)["comments"]
     assert (comments[0]["replies"], comments[-1]["depth"]) == (19_999, 19_999)
 
@@ -131,7 +139,9 @@ def test_message_rejects_keep_their_bytes(spark, data, home):
 
 def test_damaged_messages_are_judged_as_a_strict_json_parser_would(spark):
     # A made-up message, deliberately corrupted in thousands of ways.
-    body = {"id": "a\n", "x": [1, {"y": None}], "score": -12, "created_at": "2025-03-01T10:20:30.45"}
+    body = {
+        "id": "a\n", "x": [1, {"y": None}], "score": -12, "created_at": "2025-03-01T10:20:30.45"
+    }
     random, values = Random(0), []
     for _ in range(5000):
         value = bytearray(json.dumps(body).encode())
@@ -169,7 +179,18 @@ def test_missing_snapshot_is_empty_with_the_same_columns(spark, given, tmp_path)
 
 def test_snapshot_fields_of_any_length_and_cut_off_files(spark):
     long_text = 'a"\n,' * 25_000
-    texts = ['id,comment\n1,"' + long_text.replace('"', '""') + '"\n', 'id,comment\n2,"cut\noff', "\ufeff"]
+    texts = [
+        'id,comment\n1,"' + long_text.replace('"', '""') + '"\n',
+        'id,comment\n2,"cut\noff',
+        "\ufeff",
+    ]
     files = [{"file_no": no, "csv_text": text} for no, text in enumerate(texts)]
     records = snapshot_records(frame(spark, files, INPUT_TABLES["snapshot_files"]))
-    assert sorted(records.select("id", "user_comment").collect()) == [("1", long_text), ("2", "cut\noff")]
+    found = sorted(records.select("id", "user_comment").collect())
+    assert found == [("1", long_text), ("2", "cut\noff")]
+
+
+def test_a_snapshot_can_be_one_plain_csv_file(spark, tmp_path):
+    (tmp_path / "snapshot.csv").write_bytes('id,comment\r\n007,"a\nb"\r\n'.encode("utf-8-sig"))
+    records = queries.snapshot_scan(spark, str(tmp_path))
+    assert records.select("record_no", "id", "user_comment").collect() == [(1, "007", "a\nb")]

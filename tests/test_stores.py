@@ -61,10 +61,11 @@ def test_a_table_removes_only_its_own_outdated_folders(spark, home):
 
 def test_csv_returns_any_text_unchanged(spark, home):
     random = Random(0)
-    marks = ["a", " ", '"', ",", "\n", "\r", "\r\n", "\\", "#", "\t", "﻿", "\x00", "🙂", "007"]
+    marks = ["a", " ", '"', ",", "\n", "\r", "\r\n", "\\", "#", "\t", "\N{BOM}", "\x00", "🙂", "007"]
 
     def text():
-        return None if random.random() < 0.1 else "".join(random.choices(marks, k=random.randrange(5)))
+        written = "".join(random.choices(marks, k=random.randrange(5)))
+        return None if random.random() < 0.1 else written
 
     schema = record(first=TEXT, second=TEXT)
     rows = [{"first": text(), "second": text()} for _ in range(20_000)]
@@ -81,7 +82,8 @@ def test_data_decide_within_a_writer_and_the_later_writer_wins(spark, home):
     table.upsert(pairs(spark, ("b", 1)), Batch("stream", 2), ["seq"])
     assert dict(table.read().collect()) == {"a": 3, "b": 1, None: -2, "": 0}
     wanted = pairs(spark, (None, 0), ("b", 0), ("absent", 0))
-    assert dict(table.lookup(wanted, "id", before=Batch("stream", 2)).collect()) == {None: -2, "b": 3}
+    found = table.lookup(wanted, "id", before=Batch("stream", 2))
+    assert dict(found.collect()) == {None: -2, "b": 3}
 
 
 def test_merging_and_compaction_change_no_row(spark, home):
@@ -110,7 +112,9 @@ def processed(spark, home):
 
 
 def comments(spark, *keys):
-    return frame(spark, [{"id": key, "seq": seq} for seq, key in enumerate(keys)], schemas.MASTER_LOG)
+    return frame(
+        spark, [{"id": key, "seq": seq} for seq, key in enumerate(keys)], schemas.MASTER_LOG
+    )
 
 
 def test_insert_reports_the_rows_stored(spark, processed):

@@ -50,7 +50,9 @@ def test_message_ingest(spark, data):
 
 def test_message_to_processed(spark, data, home):
     table = {row["id"]: row for row in data.rows("processed_comments")}
-    table |= {key: stamped(row) for key, row in brute.last_messages(data).items() if key is not None}
+    table |= {
+        key: stamped(row) for key, row in brute.last_messages(data).items() if key is not None
+    }
     assert_same_rows(queries.message_to_processed(spark, data.path, home), table.values())
     refused = [row["reason"] or "no_id" for row in brute.messages(data) if row.get("id") is None]
     quarantined = quarantine_table(spark, f"{home}/processed_consumer").read()
@@ -58,7 +60,8 @@ def test_message_to_processed(spark, data, home):
 
 
 def test_live_application(spark, data):
-    comments = brute.merged_snapshot(data) | {row["id"]: row for row in brute.collected_master(data)}
+    collected = {row["id"]: row for row in brute.collected_master(data)}
+    comments = brute.merged_snapshot(data) | collected
     expected = brute.dashboard_entries(comments.values())
     assert_same_rows(queries.live_application(spark, data.path), expected)
     assert not spark.streams.active
@@ -102,7 +105,9 @@ def kill_after_each_write(monkeypatch):
         queries.stream_trending_24h,
     ],
 )
-def test_a_killed_job_resumes_without_harm(spark, odd, home, as_if_huge, kill_after_each_write, job):
+def test_a_killed_job_resumes_without_harm(
+    spark, odd, home, as_if_huge, kill_after_each_write, job
+):
     undisturbed = rows_of(job(spark, odd.path))
     killed_at = kill_after_each_write()
     while True:
@@ -116,18 +121,25 @@ def test_a_killed_job_resumes_without_harm(spark, odd, home, as_if_huge, kill_af
     assert_same_rows(resumed, undisturbed)
 
 
-def test_a_failed_write_to_one_store_fails_the_batch_and_is_made_up(spark, given, home, monkeypatch):
+def test_a_failed_write_to_one_store_fails_the_batch_and_is_made_up(
+    spark, given, home, monkeypatch
+):
     with monkeypatch.context() as patched, pytest.raises(StreamingQueryException):
         patched.setattr("moodwire.stores.warehouse.ProcessedTable.merge", lambda *_: 1 / 0)
         queries.stream_fanout(spark, given.path, home)
     warehouse = Warehouse(spark, home)
     assert_same_rows(warehouse.processed.read(), given.rows("processed_comments"))
-    assert_same_rows(queries.stream_fanout(spark, given.path, home), given.sql(spec_sql("stream_fanout")))
-    assert warehouse.processed.refused.read().count() == given.table("raw_comments")["id"].null_count
+    assert_same_rows(
+        queries.stream_fanout(spark, given.path, home), given.sql(spec_sql("stream_fanout"))
+    )
+    without_id = given.table("raw_comments")["id"].null_count
+    assert warehouse.processed.refused.read().count() == without_id
 
 
 @pytest.mark.parametrize("stop_after", [0, 2])
-def test_the_archive_is_whole_wherever_it_stops_and_gains_nothing_later(spark, given, home, stop_after):
+def test_the_archive_is_whole_wherever_it_stops_and_gains_nothing_later(
+    spark, given, home, stop_after
+):
     for _ in range(2):
         archive = queries.stream_resume(spark, given.path, home, stop_after=stop_after)
         assert_same_rows(archive, given.rows("raw_comments"))
@@ -180,8 +192,11 @@ def test_an_entry_is_overdue_only_once_both_streams_have_passed_its_deadline(spa
     for hour in range(3):
         now = START + timedelta(hours=hour)
         feed = "<rss><item><link>never fetched</link></item></rss>"
-        page = {"fetch_id": hour, "poll_id": hour, "url": "other", "fetched_at": now, "http_status": 200}
+        page = {
+            "fetch_id": hour, "poll_id": hour, "url": "other", "fetched_at": now, "http_status": 200
+        }
         data.add_file("feed_polls", [{"poll_id": hour, "polled_at": now, "feed_xml": feed}])
         data.add_file("article_pages", [page])
         job.run(*(stream_table(spark, data.path, name) for name in ("feed_polls", "article_pages")))
-    assert dict(job.outcomes().select("poll_id", "overdue").collect()) == {0: True, 1: False, 2: False}
+    overdue = dict(job.outcomes().select("poll_id", "overdue").collect())
+    assert overdue == {0: True, 1: False, 2: False}
