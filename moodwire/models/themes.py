@@ -1,47 +1,75 @@
-"""Discovery of what readers talk about, by latent Dirichlet allocation."""
+"""Discovery of what readers talk about.
+
+A comment is too short to mix themes, so each is taken to have one. The model is a mixture of word
+distributions fitted by expectation maximisation (Nigam et al., 2000), one Spark pass per step.
+"""
+
+from collections.abc import Iterator
 
 import numpy as np
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.functions import vector_to_array
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from moodwire.analytics.tallies import all_rows, net_sentiment, tally
 from moodwire.functions.labels import LABEL_COUNTS
 from moodwire.functions.text import words
-from moodwire.schemas import DOUBLE, INT, LONG, TEXT, record
+from moodwire.models.network import softmax
+from moodwire.models.vocabulary import Tokenizer
+from moodwire.operators.ragged import Ragged
+from moodwire.operators.vectors import sum_over_partitions
 from moodwire.sources.tables import read_current_comments
-from moodwire.stores.batches import no_rows
 from moodwire.workspace import checkpointed
 
-THEMES = record(
-    theme_no=INT,
-    words=ArrayType(TEXT),
-    comments=LONG,
-    comment_share=DOUBLE,
-    **dict.fromkeys(LABEL_COUNTS, LONG),
-    net_sentiment=DOUBLE,
-    main_topic=TEXT,
-    main_topic_share=DOUBLE,
-)
+_SMOOTHING = 0.1
+_WORDS_SHOWN = 10
 
-_LEAST_MINIBATCH = 2000
 
-
-def _content_words(texts: DataFrame, size: int, ceiling: float) -> list[str]:
-    """The most widely used words, without those too common to tell themes apart."""
-    usage = texts.select(F.explode("words").alias("word")).groupBy("word").count()
+def _content_words(comments: DataFrame, size: int, max_share: float) -> pa.Table:
+    """The most widely used words and their counts, less those too common to tell themes apart."""
+    ceiling = max(2, max_share * comments.count())
+    word = F.explode(F.array_distinct(words("user_comment"))).alias("word")
+    usage = comments.select(word).groupBy("word").count()
     content = usage.filter(F.col("count").between(2, ceiling))
-    return [row.word for row in content.orderBy(F.desc("count"), "word").limit(size).collect()]
+    return content.orderBy(F.desc("count"), "word").limit(size).toArrow()
+
+
+def _log_weights(counts: np.ndarray) -> np.ndarray:
+    """Per theme, the log chance of each word and, in the last row, of the theme itself."""
+    by_word, sizes = counts[:-1] + _SMOOTHING, counts[-1] + _SMOOTHING
+    return np.log(np.vstack([by_word / by_word.sum(axis=0), sizes / sizes.sum()]))
+
+
+def _theme_scores(weights: np.ndarray, texts: Ragged) -> np.ndarray:
+    return Ragged(weights[texts.values], texts.lengths).sums() + weights[-1]
 
 
-def _telling_words(weights: np.ndarray, vocabulary: list[str], size: int) -> list[list[str]]:
+def _expected_counts(weights: np.ndarray, batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+    """One partition's words and comments, each shared among the themes by its chances."""
+    counts = np.zeros_like(weights)
+    for batch in batches:
+        texts = Ragged.from_arrow(batch["word_ids"])
+        chances = softmax(_theme_scores(weights, texts))
+        counts += texts.totals_per_id(chances, len(weights))
+        counts[-1] += chances.sum(axis=0)
+    return counts.ravel()
+
+
+def _fit(texts: DataFrame, usage: np.ndarray, themes: int, steps: int, seed: int) -> np.ndarray:
+    """Start from random variations on the overall ``usage`` of words, and return log weights."""
+    variation = np.random.default_rng(seed).gamma(10, 0.1, (len(usage), themes))
+    counts = np.vstack([usage[:, None] * variation / themes, np.ones(themes)])
+    for _ in range(steps):
+        summed = sum_over_partitions(texts, _log_weights(counts), _expected_counts, counts.size)
+        counts = summed.reshape(counts.shape)
+    return _log_weights(counts)
+
+
+def _telling_words(weights: np.ndarray, vocabulary: list[str]) -> list[list[str]]:
     """Each theme's words that add most to its divergence from the average theme."""
-    chances = weights / weights.sum(axis=0)
-    overall = weights.sum(axis=1, keepdims=True) / weights.sum()
-    leaders = np.argsort(-chances * np.log(chances / overall), axis=0, kind="stable")[:size]
+    chances = np.exp(weights[:-1])
+    lift = weights[:-1] - np.log(chances @ np.exp(weights[-1]))[:, None]
+    leaders = np.argsort(-chances * lift, axis=0, kind="stable")[:_WORDS_SHOWN]
     return [[vocabulary[no] for no in theme] for theme in leaders.T]
 
 
@@ -50,43 +78,40 @@ def find_themes(
     themes: int = 12,
     vocabulary_size: int = 2000,
     max_share: float = 0.02,
-    iterations: int = 20,
+    steps: int = 15,
     seed: int = 0,
 ) -> DataFrame:
     """Describe each theme by its words, its comments' sentiment and the section it is most in.
 
-    A comment belongs to its strongest theme. Theme 0 holds the comments without any content word.
+    A comment belongs to its likeliest theme. Theme 0 holds the comments without any content word.
     """
-    texts = checkpointed(
-        comments.withColumn("words", F.array_distinct(words("user_comment"))).select(
-            "id", "topic", "score", "sentiment", "words"
-        )
+    comments = checkpointed(comments.select("id", "topic", "score", "sentiment", "user_comment"))
+    vocabulary = _content_words(comments, vocabulary_size, max_share)
+    encoded = checkpointed(
+        Tokenizer.numbering(comments.sparkSession, vocabulary["word"])
+        .known_ids(comments, "user_comment", "word_ids")
+        .withColumn("word_ids", F.array_distinct("word_ids"))
+        .drop("user_comment")
     )
-    size = texts.count()
-    vocabulary = _content_words(texts, vocabulary_size, max(2, max_share * size))
-    if not vocabulary:
-        return no_rows(comments.sparkSession, THEMES)
-    counter = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features")
-    counted = counter.transform(texts)
-    # The minibatches add up to one pass over a large input, and to several over a small one.
-    rate = min(1.0, max(1 / iterations, _LEAST_MINIBATCH / size))
-    lda = LDA(k=themes, maxIter=iterations, subsamplingRate=rate, learningOffset=1.0, seed=seed)
-    model = lda.fit(counted)
-
-    mixture = vector_to_array("topicDistribution")
-    strongest = F.array_position("mixture", F.array_max("mixture")).cast("int")
-    theme_no = F.when(F.array_max("mixture") > 0, strongest).otherwise(0).alias("theme_no")
-    by_topic = tally(model.transform(counted).withColumn("mixture", mixture), [theme_no, "topic"])
-    theme_words = [[], *_telling_words(model.topicsMatrix().toArray(), vocabulary, 10)]
+    weights = _fit(encoded.select("word_ids"), vocabulary["count"].to_numpy(), themes, steps, seed)
+
+    @F.arrow_udf("int")
+    def likeliest(word_ids: pa.Array) -> pa.Array:
+        texts = Ragged.from_arrow(word_ids)
+        best = _theme_scores(weights, texts).argmax(axis=1) + 1
+        return pa.array(np.where(texts.lengths > 0, best, 0), pa.int32())
+
+    theme_words = F.lit([[], *_telling_words(weights, vocabulary["word"].to_pylist())])
     return (
-        by_topic.groupBy("theme_no")
+        tally(encoded.withColumn("theme_no", likeliest("word_ids")), ["theme_no", "topic"])
+        .groupBy("theme_no")
         .agg(
             *(F.sum(name).alias(name) for name in ("comments", *LABEL_COUNTS)),
             F.max(F.struct("comments", "topic")).alias("main"),
         )
         .select(
             "theme_no",
-            F.lit(theme_words)[F.col("theme_no")].alias("words"),
+            theme_words.cast("array<array<string>>")[F.col("theme_no")].alias("words"),
             "comments",
             (F.col("comments") / F.sum("comments").over(all_rows())).alias("comment_share"),
             *LABEL_COUNTS,

@@ -1,5 +1,7 @@
 """The vocabulary that training and scoring share, and the model input made from it."""
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -25,6 +27,12 @@ class Tokenizer:
     def __init__(self, vocabulary: DataFrame):
         self._lexicon = Lexicon(vocabulary.withColumn("vector", F.array("token_id")), width=1)
 
+    @classmethod
+    def numbering(cls, spark: SparkSession, vocabulary: pa.ChunkedArray) -> "Tokenizer":
+        """A tokenizer whose ids are the positions of the given words, from 0."""
+        numbered = pa.table({"word": vocabulary, "token_id": np.arange(len(vocabulary))})
+        return cls(spark.createDataFrame(numbered))
+
     def known_ids(self, rows: DataFrame, text: str, into: str) -> DataFrame:
         """Add the ids of all known words in the column ``text``, in order."""
         return self._lexicon.apply(rows, text, lambda ids: ids, into)

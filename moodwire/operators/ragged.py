@@ -44,3 +44,8 @@ class Ragged:
         filled = self.lengths > 0
         sums[filled] = np.add.reduceat(self.values, (self.ends - self.lengths)[filled])
         return sums
+
+    def totals_per_id(self, per_sequence: np.ndarray, ids: int) -> np.ndarray:
+        """For items that are ids below ``ids``: per id, the sum of its sequences' matrix rows."""
+        columns = (np.repeat(column, self.lengths) for column in per_sequence.T)
+        return np.stack([np.bincount(self.values, column, ids) for column in columns], axis=1)
