@@ -47,7 +47,7 @@ def recommended_settings(spark: SparkSession, extra: Mapping[str, str]) -> Itera
 
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or reuse a session with the recommended settings. The library works with any other."""
+    """Start or reuse a session with the recommended settings; any classic session will also do."""
     builder = SparkSession.builder.appName("moodwire").config(map=_AT_START | dict(conf or {}))
     spark = (builder.master(master) if master else builder).getOrCreate()
     _fill_in(spark, {})

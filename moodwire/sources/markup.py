@@ -23,12 +23,12 @@ _VOID_TAGS = frozenset(
     "area base br col embed hr img input link meta param source track wbr".split()
 )
 
-_ATTRIBUTES = r"""(?:[^>=]++|=\s*+"[^"]*+"?+|=\s*+'[^']*+'?+|=)*+"""
+_ATTRIBUTES = r"""(?:[^>=/]++|=\s*+(?:"[^"]*+"?+|'[^']*+'?+|[^\s>]*+)|/(?!>))*+"""
 _TEXT_THEN_MARKUP = re.compile(
     rf"""
     ((?:[^<]++|<(?![a-z/!?]))*+)
-    (?: <(script|style)(?=[\s/>]){_ATTRIBUTES}(?<!/)>.*?(?:</\2(?=[\s/>])[^>]*+>|\Z)
-      | <(/?)([a-z][^\s/>]*+)({_ATTRIBUTES})>
+    (?: <(script|style)(?=[\s/>]){_ATTRIBUTES}>.*?(?:</\2(?=[\s/>])[^>]*+>|\Z)
+      | <(/?)([a-z][^\s/>]*+)({_ATTRIBUTES})(/?)>
       | <!--.*?(?:-->|\Z)
       | </?[a-z].*              # a tag that is cut off
       | <[^>]*+>?               # a declaration
@@ -72,16 +72,16 @@ class _PageScanner:
     def scan(self, html: str) -> None:
         """Read until the wanted sections have ended, or the page has."""
         for token in _TEXT_THEN_MARKUP.finditer(html):
-            text, _, is_end, tag, attributes = token.groups()
+            text, _, is_end, tag, attributes, is_empty = token.groups()
             if text:
                 for pieces in self._captures:
                     pieces.append(unescape(text))
-            if is_end:
+            if tag and not is_end:
+                self._start(tag.lower(), attributes)
+            if is_end or is_empty:
                 self._close(tag.lower())
                 if not self._wanted:
                     break
-            elif tag:
-                self._start(tag.lower(), attributes)
         while self._thread:
             self._end_comment()
 
@@ -99,8 +99,6 @@ class _PageScanner:
             values = _read_attributes(attributes)
             if name in values.get("class", "").split():
                 self._start_known((tag, name), values.get("id"))
-        if attributes.endswith("/"):
-            self._close(tag)
 
     def _close(self, tag: str) -> None:
         closed = None

@@ -9,10 +9,8 @@ from pyspark.sql import functions as F
 
 from moodwire.operators.columns import with_costly_column
 from moodwire.operators.sizing import spread
-from moodwire.schemas import INPUT_TABLES
-from moodwire.sources.tables import read_table, table_path
+from moodwire.sources.tables import read_table_or_empty
 from moodwire.stores import files
-from moodwire.stores.batches import no_rows
 
 # All repeats are possessive, so a field of any length is matched without backtracking.
 _QUOTED = r'(?:[^"]++|"")*+'
@@ -79,8 +77,7 @@ def read_csv_file(spark: SparkSession, path: str) -> DataFrame:
 
 def snapshot_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the saved CSV snapshot in either header layout; a missing snapshot is an empty one."""
-    if files.exists(spark, table_path(data_dir, "snapshot_files")):
-        return snapshot_records(read_table(spark, data_dir, "snapshot_files"))
-    if files.is_file(spark, f"{data_dir}/snapshot.csv"):
-        return snapshot_records(read_csv_file(spark, f"{data_dir}/snapshot.csv"))
-    return snapshot_records(no_rows(spark, INPUT_TABLES["snapshot_files"]))
+    plain_file = f"{data_dir}/snapshot.csv"
+    if files.is_file(spark, plain_file):
+        return snapshot_records(read_csv_file(spark, plain_file))
+    return snapshot_records(read_table_or_empty(spark, data_dir, "snapshot_files"))

@@ -6,6 +6,7 @@ from moodwire import schemas, settings
 from moodwire.functions.text import is_filled
 from moodwire.operators.ranking import earliest_per_key, latest_per_key
 from moodwire.stores import files
+from moodwire.stores.batches import no_rows
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -18,6 +19,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.INPUT_TABLES[name]).parquet(table_path(data_dir, name))
 
 
+def read_table_or_empty(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a table that a new installation does not have yet."""
+    if files.exists(spark, table_path(data_dir, name)):
+        return read_table(spark, data_dir, name)
+    return no_rows(spark, schemas.INPUT_TABLES[name])
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Follow an input table from its beginning, in micro-batches of bounded size."""
     path = table_path(data_dir, name)

@@ -26,10 +26,12 @@ def test_homes_and_checkpoints_lie_in_the_folder_that_the_cluster_names():
 
 
 def test_a_cluster_gets_no_machine_local_stand_ins():
+    session = unconfigured_session("yarn")
     with pytest.raises(RuntimeError, match=SHARED_FOLDER):
-        shared_folder(unconfigured_session("yarn"))
+        shared_folder(session)
+    session.sparkContext.getCheckpointDir.return_value = "/mnt/shared"
     with pytest.raises(RuntimeError, match="jdbcUrl"):
-        configured_database(unconfigured_session("yarn"))
+        configured_database(session)
 
 
 def test_parallel_actions_all_finish_before_a_failure_is_raised(spark):
