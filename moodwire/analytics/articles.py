@@ -13,7 +13,11 @@ from moodwire.workspace import checkpointed
 
 
 def article_moods(comments: DataFrame) -> DataFrame:
-    """Size, reactions and sentiment per article, under the title and topic last written."""
+    """Size, reactions and sentiment per article, under the title and topic last written.
+
+    ``net_sentiment`` runs from -1, all negative, to 1, all positive. ``divisiveness`` is 0 if only
+    one side speaks and 1 if the comments are half positive and half negative.
+    """
     last_written = F.max_by(F.struct("article_title", "topic"), "seq").alias("last_written")
     minority = F.least("positive_count", "negative_count")
     return (

@@ -64,7 +64,12 @@ def _comparable(store: DataFrame, name: str, marker: str) -> DataFrame:
 
 
 def disagreements(log: DataFrame, processed: DataFrame) -> DataFrame:
-    """The ids that only one store has, or for which the two hold different values."""
+    """The ids that only one store has, or for which the two hold different values.
+
+    ``finding`` is ``only_master``, ``only_processed`` or ``differs``, and for the last,
+    ``differing`` names the columns. Values are compared at the precision of the processed table,
+    and the null id, which that table cannot hold, is left out.
+    """
     master, copy = F.col("master"), F.col("copy")
 
     def if_unequal(name: str) -> Column:

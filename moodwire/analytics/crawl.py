@@ -16,6 +16,9 @@ HTTP_OK = 200
 def poll_coverage(polls: DataFrame, pages: DataFrame) -> DataFrame:
     """Per poll, its entries by outcome of their download, and the pages that it did not list.
 
+    An entry is ``fetched`` if a download in its poll gave status 200 and a page, ``failed`` if all
+    its downloads gave less, and ``missed`` if it has none.
+
     Entries and pages are stacked and counted per link, so repeats on both sides never multiply.
     """
     is_good = (F.col("http_status") == HTTP_OK) & is_filled("html")
@@ -47,6 +50,8 @@ def poll_coverage(polls: DataFrame, pages: DataFrame) -> DataFrame:
 def disappearances(parsed: DataFrame) -> DataFrame:
     """Comments that an earlier download of a URL showed and its last one does not.
 
+    ``missing_since`` is the time of the download after the last one that showed the comment.
+
     Downloads without any identified comment are ignored, since a failed one proves nothing.
     """
     shown = F.transform(F.filter("comments", is_readable), lambda c: clean_id(c["element_id"]))

@@ -33,7 +33,11 @@ def collector_counts(sightings: DataFrame) -> DataFrame:
 
 
 def lifetimes(sightings: DataFrame) -> DataFrame:
-    """Per comment: when it was seen, how its score moved, and how many texts it has had."""
+    """Per comment: when it was seen, how its score moved, and how many texts it has had.
+
+    The first and last score go by the time of sighting, not of arrival, and skip sightings without
+    a score or a time. Rows without an id are left out.
+    """
     is_timed = F.col("score").isNotNull() & F.col("created_at").isNotNull()
     reading = F.when(is_timed, F.struct("created_at", "seq", "score"))
     return (
@@ -54,7 +58,11 @@ def lifetimes(sightings: DataFrame) -> DataFrame:
 
 
 def versions(log: DataFrame) -> DataFrame:
-    """One row per run of writes that left a comment's text, topic, score and label alone."""
+    """One row per run of writes that left a comment's text, topic, score and label alone.
+
+    A version holds from ``from_seq`` until just before ``to_seq``, which is null for the current
+    one. Going back to earlier values starts a new version; repeated log rows count once.
+    """
     windows = KeyWindows(log, ["id"], F.col("seq"))
     compared = ("text_digest", "topic", "score", "sentiment")
     writes = windows.add(

@@ -23,7 +23,8 @@ def best_received(comments: DataFrame, per_group: int = 3) -> DataFrame:
 def endorsement(comments: DataFrame) -> DataFrame:
     """Approval, disapproval and the exact median score of each topic and label.
 
-    The median is read off a histogram with one row per distinct score, so comments are not sorted.
+    Approval adds up the scores above zero and disapproval those below. Reaction counts take few
+    distinct values, so the median is read off their histogram and comments are not sorted.
     """
     score, size = F.col("score"), F.col("size")
     group = Window.partitionBy(*_GROUP)

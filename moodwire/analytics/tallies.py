@@ -26,7 +26,11 @@ TOPIC_FIGURES = ("times_mentioned", "score_sum", "mean_score", *LABEL_COUNTS)
 
 
 def tally_columns(sign: Column | None = None) -> list[Column]:
-    """The aggregates of ``TALLY``. A comment whose ``sign`` is -1 is withdrawn, not added."""
+    """The aggregates of ``TALLY``. A comment whose ``sign`` is -1 is withdrawn, not added.
+
+    ``comments`` counts all rows, ``times_mentioned`` those with an id and ``scored`` those with a
+    score. A null or misspelled label is in none of the three label counts.
+    """
     sign = F.lit(1) if sign is None else sign
 
     def count_where(condition: Column, name: str) -> Column:
@@ -55,7 +59,11 @@ def all_rows() -> WindowSpec:
 
 
 def rank_topics(tallies: DataFrame, within: Sequence[str] = ()) -> DataFrame:
-    """Rank the non-null topics of per-topic tallies by mentions, with their ``TOPIC_FIGURES``."""
+    """Rank the non-null topics of per-topic tallies by mentions, with their ``TOPIC_FIGURES``.
+
+    Ties go to the topic that sorts first. Topics compare exactly, so spellings that differ in case,
+    spacing or Unicode form are ranked apart.
+    """
     by_mentions = Window.partitionBy(*within).orderBy(F.desc("times_mentioned"), "topic")
     return (
         with_score_figures(tallies)

@@ -14,6 +14,9 @@ _OWN_COLUMNS = ("id", "sentiment", "parent_no", "root_no", "depth", "replies")
 def threads(parsed: DataFrame, model: Labeller) -> DataFrame:
     """The comments of each URL's last download that has any, with their replies and opponents.
 
+    ``replies`` counts answers at any depth. ``opposed_replies`` counts direct answers that are
+    positive to a negative comment, or the reverse.
+
     Each comment is sent to its own number and to its parent's, so one aggregation does the work of
     a self-join, and pages are parsed and labelled once.
     """

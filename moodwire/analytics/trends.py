@@ -45,7 +45,11 @@ def daily_sentiment(comments: DataFrame) -> DataFrame:
 def find_spikes(
     comments: DataFrame, min_comments: int = 10, min_rise: Fraction = Fraction(1, 5)
 ) -> DataFrame:
-    """Flag days whose negative share is at least ``min_rise`` above that of the week before."""
+    """Flag days whose negative share is at least ``min_rise`` above that of the week before.
+
+    Both the day and its base week need ``min_comments``, so that quiet topics raise no false
+    alarms.
+    """
     week_before = _calendar_days(-7, -1)
     days = _daily_tallies(comments).select(
         "topic",
@@ -65,7 +69,11 @@ def find_spikes(
 
 
 def momentum(sightings: DataFrame, span: int = DAY) -> DataFrame:
-    """Per topic, comments first seen in the last ``span`` against those of the span before."""
+    """Per topic, comments first seen in the last ``span`` against those of the span before.
+
+    Time is counted back from the newest sighting. ``gain`` is the difference between the two counts
+    and decides the rank; ``growth`` is the gain relative to the earlier count.
+    """
     newest = sightings.agg(F.max("created_at")).scalar()
     age = F.col("age")
     by_gain = all_rows().orderBy(F.desc("gain"), "topic")

@@ -16,7 +16,11 @@ def _comments_per_word(comments: DataFrame, keys: list[str], name: str) -> DataF
 
 
 def rising_words(comments: DataFrame, per_day: int = 10, min_comments: int = 3) -> DataFrame:
-    """Each day's words with the greatest smoothed rise over the calendar day before."""
+    """Each day's words with the greatest smoothed rise over the calendar day before.
+
+    ``rise`` divides the comments with the word by those of the day before, with one added to both
+    so that new words can be ranked. Ties go to the word that sorts first.
+    """
     dated = comments.dropna(subset=["created_at"]).withColumn("seen_day", utc_day("created_at"))
     day_before = Window.partitionBy("word").orderBy(F.unix_date("seen_day")).rangeBetween(-1, -1)
     candidates = (
@@ -31,7 +35,11 @@ def rising_words(comments: DataFrame, per_day: int = 10, min_comments: int = 3)
 
 
 def telling_words(comments: DataFrame, per_group: int = 10, min_comments: int = 3) -> DataFrame:
-    """Per topic and label, the words used most often relative to the topic's other two labels."""
+    """Per topic and label, the words used most often relative to the topic's other two labels.
+
+    ``contrast`` divides the comments with the word under this label by those under the other two,
+    with one added to both. Ties go to the word that sorts first.
+    """
     group = ["topic", "sentiment"]
     labelled = comments.filter(F.col("topic").isNotNull() & has_usable_label())
     under_any_label = F.sum("with_label").over(Window.partitionBy("topic", "word"))

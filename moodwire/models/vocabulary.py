@@ -70,7 +70,11 @@ def most_frequent_words(rows: DataFrame, text: str, size: int = VOCABULARY_SIZE)
 
 
 def daily_coverage(comments: DataFrame, tokenizer: Tokenizer) -> DataFrame:
-    """Per UTC day, the words that the vocabulary misses and the comments that are blind or cut."""
+    """Per UTC day, the words that the vocabulary misses and the comments that are blind or cut.
+
+    A model is blind to a comment without any known word, and cuts one with more known words than
+    its input holds.
+    """
     known = F.size("known_ids")
     all_words = F.sum(F.size(words("user_comment")))
     unknown_words = all_words - F.sum(known)

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping, Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -122,8 +123,10 @@ class KeyWindows:
         if size <= settings.split_above_rows(spark):
             return []
         probes = settings.shuffle_partitions(spark) * _BLOCKS_PER_TASK * _PROBES_PER_BLOCK
-        probed = rows.select(self._key_hash, self._position).sample(min(1.0, probes / size), seed=0)
-        marks = sorted(map(tuple, probed.collect()))[::_PROBES_PER_BLOCK]
+        places = rows.select(self._key_hash.alias("key_hash"), self._position.alias("position"))
+        probed = np.column_stack(places.sample(min(1.0, probes / size), seed=0).toArrow().columns)
+        in_order = probed[np.lexsort([probed[:, 1], probed[:, 0]])]
+        marks = list(map(tuple, in_order[::_PROBES_PER_BLOCK].tolist()))
         return sorted({mark for before, mark in zip(marks, marks[1:]) if before[0] == mark[0]})
 
     def _is_hot(self) -> Column:
@@ -131,7 +134,7 @@ class KeyWindows:
 
     def _block_no(self) -> Column:
         """The number of cuts at or before a row of a hot key, found by bisection."""
-        hashes, positions = (F.lit(list(part)) for part in zip(*self._cuts))
+        hashes, positions = map(_long_array, zip(*self._cuts))
 
         def advance(passed: Column, step: Column) -> Column:
             key_hash = F.try_element_at(hashes, passed + step)
@@ -143,3 +146,8 @@ class KeyWindows:
 
         steps = [1 << power for power in reversed(range(len(self._cuts).bit_length()))]
         return F.when(self._is_hot(), F.aggregate(F.lit(steps), F.lit(0), advance)).otherwise(0)
+
+
+def _long_array(values: Sequence[int]) -> Column:
+    """A constant array made from one text, since ``F.lit`` calls the JVM for every element."""
+    return F.split(F.lit(",".join(map(str, values))), ",").cast("array<bigint>")

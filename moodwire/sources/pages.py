@@ -58,7 +58,11 @@ def is_readable(comment: Column) -> Column:
 
 
 def page_comments(parsed: DataFrame) -> DataFrame:
-    """One row per comment of the parsed pages, cleaned, with its place in its thread."""
+    """One row per comment of the parsed pages, cleaned, with its place in its thread.
+
+    Comments are numbered in page order, replies included. One that lacks a text or score element of
+    its own takes that of its first reply, and an unreadable score is 0.
+    """
     comment = F.col("comment")
     kept = [name for name in parsed.columns if name != "comments"]
     return (
@@ -99,7 +103,12 @@ def harvest(entries: DataFrame, parsed: DataFrame) -> DataFrame:
 
 
 def extraction_findings(parsed: DataFrame) -> DataFrame:
-    """What extraction drops or repairs. Findings about a whole page have ``comment_no`` 0."""
+    """What extraction drops or repairs. Findings about a whole page have ``comment_no`` 0.
+
+    A page is dropped for ``no_page`` or ``no_comment_list`` and a comment for ``no_text``. A
+    comment with ``no_id`` is kept under the empty id, and one with ``no_score`` or ``bad_score``
+    with a score of 0.
+    """
     comment = F.col("comment")
     dropped = (
         F.when(~F.col("has_html"), "no_page")

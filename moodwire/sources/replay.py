@@ -66,7 +66,8 @@ class Replay:
 
     def _delivery_no(self, rows: DataFrame, deliveries: int) -> Column:
         """Numbers ranges that hold about equally many rows."""
-        shares = [number / deliveries for number in range(1, deliveries + 1)]
-        ends = rows.agg(F.percentile_approx(self._position, shares, 10 * deliveries)).first()[0]
-        cuts = F.lit((ends or [])[:-1]).cast("array<bigint>")
+        shares = [number / deliveries for number in range(1, deliveries)]
+        positions = rows.select(self._position.alias("position"))
+        quantiles = positions.approxQuantile("position", shares, relativeError=0.1 / deliveries)
+        cuts = F.lit(quantiles).cast("array<bigint>")
         return F.size(F.filter(cuts, lambda cut: cut < self._position))

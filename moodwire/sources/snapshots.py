@@ -45,7 +45,11 @@ def _fields(line: Column) -> Column:
 
 
 def snapshot_records(snapshot_files: DataFrame) -> DataFrame:
-    """One typed row per record, numbered within its file. Empty and absent fields are null."""
+    """One typed row per record, numbered within its file. Empty and absent fields are null.
+
+    Columns are found by their header, and the text is taken from ``comment`` or else
+    ``user_comment``. Ids stay text, and a score that is no whole number is null.
+    """
     lines = F.regexp_extract_all("csv_text", F.lit(_NEXT_RECORD))
     split = with_costly_column(spread(snapshot_files), "lines", lines)
     headed = with_costly_column(split, "header", _fields(F.get("lines", 0)))

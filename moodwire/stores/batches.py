@@ -28,9 +28,10 @@ class Batch:
 
 @dataclass(frozen=True)
 class Folder:
-    """The sub-folder ``index``, which stands in for all from ``since`` up to itself.
+    """The sub-folder ``index``, which stands in for its writer's folders from ``since`` on.
 
-    ``turn`` goes up whenever the table passes from one writer to another.
+    With ``since`` 0 it stands in for everything before it. ``turn`` goes up whenever the table
+    passes from one writer to another.
     """
 
     index: int
@@ -42,6 +43,10 @@ class Folder:
     def name(self) -> str:
         return f"{self.index:08d}.{self.since}.{self.turn}.{self.batch.writer}.{self.batch.number}"
 
+    def stands_in_for(self, other: "Folder") -> bool:
+        in_scope = self.since == 0 or self.batch.writer == other.batch.writer
+        return in_scope and self.since <= other.index < self.index
+
     @classmethod
     def parse(cls, name: str) -> "Folder | None":
         parts = re.fullmatch(r"(\d+)\.(\d+)\.(\d+)\.(.+)\.(\d+)", name)
@@ -58,7 +63,10 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
 
 
 class BatchTable:
-    """A folder of batches with a declared schema, for one writer at a time and any readers."""
+    """A folder of batches with a declared schema.
+
+    Several jobs may read and append at once; one that replaces the content must be the only writer.
+    """
 
     file_format = "parquet"
     read_options: Mapping[str, object] = {}
@@ -86,14 +94,14 @@ class BatchTable:
         """Swap in new content, unless this batch is stored already. Returns it as stored."""
         return self._write_once(rows, batch or Batch(), replaces_all=True)
 
-    def rewrite(self, rows: DataFrame, folders: list[Folder]) -> None:
-        """Let ``rows`` stand in for ``folders``, the newest live ones."""
-        last = folders[-1]
-        self._write(rows, Folder(self._next_index(), folders[0].since, last.turn, last.batch))
+    def rewrite(self, rows: DataFrame, since: int, last: Folder) -> None:
+        """Store the content of the folders from ``since`` to ``last`` as one; no batch is added."""
+        self._write(rows, Folder(self._next_index(), since, last.turn, last.batch))
 
     def turn_of(self, batch: Batch) -> int:
         """The turn that this batch would be written in."""
-        last = next(filter(self._is_complete, self._newest_first()), None)
+        by_turn = sorted(self._newest_first(), key=lambda folder: folder.turn, reverse=True)
+        last = next(filter(self._is_complete, by_turn), None)
         return 0 if last is None else last.turn + (last.batch.writer != batch.writer)
 
     def live_folders(self, before: Batch | None = None) -> list[Folder]:
@@ -101,11 +109,13 @@ class BatchTable:
         folders = self._newest_first()
         own = [f.index for f in folders if f.batch == before and self._is_complete(f)]
         below = min(own, default=float("inf"))
-        live = []
+        live, rewrites = [], []
         for folder in folders:
-            if folder.index < below and self._is_complete(folder):
+            is_outdated = any(later.stands_in_for(folder) for later in rewrites)
+            if folder.index < below and not is_outdated and self._is_complete(folder):
                 live.append(folder)
-                below = folder.since
+                if folder.since < folder.index:
+                    rewrites.append(folder)
         return live[::-1]
 
     def read_folders(self, folders: list[Folder]) -> DataFrame:

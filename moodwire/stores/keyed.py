@@ -3,7 +3,6 @@
 import operator
 from collections.abc import Sequence
 from functools import reduce
-from itertools import takewhile
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -23,8 +22,8 @@ class KeyedTable:
     """A table with one row per key; null keys count as one key.
 
     An upsert costs as much as its batch, however large the table is. A later writer's rows replace
-    an earlier writer's. Among the batches of one writer the data decide, so neither the order of
-    delivery nor the size of the batches matters.
+    an earlier writer's. Among consecutive batches of one writer the data decide, so neither the
+    order of delivery nor the size of the batches matters.
     """
 
     batches_per_merge = 32
@@ -94,19 +93,22 @@ class KeyedTable:
 
     def compact(self) -> None:
         """Rewrite the table with one version per key, after which reading needs no shuffle."""
-        self._merge(self.versions.live_folders())
+        self._merge(self.versions.live_folders(), since=0)
 
     def _merge_recent(self, batch: Batch) -> None:
         """Fold a stream's many small batches together, without rewriting the older data."""
-        folders = self.versions.live_folders()[1:]
-        recent = list(takewhile(lambda folder: folder.since == folder.index, reversed(folders)))
-        if len(recent) >= self.batches_per_merge and all(f.batch != batch for f in recent):
-            self._merge(recent[::-1])
-
-    def _merge(self, folders: list[Folder]) -> None:
+        recent = [
+            folder
+            for folder in self.versions.live_folders()
+            if folder.batch.writer == batch.writer and folder.since == folder.index > 0
+        ]
+        if len(recent) >= self.batches_per_merge and recent[-1].batch != batch:
+            self._merge(recent, since=recent[0].index)
+
+    def _merge(self, folders: list[Folder], since: int) -> None:
         if len(folders) > 1:
             merged = self._latest(self.versions.read_folders(folders), folders)
-            self.versions.rewrite(merged, folders)
+            self.versions.rewrite(merged, since, last=max(reversed(folders), key=lambda f: f.turn))
 
     def _latest(self, rows: DataFrame, folders: list[Folder]) -> DataFrame:
         return latest_per_key(rows, self.keys, [_VERSION]) if len(folders) > 1 else rows

@@ -22,7 +22,11 @@ _COUNTERS = ("comments", "negatives", "alerts")
 
 
 class NegativeAlerts(StreamJob):
-    """Counts each comment's first write, from master writes in ``seq`` order."""
+    """Counts each comment's first write, from master writes in ``seq`` order.
+
+    An article alerts at the first write after which it has ``min_comments`` and at least
+    ``min_share`` of them are negative. The alert is never repeated or withdrawn.
+    """
 
     name = "negative_alerts"
     output_mode = "update"

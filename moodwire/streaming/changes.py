@@ -21,7 +21,11 @@ _LAST_SEEN = record(id=TEXT, seq=LONG, text_digest=BYTES, topic=TEXT, score=LONG
 
 
 def change_events(known: DataFrame, arrived: DataFrame) -> DataFrame:
-    """Compare each arrived sighting with the one before it, which may be its id's ``known`` row."""
+    """Compare each arrived sighting with the one before it, which may be its id's ``known`` row.
+
+    ``change_kind`` is the first that applies of ``new``, ``edited``, ``moved`` and ``rescored``. A
+    sighting that changes nothing gives no event.
+    """
     previous = F.col("previous")
     both = known.unionByName(arrived.withColumn("is_new", F.lit(True)), allowMissingColumns=True)
     kind = F.when(previous.isNull(), "new")

@@ -70,8 +70,9 @@ class FanOut(TwoStoreJob):
 class Collector(TwoStoreJob):
     """Extracts the comments from a stream of pages and sends them to both stores.
 
-    ``read_polls`` is called for every batch, so that polls saved after the start are found. The
-    table ``saved_counts`` is written last, and so tells followers that a batch is in the stores.
+    A poll must be saved before its pages; ``read_polls`` is called for every batch to find new
+    ones. The table ``saved_counts`` reports the comments per article. It is written last, and so
+    also tells followers that a batch is in the stores.
     """
 
     name = "collector"

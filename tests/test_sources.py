@@ -95,7 +95,8 @@ FRAGMENTS = [
     *['<li class="comment" id="comment-1">', '<div class="comment-text">'] * 3,
     *['<span class="comment-recat-number">', '<div class="comment-text"/>', "<style>p</style>"],
     *["</ul>", "</ol>", "</li>", "</div>", "</span>", "</p>", "</br>", "</LI >", "<i title='>'>"],
-    *["<!-- c -->", "<!DOCTYPE html>", "a ", "4", "&lt;", "< ", "<3", "<div class=comment-text a=/>"],
+    *["<!-- c -->", "<!DOCTYPE html>", "a ", "4", "&lt;", "< ", "<3"],
+    "<div class=comment-text a=/>",
 ]
 
 

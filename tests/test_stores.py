@@ -1,5 +1,6 @@
 """Tables are written all or nothing, once per batch, and keep one row per key."""
 
+from functools import partial
 from pathlib import Path
 from random import Random
 
@@ -14,6 +15,7 @@ from moodwire.stores.formats import CsvTable
 from moodwire.stores.keyed import KeyedTable
 from moodwire.stores.relational import configured_database
 from moodwire.stores.warehouse import PrimaryKeyError, Warehouse
+from moodwire.workspace import run_together
 from tests.support.compare import assert_same_rows
 from tests.support.folders import frame
 
@@ -104,6 +106,18 @@ def test_merging_and_compaction_change_no_row(spark, home):
     assert sorted(table.read().collect()) == sorted(expected.items())
 
 
+def test_streams_that_upsert_at_the_same_time_lose_no_row(spark, home):
+    def write(writer):
+        table = KeyedTable(spark, home, PAIRS, ["id"])
+        table.batches_per_merge = 2
+        for number in range(8):
+            table.upsert(pairs(spark, (f"{writer}{number}", 0)), Batch(writer, number))
+
+    run_together(spark, *(partial(write, writer) for writer in "abc"))
+    expected = [f"{writer}{number}" for writer in "abc" for number in range(8)]
+    assert ids(KeyedTable(spark, home, PAIRS, ["id"]).read()) == expected
+
+
 @pytest.fixture
 def processed(spark, home):
     table = Warehouse(spark, home).processed
