@@ -7,7 +7,7 @@ import math
 import re
 import string
 from collections import Counter, defaultdict
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 from html.parser import HTMLParser
 from xml.dom import minidom
 from xml.parsers.expat import ExpatError
@@ -200,6 +200,26 @@ def harvest(data):
     ]
 
 
+def pages_of(entry, pages):
+    link = entry["poll_id"], entry["article_url"]
+    return [page for page in pages if (page["poll_id"], page["url"]) == link]
+
+
+def fetch_outcomes(data):
+    pages, outcomes = data.rows("article_pages"), []
+    for entry in feed_entries(data.rows("feed_polls")):
+        delays = [
+            ((page["fetched_at"] - entry["polled_at"]) // timedelta.resolution, page["fetch_id"])
+            for page in pages_of(entry, pages)
+            if page["http_status"] == 200
+        ]
+        delay, fetch_id = min((d for d in delays if 0 <= d[0] <= 600 * 10**6), default=(None, None))
+        if entry["article_url"] is not None:
+            outcome = {"fetch_id": fetch_id, "delay_micros": delay, "overdue": delay is None}
+            outcomes.append(pick([entry], "poll_id", "item_no", "article_url")[0] | outcome)
+    return outcomes
+
+
 def labelled(data, comments):
     label = labeller(data)
     return [row | {"sentiment": label(row["user_comment"])} for row in pick(comments, *COMMENT)]

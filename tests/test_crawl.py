@@ -1,22 +1,16 @@
 """Reports on the crawl and on reply threads against brute force."""
 
 from collections import defaultdict
-from datetime import timedelta
 
 from moodwire import queries
 from tests.support import brute_force as brute
 from tests.support.compare import assert_same_rows
 
 
-def pages_of(entry, pages):
-    link = entry["poll_id"], entry["article_url"]
-    return [page for page in pages if (page["poll_id"], page["url"]) == link]
-
-
 def test_feed_coverage(spark, data):
     pages, expected = data.rows("article_pages"), []
     for poll in data.rows("feed_polls"):
-        matches = [pages_of(entry, pages) for entry in brute.feed_entries([poll])]
+        matches = [brute.pages_of(entry, pages) for entry in brute.feed_entries([poll])]
         good = [any(page["http_status"] == 200 and page["html"] for page in own) for own in matches]
         polled = [page for page in pages if page["poll_id"] == poll["poll_id"]]
         expected.append(
@@ -32,21 +26,6 @@ def test_feed_coverage(spark, data):
     assert_same_rows(queries.feed_coverage(spark, data.path), expected)
 
 
-def test_stream_feed_page_join(spark, data):
-    pages, expected = data.rows("article_pages"), []
-    for entry in brute.feed_entries(data.rows("feed_polls")):
-        delays = [
-            ((page["fetched_at"] - entry["polled_at"]) // timedelta.resolution, page["fetch_id"])
-            for page in pages_of(entry, pages)
-            if page["http_status"] == 200
-        ]
-        delay, fetch_id = min((d for d in delays if 0 <= d[0] <= 600 * 10**6), default=(None, None))
-        if entry["article_url"] is not None:
-            outcome = {"fetch_id": fetch_id, "delay_micros": delay, "overdue": delay is None}
-            expected.append(brute.pick([entry], "poll_id", "item_no", "article_url")[0] | outcome)
-    assert_same_rows(queries.stream_feed_page_join(spark, data.path), expected)
-
-
 def test_vanished_comments(spark, data):
     fetches, shown_on = defaultdict(dict), defaultdict(set)
     for row in brute.page_comments(data.rows("article_pages")):

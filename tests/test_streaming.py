@@ -13,10 +13,9 @@ from moodwire.settings import FIXED_CLOCK
 from moodwire.sources.messages import quarantine_table
 from moodwire.sources.tables import stream_table
 from moodwire.specs import spec_sql
-from moodwire.stores.batches import BatchTable
+from moodwire.stores.batches import BatchTable, load_table
 from moodwire.stores.warehouse import Warehouse
 from moodwire.streaming.fetch_watch import FetchWatch
-from moodwire.streaming.ingest import SAVED_COUNTS
 from moodwire.streaming.tallies import LiveDashboard
 from tests.support import brute_force as brute
 from tests.support.compare import assert_same_rows, rows_of
@@ -33,40 +32,53 @@ def stamped(comment):
     }
 
 
-def test_collect_and_store(spark, data, home):
-    master = brute.collected_master(data)
-    assert_same_rows(queries.collect_and_store(spark, data.path, home), master)
-    assert_same_rows(Warehouse(spark, home).processed.read(), map(stamped, master))
-    reported = Counter()
-    for row in rows_of(BatchTable(spark, f"{home}/saved_counts", SAVED_COUNTS).read()):
-        reported[row["article_url"]] += row["comments"]
-    assert reported == Counter(row["article_url"] for row in brute.harvest(data))
+def processed_after_messages(data):
+    table = {row["id"]: row for row in data.rows("processed_comments")}
+    table |= {key: stamped(row) for key, row in brute.last_messages(data).items()}
+    return [row for key, row in table.items() if key is not None]
 
 
-def test_message_ingest(spark, data):
-    expected = brute.labelled(data, brute.last_messages(data).values())
-    assert_same_rows(queries.message_ingest(spark, data.path), expected)
+def live_dashboard(data):
+    collected = {row["id"]: row for row in brute.collected_master(data)}
+    return brute.dashboard_entries((brute.merged_snapshot(data) | collected).values())
 
 
-def test_message_to_processed(spark, data, home):
-    table = {row["id"]: row for row in data.rows("processed_comments")}
-    table |= {
-        key: stamped(row) for key, row in brute.last_messages(data).items() if key is not None
-    }
-    assert_same_rows(queries.message_to_processed(spark, data.path, home), table.values())
-    refused = [row["reason"] or "no_id" for row in brute.messages(data) if row.get("id") is None]
-    quarantined = quarantine_table(spark, f"{home}/processed_consumer").read()
-    assert Counter(row["reason"] for row in rows_of(quarantined)) == Counter(refused)
+# The streams that have no SQL statement.
+BRUTE_FORCE = {
+    "collect_and_store": brute.collected_master,
+    "live_application": live_dashboard,
+    "message_ingest": lambda data: brute.labelled(data, brute.last_messages(data).values()),
+    "message_to_processed": processed_after_messages,
+    "stream_feed_page_join": brute.fetch_outcomes,
+}
 
 
-def test_live_application(spark, data):
-    collected = {row["id"]: row for row in brute.collected_master(data)}
-    comments = brute.merged_snapshot(data) | collected
-    expected = brute.dashboard_entries(comments.values())
-    assert_same_rows(queries.live_application(spark, data.path), expected)
+def expected_result(name, data):
+    return BRUTE_FORCE[name](data) if name in BRUTE_FORCE else data.sql(spec_sql(name))
+
+
+@pytest.mark.parametrize("name", BRUTE_FORCE)
+def test_stream_matches_brute_force(spark, data, name):
+    assert_same_rows(getattr(queries, name)(spark, data.path), expected_result(name, data))
     assert not spark.streams.active
 
 
+def test_the_collector_fills_the_processed_table_and_reports_per_article(spark, odd, home):
+    master = rows_of(queries.collect_and_store(spark, odd.path, home))
+    assert_same_rows(Warehouse(spark, home).processed.read(), map(stamped, master))
+    reported = Counter()
+    for row in rows_of(load_table(spark, f"{home}/saved_counts")):
+        reported[row["article_url"]] += row["comments"]
+    assert reported == Counter(row["article_url"] for row in brute.harvest(odd))
+
+
+def test_invalid_messages_and_those_without_id_are_quarantined(spark, odd, home, as_if_huge):
+    queries.message_to_processed(spark, odd.path, home)
+    refused = [row["reason"] or "no_id" for row in brute.messages(odd) if row.get("id") is None]
+    quarantined = quarantine_table(spark, f"{home}/processed_consumer").read()
+    assert Counter(row["reason"] for row in rows_of(quarantined)) == Counter(refused)
+
+
 @pytest.fixture
 def kill_after_each_write(monkeypatch):
     """Makes the second batch of a stream fail right after each of its writes, one per start."""
@@ -87,38 +99,31 @@ def kill_after_each_write(monkeypatch):
 
 
 @pytest.mark.parametrize(
-    "job",
+    "name",
     [
-        queries.collect_and_store,
-        queries.live_application,
-        queries.message_ingest,
-        queries.message_to_processed,
-        queries.replay_history,
-        queries.stream_comment_changes,
-        queries.stream_conversations,
-        queries.stream_dashboard,
-        queries.stream_fanout,
-        queries.stream_feed_page_join,
-        queries.stream_negative_alerts,
-        queries.stream_sentiment_windows,
-        queries.stream_topic_summary,
-        queries.stream_trending_24h,
+        *BRUTE_FORCE,
+        "replay_history",
+        "stream_comment_changes",
+        "stream_conversations",
+        "stream_dashboard",
+        "stream_fanout",
+        "stream_negative_alerts",
+        "stream_sentiment_windows",
+        "stream_topic_summary",
+        "stream_trending_24h",
     ],
 )
-def test_a_killed_job_resumes_without_harm(
-    spark, odd, home, as_if_huge, kill_after_each_write, job
-):
-    undisturbed = rows_of(job(spark, odd.path))
+def test_a_killed_job_resumes_unharmed(spark, odd, home, as_if_huge, kill_after_each_write, name):
     killed_at = kill_after_each_write()
     while True:
         kills = len(killed_at)
         try:
-            resumed = job(spark, odd.path, home)
+            resumed = getattr(queries, name)(spark, odd.path, home)
             break
         except StreamingQueryException:
             assert len(killed_at) > kills
     assert killed_at and not spark.streams.active
-    assert_same_rows(resumed, undisturbed)
+    assert_same_rows(resumed, expected_result(name, odd))
 
 
 def test_a_failed_write_to_one_store_fails_the_batch_and_is_made_up(
