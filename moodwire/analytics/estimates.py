@@ -83,7 +83,7 @@ def frequent_words(sightings: DataFrame, one_in: int = 200) -> DataFrame:
     lane = F.spark_partition_id() % _SKETCH_LANES
     leaders = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(2 * one_in))
     return (
-        spread(sightings.filter(F.col("topic").isNotNull()))
+        spread(sightings.filter(F.col("topic").isNotNull()), "seq")
         .withColumn("lane", lane)
         .select("topic", "lane", F.explode(words("comment_text")).alias("word"))
         .groupBy("topic", "lane")

@@ -39,8 +39,7 @@ def fit_bayes(examples: DataFrame, text: str, label: str) -> DataFrame:
 
     classes = range(len(labels))
     vocabulary = checkpointed(
-        spread(examples)
-        .withColumn("class_no", F.array_position(F.lit(labels), F.col(label)) - 1)
+        examples.withColumn("class_no", F.array_position(F.lit(labels), F.col(label)) - 1)
         .withColumn("word", F.explode(F.array_append(words(text), F.lit(None).cast(TEXT))))
         .groupBy("word")
         .agg(F.array(*(F.count_if(F.col("class_no") == no) for no in classes)).alias("counts"))
@@ -102,7 +101,7 @@ def weights_per_label(parameters: DataFrame) -> DataFrame:
 def train_and_save(examples: DataFrame, home: str) -> DataFrame:
     """Fit a sentiment model to the training examples and return its parameters as saved."""
     set_aside_unusable(examples, home)
-    parameters = fit_bayes(training(examples), "comment_text", "sentiment")
+    parameters = fit_bayes(spread(training(examples), "example_id"), "comment_text", "sentiment")
     return save_table(parameters, home, "sentiment_model")
 
 

@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 from moodwire.functions.labels import LABELS, best_label
 from moodwire.functions.text import words
 from moodwire.models.bayes import TIE_SLACK
-from moodwire.models.examples import usable
-from moodwire.operators.sizing import broadcast_if_small, spread
-from moodwire.sources.tables import read_table
+from moodwire.models.examples import read_examples, usable
+from moodwire.operators.sizing import broadcast_if_small
 from moodwire.workspace import checkpointed
 
 
@@ -106,4 +105,4 @@ def confusion_by_fold(examples: DataFrame) -> DataFrame:
 
 def cross_validate_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how well a retrained model will do, with a confusion matrix per held-out fold."""
-    return confusion_by_fold(spread(usable(read_table(spark, data_dir, "labelled_comments"))))
+    return confusion_by_fold(usable(read_examples(spark, data_dir)))

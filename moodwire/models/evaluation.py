@@ -5,10 +5,9 @@ from pyspark.sql import functions as F
 
 from moodwire.functions.labels import LABELS
 from moodwire.models import Labeller
-from moodwire.models.examples import usable
+from moodwire.models.examples import read_examples, usable
 from moodwire.models.saved import DEPLOYED, open_model
-from moodwire.operators.sizing import spread
-from moodwire.sources.tables import read_current_comments, read_table
+from moodwire.sources.tables import read_current_comments
 
 
 def class_report(examples: DataFrame, model: Labeller) -> DataFrame:
@@ -53,7 +52,7 @@ def label_changes(comments: DataFrame, model: Labeller) -> DataFrame:
 
 def evaluate_model(spark: SparkSession, data_dir: str, model: str = DEPLOYED) -> DataFrame:
     """Measure a model against hand labels: precision, recall and F1 per class."""
-    examples = spread(usable(read_table(spark, data_dir, "labelled_comments")))
+    examples = usable(read_examples(spark, data_dir))
     return class_report(examples, open_model(spark, data_dir, model))
 
 

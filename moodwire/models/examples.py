@@ -1,14 +1,21 @@
 """How hand-labelled comments are divided for training and testing."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodwire.functions.labels import has_usable_label
+from moodwire.operators.sizing import spread
+from moodwire.sources.tables import read_table
 from moodwire.stores.batches import save_table
 
 HELD_OUT_FOLD = 0
 
 
+def read_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hand-labelled comments of a data folder."""
+    return spread(read_table(spark, data_dir, "labelled_comments"), "example_id")
+
+
 def usable(examples: DataFrame) -> DataFrame:
     """The examples whose label is exactly one of the three."""
     return examples.filter(has_usable_label())

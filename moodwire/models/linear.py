@@ -52,7 +52,7 @@ def deployed_model(spark: SparkSession, data_dir: str) -> LinearModel:
 
 def label_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every collected comment with the deployed model and label it."""
-    sightings = spread(read_table(spark, data_dir, "raw_comments"))
+    sightings = spread(read_table(spark, data_dir, "raw_comments"), "seq")
     scored = deployed_model(spark, data_dir).score(sightings, "comment_text")
     scores = (F.col("class_scores")[no].alias(f"{label}_score") for no, label in enumerate(LABELS))
     return scored.select("seq", "id", *scores, "sentiment")

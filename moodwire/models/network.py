@@ -82,7 +82,7 @@ def saved_network(spark: SparkSession, data_dir: str) -> RecurrentModel:
 
 def score_with_network(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the saved recurrent network over every collected comment for class probabilities."""
-    sightings = spread(read_table(spark, data_dir, "raw_comments"))
+    sightings = spread(read_table(spark, data_dir, "raw_comments"), "seq")
     scored = saved_network(spark, data_dir).score(sightings, "comment_text")
     chances = (F.col("probabilities")[no].alias(f"p_{label}") for no, label in enumerate(LABELS))
     return scored.select("seq", *chances, "sentiment")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from moodwire.functions.text import words
 from moodwire.functions.time import utc_day
+from moodwire.models.examples import read_examples
 from moodwire.operators.columns import with_costly_column
 from moodwire.operators.lexicon import Lexicon
 from moodwire.operators.sizing import spread
@@ -49,7 +50,7 @@ class Tokenizer:
 def most_frequent_words(rows: DataFrame, text: str, size: int = VOCABULARY_SIZE) -> DataFrame:
     """The ``size`` most frequent words, numbered from 1. Each task keeps only its best ``size``."""
     order = [F.desc("occurrences"), "word"]
-    texts = with_costly_column(spread(rows), "words", words(text))
+    texts = with_costly_column(rows, "words", words(text))
     # Each text gives all its words, to count appearances, then its distinct ones, to count texts.
     listed = texts.select(
         F.size("words").alias("length"),
@@ -99,7 +100,7 @@ def deployed_tokenizer(spark: SparkSession, data_dir: str) -> Tokenizer:
 
 def encode_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn each collected comment into the model's input: 100 vocabulary ids."""
-    sightings = spread(read_table(spark, data_dir, "raw_comments"))
+    sightings = spread(read_table(spark, data_dir, "raw_comments"), "seq")
     encoded = deployed_tokenizer(spark, data_dir).encode(sightings, "comment_text")
     return encoded.select("seq", "known_words", "token_ids")
 
@@ -108,7 +109,7 @@ def fit_vocabulary(
     spark: SparkSession, data_dir: str, home: str | None = None, size: int = VOCABULARY_SIZE
 ) -> DataFrame:
     """Build and save a vocabulary from the hand-labelled comments, most frequent words first."""
-    examples = read_table(spark, data_dir, "labelled_comments")
+    examples = read_examples(spark, data_dir)
     vocabulary = most_frequent_words(examples, "comment_text", size)
     return save_table(vocabulary, job_home(spark, home), "vocabulary")
 

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-from moodwire.operators.sizing import spread
 from moodwire.schemas import record
 
 
@@ -26,4 +25,4 @@ def parse_documents(
             parsed = pa.array([parse(document.as_py()) for document in batch[column]], arrow_kind)
             yield batch.drop_columns(column).append_column(into, parsed)
 
-    return spread(rows).mapInArrow(parse_batches, record(rows.drop(column).schema, **{into: kind}))
+    return rows.mapInArrow(parse_batches, record(rows.drop(column).schema, **{into: kind}))

@@ -40,16 +40,17 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def spread(rows: DataFrame) -> DataFrame:
+def spread(rows: DataFrame, *unique_key: str) -> DataFrame:
     """Deal a small scan out to all cores ahead of costly per-row work.
 
     A small Parquet file is often one row group and so one task. A large input has splits enough,
-    and is not shuffled; nor is a stream, whose size is unknown.
+    and is not shuffled; nor is a stream, whose size is unknown. Dealing by a ``unique_key`` spares
+    the sort that makes dealing in turn repeatable.
     """
     if rows.isStreaming:
         return rows
     estimate = estimated_bytes(rows)
-    if estimate > _CHEAP_SHUFFLE_BYTES:
-        return rows
     tasks = min(estimate // _BYTES_WORTH_A_TASK, rows.sparkSession.sparkContext.defaultParallelism)
-    return rows.repartition(tasks) if tasks > max(1, len(rows.inputFiles())) else rows
+    if estimate > _CHEAP_SHUFFLE_BYTES or tasks <= max(1, len(rows.inputFiles())):
+        return rows
+    return rows.repartition(tasks, *unique_key)

@@ -8,6 +8,7 @@ from pyspark.sql.types import ArrayType
 
 from moodwire.functions.text import clean_title, strip
 from moodwire.operators.documents import parse_documents
+from moodwire.operators.sizing import spread
 from moodwire.schemas import TEXT, record
 from moodwire.sources.tables import read_table
 
@@ -38,7 +39,7 @@ def _entry(item: Column, place: Column) -> Column:
 
 def parse_polls(polls: DataFrame) -> DataFrame:
     """Replace each poll's XML with the array of its ``entries``, empty if it is unreadable."""
-    documents = polls.select("poll_id", "polled_at", "feed_xml")
+    documents = spread(polls, "poll_id").select("poll_id", "polled_at", "feed_xml")
     parsed = parse_documents(documents, "feed_xml", _read_items, "items", _ITEMS)
     return parsed.select("poll_id", "polled_at", F.transform("items", _entry).alias("entries"))
 

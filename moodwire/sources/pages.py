@@ -7,6 +7,7 @@ from pyspark.sql.types import ArrayType
 from moodwire.functions.labels import UNKNOWN_TOPIC
 from moodwire.functions.text import clean_id, is_filled, read_integer, strip
 from moodwire.operators.documents import parse_documents
+from moodwire.operators.sizing import spread
 from moodwire.schemas import INT, LONG, TEXT, record
 from moodwire.sources.feeds import feed_entries
 from moodwire.sources.markup import read_page, read_topic
@@ -36,7 +37,7 @@ def _topic(crumb: str) -> Column:
 
 def page_topics(pages: DataFrame) -> DataFrame:
     """The topic of each page: the second item of its breadcrumb, else ``unknown``."""
-    documents = pages.select("fetch_id", "url", "html")
+    documents = spread(pages, "fetch_id").select("fetch_id", "url", "html")
     crumbs = parse_documents(documents, "html", read_topic, "crumb", TEXT)
     return crumbs.select("fetch_id", "url", _topic("crumb"))
 
@@ -47,7 +48,7 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     The array is null for a page without a comment list.
     """
     kept = ["fetch_id", "poll_id", "url", "fetched_at"]
-    documents = pages.select(*kept, is_filled("html").alias("has_html"), "html")
+    documents = spread(pages, "fetch_id").select(*kept, is_filled("html").alias("has_html"), "html")
     parsed = parse_documents(documents, "html", read_page, "page", _RAW_PAGE)
     return parsed.select(*kept, "has_html", _topic("page.topic"), "page.comments")
 

@@ -70,7 +70,7 @@ class NegativeAlerts(StreamJob):
     def _running_counts(self, arrived: DataFrame, batch: Batch) -> DataFrame:
         """The counters after each write, carried on from the article's stored standing."""
         stored = self.standings.lookup(arrived, "article_url", before=batch)
-        steps = stored.unionByName(arrived, allowMissingColumns=True)
+        steps = arrived.unionByName(stored, allowMissingColumns=True)
         windows = KeyWindows(arrived, ["article_url"], F.col("seq"))
         return windows.add(steps, running={name: F.col(name) for name in _COUNTERS})
 

@@ -34,10 +34,10 @@ def test_the_ranking_reads_no_text_and_trims_hot_ids_before_the_shuffle(spark, g
     "job, python_step",
     [(queries.label_comments, "ArrowEvalPython"), (queries.extract_comments, "MapInArrow")],
 )
-def test_per_row_work_runs_once_and_needs_no_keyed_shuffle(spark, given, job, python_step):
-    plan = final_plan(job(spark, given.path))
+def test_per_row_work_runs_once_and_needs_no_shuffle(spark, odd, job, python_step):
+    plan = final_plan(job(spark, odd.path))
     assert plan.count(python_step) == 1
-    assert "hashpartitioning" not in plan
+    assert "Exchange" not in plan
 
 
 def test_the_topic_prefix_reaches_the_scan_and_messages_are_judged_once(spark, given):
