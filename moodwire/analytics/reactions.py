@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from moodwire.functions.labels import has_usable_label
 from moodwire.functions.time import utc_day
 from moodwire.operators.ranking import top_per_group
+from moodwire.operators.windows import KeyWindows
 from moodwire.sources.tables import read_current_comments
+from moodwire.workspace import checkpointed
 
 _GROUP = ("topic", "sentiment")
 _CUBE_FLAGS = {"topic": "all_topics", "seen_day": "all_days", "sentiment": "all_sentiments"}
@@ -23,31 +25,32 @@ def best_received(comments: DataFrame, per_group: int = 3) -> DataFrame:
 def endorsement(comments: DataFrame) -> DataFrame:
     """Approval, disapproval and the exact median score of each topic and label.
 
-    Approval adds up the scores above zero and disapproval those below. Reaction counts take few
-    distinct values, so the median is read off their histogram and comments are not sorted.
+    Approval adds up the scores above zero and disapproval those below. The median is read off a
+    histogram of the scores, so comments are not sorted.
     """
-    score, size = F.col("score"), F.col("size")
-    group = Window.partitionBy(*_GROUP)
-    with_score = F.sum(F.when(score.isNotNull(), size))
-    histogram = (
+    score, scored = F.col("score"), F.col("scored")
+    histogram = checkpointed(
         comments.filter(F.col("topic").isNotNull() & has_usable_label())
-        .groupBy(*_GROUP, "score")
-        .agg(F.count("*").alias("size"))
-        .withColumn("past_half", 2 * with_score.over(group.orderBy(score)) - with_score.over(group))
+        .groupBy(*_GROUP, F.coalesce(score, F.lit(0)).alias("score"))
+        .agg(F.count("*").alias("comments"), F.count(score).alias("scored"))
+    )
+    cumulative = KeyWindows(histogram, _GROUP, score).add(
+        histogram, running={"reached": scored}, totals={"all_scored": (F.sum, scored)}
     )
 
     def reactions(condition: Column) -> Column:
-        return F.sum(F.when(condition, F.abs(score) * size).otherwise(0))
+        return F.sum(F.when(condition, F.abs(score) * scored).otherwise(0))
 
     def least_score(condition: Column) -> Column:
-        return F.min(F.when(condition, score)).cast("double")
+        return F.min(F.when(condition & (scored > 0), score)).cast("double")
 
-    middle_two = least_score(F.col("past_half") >= 0) + least_score(F.col("past_half") > 0)
+    past_half = 2 * F.col("reached") - F.col("all_scored")
+    middle_two = least_score(past_half >= 0) + least_score(past_half > 0)
     topic_approval = F.sum("approval").over(Window.partitionBy("topic"))
     return (
-        histogram.groupBy(*_GROUP)
+        cumulative.groupBy(*_GROUP)
         .agg(
-            F.sum(size).alias("comments"),
+            F.sum("comments").alias("comments"),
             reactions(score > 0).alias("approval"),
             reactions(score < 0).alias("disapproval"),
             (middle_two / 2).alias("median_score"),

@@ -9,6 +9,7 @@ from contextlib import contextmanager
 from pathlib import Path
 
 import pyarrow.parquet as pq
+import pytest
 
 import moodwire
 from moodwire import queries
@@ -36,6 +37,7 @@ def test_services_poll_at_their_intervals_by_the_real_clock():
     assert all(name in parser.format_help() for name in queries.__all__)
 
 
+@pytest.mark.slow
 def test_sql_from_the_command_line_is_written_out(given, home):
     sql = "SELECT count(*) AS writes FROM comment_log"
     with command("adhoc_sql", "--data", given.path, "--sql", sql, "--output", home) as process:
@@ -53,6 +55,7 @@ def test_compact_leaves_one_folder_with_the_same_rows(spark, given, home):
     assert_same_rows(processed.read(), before)
 
 
+@pytest.mark.slow
 def test_the_live_application_follows_new_pages_and_stops_on_a_signal(tmp_path, home):
     data = write_tables(tmp_path / "data", {"master_log": [{"seq": 1, "id": "1", "topic": "old"}]})
     html = (

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from moodwire import queries
 from moodwire.operators.lexicon import Lexicon
+from moodwire.schemas import TEXT, record
 from moodwire.sources.pages import harvest, parse_pages
+from moodwire.stores.keyed import KeyedTable
 from tests.support.folders import session_settings
 
 # Lets adaptive execution treat partitions of a few kilobytes as large: not merged, and maybe split.
@@ -46,6 +48,19 @@ def test_the_topic_prefix_reaches_the_scan_and_messages_are_judged_once(spark, g
     assert plan.count("get_json_object") == 1
 
 
+@pytest.mark.parametrize("job", [queries.ingest_counts, queries.message_log_audit])
+def test_the_odd_tables_really_get_their_hot_keys_split(spark, odd, as_if_huge, job):
+    assert re.search(r"Exchange hashpartitioning\(.*_block#", final_plan(job(spark, odd.path)))
+
+
+def test_a_lookup_prunes_by_key_range_and_does_not_shuffle_the_table(spark, home):
+    table = KeyedTable(spark, home, record(id=TEXT), ["id"])
+    table.ensure(spark.range(5000).selectExpr("string(id) AS id"))
+    plan = final_plan(table.lookup(spark.range(4990, 5010).selectExpr("string(id) AS id"), "id"))
+    assert "GreaterThanOrEqual(id,4990)" in plan
+    assert re.search(r"BroadcastHashJoin .* LeftSemi", plan)
+
+
 def test_a_much_fetched_article_is_split_in_the_harvest(spark, as_if_huge):
     html = '<ul class="comment-list"><li class="comment"><div class="comment-text">'
     poll_id = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id"))

@@ -98,6 +98,7 @@ def kill_after_each_write(monkeypatch):
     return install
 
 
+@pytest.mark.slow
 @pytest.mark.parametrize(
     "name",
     [
@@ -151,6 +152,7 @@ def test_the_archive_is_whole_wherever_it_stops_and_gains_nothing_later(
     assert len(list(Path(home, "archive").iterdir())) == 3
 
 
+@pytest.mark.slow
 @pytest.mark.parametrize(
     "name, table",
     [
