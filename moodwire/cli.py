@@ -30,6 +30,7 @@ _OPTION_HELP = {
     "model": "deployed, network, or the folder of a model that a training job has saved",
     "clock": "ISO time to stamp on stored rows (default: now)",
     "every": "keep running and look for input every so many seconds",
+    "follow": "home of a collector or consumer whose master to follow instead of master_log",
     "sql": "query over the views comments and comment_log",
     "servers": "Kafka bootstrap servers to read instead of the saved message log",
     "url": "JDBC URL of the database",

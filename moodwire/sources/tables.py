@@ -32,8 +32,9 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     if files.is_file(spark, path):
         # The file source takes folders and patterns, so a single file is given as a pattern.
         path = table_path(data_dir, "{" + name + "}")
-    reader = spark.readStream.schema(schemas.INPUT_TABLES[name])
-    return reader.option("maxBytesPerTrigger", settings.batch_bytes(spark)).parquet(path)
+    # By default a file that turns up with a timestamp over a week old would be passed over.
+    options = {"maxBytesPerTrigger": settings.batch_bytes(spark), "maxFileAge": "36500d"}
+    return spark.readStream.schema(schemas.INPUT_TABLES[name]).options(**options).parquet(path)
 
 
 def current_comments(log: DataFrame) -> DataFrame:

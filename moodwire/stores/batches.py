@@ -86,6 +86,11 @@ class BatchTable:
         """The table's rows, or those that it held before a batch that may be written already."""
         return self.read_folders(self.live_folders(before))
 
+    def follow(self) -> DataFrame:
+        """A stream of the table's files, which may repeat rows after a retry or a rewrite."""
+        reader = self.spark.readStream.format(self.file_format).schema(self.schema)
+        return reader.options(**self.read_options, ignoreMissingFiles=True).load(f"{self.path}/*")
+
     def append(self, rows: DataFrame, batch: Batch | None = None) -> DataFrame:
         """Add rows, unless this batch is stored already. Returns the batch as stored."""
         return self._write_once(rows, batch or Batch(), replaces_all=False)

@@ -27,9 +27,11 @@ def children(spark: SparkSession, path: str) -> list[str]:
         return []
     apache = spark._jvm.org.apache
     paths = apache.hadoop.fs.FileUtil.stat2Paths(system.listStatus(location))
+    if not len(paths):
+        return []
     # Fetched as one "{path,path}" text, since fetching the names singly takes three calls for each.
     listing = apache.commons.lang3.ArrayUtils.toString(paths)
-    return [entry[:-1] for entry in listing.split(f"{system.makeQualified(location)}/")[1:]]
+    return [entry[:-1] for entry in listing.split(f"{paths[0].getParent()}/")[1:]]
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:

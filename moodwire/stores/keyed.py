@@ -6,7 +6,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import StructType
 
 from moodwire.operators.columns import join_null_safe
 from moodwire.operators.ranking import latest_per_key
@@ -32,7 +32,7 @@ class KeyedTable:
         self.spark = spark
         self.schema = schema
         self.keys = list(keys)
-        self.versions = BatchTable(spark, path, record(schema, **{_VERSION: ArrayType(TEXT)}))
+        self.versions = BatchTable(spark, path, record(schema, **{_VERSION: TEXT}))
 
     def ensure(self, initial: DataFrame | None = None) -> None:
         """Create the table if it is absent, empty or from rows that are unique by key."""
@@ -51,7 +51,7 @@ class KeyedTable:
         batch = batch or Batch()
         self._merge_recent(batch)
         position = [_sortable(rows, name) for name in order_by] or [_digits(F.lit(batch.number))]
-        version = F.array(_digits(F.lit(self.versions.turn_of(batch))), *position)
+        version = F.concat_ws("\0", _digits(F.lit(self.versions.turn_of(batch))), *position)
         return self.versions.append(rows.withColumn(_VERSION, version), batch).drop(_VERSION)
 
     def read(self, before: Batch | None = None) -> DataFrame:
@@ -87,6 +87,10 @@ class KeyedTable:
         """All stored versions, without a shuffle; that with a key's greatest ``seq`` is current."""
         return self.versions.read().withColumnRenamed(_VERSION, "seq")
 
+    def follow_writes(self) -> DataFrame:
+        """The write log as a stream, in which a version may come more than once."""
+        return self.versions.follow().withColumnRenamed(_VERSION, "seq")
+
     def stored_schema(self) -> StructType:
         """The columns as the files hold them."""
         return load_table(self.spark, self.versions.path).drop(_VERSION).schema

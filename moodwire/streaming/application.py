@@ -44,10 +44,10 @@ def run_application(
     spark, reports = collector.spark, collector.saved_counts
     # An empty report makes the dashboard publish at the start, before any page has arrived.
     reports.append(no_rows(spark, reports.schema))
-    report_stream = spark.readStream.schema(reports.schema).parquet(f"{reports.path}/*")
+    pause = 0 if every is None else REFRESH_SECONDS
 
     with ExitStack() as running:
-        refreshing = refresher.start(report_stream, every=0 if every is None else REFRESH_SECONDS)
+        refreshing = refresher.start(reports.follow(), every=pause)
         running.callback(refreshing.stop)
         collecting = collector.start(pages, every=every)
         running.callback(collecting.stop)

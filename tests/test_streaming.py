@@ -193,6 +193,16 @@ def test_a_running_dashboard_moves_a_rewritten_comment(spark, tmp_path, home):
         query.stop()
 
 
+def test_a_dashboard_can_follow_the_master_that_other_jobs_write(spark, odd, tmp_path, as_if_huge):
+    stores, board = str(tmp_path / "stores"), str(tmp_path / "board")
+    master = Warehouse(spark, stores).master
+    for write in (queries.master_upsert, queries.message_ingest):
+        write(spark, odd.path, stores)
+        master.compact()
+        shown = queries.stream_dashboard(spark, odd.path, board, follow=stores)
+        assert_same_rows(shown, brute.dashboard_entries(rows_of(master.read())))
+
+
 def test_an_entry_is_overdue_only_once_both_streams_have_passed_its_deadline(spark, tmp_path, home):
     data = write_tables(tmp_path / "data", {})
     job = FetchWatch(spark, home)
