@@ -14,7 +14,7 @@ from moodwire.operators.sizing import spread
 from moodwire.schemas import DOUBLE, LONG, TEXT, record
 from moodwire.sources.tables import read_table
 from moodwire.stores.batches import no_rows, save_table
-from moodwire.workspace import checkpointed, job_home
+from moodwire.workspace import checkpointed, job_home, run_together
 
 # One row per word of the vocabulary, with a count and a log likelihood per label. The one row with
 # a null word names the labels, counts their examples and holds their log priors.
@@ -100,8 +100,11 @@ def weights_per_label(parameters: DataFrame) -> DataFrame:
 
 def train_and_save(examples: DataFrame, home: str) -> DataFrame:
     """Fit a sentiment model to the training examples and return its parameters as saved."""
-    set_aside_unusable(examples, home)
-    parameters = fit_bayes(spread(training(examples), "example_id"), "comment_text", "sentiment")
+    parameters, _ = run_together(
+        examples.sparkSession,
+        lambda: fit_bayes(spread(training(examples), "example_id"), "comment_text", "sentiment"),
+        lambda: set_aside_unusable(examples, home),
+    )
     return save_table(parameters, home, "sentiment_model")
 
 

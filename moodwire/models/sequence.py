@@ -31,6 +31,10 @@ WIDTH = 8
 _EXAMPLES_PER_TASK = 4000
 _UPDATES_PER_EPOCH = 200
 
+# How much of its running averages of the gradient and its square Adam keeps at each update.
+_MEAN_DECAY = 0.9
+_SQUARE_DECAY = 0.999
+
 
 def unpack(weights: np.ndarray) -> list[np.ndarray]:
     """Views of one flat vector as the recurrent matrix, dense matrix, bias and embeddings."""
@@ -91,9 +95,9 @@ def _local_epoch(
             picked = order[start : start + minibatch]
             loss, gradient = loss_and_gradient(weights, token_ids[picked], classes[picked])
             updates += 1
-            mean += 0.1 * (gradient - mean)
-            square += 0.001 * (gradient**2 - square)
-            unbiased_rate = rate * np.sqrt(1 - 0.999**updates) / (1 - 0.9**updates)
+            mean += (1 - _MEAN_DECAY) * (gradient - mean)
+            square += (1 - _SQUARE_DECAY) * (gradient**2 - square)
+            unbiased_rate = rate * np.sqrt(1 - _SQUARE_DECAY**updates) / (1 - _MEAN_DECAY**updates)
             weights -= unbiased_rate * mean / (np.sqrt(square) + 1e-8)
             summed_loss += loss * len(picked)
         examples += len(batch)
