@@ -1,5 +1,6 @@
 """Exact window functions per key that do not send a hot key to a single task."""
 
+from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 
 import numpy as np
@@ -19,7 +20,7 @@ Total = tuple[Callable[[Column | str], Column], Column | str]
 class KeyWindows:
     """Neighbours, running sums and totals within each key, in the order of an integer position.
 
-    A key that would fill a good part of a task is cut into blocks of consecutive positions. The
+    A key with more than one task's share of rows is cut into blocks of consecutive positions. The
     window runs within each block, and one summary row per block carries values across the cuts.
     Other keys stay whole, so the rows are shuffled only once.
 
@@ -127,7 +128,8 @@ class KeyWindows:
         probed = np.column_stack(places.sample(min(1.0, probes / size), seed=0).toArrow().columns)
         in_order = probed[np.lexsort([probed[:, 1], probed[:, 0]])]
         marks = list(map(tuple, in_order[::_PROBES_PER_BLOCK].tolist()))
-        return sorted({mark for before, mark in zip(marks, marks[1:]) if before[0] == mark[0]})
+        blocks = Counter(key_hash for key_hash, _ in marks)
+        return sorted({mark for mark in marks if blocks[mark[0]] > _BLOCKS_PER_TASK})
 
     def _is_hot(self) -> Column:
         return self._key_hash.isin(*{key_hash for key_hash, _ in self._cuts})

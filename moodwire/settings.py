@@ -23,7 +23,7 @@ def broadcast_bytes(spark: SparkSession) -> int:
 
 def split_above_rows(spark: SparkSession) -> int:
     """The table size above which window functions look for hot keys and split them."""
-    return int(spark.conf.get(SPLIT_ABOVE_ROWS, "100000"))
+    return int(spark.conf.get(SPLIT_ABOVE_ROWS, "10000"))
 
 
 def batch_bytes(spark: SparkSession) -> int:
