@@ -4,19 +4,24 @@ from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
+from moodwire.functions.text import or_empty
 from moodwire.schemas import record
 
 
 def parse_documents(
-    rows: DataFrame, column: str, parse: Callable[[str | None], object], into: str, kind: DataType
+    rows: DataFrame, column: str, parse: Callable[[str], object], into: str, kind: DataType
 ) -> DataFrame:
     """Replace ``column`` with the column ``into``, which holds what ``parse`` makes of it.
 
     Each document is parsed once, where it is read, and goes no further. Spark cannot prune columns
     through this step, so select the ones to keep beforehand.
+
+    A null document is read as empty. Bytes that are not UTF-8, as at the end of a download that was
+    cut off, become replacement characters instead of failing the job.
     """
     arrow_kind = to_arrow_type(kind)
 
@@ -25,4 +30,5 @@ def parse_documents(
             parsed = pa.array([parse(document.as_py()) for document in batch[column]], arrow_kind)
             yield batch.drop_columns(column).append_column(into, parsed)
 
-    return rows.mapInArrow(parse_batches, record(rows.drop(column).schema, **{into: kind}))
+    readable = rows.withColumn(column, F.make_valid_utf8(or_empty(column)))
+    return readable.mapInArrow(parse_batches, record(rows.drop(column).schema, **{into: kind}))

@@ -20,10 +20,10 @@ def _child_text(item: ElementTree.Element, tag: str) -> str | None:
     return None if child is None else "".join(child.itertext())
 
 
-def _read_items(document: str | None) -> list[tuple[str | None, str | None]]:
+def _read_items(document: str) -> list[tuple[str | None, str | None]]:
     """Spark's ``xpath`` fails the job on a cut-off document, and ``from_xml`` keeps part of it."""
     try:
-        root = ElementTree.fromstring(document or "")
+        root = ElementTree.fromstring(document)
     except ElementTree.ParseError:
         return []
     return [(_child_text(item, "link"), _child_text(item, "title")) for item in root.iter("item")]

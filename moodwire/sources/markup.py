@@ -1,180 +1,157 @@
 """Find the breadcrumb and the comments in one article page. Cleaning is left to Spark.
 
 Replies nest and tags go unclosed, which neither ``xpath`` nor a regular expression alone can
-follow. Pages are the bulk of the input, so this is one pass over the tags that builds no tree, and
-reads attributes and text only where they matter.
+follow. Pages are the bulk of the input, so this builds no tree: one pass over the tags notes where
+the few elements that matter start and end, and only their text is read.
 """
 
 import re
-from collections.abc import Callable
+from collections import defaultdict
+from collections.abc import Iterator
 from dataclasses import dataclass
 from html import unescape
-
-# The site's markup, as (tag, class). It does spell the score's class that way.
-BREADCRUMB = ("ol", "breadcrumb")
-COMMENT_LIST = ("ul", "comment-list")
-COMMENT = ("li", "comment")
-COMMENT_TEXT = ("div", "comment-text")
-COMMENT_SCORE = ("span", "comment-recat-number")
-_CLASS_OF_TAG = dict([BREADCRUMB, COMMENT_LIST, COMMENT, COMMENT_TEXT, COMMENT_SCORE])
+from itertools import takewhile, tee
+
+# The site's markup: the class that marks a tag. It does spell the score's class that way.
+_MARKING_CLASS = {
+    "ol": "breadcrumb",
+    "ul": "comment-list",
+    "li": "comment",
+    "div": "comment-text",
+    "span": "comment-recat-number",
+}
+_COMMENT_PART = {"div": "text", "span": "score"}
 
 # HTML elements that have no content and no end tag.
 _VOID_TAGS = frozenset(
     "area base br col embed hr img input link meta param source track wbr".split()
 )
 
-_ATTRIBUTES = r"""(?:[^>=/]++|=\s*+(?:"[^"]*+"?+|'[^']*+'?+|[^\s>]*+)|/(?!>))*+"""
-_TEXT_THEN_MARKUP = re.compile(
+# Most tags have no attributes, so that case is tried first.
+_ATTRIBUTES = r"""(?:|(?:[^>=/]++|=\s*+(?:"[^"]*+"?+|'[^']*+'?+|[^\s>]*+)|/(?!>))++)"""
+_MARKUP = re.compile(
     rf"""
-    ((?:[^<]++|<(?![a-z/!?]))*+)
-    (?: <(script|style)(?=[\s/>]){_ATTRIBUTES}>.*?(?:</\2(?=[\s/>])[^>]*+>|\Z)
-      | <(/?)([a-z][^\s/>]*+)({_ATTRIBUTES})(/?)>
-      | <!--.*?(?:-->|\Z)
-      | </?[a-z].*              # a tag that is cut off
-      | <[^>]*+>?               # a declaration
-      | \Z )
+    < (?: (?P<code>script|style)(?=[\s/>]){_ATTRIBUTES}>.*?(?:</(?P=code)(?=[\s/>])[^>]*+>|\Z)
+        | (?P<end>/?)(?P<name>[a-z][^\s/>]*+)(?P<attributes>{_ATTRIBUTES})(?P<empty>/?)>
+        | !--.*?(?:-->|\Z)
+        | /?[a-z].*             # a tag that is cut off
+        | [/!?][^>]*+>? )       # a declaration
     """,
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
 
 
-@dataclass
-class _Comment:
-    number: int
+@dataclass(slots=True)
+class _Element:
+    """A list item or a marked element, whose content runs from ``start`` to ``end`` of the page."""
+
+    name: str
+    is_marked: bool
     element_id: str | None
-    parent_no: int | None
-    root_no: int
-    depth: int
-    replies: int = 0
-    text: list[str] | None = None
-    score: list[str] | None = None
-
-
-def _read_attributes(source: str) -> dict[str, str]:
-    return {name.lower(): unescape("".join(value)) for name, *value in _ATTRIBUTE.findall(source)}
-
-
-class _PageScanner:
-    """Tracks the open elements. An end tag also closes whatever was left open inside it."""
-
-    def __init__(self, *sections: tuple[str, str]):
-        self.topic: list[str] | None = None
-        self.comments: list[_Comment] | None = None
-        self._wanted = set(sections)
-        self._inside: set[tuple[str, str]] = set()
-        self._crumbs = 0
-        self._open: list[tuple[str, list[Callable[[], object]]]] = []
-        self._open_tags: dict[str, int] = {}
-        self._thread: list[_Comment] = []
-        self._captures: list[list[str]] = []
-
-    def scan(self, html: str) -> None:
-        """Read until the wanted sections have ended, or the page has."""
-        for token in _TEXT_THEN_MARKUP.finditer(html):
-            text, _, is_end, tag, attributes, is_empty = token.groups()
-            if text:
-                for pieces in self._captures:
-                    pieces.append(unescape(text))
-            if tag and not is_end:
-                self._start(tag.lower(), attributes)
-            if is_end or is_empty:
-                self._close(tag.lower())
-                if not self._wanted:
+    start: int
+    end: int
+
+    def reaches(self, later: "_Element") -> bool:
+        return later.start <= self.end
+
+    def text(self, html: str) -> str:
+        between_tags = _MARKUP.split(html[self.start : self.end])[:: _MARKUP.groups + 1]
+        return "".join(map(unescape, between_tags))
+
+
+def _opened_by(tag: re.Match, name: str) -> _Element | None:
+    """The element that a start tag opens, if it matters. Until closed, it ends with the page."""
+    attributes, marking = tag["attributes"], _MARKING_CLASS[name]
+    is_marked, element_id = False, None
+    if marking in attributes or "&" in attributes:
+        for key, *value in _ATTRIBUTE.findall(attributes):
+            match key.lower():
+                case "class":
+                    is_marked = marking in unescape("".join(value)).split()
+                case "id":
+                    element_id = unescape("".join(value))
+    if not is_marked and name != "li":
+        return None
+    return _Element(name, is_marked, element_id, tag.end(), tag.endpos)
+
+
+def _elements(html: str) -> Iterator[_Element]:
+    """The elements that matter, as they open. An end tag also closes what was left open inside."""
+    unclosed: list[tuple[str, _Element | None]] = []
+    unclosed_by_name: dict[str, int] = defaultdict(int)
+    for tag in _MARKUP.finditer(html):
+        _, is_end, name, _, is_empty = tag.groups()
+        if name is None or (name := name.lower()) in _VOID_TAGS:
+            continue
+        if not is_end:
+            element = _opened_by(tag, name) if name in _MARKING_CLASS else None
+            unclosed.append((name, element))
+            unclosed_by_name[name] += 1
+            if element:
+                yield element
+        if (is_end or is_empty) and unclosed_by_name[name]:
+            closed = None
+            while closed != name:
+                closed, element = unclosed.pop()
+                unclosed_by_name[closed] -= 1
+                if element:
+                    element.end = tag.start()
+
+
+def _inside_first(name: str, elements: Iterator[_Element]) -> list[_Element] | None:
+    """The elements within the first marked one of that name. The page is read no further."""
+    section = next((one for one in elements if one.is_marked and one.name == name), None)
+    return section and list(takewhile(section.reaches, elements))
+
+
+def _topic(html: str, elements: Iterator[_Element]) -> str | None:
+    crumbs = [element for element in _inside_first("ol", elements) or [] if element.name == "li"]
+    return crumbs[1].text(html) if len(crumbs) > 1 else None
+
+
+def _new_comment(number: int, element: _Element, thread: list[dict]) -> dict:
+    return {
+        "number": number,
+        "element_id": element.element_id,
+        "text": None,
+        "score": None,
+        "parent_no": thread[-1]["number"] if thread else None,
+        "root_no": thread[0]["number"] if thread else number,
+        "depth": len(thread),
+        "replies": 0,
+    }
+
+
+def _comments(html: str, listed: list[_Element]) -> list[dict]:
+    """The comments of a list. A text or score goes to every enclosing comment that has none yet."""
+    comments, thread, enclosing = [], [], []
+    for element in listed:
+        while enclosing and not enclosing[-1].reaches(element):
+            del enclosing[-1], thread[-1]
+        if element.is_marked and element.name == "li":
+            comments.append(_new_comment(len(comments) + 1, element, thread))
+            thread.append(comments[-1])
+            enclosing.append(element)
+        elif (part := _COMMENT_PART.get(element.name)) and thread and thread[-1][part] is None:
+            text = element.text(html)
+            for comment in reversed(thread):
+                if comment[part] is not None:
                     break
-        while self._thread:
-            self._end_comment()
-
-    def _start(self, tag: str, attributes: str) -> None:
-        if tag in _VOID_TAGS:
-            return
-        self._open.append((tag, []))
-        self._open_tags[tag] = self._open_tags.get(tag, 0) + 1
-        if tag == "li" and BREADCRUMB in self._inside:
-            self._crumbs += 1
-            if self._crumbs == 2:
-                self.topic = self._capture()
-        name = _CLASS_OF_TAG.get(tag)
-        if name and (name in attributes or "&" in attributes):
-            values = _read_attributes(attributes)
-            if name in values.get("class", "").split():
-                self._start_known((tag, name), values.get("id"))
-
-    def _close(self, tag: str) -> None:
-        closed = None
-        while closed != tag and self._open_tags.get(tag):
-            closed, endings = self._open.pop()
-            self._open_tags[closed] -= 1
-            for end in endings:
-                end()
-
-    def _at_end(self, action: Callable[[], object]) -> None:
-        self._open[-1][1].append(action)
-
-    def _capture(self) -> list[str]:
-        """A list that fills with the text of the element just opened."""
-        self._captures.append([])
-        self._at_end(self._captures.pop)
-        return self._captures[-1]
-
-    def _start_known(self, element: tuple[str, str], element_id: str | None) -> None:
-        if element == COMMENT_TEXT:
-            self._offer("text")
-        elif element == COMMENT_SCORE:
-            self._offer("score")
-        elif element == COMMENT and COMMENT_LIST in self._inside:
-            self._start_comment(element_id)
-        elif element in self._wanted and element not in self._inside:
-            self._inside.add(element)
-            self._at_end(lambda: self._end_section(element))
-            if element == COMMENT_LIST:
-                self.comments = []
-
-    def _end_section(self, section: tuple[str, str]) -> None:
-        self._inside.remove(section)
-        self._wanted.remove(section)
-
-    def _start_comment(self, element_id: str | None) -> None:
-        number = len(self.comments) + 1
-        parent_no = self._thread[-1].number if self._thread else None
-        root_no = self._thread[0].number if self._thread else number
-        self.comments.append(_Comment(number, element_id, parent_no, root_no, len(self._thread)))
-        self._thread.append(self.comments[-1])
-        self._at_end(self._end_comment)
-
-    def _end_comment(self) -> None:
-        comment = self._thread.pop()
-        if self._thread:
-            self._thread[-1].replies += comment.replies + (comment.text is not None)
-
-    def _offer(self, part: str) -> None:
-        """Give the element just opened to every enclosing comment that has none of its kind."""
-        pieces = None
-        for comment in reversed(self._thread):
-            if getattr(comment, part) is not None:
-                break
-            if pieces is None:
-                pieces = self._capture()
-            setattr(comment, part, pieces)
-
-
-def _joined(pieces: list[str] | None) -> str | None:
-    return None if pieces is None else "".join(pieces)
-
-
-def read_topic(html: str | None) -> str | None:
+                comment[part] = text
+    for comment in reversed(comments):
+        if comment["parent_no"] and comment["text"] is not None:
+            comments[comment["parent_no"] - 1]["replies"] += comment["replies"] + 1
+    return comments
+
+
+def read_topic(html: str) -> str | None:
     """The text of the breadcrumb's second item. The rest of the page is not read."""
-    scanner = _PageScanner(BREADCRUMB)
-    scanner.scan(html or "")
-    return _joined(scanner.topic)
+    return _topic(html, _elements(html))
 
 
-def read_page(html: str | None) -> dict:
+def read_page(html: str) -> dict:
     """The page's raw ``topic`` and ``comments``; either is None if its element is absent."""
-    scanner = _PageScanner(BREADCRUMB, COMMENT_LIST)
-    scanner.scan(html or "")
-    comments = scanner.comments and [
-        vars(comment) | {"text": _joined(comment.text), "score": _joined(comment.score)}
-        for comment in scanner.comments
-    ]
-    return {"topic": _joined(scanner.topic), "comments": comments}
+    for_topic, for_comments = tee(_elements(html))
+    listed = _inside_first("ul", for_comments)
+    return {"topic": _topic(html, for_topic), "comments": listed and _comments(html, listed)}
