@@ -6,9 +6,15 @@ from pyspark.sql import functions as F
 from moodwire import schemas
 from moodwire.functions.labels import has_real_topic, has_usable_label
 from moodwire.functions.text import digest, is_filled
-from moodwire.functions.time import MILLISECOND, cut_down, utc_day
+from moodwire.functions.time import DAY, HOUR, MILLISECOND, MINUTE, cut_down, elapsed, utc_day
 from moodwire.operators.windows import KeyWindows
-from moodwire.sources.tables import current_comments, read_table
+from moodwire.sources.messages import decode_messages
+from moodwire.sources.tables import (
+    current_comments,
+    read_master_writes,
+    read_processed_comments,
+    read_table,
+)
 
 
 def offset_gaps(deliveries: DataFrame) -> DataFrame:
@@ -51,6 +57,23 @@ def offset_gaps(deliveries: DataFrame) -> DataFrame:
     )
 
 
+def hourly_delays(messages: DataFrame) -> DataFrame:
+    """Per UTC hour in which the broker took valid messages, how long ago their comments were seen.
+
+    The ``over_`` counts overlap: a message that is a day late is in all three. Messages without a
+    time of sighting are ``undated``, and those from a clock that runs ahead ``from_future``.
+    """
+    delay = elapsed("created_at", "msg_time")
+    limits = {"over_a_minute": MINUTE, "over_an_hour": HOUR, "over_a_day": DAY}
+    return messages.groupBy(cut_down("msg_time", HOUR).alias("hour_start")).agg(
+        F.count("*").alias("messages"),
+        F.count_if(delay.isNull()).alias("undated"),
+        F.count_if(delay < 0).alias("from_future"),
+        *(F.count_if(delay > limit).alias(name) for name, limit in limits.items()),
+        F.max(delay).alias("longest_delay_micros"),
+    )
+
+
 def _comparable(store: DataFrame, name: str, marker: str) -> DataFrame:
     """A store's ids, its ``marker`` column, and its compared fields as the struct ``name``."""
     alike = store.filter(F.col("id").isNotNull()).withColumns(
@@ -123,10 +146,15 @@ def message_log_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return offset_gaps(read_table(spark, data_dir, "comment_messages"))
 
 
+def message_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show per hour how late comments reach the broker, to notice a collector falling behind."""
+    return hourly_delays(decode_messages(spark, data_dir))
+
+
 def store_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find where the master and the processed table disagree; writes to both are not atomic."""
     return disagreements(
-        read_table(spark, data_dir, "master_log"), read_table(spark, data_dir, "processed_comments")
+        read_master_writes(spark, data_dir), read_processed_comments(spark, data_dir)
     )
 
 

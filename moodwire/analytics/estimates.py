@@ -9,9 +9,14 @@ from moodwire.functions.labels import LABELS
 from moodwire.functions.text import words
 from moodwire.functions.time import utc_day
 from moodwire.models import Labeller
-from moodwire.models.linear import deployed_model
+from moodwire.models.saved import DEPLOYED, open_model
 from moodwire.operators.sizing import broadcast_if_small, spread
-from moodwire.sources.tables import current_comments, read_current_comments, read_table
+from moodwire.sources.tables import (
+    current_comments,
+    read_current_comments,
+    read_master_writes,
+    read_table,
+)
 from moodwire.workspace import checkpointed
 
 # 2**14 registers give a standard error of 0.8%, a sixth of the 5% that estimates may be off.
@@ -140,7 +145,6 @@ def approx_frequent_words(spark: SparkSession, data_dir: str) -> DataFrame:
     return frequent_words(read_table(spark, data_dir, "raw_comments"))
 
 
-def approx_sentiment_shares(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Preview the deployed model's sentiment shares per topic without scoring every comment."""
-    log = read_table(spark, data_dir, "master_log")
-    return previewed_shares(log, deployed_model(spark, data_dir))
+def approx_sentiment_shares(spark: SparkSession, data_dir: str, model: str = DEPLOYED) -> DataFrame:
+    """Preview a model's sentiment shares per topic without scoring every comment."""
+    return previewed_shares(read_master_writes(spark, data_dir), open_model(spark, data_dir, model))

@@ -8,7 +8,13 @@ from pyspark.sql import functions as F
 from moodwire import schemas
 from moodwire.analytics.tallies import all_rows, label_shares, rank_topics, tally
 from moodwire.functions.time import DAY, elapsed, in_utc
-from moodwire.sources.tables import as_comments, current_comments, read_current_comments, read_table
+from moodwire.sources.tables import (
+    as_comments,
+    current_comments,
+    read_current_comments,
+    read_master_writes,
+    read_table,
+)
 from moodwire.workspace import checkpointed
 
 BATCH_VIEW = "comments_batch"
@@ -93,7 +99,7 @@ def sentiment_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def topic_slice(spark: SparkSession, data_dir: str, topic: str = SPORT) -> DataFrame:
     """Drill down from the dashboard to all current comments of one topic."""
-    return current_in_topic(read_table(spark, data_dir, "master_log"), topic)
+    return current_in_topic(read_master_writes(spark, data_dir), topic)
 
 
 def topic_summary(spark: SparkSession, data_dir: str) -> DataFrame:

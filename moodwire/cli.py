@@ -8,12 +8,14 @@ from collections.abc import Callable, Sequence
 from datetime import datetime
 from typing import get_args
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from moodwire import queries
+from moodwire.plans.loads import compact_stores, insert_processed
 from moodwire.session import build_session
-from moodwire.stores.warehouse import Warehouse
+from moodwire.streaming.archive import archive_comments
 from moodwire.streaming.ingest import COLLECT_SECONDS
+from moodwire.streaming.mirror import mirror_processed
 from moodwire.streaming.tallies import REFRESH_SECONDS
 
 log = logging.getLogger(__name__)
@@ -25,15 +27,25 @@ _SERVICES = {
     "dashboard": (queries.stream_dashboard, REFRESH_SECONDS),
 }
 
+# Commands that change stored tables and have no result to show.
+_UPKEEP = {
+    "archive": archive_comments,
+    "compact": compact_stores,
+    "insert": insert_processed,
+    "mirror": mirror_processed,
+}
+
 _OPTION_HELP = {
-    "home": "folder for the job's tables and progress; reuse it to resume (default: a new one)",
-    "model": "deployed, network, or the folder of a model that a training job has saved",
+    "data_dir": "folder of the input tables, or a home whose live stores to read",
+    "home": "folder for the job's tables and progress; reuse it to resume",
+    "model": "deployed, network, another data folder, or a folder that a training job has saved",
+    "candidate": "the model that might replace it, named in the same way",
+    "vocabulary": "folder that fit_vocabulary has saved (default: the table tokenizer_words)",
     "clock": "ISO time to stamp on stored rows (default: now)",
     "every": "keep running and look for input every so many seconds",
-    "follow": "home of a collector or consumer whose master to follow instead of master_log",
     "sql": "query over the views comments and comment_log",
     "servers": "Kafka bootstrap servers to read instead of the saved message log",
-    "url": "JDBC URL of the database",
+    "url": "JDBC URL of the database (default: the setting spark.moodwire.jdbcUrl)",
     "as_of": "ISO time at which the 24 hours end (default: the newest comment)",
     "topic": "the topic, spelled exactly",
     "size": "number of words to keep",
@@ -42,24 +54,8 @@ _OPTION_HELP = {
 
 
 def _job_options(job: Callable) -> list[inspect.Parameter]:
-    """A job's parameters after the session and the data folder."""
-    return list(inspect.signature(job).parameters.values())[2:]
-
-
-def _run_job(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    names = [option.name for option in _job_options(arguments.job)]
-    options = {name: getattr(arguments, name) for name in names}
-    result = arguments.job(spark, arguments.data, **options)
-    if arguments.output:
-        result.write.parquet(arguments.output)
-    else:
-        result.show(arguments.rows, truncate=40)
-
-
-def _compact(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    for name, table in Warehouse(spark, arguments.home).tables.items():
-        table.compact()
-        log.info("%s holds %d rows", name, table.read().count())
+    """A job's parameters after the session."""
+    return list(inspect.signature(job).parameters.values())[1:]
 
 
 def _setting(text: str) -> tuple[str, str]:
@@ -69,48 +65,60 @@ def _setting(text: str) -> tuple[str, str]:
     return key, value
 
 
-def _add_job_options(command: argparse.ArgumentParser, job: Callable, **defaults: object) -> None:
-    command.add_argument("--data", required=True, help="folder of the input tables")
-    command.add_argument("--output", help="new folder to write the result to as Parquet")
-    command.add_argument("--rows", type=int, default=30, help="rows to show without --output")
+def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
+    """An option for each of the job's parameters, which is required if that has no default."""
     for option in _job_options(job):
         kind = next(iter(get_args(option.annotation)), option.annotation)
         command.add_argument(
-            f"--{option.name.replace('_', '-')}",
+            "--" + option.name.removesuffix("_dir").replace("_", "-"),
+            dest=option.name,
             type=datetime.fromisoformat if kind is datetime else kind,
+            required=option.default is option.empty,
             default=option.default,
             help=_OPTION_HELP[option.name],
         )
-    command.set_defaults(action=_run_job, job=job, clock=None, **defaults)
+    if inspect.signature(job).return_annotation is DataFrame:
+        command.add_argument("--output", help="new folder to write the result to as Parquet")
+        command.add_argument("--rows", type=int, default=30, help="rows to show without --output")
+    command.add_argument("--master", help="Spark master URL")
+    command.add_argument(
+        "--conf", action="append", default=[], type=_setting, help="Spark setting, KEY=VALUE"
+    )
 
 
 def build_parser() -> argparse.ArgumentParser:
-    """One sub-command per service and named job, whose options are the job's parameters."""
+    """One sub-command per service and job, whose options are the job's parameters."""
     parser = argparse.ArgumentParser(prog="moodwire", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def add_command(name: str, summary: str) -> argparse.ArgumentParser:
-        command = commands.add_parser(name, help=summary, description=summary)
-        command.add_argument("--master", help="Spark master URL")
-        command.add_argument(
-            "--conf", action="append", default=[], type=_setting, help="Spark setting, KEY=VALUE"
-        )
-        return command
+    def add_command(name: str, job: Callable, summary: str = "", **defaults: object) -> None:
+        summary = summary or inspect.getdoc(job)
+        command = commands.add_parser(name, help=summary.splitlines()[0], description=summary)
+        _add_options(command, job)
+        command.set_defaults(job=job, clock=None, **defaults)
 
     for name, (job, seconds) in _SERVICES.items():
         summary = f"Run {job.__name__} until stopped, looking for input every {seconds} seconds."
-        _add_job_options(add_command(name, summary), job, every=seconds)
-
-    compact = add_command("compact", "Rewrite both stores with one version of each comment.")
-    compact.add_argument("--home", required=True, help="folder of stores that no job is writing")
-    compact.set_defaults(action=_compact)
-
+        add_command(name, job, summary, every=seconds)
+    for name, job in _UPKEEP.items():
+        add_command(name, job)
     for name in queries.__all__:
-        job = getattr(queries, name)
-        _add_job_options(add_command(name, inspect.getdoc(job).splitlines()[0]), job)
+        add_command(name, getattr(queries, name))
     return parser
 
 
+def run_command(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Run the parsed command, and write or show its result if it has one."""
+    names = [option.name for option in _job_options(arguments.job)]
+    result = arguments.job(spark, **{name: getattr(arguments, name) for name in names})
+    if result is None:
+        return
+    if arguments.output:
+        result.write.parquet(arguments.output)
+    else:
+        result.show(arguments.rows, truncate=40)
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command. An interrupt or a termination signal stops streams cleanly."""
     arguments = build_parser().parse_args(argv)
@@ -123,7 +131,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     for stop in (signal.SIGINT, signal.SIGTERM):
         signal.signal(stop, signal.default_int_handler)
     try:
-        arguments.action(spark, arguments)
+        run_command(spark, arguments)
     except KeyboardInterrupt:
         log.info("stopped; start again with the same --home to resume")
         raise SystemExit(128 + signal.SIGINT) from None

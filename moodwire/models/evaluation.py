@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from moodwire.functions.labels import LABELS
 from moodwire.models import Labeller
-from moodwire.models.examples import read_examples, usable
-from moodwire.models.saved import DEPLOYED, open_model
+from moodwire.models.examples import held_out, read_examples, usable
+from moodwire.models.saved import DEPLOYED, NETWORK, open_model
 from moodwire.sources.tables import read_current_comments
 
 
@@ -38,6 +38,33 @@ def class_report(examples: DataFrame, model: Labeller) -> DataFrame:
     )
 
 
+def head_to_head(examples: DataFrame, model: Labeller, candidate: Labeller) -> DataFrame:
+    """Per hand label, and overall under the null label, which of two models gets it right.
+
+    ``accuracy_gain`` is the candidate's accuracy less the model's. ``z_score`` is McNemar's
+    statistic, which rests on the examples that only one of them gets right; beyond about 2 in
+    either direction, the difference is unlikely to be chance.
+    """
+    tested = examples.withColumnRenamed("sentiment", "hand_label")
+    for name, labeller in {"model_right": model, "candidate_right": candidate}.items():
+        labelled = labeller.label(tested, "comment_text")
+        tested = labelled.withColumn(name, F.col("sentiment") == F.col("hand_label"))
+    lost = F.count_if(F.col("model_right") & ~F.col("candidate_right"))
+    won = F.count_if(F.col("candidate_right") & ~F.col("model_right"))
+    return (
+        tested.rollup("hand_label")
+        .agg(
+            F.count("*").alias("examples"),
+            F.count_if(F.col("model_right") & F.col("candidate_right")).alias("both_right"),
+            lost.alias("only_model_right"),
+            won.alias("only_candidate_right"),
+            ((won - lost) / F.count("*")).alias("accuracy_gain"),
+            F.try_divide(won - lost, F.sqrt(won + lost)).alias("z_score"),
+        )
+        .withColumnRenamed("hand_label", "sentiment")
+    )
+
+
 def label_changes(comments: DataFrame, model: Labeller) -> DataFrame:
     """Per topic, how many comments would go from each stored label to each new one."""
     stored = comments.withColumnRenamed("sentiment", "stored_sentiment")
@@ -56,6 +83,14 @@ def evaluate_model(spark: SparkSession, data_dir: str, model: str = DEPLOYED) ->
     return class_report(examples, open_model(spark, data_dir, model))
 
 
+def compare_models(
+    spark: SparkSession, data_dir: str, model: str = DEPLOYED, candidate: str = NETWORK
+) -> DataFrame:
+    """Test on held-out comments whether a candidate really labels better than the model in use."""
+    models = (open_model(spark, data_dir, name) for name in (model, candidate))
+    return head_to_head(held_out(read_examples(spark, data_dir)), *models)
+
+
 def relabel_drift(spark: SparkSession, data_dir: str, model: str = DEPLOYED) -> DataFrame:
     """Show per topic how a model would change the stored labels, before a replay."""
     return label_changes(read_current_comments(spark, data_dir), open_model(spark, data_dir, model))

@@ -22,7 +22,7 @@ from moodwire.models.vocabulary import INPUT_LENGTH, PADDING_ID, Tokenizer
 from moodwire.operators.ragged import Ragged
 from moodwire.operators.vectors import sum_over_partitions
 from moodwire.sources.tables import read_table
-from moodwire.stores.batches import save_table
+from moodwire.stores.batches import load_table, save_table
 from moodwire.workspace import cached, job_home
 
 log = logging.getLogger(__name__)
@@ -143,14 +143,22 @@ def fit_network(
     return per_token.select("token_id", "embedding"), spark.createDataFrame(pa.table(layers))
 
 
-def train_sequence_model(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
-    """Train and save a recurrent network, and test the saved copy on held-out comments."""
+def train_sequence_model(
+    spark: SparkSession, data_dir: str, home: str | None = None, vocabulary: str | None = None
+) -> DataFrame:
+    """Train and save a recurrent network, and test the saved copy on held-out comments.
+
+    It reads texts through the deployed vocabulary, or the one saved at the path ``vocabulary``.
+    """
     home = job_home(spark, home)
     examples = read_table(spark, data_dir, "labelled_comments")
-    vocabulary = read_table(spark, data_dir, "tokenizer_words")
-    embeddings, layers = fit_network(training(examples), vocabulary)
+    if vocabulary is None:
+        known_words = read_table(spark, data_dir, "tokenizer_words")
+    else:
+        known_words = load_table(spark, vocabulary).select("word", "token_id")
+    embeddings, layers = fit_network(training(examples), known_words)
     saved = RecurrentModel(
-        save_table(vocabulary, home, "network/tokenizer_words"),
+        save_table(known_words, home, "network/tokenizer_words"),
         save_table(embeddings, home, "network/token_weights"),
         save_table(layers, home, "network/network_layers"),
     )

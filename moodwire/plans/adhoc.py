@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from moodwire.sources.tables import current_comments, read_table
+from moodwire.sources.tables import current_comments, read_master_writes
 
 # Per topic: its comments, those scored above its mean, and those written more than once.
 TOPIC_ACTIVITY = """
@@ -38,5 +38,5 @@ def register_views(log: DataFrame) -> None:
 
 def adhoc_sql(spark: SparkSession, data_dir: str, sql: str = TOPIC_ACTIVITY) -> DataFrame:
     """Run any Spark SQL query over the views ``comments`` and ``comment_log``."""
-    register_views(read_table(spark, data_dir, "master_log"))
+    register_views(read_master_writes(spark, data_dir))
     return spark.sql(sql)

@@ -9,7 +9,7 @@ from moodwire.functions.labels import DISPLAY_LABELS, LABEL_COUNTS
 from moodwire.operators.ranking import latest_per_key
 from moodwire.schemas import DOUBLE, LONG, TEXT, record
 from moodwire.sources.snapshots import snapshot_scan
-from moodwire.sources.tables import read_table
+from moodwire.sources.tables import read_master_writes
 from moodwire.stores.batches import Batch
 from moodwire.stores.formats import CsvTable, TextTable
 from moodwire.workspace import checkpointed, job_home
@@ -135,7 +135,7 @@ class Dashboard:
 def snapshot_merge(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
     """Upsert the master's current comments into the CSV snapshot, keeping those only it has."""
     dashboard = Dashboard(spark, job_home(spark, home))
-    master = read_table(spark, data_dir, "master_log")
+    master = read_master_writes(spark, data_dir)
     snapshot = dashboard.load(snapshot_scan(spark, data_dir))
     merged = checkpointed(merge_into_snapshot(snapshot, master))
     if not master.isEmpty():
@@ -146,7 +146,7 @@ def snapshot_merge(spark: SparkSession, data_dir: str, home: str | None = None)
 def dashboard_refresh(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
     """Refresh the dashboard once: merge the master into the snapshot and publish the document."""
     dashboard = Dashboard(spark, job_home(spark, home))
-    dashboard.refresh(snapshot_scan(spark, data_dir), read_table(spark, data_dir, "master_log"))
+    dashboard.refresh(snapshot_scan(spark, data_dir), read_master_writes(spark, data_dir))
     return dashboard.entries()
 
 

@@ -1,7 +1,12 @@
 """Every named job. Each takes a session and a data folder and returns a DataFrame."""
 
 from moodwire.analytics.articles import article_aliases, article_sentiment, top_articles
-from moodwire.analytics.audits import master_quality, message_log_audit, store_reconciliation
+from moodwire.analytics.audits import (
+    master_quality,
+    message_delays,
+    message_log_audit,
+    store_reconciliation,
+)
 from moodwire.analytics.charts import (
     engagement_scatter,
     sentiment_shares,
@@ -36,7 +41,7 @@ from moodwire.analytics.words import sentiment_keywords, trending_words
 from moodwire.models.bayes import train_sentiment
 from moodwire.models.clusters import article_clusters
 from moodwire.models.cross_validation import cross_validate_sentiment
-from moodwire.models.evaluation import evaluate_model, relabel_drift
+from moodwire.models.evaluation import compare_models, evaluate_model, relabel_drift
 from moodwire.models.linear import label_comments
 from moodwire.models.network import score_with_network
 from moodwire.models.sequence import train_sequence_model
@@ -90,6 +95,7 @@ __all__ = [
     "collect_and_store",
     "comment_history",
     "comment_versions",
+    "compare_models",
     "cross_validate_sentiment",
     "dashboard_from_snapshot",
     "dashboard_refresh",
@@ -114,6 +120,7 @@ __all__ = [
     "master_compaction",
     "master_quality",
     "master_upsert",
+    "message_delays",
     "message_ingest",
     "message_log_audit",
     "message_rejects",

@@ -1,38 +1,66 @@
 """Deliver a stored table to a stream in order, for jobs whose result depends on arrival order."""
 
 import math
+import operator
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodwire import settings
 from moodwire.operators.sizing import estimated_bytes
 from moodwire.schemas import TIME
+from moodwire.sources.tables import read_table
 from moodwire.stores import files
 from moodwire.stores.batches import no_rows
 
 
+@dataclass(frozen=True)
+class OrderedInput:
+    """The ``columns`` of an input table that a job needs in the order of one of them.
+
+    ``order`` is a non-null number or time, and ``serial`` the number that rises as rows are added.
+    """
+
+    table: str
+    columns: Sequence[str]
+    order: str = "seq"
+    serial: str = "seq"
+
+
 class Replay:
-    """Lands a table in ``folder`` in consecutive ranges of ``order``, a non-null number or time.
+    """Lands an input table in ``folder`` in consecutive ranges of its order.
 
-    Rows up to the greatest value that has landed before are not delivered again, so a job that is
-    run once more gets only what has been added since.
+    Rows that have landed before are not delivered again, so a job that is run once more gets only
+    what was still to come and what has been added since.
     """
 
-    def __init__(self, table: DataFrame, order: str, folder: str):
-        self._table = table
-        self._spark = table.sparkSession
+    def __init__(self, spark: SparkSession, data_dir: str, source: OrderedInput, folder: str):
+        self._spark = spark
         self._folder = folder
         self._landed = f"{folder}/landed"
-        is_time = table.schema[order].dataType == TIME
-        self._position = F.unix_micros(order) if is_time else F.col(order)
+        self._table = read_table(spark, data_dir, source.table).select(*source.columns)
+        is_time = self._table.schema[source.order].dataType == TIME
+        self._position = F.unix_micros(source.order) if is_time else F.col(source.order)
+        self.is_resumed = bool(files.children(spark, self._landed))
+        self._pending = self._table
+        if self.is_resumed:
+            self._pending = self._beyond_landed([self._position, F.col(source.serial)])
 
     def deliveries_needed(self) -> int:
-        """Enough deliveries for each to make a micro-batch of ordinary size; at least two."""
-        by_size = math.ceil(estimated_bytes(self._table) / settings.batch_bytes(self._spark))
-        return max(2, min(by_size, len(self._table.inputFiles())))
+        """Enough deliveries for each to make a micro-batch of ordinary size; none if nothing is new.
+
+        A first run has at least two, so that it shows at once whether the job can restart.
+        """
+        batches = estimated_bytes(self._table) / settings.batch_bytes(self._spark)
+        whole_table = min(math.ceil(batches), len(self._table.inputFiles()))
+        if not self.is_resumed:
+            return max(2, whole_table)
+        pending = self._pending.count()
+        return pending and math.ceil(whole_table * pending / self._table.count())
 
     def landed(self) -> DataFrame:
         """The rows delivered so far."""
@@ -46,11 +74,12 @@ class Replay:
         return reader.parquet(f"{self._landed}/*")
 
     def deliver(self, deliveries: int) -> Iterator[int]:
-        """Stage the table in one pass without a shuffle, then land one range at each step."""
+        """Stage the new rows in one pass without a shuffle, then land one range at each step."""
+        if not deliveries:
+            return
         run = uuid.uuid4().hex
         staged = f"{self._folder}/staged/{run}"
-        pending = self._pending()
-        numbered = pending.withColumn("delivery", self._delivery_no(pending, deliveries))
+        numbered = self._pending.withColumn("delivery", self._delivery_no(deliveries))
         numbered.write.partitionBy("delivery").parquet(staged)
         for number in range(deliveries):
             source = f"{staged}/delivery={number}"
@@ -58,16 +87,17 @@ class Replay:
                 files.move(self._spark, source, f"{self._landed}/{run}-{number}")
             yield number
 
-    def _pending(self) -> DataFrame:
-        landed = self.landed()
-        if not landed.inputFiles():
-            return self._table
-        return self._table.filter(self._position > landed.agg(F.max(self._position)).first()[0])
+    def _beyond_landed(self, marks: Sequence[Column]) -> DataFrame:
+        """The rows that exceed all landed ones in any of the ``marks``."""
+        reached = self.landed().agg(*map(F.max, marks)).first()
+        return self._table.filter(reduce(operator.or_, map(operator.gt, marks, reached)))
 
-    def _delivery_no(self, rows: DataFrame, deliveries: int) -> Column:
+    def _delivery_no(self, deliveries: int) -> Column:
         """Numbers ranges that hold about equally many rows."""
+        if deliveries == 1:
+            return F.lit(0)
         shares = [number / deliveries for number in range(1, deliveries)]
-        positions = rows.select(self._position.alias("position"))
+        positions = self._pending.select(self._position.alias("position"))
         quantiles = positions.approxQuantile("position", shares, relativeError=0.1 / deliveries)
         cuts = F.lit(quantiles).cast("array<bigint>")
         return F.size(F.filter(cuts, lambda cut: cut < self._position))

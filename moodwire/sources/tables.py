@@ -1,12 +1,18 @@
-"""The input tables in a data folder, each a Parquet file or folder called ``<name>.parquet``."""
+"""The input tables in a data folder, each a Parquet file or folder called ``<name>.parquet``.
+
+The home of a collector, consumer or load can serve as a data folder too. Its live stores then stand
+in for ``master_log`` and ``processed_comments``, so reports see what has been written so far.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from moodwire import schemas, settings
+from moodwire import schemas
 from moodwire.functions.text import is_filled
 from moodwire.operators.ranking import earliest_per_key, latest_per_key
 from moodwire.stores import files
 from moodwire.stores.batches import no_rows
+from moodwire.stores.keyed import KeyedTable
+from moodwire.stores.warehouse import Warehouse
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -32,9 +38,38 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     if files.is_file(spark, path):
         # The file source takes folders and patterns, so a single file is given as a pattern.
         path = table_path(data_dir, "{" + name + "}")
-    # By default a file that turns up with a timestamp over a week old would be passed over.
-    options = {"maxBytesPerTrigger": settings.batch_bytes(spark), "maxFileAge": "36500d"}
-    return spark.readStream.schema(schemas.INPUT_TABLES[name]).options(**options).parquet(path)
+    return files.stream_reader(spark).schema(schemas.INPUT_TABLES[name]).parquet(path)
+
+
+def _stands_in(store: KeyedTable, data_dir: str, name: str) -> bool:
+    return not files.exists(store.spark, table_path(data_dir, name)) and store.versions.exists()
+
+
+def read_master_writes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``master_log`` of a data folder, or the versions that a home's live master holds.
+
+    In both, ``seq`` identifies a write and orders those of one id. In a home it is text.
+    """
+    master = Warehouse(spark, data_dir).master
+    if _stands_in(master, data_dir, "master_log"):
+        return master.write_log()
+    return read_table(spark, data_dir, "master_log")
+
+
+def stream_master_writes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow what ``read_master_writes`` reads, from its beginning."""
+    master = Warehouse(spark, data_dir).master
+    if _stands_in(master, data_dir, "master_log"):
+        return master.follow_writes()
+    return stream_table(spark, data_dir, "master_log")
+
+
+def read_processed_comments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``processed_comments`` of a data folder, or a home's live processed table."""
+    processed = Warehouse(spark, data_dir).processed
+    if _stands_in(processed, data_dir, "processed_comments"):
+        return processed.read()
+    return read_table(spark, data_dir, "processed_comments")
 
 
 def current_comments(log: DataFrame) -> DataFrame:
@@ -43,8 +78,8 @@ def current_comments(log: DataFrame) -> DataFrame:
 
 
 def read_current_comments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current comments of a data folder's ``master_log``."""
-    return current_comments(read_table(spark, data_dir, "master_log"))
+    """The current comments of a data folder or a home."""
+    return current_comments(read_master_writes(spark, data_dir))
 
 
 def first_sightings(sightings: DataFrame) -> DataFrame:

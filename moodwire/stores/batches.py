@@ -43,6 +43,11 @@ class Folder:
     def name(self) -> str:
         return f"{self.index:08d}.{self.since}.{self.turn}.{self.batch.writer}.{self.batch.number}"
 
+    @property
+    def span(self) -> int:
+        """How many indices the folder covers, its own included."""
+        return self.index - self.since + 1
+
     def stands_in_for(self, other: "Folder") -> bool:
         in_scope = self.since == 0 or self.batch.writer == other.batch.writer
         return in_scope and self.since <= other.index < self.index
@@ -77,6 +82,7 @@ class BatchTable:
         self.path = path
         self.schema = schema
         self._made: set[Folder] = set()
+        self._known_complete: set[Folder] = set()
 
     def exists(self) -> bool:
         """Whether any batch, even an empty one, has been written."""
@@ -88,7 +94,7 @@ class BatchTable:
 
     def follow(self) -> DataFrame:
         """A stream of the table's files, which may repeat rows after a retry or a rewrite."""
-        reader = self.spark.readStream.format(self.file_format).schema(self.schema)
+        reader = files.stream_reader(self.spark).format(self.file_format).schema(self.schema)
         return reader.options(**self.read_options, ignoreMissingFiles=True).load(f"{self.path}/*")
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> DataFrame:
@@ -135,14 +141,20 @@ class BatchTable:
         return f"{self.path}/{folder.name}"
 
     def _newest_first(self) -> list[Folder]:
-        folders = filter(None, map(Folder.parse, files.children(self.spark, self.path)))
+        folders = list(filter(None, map(Folder.parse, files.children(self.spark, self.path))))
+        self._known_complete = self._known_complete.intersection(folders)
         return sorted(folders, key=lambda folder: folder.index, reverse=True)
 
     def _next_index(self) -> int:
         return max((folder.index for folder in self._newest_first()), default=-1) + 1
 
     def _is_complete(self, folder: Folder) -> bool:
-        return folder in self._made or files.exists(self.spark, f"{self.locate(folder)}/_SUCCESS")
+        """A complete folder stays so, which spares a long-running job a request per folder."""
+        if folder in self._made or folder in self._known_complete:
+            return True
+        if is_complete := files.exists(self.spark, f"{self.locate(folder)}/_SUCCESS"):
+            self._known_complete.add(folder)
+        return is_complete
 
     def _write_once(self, rows: DataFrame, batch: Batch, replaces_all: bool) -> DataFrame:
         for folder in reversed(self._newest_first()):

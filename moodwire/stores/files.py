@@ -1,6 +1,9 @@
 """Folder operations on whatever file system a path names: local, HDFS or an object store."""
 
 from pyspark.sql import SparkSession
+from pyspark.sql.streaming import DataStreamReader
+
+from moodwire import settings
 
 
 def _locate(spark: SparkSession, path: str):
@@ -34,6 +37,13 @@ def children(spark: SparkSession, path: str) -> list[str]:
     return [entry[:-1] for entry in listing.split(f"{paths[0].getParent()}/")[1:]]
 
 
+def stream_reader(spark: SparkSession) -> DataStreamReader:
+    """A reader that follows all files of a folder, in micro-batches of bounded size."""
+    # By default a file that turns up with a timestamp over a week old would be passed over.
+    options = {"maxBytesPerTrigger": settings.batch_bytes(spark), "maxFileAge": "36500d"}
+    return spark.readStream.options(**options)
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Give a folder that this run made its final name."""
     system, old = _locate(spark, source)

@@ -72,24 +72,25 @@ class KeyedTable:
     def lookup(self, wanted: DataFrame, key: str, before: Batch | None = None) -> DataFrame:
         """The current rows whose ``key``, a key column of text, occurs in ``wanted``.
 
-        The match comes before versions are resolved, so a batch of ordinary size never shuffles the
-        table. Where keys are issued in rising order, their range also spares reading older files.
+        The match comes before versions are resolved, so only the matching rows are shuffled.
         """
         folders = self.versions.live_folders(before)
         rows = self.versions.read_folders(folders)
         if folders:
-            keys = wanted.select(key)
-            candidates = rows.filter(_in_range_of(keys, key))
-            rows = join_null_safe(candidates, broadcast_if_small(keys.distinct()), [key], "semi")
+            rows = with_keys_of(wanted, key, rows)
         return self._latest(rows, folders).drop(_VERSION)
 
     def write_log(self) -> DataFrame:
-        """All stored versions, without a shuffle; that with a key's greatest ``seq`` is current."""
-        return self.versions.read().withColumnRenamed(_VERSION, "seq")
+        """All stored versions, without a shuffle.
+
+        Each has a text ``seq`` of its own, and that with a key's greatest is current. Merging drops
+        replaced versions, so this is no full history.
+        """
+        return self._as_log(self.versions.read())
 
     def follow_writes(self) -> DataFrame:
         """The write log as a stream, in which a version may come more than once."""
-        return self.versions.follow().withColumnRenamed(_VERSION, "seq")
+        return self._as_log(self.versions.follow())
 
     def stored_schema(self) -> StructType:
         """The columns as the files hold them."""
@@ -99,15 +100,23 @@ class KeyedTable:
         """Rewrite the table with one version per key, after which reading needs no shuffle."""
         self._merge(self.versions.live_folders(), since=0)
 
+    def _as_log(self, versions: DataFrame) -> DataFrame:
+        seq = F.concat_ws("\0", _VERSION, *(F.col(key).cast(TEXT) for key in self.keys))
+        return versions.select(seq.alias("seq"), *self.schema.names)
+
     def _merge_recent(self, batch: Batch) -> None:
-        """Fold a stream's many small batches together, without rewriting the older data."""
-        recent = [
-            folder
-            for folder in self.versions.live_folders()
-            if folder.batch.writer == batch.writer and folder.since == folder.index > 0
-        ]
-        if len(recent) >= self.batches_per_merge and recent[-1].batch != batch:
-            self._merge(recent, since=recent[0].index)
+        """Fold a stream's many small batches together, without rewriting the older data.
+
+        Merged folders join in as a counter carries: when enough of one size have gathered. So live
+        folders, and the rewrites of a row, grow only with the logarithm of the number of batches.
+        """
+        live = self.versions.live_folders()
+        own = [folder for folder in live if folder.batch.writer == batch.writer and folder.since]
+        due, span = 1, self.batches_per_merge
+        while (more := due + self.batches_per_merge - 1) <= len(own) and own[-more].span < span:
+            due, span = more, span * self.batches_per_merge
+        if due > 1 and own[-1].batch != batch:
+            self._merge(own[-due:], since=own[-due].since)
 
     def _merge(self, folders: list[Folder], since: int) -> None:
         if len(folders) > 1:
@@ -118,6 +127,17 @@ class KeyedTable:
         return latest_per_key(rows, self.keys, [_VERSION]) if len(folders) > 1 else rows
 
 
+def with_keys_of(wanted: DataFrame, key: str, stored: DataFrame) -> DataFrame:
+    """The ``stored`` rows whose ``key``, a text column, occurs in ``wanted``.
+
+    A batch of ordinary size never shuffles the stored table. Where keys are issued in rising order,
+    their range also spares reading older files.
+    """
+    keys = wanted.select(key)
+    candidates = stored.filter(_in_range_of(keys, key))
+    return join_null_safe(candidates, broadcast_if_small(keys.distinct()), [key], "semi")
+
+
 def _in_range_of(keys: DataFrame, key: str) -> Column:
     """A filter for Parquet's statistics. Numbers as text sort rightly only within one length."""
     length = F.least(F.length(key), F.lit(_LONGEST_NUMBER))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from moodwire.operators.ranking import earliest_per_key
 from moodwire.operators.windows import KeyWindows
 from moodwire.schemas import LONG, TEXT, TIME, record
-from moodwire.sources.tables import read_table
+from moodwire.sources.replay import OrderedInput
 from moodwire.stores.batches import Batch, BatchTable
 from moodwire.stores.keyed import KeyedTable
 from moodwire.streaming.arrivals import first_arrivals
@@ -17,6 +17,7 @@ from moodwire.workspace import cached, job_home, run_together
 
 ALERT = record(article_url=TEXT, seq=LONG, created_at=TIME, comments=LONG, negatives=LONG)
 
+_WRITES = OrderedInput("master_log", ["seq", "id", "article_url", "created_at", "sentiment"])
 _STANDING = record(article_url=TEXT, seq=LONG, comments=LONG, negatives=LONG, alerts=LONG)
 _COUNTERS = ("comments", "negatives", "alerts")
 
@@ -76,10 +77,9 @@ class NegativeAlerts(StreamJob):
 
 
 def stream_negative_alerts(
-    spark: SparkSession, data_dir: str, home: str | None = None
+    spark: SparkSession, data_dir: str, home: str | None = None, every: float | None = None
 ) -> DataFrame:
     """Alert once per article when at least five comments are in and three fifths are negative."""
     job = NegativeAlerts(spark, job_home(spark, home))
-    writes = read_table(spark, data_dir, "master_log")
-    job.run_in_order((writes.select("seq", "id", "article_url", "created_at", "sentiment"), "seq"))
+    job.run_in_order(data_dir, _WRITES, every=every)
     return job.alerts.read()

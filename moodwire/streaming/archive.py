@@ -6,8 +6,8 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
 from moodwire.schemas import SIGHTING
-from moodwire.sources.replay import Replay
-from moodwire.sources.tables import read_table, table_path
+from moodwire.sources.replay import OrderedInput, Replay
+from moodwire.sources.tables import read_table, stream_table, table_path
 from moodwire.stores.batches import Batch, BatchTable
 from moodwire.streaming.job import StreamJob
 from moodwire.workspace import job_home
@@ -30,6 +30,13 @@ class Archiver(StreamJob):
         self.archive.append(rows, batch)
 
 
+def archive_comments(
+    spark: SparkSession, data_dir: str, home: str, every: float | None = None
+) -> None:
+    """Append the collected comments that have arrived since the last run to a home's archive."""
+    Archiver(spark, home).run(stream_table(spark, data_dir, "raw_comments"), every=every)
+
+
 class PlannedStop(Exception):
     """Ends a drill's first run at the worst moment."""
 
@@ -68,7 +75,8 @@ def _in_batches(spark: SparkSession, data_dir: str, home: str, batches: int) ->
     if files_per_batch := len(sightings.inputFiles()) // batches:
         reader = spark.readStream.schema(SIGHTING).option("maxFilesPerTrigger", files_per_batch)
         return reader.parquet(table_path(data_dir, "raw_comments"))
-    replay = Replay(sightings, "seq", f"{home}/replay/{Archiver.name}")
+    whole_rows = OrderedInput("raw_comments", SIGHTING.names)
+    replay = Replay(spark, data_dir, whole_rows, f"{home}/replay/{Archiver.name}")
     list(replay.deliver(batches))
     return replay.stream(maxFilesPerTrigger=max(1, len(replay.landed().inputFiles()) // batches))
 

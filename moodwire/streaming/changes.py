@@ -7,7 +7,7 @@ from moodwire.functions.text import digest, is_filled
 from moodwire.operators.ranking import latest_per_key
 from moodwire.operators.windows import KeyWindows
 from moodwire.schemas import BYTES, LONG, TEXT, record
-from moodwire.sources.tables import read_table
+from moodwire.sources.replay import OrderedInput
 from moodwire.stores.batches import Batch, BatchTable
 from moodwire.stores.keyed import KeyedTable
 from moodwire.streaming.job import StreamJob
@@ -17,6 +17,7 @@ CHANGE = record(
     seq=LONG, id=TEXT, change_kind=TEXT, previous_seq=LONG, score=LONG, score_delta=LONG
 )
 
+_SIGHTINGS = OrderedInput("raw_comments", ["seq", "id", "comment_text", "topic", "score"])
 _LAST_SEEN = record(id=TEXT, seq=LONG, text_digest=BYTES, topic=TEXT, score=LONG)
 
 
@@ -71,10 +72,9 @@ class ChangeFeed(StreamJob):
 
 
 def stream_comment_changes(
-    spark: SparkSession, data_dir: str, home: str | None = None
+    spark: SparkSession, data_dir: str, home: str | None = None, every: float | None = None
 ) -> DataFrame:
     """Reduce the stream of sightings to the moments at which a comment is new or has changed."""
     job = ChangeFeed(spark, job_home(spark, home))
-    sightings = read_table(spark, data_dir, "raw_comments")
-    job.run_in_order((sightings.select("seq", "id", "comment_text", "topic", "score"), "seq"))
+    job.run_in_order(data_dir, _SIGHTINGS, every=every)
     return job.changes.read()

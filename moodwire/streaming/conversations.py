@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from moodwire.functions.time import HOUR, elapsed, period_no
 from moodwire.schemas import LONG, TEXT, TIME, record
-from moodwire.sources.tables import read_table
+from moodwire.sources.replay import OrderedInput
 from moodwire.stores.batches import Batch
 from moodwire.stores.keyed import KeyedTable
 from moodwire.streaming.arrivals import first_arrivals
@@ -14,6 +14,8 @@ from moodwire.workspace import cached, job_home
 
 BURST = record(article_url=TEXT, burst_start=TIME, burst_end=TIME, comments=LONG)
 
+_SIGHTINGS = OrderedInput("raw_comments", ["seq", "id", "article_url", "created_at"])
+
 
 def extend_bursts(stored: DataFrame, comments: DataFrame, quiet: int) -> DataFrame:
     """Merge new comments into stored bursts. A burst that is absorbed comes back with no comments.
@@ -74,9 +76,10 @@ class Conversations(StreamJob):
         return self._table.read().filter(F.col("comments") > 0)
 
 
-def stream_conversations(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
+def stream_conversations(
+    spark: SparkSession, data_dir: str, home: str | None = None, every: float | None = None
+) -> DataFrame:
     """Group each article's newly seen comments into bursts, split by over two quiet hours."""
     job = Conversations(spark, job_home(spark, home))
-    sightings = read_table(spark, data_dir, "raw_comments")
-    job.run_in_order((sightings.select("seq", "id", "article_url", "created_at"), "seq"))
+    job.run_in_order(data_dir, _SIGHTINGS, every=every)
     return job.bursts()

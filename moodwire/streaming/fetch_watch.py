@@ -8,7 +8,7 @@ from moodwire.functions.time import elapsed
 from moodwire.operators.ranking import latest_per_key
 from moodwire.schemas import INT, LONG, TEXT, record
 from moodwire.sources.feeds import parse_polls
-from moodwire.sources.tables import read_table
+from moodwire.sources.replay import OrderedInput
 from moodwire.stores.batches import Batch
 from moodwire.stores.keyed import KeyedTable
 from moodwire.streaming.job import StreamJob
@@ -17,6 +17,15 @@ from moodwire.workspace import cached, job_home
 # An entry's status only ever rises.
 WAITING, OVERDUE, FETCHED = range(3)
 
+_POLLS = OrderedInput(
+    "feed_polls", ["poll_id", "polled_at", "feed_xml"], order="polled_at", serial="poll_id"
+)
+_PAGES = OrderedInput(
+    "article_pages",
+    ["fetch_id", "poll_id", "url", "fetched_at", "http_status"],
+    order="fetched_at",
+    serial="fetch_id",
+)
 _OUTCOME = record(
     poll_id=LONG, item_no=INT, article_url=TEXT, fetch_id=LONG, delay_micros=LONG, status=INT
 )
@@ -103,11 +112,10 @@ class FetchWatch(StreamJob):
         return self._table.read().withColumn("overdue", F.col("status").isin(missed)).drop("status")
 
 
-def stream_feed_page_join(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
+def stream_feed_page_join(
+    spark: SparkSession, data_dir: str, home: str | None = None, every: float | None = None
+) -> DataFrame:
     """Match the streams of feed entries and downloads, flagging entries unfetched in 10 minutes."""
     job = FetchWatch(spark, job_home(spark, home))
-    job.run_in_order(
-        (read_table(spark, data_dir, "feed_polls"), "polled_at"),
-        (read_table(spark, data_dir, "article_pages").drop("html"), "fetched_at"),
-    )
+    job.run_in_order(data_dir, _POLLS, _PAGES, every=every)
     return job.outcomes(streams_ended=True)

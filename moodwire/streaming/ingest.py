@@ -17,7 +17,7 @@ from moodwire.schemas import LONG, MASTER, TEXT, record
 from moodwire.settings import FIXED_CLOCK
 from moodwire.sources.feeds import feed_entries
 from moodwire.sources.pages import HARVEST_ORDER, harvest, parse_pages
-from moodwire.sources.tables import as_comments, read_table, stream_table
+from moodwire.sources.tables import as_comments, read_table, stream_master_writes, stream_table
 from moodwire.stores.batches import Batch, BatchTable
 from moodwire.stores.keyed import KeyedTable
 from moodwire.stores.warehouse import Warehouse
@@ -193,5 +193,5 @@ def replay_history(
 ) -> DataFrame:
     """Replay the whole log through a model into a new master, beside the old labels."""
     job = Relabeller(spark, job_home(spark, home), open_model(spark, data_dir, model))
-    job.run(stream_table(spark, data_dir, "master_log"))
+    job.run(stream_master_writes(spark, data_dir))
     return job.master.read()

@@ -1,13 +1,14 @@
 """What all streaming jobs share: triggers, durable progress and repeatable batches."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from time import sleep
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from moodwire.session import recommended_settings
-from moodwire.sources.replay import Replay
+from moodwire.sources.replay import OrderedInput, Replay
 from moodwire.stores.batches import Batch
 
 
@@ -57,15 +58,28 @@ class StreamJob(ABC):
         finally:
             query.stop()
 
-    def run_in_order(self, *tables: tuple[DataFrame, str]) -> None:
-        """Stream each (table, column) in the order of that column, restarting at each delivery."""
-        replays = [
-            Replay(table, order, f"{self.home}/replay/{self.name}/{number}")
-            for number, (table, order) in enumerate(tables)
-        ]
-        deliveries = max(replay.deliveries_needed() for replay in replays)
-        for _ in zip(*(replay.deliver(deliveries) for replay in replays)):
+    def run_in_order(
+        self, data_dir: str, *inputs: OrderedInput, every: float | None = None
+    ) -> None:
+        """Stream input tables in their order, and then ``every`` so many seconds their new rows.
+
+        The stream restarts at each delivery, so it never sees one that has only partly landed.
+        """
+        replays = self._replays(data_dir, inputs)
+        if any(replay.is_resumed for replay in replays):
             self.run(*(replay.stream() for replay in replays))
+        while True:
+            deliveries = max(replay.deliveries_needed() for replay in replays)
+            for _ in zip(*(replay.deliver(deliveries) for replay in replays)):
+                self.run(*(replay.stream() for replay in replays))
+            if every is None:
+                return
+            sleep(every)
+            replays = self._replays(data_dir, inputs)
+
+    def _replays(self, data_dir: str, inputs: Sequence[OrderedInput]) -> list[Replay]:
+        folder = f"{self.home}/replay/{self.name}"
+        return [Replay(self.spark, data_dir, one, f"{folder}/{one.table}") for one in inputs]
 
     def _on_batch(self, rows: DataFrame, number: int) -> None:
         # Batch numbers restart with a new progress folder; so does this id.

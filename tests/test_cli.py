@@ -13,8 +13,9 @@ import pytest
 
 import moodwire
 from moodwire import queries
-from moodwire.cli import build_parser
-from moodwire.stores.warehouse import Warehouse
+from moodwire.cli import build_parser, run_command
+from moodwire.stores.batches import load_table
+from moodwire.stores.warehouse import PrimaryKeyError, Warehouse
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.folders import write_tables
 
@@ -29,6 +30,10 @@ def command(*arguments):
             process.kill()
 
 
+def run_here(spark, *arguments):
+    run_command(spark, build_parser().parse_args(arguments))
+
+
 def test_services_poll_at_their_intervals_by_the_real_clock():
     parser = build_parser()
     for name, seconds in {"live": 20, "collect": 20, "dashboard": 5}.items():
@@ -48,13 +53,30 @@ def test_sql_from_the_command_line_is_written_out(given, home):
 
 def test_compact_leaves_one_folder_with_the_same_rows(spark, given, home):
     before = rows_of(queries.processed_upsert(spark, given.path, home))
-    arguments = build_parser().parse_args(["compact", "--home", home])
-    arguments.action(spark, arguments)
+    run_here(spark, "compact", "--home", home)
     processed = Warehouse(spark, home).processed
     assert len(processed.versions.live_folders()) == 1
     assert_same_rows(processed.read(), before)
 
 
+def test_insert_stores_a_load_once_and_then_refuses_it(spark, tmp_path, home):
+    load = [{"seq": 1, "id": "007"}, {"seq": 2, "id": ""}]
+    data = write_tables(tmp_path / "data", {"raw_comments": load})
+    run_here(spark, "insert", "--data", data.path, "--home", home)
+    data.add_file("raw_comments", [{"seq": 3, "id": "7"}])
+    with pytest.raises(PrimaryKeyError):
+        run_here(spark, "insert", "--data", data.path, "--home", home)
+    assert {row["id"] for row in rows_of(Warehouse(spark, home).processed.read())} == {"007", ""}
+
+
+def test_archive_adds_only_what_has_arrived_since(spark, tmp_path, home):
+    data = write_tables(tmp_path / "data", {})
+    for seq in range(2):
+        data.add_file("raw_comments", [{"seq": seq, "id": "7"}])
+        run_here(spark, "archive", "--data", data.path, "--home", home)
+    assert_same_rows(load_table(spark, f"{home}/archive"), data.rows("raw_comments"))
+
+
 @pytest.mark.slow
 def test_the_live_application_follows_new_pages_and_stops_on_a_signal(tmp_path, home):
     data = write_tables(tmp_path / "data", {"master_log": [{"seq": 1, "id": "1", "topic": "old"}]})

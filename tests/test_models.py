@@ -16,6 +16,7 @@ from moodwire.models.themes import find_themes
 from moodwire.models.vocabulary import deployed_tokenizer
 from moodwire.schemas import INPUT_TABLES, MASTER_LOG
 from moodwire.sources.tables import read_table
+from moodwire.stores.batches import load_table
 from tests.support import brute_force as brute
 from tests.support.brute_force import LABELS
 from tests.support.compare import assert_same_rows, rows_of
@@ -39,15 +40,24 @@ def softmax(scores):
     return np.exp(scores) / np.exp(scores).sum()
 
 
-def test_score_with_network(spark, data):
+def network_of(data):
     layers = {row["layer"]: np.array(row["weights"]) for row in data.rows("network_layers")}
     embeddings = {row["token_id"]: np.array(row["embedding"]) for row in data.rows("token_weights")}
-    encode, expected = brute.encoder(data), []
-    for row in data.rows("raw_comments"):
+    encode = brute.encoder(data)
+
+    def chances(text):
         state = np.zeros(8)
-        for token_id in encode(row["comment_text"]):
+        for token_id in encode(text):
             state = np.tanh(embeddings.get(token_id, 0) + state @ layers["recurrent"].reshape(8, 8))
-        chances = softmax(state @ layers["dense"].reshape(8, 3) + layers["bias"])
+        return softmax(state @ layers["dense"].reshape(8, 3) + layers["bias"])
+
+    return chances
+
+
+def test_score_with_network(spark, data):
+    network, expected = network_of(data), []
+    for row in data.rows("raw_comments"):
+        chances = network(row["comment_text"])
         expected.append(
             {"seq": row["seq"], "sentiment": LABELS[chances.argmax()]}
             | {f"p_{label}": float(chance) for label, chance in zip(LABELS, chances)}
@@ -55,6 +65,30 @@ def test_score_with_network(spark, data):
     assert_same_rows(queries.score_with_network(spark, data.path), expected)
 
 
+def test_compare_models(spark, data):
+    deployed, network, groups = brute.labeller(data), network_of(data), defaultdict(Counter)
+    for row in usable(data):
+        if row["fold_no"] == 0:
+            text, truth = row["comment_text"], row["sentiment"]
+            for group in (truth, None):
+                groups[group][deployed(text) == truth, LABELS[network(text).argmax()] == truth] += 1
+    expected = []
+    for group, pairs in groups.items():
+        lost, won = pairs[True, False], pairs[False, True]
+        expected.append(
+            {
+                "sentiment": group,
+                "examples": pairs.total(),
+                "both_right": pairs[True, True],
+                "only_model_right": lost,
+                "only_candidate_right": won,
+                "accuracy_gain": (won - lost) / pairs.total(),
+                "z_score": (won - lost) / math.sqrt(won + lost) if won + lost else None,
+            }
+        )
+    assert_same_rows(queries.compare_models(spark, data.path), expected)
+
+
 def confusion_by_fold(examples):
     cells = []
     for fold in {row["fold_no"] for row in examples} - {None}:
@@ -182,6 +216,13 @@ def test_a_saved_model_beats_guessing_and_can_label_a_replay(spark, given, home,
     assert {row["sentiment"] for row in rows_of(replayed)} == set(LABELS)
 
 
+def test_a_network_is_saved_with_the_fitted_vocabulary_that_it_was_trained_on(spark, odd, home):
+    fitted = queries.fit_vocabulary(spark, odd.path, home, size=5).select("word", "token_id")
+    queries.train_sequence_model(spark, odd.path, home, vocabulary=f"{home}/vocabulary")
+    assert_same_rows(load_table(spark, f"{home}/network/tokenizer_words"), fitted)
+    assert load_table(spark, f"{home}/network/token_weights").count() == 5
+
+
 def test_an_external_model_gets_padded_ids_and_gives_labels(spark, odd):
     def load():
         return lambda token_ids: np.eye(3, dtype=np.float32)[(token_ids @ np.arange(100)) % 3]

@@ -1,11 +1,14 @@
 """Feeds, pages, messages and snapshots against brute-force readers."""
 
 import json
+from collections import defaultdict
+from datetime import timedelta
 from random import Random
 
 from hypothesis import given as for_all
 from hypothesis import settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from moodwire import queries
 from moodwire.schemas import DELIVERY, INPUT_TABLES
@@ -90,6 +93,14 @@ def test_a_page_worked_out_by_hand(spark):
     ]
 
 
+def test_a_download_cut_off_inside_a_character_is_still_read(spark):
+    # A made-up page, deliberately cut in the middle of its last letter.
+    html = '<ul class="comment-list"><li class="comment"><div class="comment-text">نعم'
+    cut_off = F.lit(html.encode()[:-1]).cast("string")
+    pages = frame(spark, [{}], INPUT_TABLES["article_pages"]).withColumn("html", cut_off)
+    assert page_comments(parse_pages(pages)).first().comment_text == "نع\N{REPLACEMENT CHARACTER}"
+
+
 FRAGMENTS = [
     *['<ul class="comment-list">', '<ol class="breadcrumb">', "<ul>", "<li>", "<p>", "<br>"],
     *['<li class="comment" id="comment-1">', '<div class="comment-text">'] * 3,
@@ -129,6 +140,25 @@ def test_decode_messages(spark, data):
     assert_same_rows(actual, brute.pick(valid, *actual.columns))
 
 
+def test_message_delays(spark, data):
+    hours = defaultdict(list)
+    for row in brute.messages(data):
+        if not row["reason"]:
+            hour = row["msg_time"].replace(minute=0, second=0, microsecond=0)
+            hours[hour].append(row["created_at"] and row["msg_time"] - row["created_at"])
+    expected = []
+    for hour, delays in hours.items():
+        micros = [delay // timedelta(microseconds=1) for delay in delays if delay is not None]
+        limits = {"over_a_minute": 60e6, "over_an_hour": 3600e6, "over_a_day": 86400e6}
+        expected.append(
+            {"hour_start": hour, "messages": len(delays), "undated": delays.count(None)}
+            | {"from_future": sum(delay < 0 for delay in micros)}
+            | {name: sum(delay > limit for delay in micros) for name, limit in limits.items()}
+            | {"longest_delay_micros": max(micros, default=None)}
+        )
+    assert_same_rows(queries.message_delays(spark, data.path), expected)
+
+
 def test_message_rejects_keep_their_bytes(spark, data, home):
     invalid = [row for row in brute.messages(data) if row["reason"]]
     sized = [row | {"value_bytes": len(row["msg_value"] or b"")} for row in invalid]

@@ -99,7 +99,7 @@ def test_merging_and_compaction_change_no_row(spark, home):
         for _ in range(2):
             table.upsert(pairs(spark, *rows), batch, ["seq"])
         assert dict(table.read(before=batch).collect()) == before
-    assert len(table.versions.live_folders()) <= 6
+    assert len(table.versions.live_folders()) <= 4
     table.compact()
     assert len(table.versions.live_folders()) == 1
     table.upsert(pairs(spark, ("a", -1)), Batch("stream", 12), ["seq"])

@@ -169,6 +169,35 @@ def test_an_ordered_job_picks_up_rows_added_since_its_last_run(spark, tmp_path,
     assert_same_rows(getattr(queries, name)(spark, data.path, home), data.sql(spec_sql(name)))
 
 
+class StoppedByTest(Exception):
+    pass
+
+
+def test_a_polling_job_takes_a_page_that_ties_with_one_it_has_had(
+    spark, tmp_path, home, monkeypatch
+):
+    feed = "<rss><item><link>a</link></item><item><link>b</link></item></rss>"
+    page = {"poll_id": 1, "fetched_at": START, "http_status": 200}
+    tables = {
+        "feed_polls": [{"poll_id": 1, "polled_at": START, "feed_xml": feed}],
+        "article_pages": [page | {"fetch_id": 1, "url": "a"}],
+    }
+    data, pauses = write_tables(tmp_path / "data", tables), []
+
+    def pause(seconds):
+        pauses.append(seconds)
+        if len(pauses) == 2:
+            data.add_file("article_pages", [page | {"fetch_id": 2, "url": "b"}])
+        elif len(pauses) == 3:
+            raise StoppedByTest
+
+    monkeypatch.setattr("moodwire.streaming.job.sleep", pause)
+    with pytest.raises(StoppedByTest):
+        queries.stream_feed_page_join(spark, data.path, home, every=7)
+    assert pauses == [7, 7, 7]
+    assert_same_rows(FetchWatch(spark, home).outcomes(), brute.fetch_outcomes(data))
+
+
 def test_a_running_dashboard_moves_a_rewritten_comment(spark, tmp_path, home):
     data = write_tables(tmp_path / "data", {"master_log": [{"seq": 5, "id": "1", "topic": "a"}]})
     job = LiveDashboard(spark, home)
@@ -199,7 +228,7 @@ def test_a_dashboard_can_follow_the_master_that_other_jobs_write(spark, odd, tmp
     for write in (queries.master_upsert, queries.message_ingest):
         write(spark, odd.path, stores)
         master.compact()
-        shown = queries.stream_dashboard(spark, odd.path, board, follow=stores)
+        shown = queries.stream_dashboard(spark, stores, board)
         assert_same_rows(shown, brute.dashboard_entries(rows_of(master.read())))
 
 
