@@ -44,7 +44,7 @@ _OPTION_HELP = {
     "clock": "ISO time to stamp on stored rows (default: now)",
     "every": "keep running and look for input every so many seconds",
     "sql": "query over the views comments and comment_log",
-    "servers": "Kafka bootstrap servers to read instead of the saved message log",
+    "servers": "Kafka bootstrap servers (default: use saved messages and no broker)",
     "url": "JDBC URL of the database (default: the setting spark.moodwire.jdbcUrl)",
     "as_of": "ISO time at which the 24 hours end (default: the newest comment)",
     "topic": "the topic, spelled exactly",

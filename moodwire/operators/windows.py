@@ -40,6 +40,15 @@ class KeyWindows:
         """Whether any key is cut into blocks."""
         return bool(self._cuts)
 
+    def keep_together(self, rows: DataFrame) -> DataFrame:
+        """Put each key in one partition, or a hot key's blocks in consecutive ones.
+
+        ``add`` then needs no shuffle of its own, and leaves the rows where they are.
+        """
+        if not self._cuts:
+            return rows.repartition(*self._keys)
+        return rows.withColumn(BLOCK, self._block_no()).repartitionByRange(*self._keys, BLOCK)
+
     def add(
         self,
         rows: DataFrame,

@@ -23,9 +23,8 @@ def as_messages(sightings: DataFrame) -> DataFrame:
     partitions, so that no task has to take all of it.
     """
     windows = KeyWindows(sightings, ["article_url"], F.col("seq"))
-    numbered = windows.add(as_comments(sightings), running={"key_position": F.lit(1)})
-    if windows.has_hot_keys:
-        numbered = numbered.repartitionByRange("article_url", "seq")
+    in_order = windows.keep_together(as_comments(sightings))
+    numbered = windows.add(in_order, running={"key_position": F.lit(1)})
     return numbered.sortWithinPartitions("article_url", "seq").select(
         "seq",
         F.col("article_url").cast("binary").alias("key"),
@@ -44,10 +43,18 @@ def send_to_kafka(messages: DataFrame, servers: str, topic: str = TOPIC_PREFIX)
     writer.option("kafka.bootstrap.servers", servers).option("topic", topic).save()
 
 
-def publish_messages(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
-    """Write every collected comment to the outbox as a JSON message, in order per article."""
+def publish_messages(
+    spark: SparkSession, data_dir: str, home: str | None = None, servers: str | None = None
+) -> DataFrame:
+    """Write every collected comment to the outbox as a JSON message, in order per article.
+
+    With ``servers``, the outbox is then sent to that Kafka cluster.
+    """
     messages = as_messages(read_table(spark, data_dir, "raw_comments"))
-    return save_table(messages, job_home(spark, home), "outbox").select(
+    outbox = save_table(messages, job_home(spark, home), "outbox")
+    if servers:
+        send_to_kafka(outbox, servers)
+    return outbox.select(
         "seq",
         F.col("key").cast("string").alias("msg_key"),
         "key_position",

@@ -45,6 +45,7 @@ COMMENT = record(
 )
 MASTER = record(COMMENT, sentiment=TEXT)
 MASTER_LOG = record(record(seq=LONG), MASTER)
+COMPACTED_LOG = record(MASTER_LOG, writes=LONG)
 PROCESSED = record(
     id=TEXT,
     article_title=TEXT,

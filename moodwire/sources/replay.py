@@ -51,7 +51,7 @@ class Replay:
             self._pending = self._beyond_landed([self._position, F.col(source.serial)])
 
     def deliveries_needed(self) -> int:
-        """Enough deliveries for each to make a micro-batch of ordinary size; none if nothing is new.
+        """Enough deliveries for the new rows to make micro-batches of ordinary size.
 
         A first run has at least two, so that it shows at once whether the job can restart.
         """

@@ -1,7 +1,7 @@
 """The input tables in a data folder, each a Parquet file or folder called ``<name>.parquet``.
 
-The home of a collector, consumer or load can serve as a data folder too. Its live stores then stand
-in for ``master_log`` and ``processed_comments``, so reports see what has been written so far.
+The home of a collector, load or compaction can serve as a data folder too. Its stores then stand in
+for ``master_log`` and ``processed_comments``, so reports see what has been written so far.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,8 +10,7 @@ from moodwire import schemas
 from moodwire.functions.text import is_filled
 from moodwire.operators.ranking import earliest_per_key, latest_per_key
 from moodwire.stores import files
-from moodwire.stores.batches import no_rows
-from moodwire.stores.keyed import KeyedTable
+from moodwire.stores.batches import BatchTable, no_rows
 from moodwire.stores.warehouse import Warehouse
 
 
@@ -41,25 +40,42 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return files.stream_reader(spark).schema(schemas.INPUT_TABLES[name]).parquet(path)
 
 
-def _stands_in(store: KeyedTable, data_dir: str, name: str) -> bool:
-    return not files.exists(store.spark, table_path(data_dir, name)) and store.versions.exists()
+def current_comments(log: DataFrame) -> DataFrame:
+    """The last write of every id in the master's log. All null ids count as one comment."""
+    return latest_per_key(log, ["id"], ["seq"])
+
+
+def _stands_in(stored: BatchTable, data_dir: str, name: str) -> bool:
+    return not files.exists(stored.spark, table_path(data_dir, name)) and stored.exists()
 
 
 def read_master_writes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ``master_log`` of a data folder, or the versions that a home's live master holds.
+    """The ``master_log`` of a data folder, or the writes that a home still holds.
 
-    In both, ``seq`` identifies a write and orders those of one id. In a home it is text.
+    ``seq`` identifies a write and orders those of one id. In a live master it is text.
     """
-    master = Warehouse(spark, data_dir).master
-    if _stands_in(master, data_dir, "master_log"):
-        return master.write_log()
+    home = Warehouse(spark, data_dir)
+    if _stands_in(home.master.versions, data_dir, "master_log"):
+        return home.master.write_log()
+    if _stands_in(home.compacted_log, data_dir, "master_log"):
+        return home.compacted_log.read().drop("writes")
     return read_table(spark, data_dir, "master_log")
 
 
+def read_current_comments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The last of those writes for every id. What a home has reduced already is not shuffled."""
+    home = Warehouse(spark, data_dir)
+    if _stands_in(home.master.versions, data_dir, "master_log"):
+        return home.master.current_writes()
+    if _stands_in(home.compacted_log, data_dir, "master_log"):
+        return home.compacted_log.read().drop("writes")
+    return current_comments(read_table(spark, data_dir, "master_log"))
+
+
 def stream_master_writes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow what ``read_master_writes`` reads, from its beginning."""
+    """Follow the ``master_log`` of a data folder, or a home's live master, from its beginning."""
     master = Warehouse(spark, data_dir).master
-    if _stands_in(master, data_dir, "master_log"):
+    if _stands_in(master.versions, data_dir, "master_log"):
         return master.follow_writes()
     return stream_table(spark, data_dir, "master_log")
 
@@ -67,21 +83,11 @@ def stream_master_writes(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_processed_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ``processed_comments`` of a data folder, or a home's live processed table."""
     processed = Warehouse(spark, data_dir).processed
-    if _stands_in(processed, data_dir, "processed_comments"):
+    if _stands_in(processed.versions, data_dir, "processed_comments"):
         return processed.read()
     return read_table(spark, data_dir, "processed_comments")
 
 
-def current_comments(log: DataFrame) -> DataFrame:
-    """The last write of every id in the master's log. All null ids count as one comment."""
-    return latest_per_key(log, ["id"], ["seq"])
-
-
-def read_current_comments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current comments of a data folder or a home."""
-    return current_comments(read_master_writes(spark, data_dir))
-
-
 def first_sightings(sightings: DataFrame) -> DataFrame:
     """The row in which each comment first arrived. Rows without an id belong to no comment."""
     return earliest_per_key(sightings.filter(is_filled("id")), ["id"], ["seq"])

@@ -10,13 +10,16 @@ from pyspark.sql.types import StructType
 
 from moodwire.operators.columns import join_null_safe
 from moodwire.operators.ranking import latest_per_key
-from moodwire.operators.sizing import broadcast_if_small
+from moodwire.operators.sizing import broadcast_if_small, estimated_bytes, fits_broadcast
 from moodwire.schemas import TEXT, TIME, record
 from moodwire.stores.batches import Batch, BatchTable, Folder, load_table, no_rows
 
 _VERSION = "_version"
 _LONGEST_NUMBER = 20
 
+# How many times larger than all newer folders the oldest must be for a second scan of it to pay.
+_BULK_RATIO = 10
+
 
 class KeyedTable:
     """A table with one row per key; null keys count as one key.
@@ -56,8 +59,7 @@ class KeyedTable:
 
     def read(self, before: Batch | None = None) -> DataFrame:
         """The current rows, or those that were current before the given batch."""
-        folders = self.versions.live_folders(before)
-        return self._latest(self.versions.read_folders(folders), folders).drop(_VERSION)
+        return self._current(self.versions.live_folders(before)).drop(_VERSION)
 
     def read_with_outcome(self, batch: Batch) -> DataFrame:
         """The current rows, each ``inserted``, ``updated`` or ``kept`` by the newest batch."""
@@ -88,6 +90,10 @@ class KeyedTable:
         """
         return self._as_log(self.versions.read())
 
+    def current_writes(self) -> DataFrame:
+        """The current rows, with the ``seq`` that they have in the write log."""
+        return self._as_log(self._current(self.versions.live_folders()))
+
     def follow_writes(self) -> DataFrame:
         """The write log as a stream, in which a version may come more than once."""
         return self._as_log(self.versions.follow())
@@ -120,8 +126,20 @@ class KeyedTable:
 
     def _merge(self, folders: list[Folder], since: int) -> None:
         if len(folders) > 1:
-            merged = self._latest(self.versions.read_folders(folders), folders)
-            self.versions.rewrite(merged, since, last=max(reversed(folders), key=lambda f: f.turn))
+            last = max(reversed(folders), key=lambda folder: folder.turn)
+            self.versions.rewrite(self._current(folders), since, last)
+
+    def _current(self, folders: list[Folder]) -> DataFrame:
+        """The latest version of each key, without shuffling the bulk for a few newer rows' sake."""
+        if len(folders) > 1:
+            bulk, newer = map(self.versions.read_folders, (folders[:1], folders[1:]))
+            is_lopsided = estimated_bytes(bulk) > _BULK_RATIO * estimated_bytes(newer)
+            if is_lopsided and fits_broadcast(newer.select(*self.keys)):
+                touched = F.broadcast(newer.select(*self.keys))
+                contested = join_null_safe(bulk, touched, self.keys, "semi").unionByName(newer)
+                untouched = join_null_safe(bulk, touched, self.keys, "anti")
+                return untouched.unionByName(self._latest(contested, folders))
+        return self._latest(self.versions.read_folders(folders), folders)
 
     def _latest(self, rows: DataFrame, folders: list[Folder]) -> DataFrame:
         return latest_per_key(rows, self.keys, [_VERSION]) if len(folders) > 1 else rows

@@ -69,11 +69,15 @@ class ProcessedTable(KeyedTable):
 
 
 class Warehouse:
-    """The database in the folder ``home``."""
+    """The database in the folder ``home``.
+
+    Beside the two stores it may hold ``compacted_log``, a master log reduced to one row per id.
+    """
 
     def __init__(self, spark: SparkSession, home: str):
         self.master = KeyedTable(spark, f"{home}/comments", schemas.MASTER, ["id"])
         self.processed = ProcessedTable(spark, f"{home}/processed_comments")
+        self.compacted_log = BatchTable(spark, f"{home}/compacted_master", schemas.COMPACTED_LOG)
 
     @property
     def tables(self) -> dict[str, KeyedTable]:

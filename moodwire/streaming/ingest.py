@@ -95,7 +95,7 @@ class Collector(TwoStoreJob):
             self.write_both(comments, HARVEST_ORDER, batch)
             counts = comments.groupBy("article_url", "article_title").count()
             self.saved_counts.append(counts.withColumnRenamed("count", "comments"), batch)
-        log.info("stored batch %d; counts per article: %s", batch.number, self.saved_counts.path)
+        log.info("comments saved per article are in %s", self.saved_counts.path)
 
     def _entries_for(self, pages: DataFrame) -> DataFrame:
         """Parse only the polls that led to these pages; the range of their ids prunes the scan."""

@@ -1,8 +1,9 @@
 """What all streaming jobs share: triggers, durable progress and repeatable batches."""
 
+import logging
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
-from time import sleep
+from time import monotonic, sleep
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -11,6 +12,8 @@ from moodwire.session import recommended_settings
 from moodwire.sources.replay import OrderedInput, Replay
 from moodwire.stores.batches import Batch
 
+log = logging.getLogger(__name__)
+
 
 class StreamJob(ABC):
     """A stream whose micro-batches go to tables in the folder ``home``.
@@ -84,4 +87,6 @@ class StreamJob(ABC):
     def _on_batch(self, rows: DataFrame, number: int) -> None:
         # Batch numbers restart with a new progress folder; so does this id.
         query_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        start = monotonic()
         self.store(rows, Batch(query_id or self.name, number))
+        log.info("%s stored batch %d in %.1f seconds", self.name, number, monotonic() - start)

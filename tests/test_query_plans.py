@@ -7,9 +7,15 @@ from pyspark.sql import functions as F
 
 from moodwire import queries
 from moodwire.operators.lexicon import Lexicon
-from moodwire.schemas import TEXT, record
+from moodwire.plans.publishing import as_messages
+from moodwire.schemas import LONG, TEXT, record
+from moodwire.settings import BROADCAST_BYTES
 from moodwire.sources.pages import harvest, parse_pages
+from moodwire.sources.tables import read_table
+from moodwire.specs import spec_sql
+from moodwire.stores.batches import Batch
 from moodwire.stores.keyed import KeyedTable
+from tests.support.compare import assert_same_rows
 from tests.support.folders import session_settings
 
 # Lets adaptive execution treat partitions of a few kilobytes as large: not merged, and maybe split.
@@ -53,6 +59,13 @@ def test_the_odd_tables_really_get_their_hot_keys_split(spark, odd, as_if_huge,
     assert re.search(r"Exchange hashpartitioning\(.*_block#", final_plan(job(spark, odd.path)))
 
 
+def test_messages_are_numbered_and_laid_out_in_one_shuffle(spark, odd, as_if_huge):
+    plan = final_plan(as_messages(read_table(spark, odd.path, "raw_comments")))
+    of_messages, _, of_block_summaries = plan.partition("BroadcastExchange")
+    assert re.findall(r"Exchange (\w+)", of_messages) == ["rangepartitioning"]
+    assert "comment_text" not in of_block_summaries
+
+
 def test_a_lookup_prunes_by_key_range_and_does_not_shuffle_the_table(spark, home):
     table = KeyedTable(spark, home, record(id=TEXT), ["id"])
     table.ensure(spark.range(5000).selectExpr("string(id) AS id"))
@@ -61,6 +74,30 @@ def test_a_lookup_prunes_by_key_range_and_does_not_shuffle_the_table(spark, home
     assert re.search(r"BroadcastHashJoin .* LeftSemi", plan)
 
 
+def test_a_few_upserts_do_not_make_readers_shuffle_the_whole_table(spark, home):
+    table = KeyedTable(spark, home, record(id=TEXT, seq=LONG), ["id"])
+    bulk = spark.range(50_000).selectExpr("nullif(string(id), '0') AS id", "5L AS seq")
+    newer = {None: 9, "1": 9, "2": 1, "new": 1}
+    table.upsert(bulk, Batch("stream", 0), ["seq"])
+    table.upsert(spark.createDataFrame(newer.items(), table.schema), Batch("stream", 1), ["seq"])
+    above_the_bulk = final_plan(table.read()).partition("FileScan")[0]
+    assert "LeftAnti" in above_the_bulk and "Exchange" not in above_the_bulk
+
+    expected = dict(bulk.collect()) | newer | {"2": 5}
+    rows = [{"id": key, "seq": seq} for key, seq in expected.items()]
+    assert_same_rows(table.read(), rows)
+    with session_settings(spark, {BROADCAST_BYTES: 0}):
+        assert "Broadcast" not in final_plan(table.read())
+        assert_same_rows(table.read(), rows)
+
+
+def test_reports_on_a_compacted_master_need_no_shuffle_by_id(spark, odd, home):
+    queries.master_compaction(spark, odd.path, home)
+    assert "hashpartitioning(id#" not in final_plan(queries.top_comments(spark, home))
+    for name in ("top_comments", "topic_slice"):
+        assert_same_rows(getattr(queries, name)(spark, home), odd.sql(spec_sql(name)))
+
+
 def test_a_much_fetched_article_is_split_in_the_harvest(spark, as_if_huge):
     html = '<ul class="comment-list"><li class="comment"><div class="comment-text">'
     poll_id = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id"))
