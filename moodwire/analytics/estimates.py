@@ -9,7 +9,7 @@ from moodwire.functions.labels import LABELS
 from moodwire.functions.text import words
 from moodwire.functions.time import utc_day
 from moodwire.models import Labeller
-from moodwire.models.saved import DEPLOYED, open_model
+from moodwire.models.saved import DEPLOYED, ModelChoice, open_model
 from moodwire.operators.sizing import broadcast_if_small, spread
 from moodwire.sources.tables import (
     current_comments,
@@ -145,6 +145,8 @@ def approx_frequent_words(spark: SparkSession, data_dir: str) -> DataFrame:
     return frequent_words(read_table(spark, data_dir, "raw_comments"))
 
 
-def approx_sentiment_shares(spark: SparkSession, data_dir: str, model: str = DEPLOYED) -> DataFrame:
+def approx_sentiment_shares(
+    spark: SparkSession, data_dir: str, model: ModelChoice = DEPLOYED
+) -> DataFrame:
     """Preview a model's sentiment shares per topic without scoring every comment."""
     return previewed_shares(read_master_writes(spark, data_dir), open_model(spark, data_dir, model))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodwire.models import Labeller
-from moodwire.models.linear import deployed_model
+from moodwire.models.saved import DEPLOYED, ModelChoice, open_model
 from moodwire.operators.ranking import latest_per_key
 from moodwire.sources.pages import is_readable, page_comments, read_parsed_pages
 
@@ -50,6 +50,6 @@ def threads(parsed: DataFrame, model: Labeller) -> DataFrame:
     )
 
 
-def reply_threads(spark: SparkSession, data_dir: str) -> DataFrame:
+def reply_threads(spark: SparkSession, data_dir: str, model: ModelChoice = DEPLOYED) -> DataFrame:
     """Restore who answers whom, and count the replies that take the opposite view."""
-    return threads(read_parsed_pages(spark, data_dir), deployed_model(spark, data_dir))
+    return threads(read_parsed_pages(spark, data_dir), open_model(spark, data_dir, model))

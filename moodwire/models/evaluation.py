@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from moodwire.functions.labels import LABELS
 from moodwire.models import Labeller
 from moodwire.models.examples import held_out, read_examples, usable
-from moodwire.models.saved import DEPLOYED, NETWORK, open_model
+from moodwire.models.saved import DEPLOYED, NETWORK, ModelChoice, open_model
 from moodwire.sources.tables import read_current_comments
 
 
@@ -77,20 +77,23 @@ def label_changes(comments: DataFrame, model: Labeller) -> DataFrame:
     )
 
 
-def evaluate_model(spark: SparkSession, data_dir: str, model: str = DEPLOYED) -> DataFrame:
+def evaluate_model(spark: SparkSession, data_dir: str, model: ModelChoice = DEPLOYED) -> DataFrame:
     """Measure a model against hand labels: precision, recall and F1 per class."""
     examples = usable(read_examples(spark, data_dir))
     return class_report(examples, open_model(spark, data_dir, model))
 
 
 def compare_models(
-    spark: SparkSession, data_dir: str, model: str = DEPLOYED, candidate: str = NETWORK
+    spark: SparkSession,
+    data_dir: str,
+    model: ModelChoice = DEPLOYED,
+    candidate: ModelChoice = NETWORK,
 ) -> DataFrame:
     """Test on held-out comments whether a candidate really labels better than the model in use."""
     models = (open_model(spark, data_dir, name) for name in (model, candidate))
     return head_to_head(held_out(read_examples(spark, data_dir)), *models)
 
 
-def relabel_drift(spark: SparkSession, data_dir: str, model: str = DEPLOYED) -> DataFrame:
+def relabel_drift(spark: SparkSession, data_dir: str, model: ModelChoice = DEPLOYED) -> DataFrame:
     """Show per topic how a model would change the stored labels, before a replay."""
     return label_changes(read_current_comments(spark, data_dir), open_model(spark, data_dir, model))

@@ -56,7 +56,7 @@ class Replay:
         A first run has at least two, so that it shows at once whether the job can restart.
         """
         batches = estimated_bytes(self._table) / settings.batch_bytes(self._spark)
-        whole_table = min(math.ceil(batches), len(self._table.inputFiles()))
+        whole_table = min(math.ceil(batches), self._table.rdd.getNumPartitions())
         if not self.is_resumed:
             return max(2, whole_table)
         pending = self._pending.count()

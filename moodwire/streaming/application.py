@@ -5,7 +5,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from moodwire.models.saved import DEPLOYED
+from moodwire.models.saved import DEPLOYED, ModelChoice
 from moodwire.plans.dashboard import Dashboard
 from moodwire.plans.loads import seed_master, seed_processed
 from moodwire.settings import FIXED_CLOCK
@@ -60,7 +60,7 @@ def live_application(
     spark: SparkSession,
     data_dir: str,
     home: str | None = None,
-    model: str = DEPLOYED,
+    model: ModelChoice = DEPLOYED,
     clock: datetime | None = FIXED_CLOCK,
     every: float | None = None,
 ) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodwire.models import Labeller
-from moodwire.models.saved import DEPLOYED, open_model
+from moodwire.models.saved import DEPLOYED, ModelChoice, open_model
 from moodwire.operators.ranking import latest_per_key
 from moodwire.operators.sizing import broadcast_if_small
 from moodwire.plans.loads import seed_master, seed_processed, upsert_labelled
@@ -122,7 +122,7 @@ class Relabeller(StreamJob):
 
 
 def folder_collector(
-    spark: SparkSession, data_dir: str, home: str, model: str, clock: datetime | None
+    spark: SparkSession, data_dir: str, home: str, model: ModelChoice, clock: datetime | None
 ) -> Collector:
     """A collector that uses the polls of a data folder and the named model."""
     read_polls = partial(read_table, spark, data_dir, "feed_polls")
@@ -156,7 +156,7 @@ def collect_and_store(
     spark: SparkSession,
     data_dir: str,
     home: str | None = None,
-    model: str = DEPLOYED,
+    model: ModelChoice = DEPLOYED,
     clock: datetime | None = FIXED_CLOCK,
     every: float | None = None,
 ) -> DataFrame:
@@ -170,7 +170,7 @@ def stream_fanout(
     spark: SparkSession,
     data_dir: str,
     home: str | None = None,
-    model: str = DEPLOYED,
+    model: ModelChoice = DEPLOYED,
     clock: datetime | None = FIXED_CLOCK,
     every: float | None = None,
 ) -> DataFrame:
@@ -189,7 +189,7 @@ def stream_fanout(
 
 
 def replay_history(
-    spark: SparkSession, data_dir: str, home: str | None = None, model: str = DEPLOYED
+    spark: SparkSession, data_dir: str, home: str | None = None, model: ModelChoice = DEPLOYED
 ) -> DataFrame:
     """Replay the whole log through a model into a new master, beside the old labels."""
     job = Relabeller(spark, job_home(spark, home), open_model(spark, data_dir, model))

@@ -1,6 +1,7 @@
 """The command line, run as its own process."""
 
 import json
+import re
 import signal
 import subprocess
 import sys
@@ -42,6 +43,12 @@ def test_services_poll_at_their_intervals_by_the_real_clock():
     assert all(name in parser.format_help() for name in queries.__all__)
 
 
+def test_the_guide_has_a_row_for_every_job():
+    guide = Path(moodwire.__file__).parents[1] / "docs" / "jobs.md"
+    described = re.findall(r"(?m)^\| `(\w+)` \|", guide.read_text(encoding="utf-8"))
+    assert sorted(described) == sorted(queries.__all__)
+
+
 @pytest.mark.slow
 def test_sql_from_the_command_line_is_written_out(given, home):
     sql = "SELECT count(*) AS writes FROM comment_log"

@@ -235,6 +235,9 @@ def test_an_external_model_gets_padded_ids_and_gives_labels(spark, odd):
     ]
     sightings = read_table(spark, odd.path, "raw_comments")
     assert_same_rows(model.label(sightings, "comment_text"), expected)
+    loaded = queries.master_upsert(spark, odd.path, model=model).filter("outcome != 'kept'")
+    latest = brute.last_by_id(expected, "seq").values()
+    assert_same_rows(loaded.select("id", "sentiment"), brute.pick(latest, "id", "sentiment"))
 
 
 def test_backpropagation_matches_finite_differences():
