@@ -125,7 +125,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     handler = logging.StreamHandler()
     handler.setFormatter(logging.Formatter("%(asctime)s %(levelname)s %(name)s: %(message)s"))
     handler.addFilter(logging.Filter("moodwire"))
-    logging.basicConfig(level=logging.INFO, handlers=[handler])
+    logging.basicConfig(handlers=[handler])
+    # Not on the root logger: Py4J would then log from dying threads, which prints errors at exit.
+    logging.getLogger("moodwire").setLevel(logging.INFO)
 
     spark = build_session(arguments.master, dict(arguments.conf))
     for stop in (signal.SIGINT, signal.SIGTERM):
