@@ -65,10 +65,12 @@ def versions(log: DataFrame) -> DataFrame:
     """
     windows = KeyWindows(log, ["id"], F.col("seq"))
     compared = ("text_digest", "topic", "score", "sentiment")
+    rows = log.select("seq", "id", *_VERSIONED)
+    if not windows.has_hot_keys:
+        # No row has many copies then, so they can be dropped after the window's own shuffle.
+        rows = windows.keep_together(rows)
     writes = windows.add(
-        log.select("seq", "id", *_VERSIONED)
-        .distinct()
-        .withColumn("text_digest", digest("user_comment")),
+        rows.distinct().withColumn("text_digest", digest("user_comment")),
         previous=compared,
         running={"write_no": F.lit(1)},
         totals={"all_writes": (F.sum, F.lit(1))},

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from moodwire import queries
+from moodwire.analytics.history import versions
 from moodwire.operators.lexicon import Lexicon
 from moodwire.plans.publishing import as_messages
 from moodwire.schemas import LONG, TEXT, record
@@ -66,6 +67,11 @@ def test_messages_are_numbered_and_laid_out_in_one_shuffle(spark, odd, as_if_hug
     assert "comment_text" not in of_block_summaries
 
 
+def test_versions_take_one_shuffle_where_no_id_is_hot(spark, given):
+    plan = final_plan(versions(read_table(spark, given.path, "master_log")))
+    assert plan.count("Exchange") == 1
+
+
 def test_a_lookup_prunes_by_key_range_and_does_not_shuffle_the_table(spark, home):
     table = KeyedTable(spark, home, record(id=TEXT), ["id"])
     table.ensure(spark.range(5000).selectExpr("string(id) AS id"))
