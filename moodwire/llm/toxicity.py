@@ -3,7 +3,7 @@
 See Kiryo et al., "Positive-Unlabeled Learning with Non-Negative Risk Estimator" (2017). Unlabelled
 text is toxic with some prior probability. The loss on clean text is therefore estimated as the loss
 of calling all unlabelled text clean, less the prior times the loss of calling toxic text clean. That
-estimate can only go below zero by overfitting, and training steps back whenever it does.
+estimate can only go below zero by overfitting, so it counts as zero whenever it does.
 
 The classifier is a logistic regression on a text's length and on which words and word stems it
 holds. A few abusive words thus weigh as much in a long text as in a short one.
@@ -31,12 +31,13 @@ MAX_EXAMPLES = 10_000
 MAX_FEATURES = 2048
 
 _STEM_LENGTHS = (4, 5, 6, 7, 8)
+_MOST_REPEATS = 4
 _FILTER_BITS = 18
 _CACHED_BYTES = MIB // 4
 
-# The likelihood-ratio statistic that chance reaches for about one feature in 100,000.
-_MIN_EVIDENCE = 18.0
-_STEPS, _LEARNING_RATE, _WEIGHT_PENALTY = 600, 0.1, 0.25
+# The likelihood-ratio statistic that chance reaches for about one feature in 1,000.
+_MIN_EVIDENCE = 10.0
+_STEPS, _LEARNING_RATE, _WEIGHT_PENALTY = 600, 0.1, 0.5
 _MEAN_DECAY, _SQUARE_DECAY = 0.9, 0.999
 
 
@@ -55,14 +56,15 @@ class Vocabulary:
         return np.bincount(slots(self.hashes, _FILTER_BITS), minlength=1 << _FILTER_BITS) > 0
 
     def describe(self, texts: list[str]) -> tuple[Ragged, np.ndarray]:
-        """The numbers of the entries that each text holds, and the logarithm of its length."""
+        """The entries that each text holds, each up to four times, and its log length."""
         words = Words.of(texts)
         text, hashes = words.hashes(_STEM_LENGTHS)
         likely = np.flatnonzero(self._may_hold.take(slots(hashes, _FILTER_BITS)))
         size = max(len(self.hashes), 1)
         entry = self.hashes.searchsorted(hashes[likely]) % size
         pairs = (text[likely] * size + entry)[self.hashes[entry] == hashes[likely]]
-        holder, held = np.divmod(np.unique(pairs), size)
+        pairs, counts = np.unique_counts(pairs)
+        holder, held = np.divmod(pairs.repeat(np.minimum(counts, _MOST_REPEATS)), size)
         lengths = np.log1p(np.bincount(words.text, minlength=len(texts)))
         return Ragged(held.astype(np.int32), np.bincount(holder, minlength=len(texts))), lengths
 
@@ -86,13 +88,16 @@ def _margins(weights: np.ndarray, held: Ragged, excess_length: np.ndarray) -> np
 
 
 def risk_gradient(margins: np.ndarray, is_positive: np.ndarray, prior: float) -> np.ndarray:
-    """Per example, the slope to descend under the non-negative risk with the logistic loss."""
+    """Per example, the slope of the non-negative risk with the logistic loss.
+
+    The loss on clean text is held at zero or above on each side of the decision boundary apart.
+    Otherwise overfitting the toxic side would pay for raising every clean text's score.
+    """
     as_toxic = is_positive * prior / is_positive.sum()
     as_clean = ~is_positive / (~is_positive).sum() - as_toxic
-    probability = _sigmoid(margins)
-    if as_clean @ np.logaddexp(0, margins) < 0:
-        return -as_clean * probability
-    return as_toxic * (probability - 1) + as_clean * probability
+    side, probability = (margins > 0).astype(int), _sigmoid(margins)
+    clean_risk = np.bincount(side, as_clean * np.logaddexp(0, margins))
+    return as_toxic * (probability - 1) + (clean_risk[side] > 0) * as_clean * probability
 
 
 def _fit(
