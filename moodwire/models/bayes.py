@@ -25,17 +25,15 @@ PARAMETERS = record(
 # Sums of logarithms that differ by less than this are equal but for rounding.
 TIE_SLACK = 1e-9
 
-# The model is dense, so labels must be classes and not free text.
-MAX_LABELS = 1000
-
 
 def fit_bayes(examples: DataFrame, text: str, label: str) -> DataFrame:
-    """The ``PARAMETERS`` of a model that predicts the non-null column ``label`` from ``text``."""
-    labels = sorted(row[0] for row in examples.select(label).distinct().take(MAX_LABELS + 1))
+    """The ``PARAMETERS`` of a model that predicts the non-null column ``label`` from ``text``.
+
+    They are dense, which suits a few labels; ``sparse_bayes`` is the same model for many.
+    """
+    labels = sorted(row[0] for row in examples.select(label).distinct().collect())
     if not labels:
         return no_rows(examples.sparkSession, PARAMETERS)
-    if len(labels) > MAX_LABELS:
-        raise ValueError(f"{label} has more than {MAX_LABELS} distinct values")
 
     classes = range(len(labels))
     vocabulary = checkpointed(

@@ -40,8 +40,10 @@ def _nearest(centres: Sequence[Point]) -> Column:
     return F.array_min(F.transform(F.lit([list(centre) for centre in centres]), measure))
 
 
-def settled_centres(points: DataFrame, clusters: int, tolerance: float) -> list[Point]:
-    """Run Lloyd's algorithm until no centre moves by more than ``tolerance``.
+def settled_centres(
+    points: DataFrame, clusters: int, tolerance: float, max_passes: int = 500
+) -> list[Point]:
+    """Run Lloyd's algorithm until no centre moves by more than ``tolerance``, or else fail.
 
     A missing or emptied cluster restarts at the point that is farthest from its centre. MLlib's
     k-means would leave it empty. Equal points are weighed, so each pass reads the distinct ones.
@@ -51,7 +53,9 @@ def settled_centres(points: DataFrame, clusters: int, tolerance: float) -> list[
     point = F.array(*SHARES)
     wanted = min(clusters, distinct.count())
     centres: list[Point] = [(0.0,) * len(SHARES)]
-    while wanted:
+    if not wanted:
+        return centres
+    for _ in range(max_passes):
         found = (
             distinct.withColumn("nearest", _nearest(centres))
             .groupBy("nearest.cluster_no")
@@ -63,11 +67,11 @@ def settled_centres(points: DataFrame, clusters: int, tolerance: float) -> list[
         )
         movement = max(math.dist(row.mean, centres[row.cluster_no - 1]) for row in found)
         if len(found) == wanted and movement <= tolerance:
-            break
+            return centres
         centres = sorted(tuple(row.mean) for row in found)
         if len(centres) < wanted:
             centres.append(tuple(max(row.outlier for row in found).point))
-    return centres
+    raise RuntimeError(f"the clusters did not settle in {max_passes} passes")
 
 
 def mood_clusters(comments: DataFrame, clusters: int = 4, slack: float = 0.01) -> DataFrame:

@@ -1,11 +1,11 @@
 """Training of the recurrent network that ``moodwire.models.network`` scores with.
 
-Training is data-parallel. In every epoch each partition runs Adam over its own examples from the
+Training is data-parallel. In every epoch each block runs Adam over its own examples from the
 shared weights, and Spark averages the results (McMahan et al., 2017).
 """
 
 import logging
-from collections.abc import Iterator
+import math
 from functools import partial
 
 import numpy as np
@@ -13,22 +13,23 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodwire import settings
 from moodwire.functions.labels import LABELS, class_no
 from moodwire.models.evaluation import class_report
 from moodwire.models.examples import held_out, training
 from moodwire.models.network import LAYERS, RecurrentModel, softmax
 from moodwire.models.vocabulary import INPUT_LENGTH, PADDING_ID, Tokenizer
+from moodwire.operators.blocks import Blocks, vector_sum
 from moodwire.operators.ragged import Ragged
-from moodwire.operators.vectors import sum_over_partitions
 from moodwire.sources.tables import read_table
 from moodwire.stores.batches import load_table, save_table
-from moodwire.workspace import cached, job_home
+from moodwire.workspace import checkpointed, job_home
 
 log = logging.getLogger(__name__)
 
 WIDTH = 8
-_EXAMPLES_PER_TASK = 4000
+_LAYER_SIZE = WIDTH * WIDTH + WIDTH * len(LABELS) + len(LABELS)
+_LAYER_ROWS = math.ceil(_LAYER_SIZE / WIDTH)
+_FEWEST_PER_BLOCK, _MOST_PER_BLOCK = 4000, 50_000
 _UPDATES_PER_EPOCH = 200
 
 # How much of its running averages of the gradient and its square Adam keeps at each update.
@@ -81,66 +82,86 @@ def loss_and_gradient(
 
 
 def _local_epoch(
-    shared: np.ndarray, batches: Iterator[pa.RecordBatch], rate: float, minibatch: int, seed: int
+    rows: pa.Table, features: Ragged, matrix: np.ndarray, rate: float, minibatch: int, seed: int
 ) -> np.ndarray:
-    """One partition's summed loss, followed by its weight change times its number of examples."""
+    """One block's change of each row of weights, times its number of examples."""
+    numbers = features.values.reshape(len(rows), -1)
+    layers, padding = numbers[0, :_LAYER_ROWS], numbers[0, _LAYER_ROWS]
+    token_ids = numbers[:, -INPUT_LENGTH:]
+    token_ids, classes = np.where(
+        token_ids == padding, 0, token_ids + 1
+    ), rows["class_no"].to_numpy()
+    shared = np.concatenate([matrix[layers].ravel()[:_LAYER_SIZE], np.zeros(WIDTH), matrix.ravel()])
+
     weights, mean, square = shared.copy(), np.zeros_like(shared), np.zeros_like(shared)
-    random, summed_loss, examples, updates = np.random.default_rng(seed), 0.0, 0, 0
-    for batch in batches:
-        token_ids = batch["token_ids"].flatten().to_numpy().reshape(-1, INPUT_LENGTH)
-        classes = batch["class_no"].to_numpy()
-        # Texts of similar length go together, so that one long text does not hold up short ones.
-        order = np.lexsort([random.random(len(batch)), np.count_nonzero(token_ids, axis=1)])
-        for start in random.permutation(range(0, len(batch), minibatch)):
-            picked = order[start : start + minibatch]
-            loss, gradient = loss_and_gradient(weights, token_ids[picked], classes[picked])
-            updates += 1
-            mean += (1 - _MEAN_DECAY) * (gradient - mean)
-            square += (1 - _SQUARE_DECAY) * (gradient**2 - square)
-            unbiased_rate = rate * np.sqrt(1 - _SQUARE_DECAY**updates) / (1 - _MEAN_DECAY**updates)
-            weights -= unbiased_rate * mean / (np.sqrt(square) + 1e-8)
-            summed_loss += loss * len(picked)
-        examples += len(batch)
-    return np.append(summed_loss, (weights - shared) * examples)
+    random = np.random.default_rng(seed)
+    # Texts of similar length go together, so that one long text does not hold up short ones.
+    order = np.lexsort([random.random(len(rows)), np.count_nonzero(token_ids, axis=1)])
+    for updates, start in enumerate(random.permutation(range(0, len(rows), minibatch)), start=1):
+        picked = order[start : start + minibatch]
+        _, gradient = loss_and_gradient(weights, token_ids[picked], classes[picked])
+        mean += (1 - _MEAN_DECAY) * (gradient - mean)
+        square += (1 - _SQUARE_DECAY) * (gradient**2 - square)
+        unbiased_rate = rate * np.sqrt(1 - _SQUARE_DECAY**updates) / (1 - _MEAN_DECAY**updates)
+        weights -= unbiased_rate * mean / (np.sqrt(square) + 1e-8)
+
+    change = unpack(weights - shared)[-1][1:]
+    change[layers] = _as_layer_rows(weights - shared)
+    return change * len(rows)
+
+
+def _as_layer_rows(weights: np.ndarray) -> np.ndarray:
+    return np.pad(weights[:_LAYER_SIZE], (0, -_LAYER_SIZE % WIDTH)).reshape(-1, WIDTH)
 
 
 def fit_network(
-    examples: DataFrame,
-    vocabulary: DataFrame,
-    epochs: int = 5,
-    rate: float = 0.002,
-    max_embeddings: int = 1 << 16,
-    seed: int = 0,
+    examples: DataFrame, vocabulary: DataFrame, epochs: int = 5, rate: float = 0.002, seed: int = 0
 ) -> tuple[DataFrame, DataFrame]:
     """Train on usable examples; returns the embeddings and layers of a ``RecurrentModel``.
 
-    Token ids beyond ``max_embeddings`` wrap around and share an embedding, which bounds the
-    weights that are broadcast whatever the vocabulary.
+    All weights stay in one table. Each token has a row of its own there, and the layers lie in a
+    few rows with negative ids, which every example uses.
     """
-    spark = examples.sparkSession
-    slots = min(max(vocabulary.agg(F.max("token_id")).first()[0] or 1, 1), max_embeddings)
-    slotted = vocabulary.withColumn("slot", F.pmod(F.col("token_id") - 1, F.lit(slots)) + 1)
-    tokenizer = Tokenizer(slotted.withColumn("token_id", F.col("slot")))
-
-    size = examples.count()
-    tasks = max(1, min(size // _EXAMPLES_PER_TASK, settings.shuffle_partitions(spark)))
-    minibatch = min(max(32, size // tasks // _UPDATES_PER_EPOCH), 512)
-    mixed = examples.repartition(tasks, "example_id").sortWithinPartitions(F.xxhash64("example_id"))
-    encoded = tokenizer.encode(mixed, "comment_text")
-
-    weights = initial_weights(slots + 1, seed)
-    with cached(encoded.select("token_ids", class_no("sentiment").alias("class_no"))) as rows:
-        for epoch in range(1, epochs + 1 if size else 0):
-            local_epoch = partial(_local_epoch, rate=rate, minibatch=minibatch, seed=seed + epoch)
-            means = sum_over_partitions(rows, weights, local_epoch, weights.size + 1) / size
-            weights = weights + means[1:]
-            log.info("epoch %d of %d: training loss %.4f", epoch, epochs, means[0])
-
-    *matrices, embeddings = unpack(weights.astype(np.float32))
-    vectors = {"slot": np.arange(slots + 1), "embedding": Ragged.from_matrix(embeddings).to_arrow()}
+    spark, size = examples.sparkSession, examples.count()
+    worth_a_task = min(size // _FEWEST_PER_BLOCK, spark.sparkContext.defaultParallelism)
+    count = max(1, worth_a_task, math.ceil(size / _MOST_PER_BLOCK))
+    minibatch = max(32, size // count // _UPDATES_PER_EPOCH)
+    always_used = F.sequence(F.lit(-_LAYER_ROWS), F.lit(PADDING_ID))
+    encoded = Tokenizer(vocabulary).encode(examples, "comment_text").select(
+        "example_id",
+        F.concat(always_used, "token_ids").alias("features"),
+        class_no("sentiment").alias("class_no"),
+    )
+    blocks = Blocks(encoded, "example_id", count)
+
+    first_rows = Ragged.from_matrix(
+        np.vstack([_as_layer_rows(initial_weights(0, seed)), np.zeros(WIDTH)])
+    )
+    first = pa.table(
+        {"feature": range(-_LAYER_ROWS, PADDING_ID + 1), "vector": first_rows.to_arrow()}
+    )
+    weights = spark.createDataFrame(first).union(
+        vocabulary.select("token_id", F.lit([0.0] * WIDTH))
+    )
+    for epoch in range(1, epochs + 1 if size else 0):
+        local_epoch = partial(_local_epoch, rate=rate, minibatch=minibatch, seed=seed + epoch)
+        summed = blocks.add_up(weights, local_epoch, WIDTH)
+        change = summed.withColumn("vector", F.transform("vector", lambda total: total / size))
+        moved = weights.union(change).groupBy("feature").agg(
+            vector_sum("vector", WIDTH).alias("vector")
+        )
+        weights = checkpointed(moved)
+        log.info("finished epoch %d of %d", epoch, epochs)
+
+    layer_rows = sorted(weights.filter(F.col("feature") < 0).collect())
+    *matrices, _ = unpack(
+        np.array([row.vector for row in layer_rows], np.float32).ravel()[:_LAYER_SIZE]
+    )
     layers = {"layer": LAYERS, "weights": [matrix.ravel() for matrix in matrices]}
-    per_token = slotted.join(spark.createDataFrame(pa.table(vectors)), "slot")
-    return per_token.select("token_id", "embedding"), spark.createDataFrame(pa.table(layers))
+    embeddings = weights.filter(F.col("feature") > PADDING_ID).select(
+        F.col("feature").alias("token_id"), F.col("vector").cast("array<float>").alias("embedding")
+    )
+    return embeddings, spark.createDataFrame(pa.table(layers))
 
 
 def train_sequence_model(

@@ -1,10 +1,11 @@
 """Discovery of what readers talk about.
 
 A comment is too short to mix themes, so each is taken to have one. The model is a mixture of word
-distributions fitted by expectation maximisation (Nigam et al., 2000), one Spark pass per step.
+distributions fitted by expectation maximisation (Nigam et al., 2000), one Spark pass per step. It
+has a row for every word that links two comments, and counts a word for less the commoner it is.
 """
 
-from collections.abc import Iterator
+import math
 
 import numpy as np
 import pyarrow as pa
@@ -16,94 +17,106 @@ from moodwire.functions.labels import LABEL_COUNTS
 from moodwire.functions.text import words
 from moodwire.models.network import softmax
 from moodwire.models.vocabulary import Tokenizer
+from moodwire.operators.blocks import Blocks, vector_sum
 from moodwire.operators.ragged import Ragged
-from moodwire.operators.vectors import sum_over_partitions
+from moodwire.operators.ranking import top_per_group
+from moodwire.schemas import INT, record
 from moodwire.sources.tables import read_current_comments
 from moodwire.workspace import checkpointed
 
 _SMOOTHING = 0.1
 _WORDS_SHOWN = 10
+_COMMENTS_PER_BLOCK = 50_000
 
+# A feature that every comment has. Its counts are the sizes of the themes.
+_ANY = -1
 
-def _content_words(comments: DataFrame, size: int, max_share: float) -> pa.Table:
-    """The most widely used words and their counts, less those too common to tell themes apart."""
-    ceiling = max(2, max_share * comments.count())
+
+def _linking_words(comments: DataFrame, size: int) -> DataFrame:
+    """Each ``word`` of several comments with a number, its ``count`` and a ``rarity`` up to 1."""
     word = F.explode(F.array_distinct(words("user_comment"))).alias("word")
-    usage = comments.select(word).groupBy("word").count()
-    content = usage.filter(F.col("count").between(2, ceiling))
-    return content.orderBy(F.desc("count"), "word").limit(size).toArrow()
-
-
-def _log_weights(counts: np.ndarray) -> np.ndarray:
-    """Per theme, the log chance of each word and, in the last row, of the theme itself."""
-    by_word, sizes = counts[:-1] + _SMOOTHING, counts[-1] + _SMOOTHING
-    return np.log(np.vstack([by_word / by_word.sum(axis=0), sizes / sizes.sum()]))
-
-
-def _theme_scores(weights: np.ndarray, texts: Ragged) -> np.ndarray:
-    return Ragged(weights[texts.values], texts.lengths).sums() + weights[-1]
-
-
-def _expected_counts(weights: np.ndarray, batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-    """One partition's words and comments, each shared among the themes by its chances."""
-    counts = np.zeros_like(weights)
-    for batch in batches:
-        texts = Ragged.from_arrow(batch["word_ids"])
-        chances = softmax(_theme_scores(weights, texts))
-        counts += texts.totals_per_id(chances, len(weights))
-        counts[-1] += chances.sum(axis=0)
-    return counts.ravel()
-
-
-def _fit(texts: DataFrame, usage: np.ndarray, themes: int, steps: int, seed: int) -> np.ndarray:
-    """Start from random variations on the overall ``usage`` of words, and return log weights."""
-    variation = np.random.default_rng(seed).gamma(10, 0.1, (len(usage), themes))
-    counts = np.vstack([usage[:, None] * variation / themes, np.ones(themes)])
-    for _ in range(steps):
-        summed = sum_over_partitions(texts, _log_weights(counts), _expected_counts, counts.size)
-        counts = summed.reshape(counts.shape)
-    return _log_weights(counts)
-
-
-def _telling_words(weights: np.ndarray, vocabulary: list[str]) -> list[list[str]]:
-    """Each theme's words that add most to its divergence from the average theme."""
-    chances = np.exp(weights[:-1])
-    lift = weights[:-1] - np.log(chances @ np.exp(weights[-1]))[:, None]
-    leaders = np.argsort(-chances * lift, axis=0, kind="stable")[:_WORDS_SHOWN]
-    return [[vocabulary[no] for no in theme] for theme in leaders.T]
-
-
-def find_themes(
-    comments: DataFrame,
-    themes: int = 12,
-    vocabulary_size: int = 2000,
-    max_share: float = 0.02,
-    steps: int = 15,
-    seed: int = 0,
-) -> DataFrame:
+    usage = comments.select(word).groupBy("word").count().filter(F.col("count") > 1)
+    rarity = F.log((size + 1) / F.col("count")) / math.log((size + 2) / 2)
+    return usage.withColumns({"feature": F.monotonically_increasing_id(), "rarity": rarity})
+
+
+def _log_chances(counts: DataFrame, vocabulary: DataFrame, themes: int) -> DataFrame:
+    """Per feature, its ``chances`` in each theme, and as ``vector`` their weighted logarithms."""
+    rated = counts.join(vocabulary.drop("count"), "feature", "left").fillna({"rarity": 1.0})
+    smoothed = F.transform("vector", lambda count: count * F.col("rarity") + _SMOOTHING)
+    stored, is_word = checkpointed(rated.withColumn("vector", smoothed)), F.col("feature") != _ANY
+    sums = dict(stored.groupBy(is_word).agg(vector_sum("vector", themes)).collect())
+    all_sizes = [sum(sums.get(False, [1.0]))] * themes
+    totals = F.when(is_word, F.lit(sums.get(True, all_sizes))).otherwise(F.lit(all_sizes))
+    shares = stored.withColumn(
+        "chances", F.zip_with("vector", totals, lambda own, total: own / total)
+    )
+    return shares.withColumn(
+        "vector", F.transform("chances", lambda own: F.log(own) * F.col("rarity"))
+    )
+
+
+def _theme_scores(texts: Ragged, weights: np.ndarray) -> np.ndarray:
+    return Ragged(weights[texts.values], texts.lengths).sums()
+
+
+def _expected_counts(_: pa.Table, texts: Ragged, weights: np.ndarray) -> np.ndarray:
+    """One block's uses of each feature, shared among the themes by each comment's chances."""
+    return texts.totals_per_id(softmax(_theme_scores(texts, weights)), len(weights))
+
+
+def _with_theme(rows: pa.Table, texts: Ragged, weights: np.ndarray, _: pa.Array) -> pa.Table:
+    likeliest = np.where(texts.lengths > 1, _theme_scores(texts, weights).argmax(axis=1) + 1, 0)
+    described = rows.drop_columns(["features", "block"])
+    return described.append_column("theme_no", pa.array(likeliest, pa.int32()))
+
+
+def _random_counts(vocabulary: DataFrame, themes: int, seed: int) -> DataFrame:
+    """Variations on the overall usage of words, and themes of equal size."""
+    numbers = F.sequence(F.lit(1), F.lit(themes))
+    draws = F.transform(numbers, lambda theme: F.xxhash64("word", theme, F.lit(seed)) / 2.0**64)
+    varied = F.transform(draws, lambda draw: F.col("count") * (1 + draw) / themes)
+    sizes = vocabulary.sparkSession.range(_ANY, _ANY + 1).select("id", F.lit([1.0] * themes))
+    return vocabulary.select("feature", varied.alias("vector")).union(sizes)
+
+
+def _telling_words(weights: DataFrame, themes: int) -> list[list[str]]:
+    """For each theme the words that set it apart most from the average; none for theme 0."""
+    average = F.aggregate("chances", F.lit(0.0), lambda total, own: total + own) / themes
+    listed = weights.dropna(subset="word").select(
+        "word", average.alias("average"), F.posexplode("chances")
+    )
+    divergence = F.col("col") * F.log(F.col("col") / F.col("average"))
+    leaders = top_per_group(listed, ["pos"], [F.desc(divergence), "word"], _WORDS_SHOWN, "place")
+    found = sorted(leaders.select("pos", "place", "word").collect())
+    return [[row.word for row in found if row.pos == theme] for theme in range(-1, themes)]
+
+
+def find_themes(comments: DataFrame, themes: int = 12, steps: int = 15, seed: int = 0) -> DataFrame:
     """Describe each theme by its words, its comments' sentiment and the section it is most in.
 
-    A comment belongs to its likeliest theme. Theme 0 holds the comments without any content word.
+    A comment belongs to its likeliest theme. Theme 0 holds those that share no word with another.
     """
     comments = checkpointed(comments.select("id", "topic", "score", "sentiment", "user_comment"))
-    vocabulary = _content_words(comments, vocabulary_size, max_share)
-    encoded = checkpointed(
-        Tokenizer.numbering(comments.sparkSession, vocabulary["word"])
-        .known_ids(comments, "user_comment", "word_ids")
-        .withColumn("word_ids", F.array_distinct("word_ids"))
+    size = comments.count()
+    vocabulary = checkpointed(_linking_words(comments, size))
+    encoded = (
+        Tokenizer(vocabulary.withColumnRenamed("feature", "token_id"))
+        .known_ids(comments, "user_comment", "features")
+        .withColumn("features", F.array_union("features", F.array(F.lit(_ANY).cast("bigint"))))
         .drop("user_comment")
     )
-    weights = _fit(encoded.select("word_ids"), vocabulary["count"].to_numpy(), themes, steps, seed)
+    blocks = Blocks(encoded, "id", max(2, math.ceil(size / _COMMENTS_PER_BLOCK)))
+    weights = _log_chances(_random_counts(vocabulary, themes, seed), vocabulary, themes)
+    for _ in range(steps if size else 0):
+        weights = _log_chances(blocks.add_up(weights, _expected_counts, themes), vocabulary, themes)
 
-    @F.arrow_udf("int")
-    def likeliest(word_ids: pa.Array) -> pa.Array:
-        texts = Ragged.from_arrow(word_ids)
-        best = _theme_scores(weights, texts).argmax(axis=1) + 1
-        return pa.array(np.where(texts.lengths > 0, best, 0), pa.int32())
-
-    theme_words = F.lit([[], *_telling_words(weights, vocabulary["word"].to_pylist())])
+    themed = blocks.apply(
+        weights, _with_theme, record(encoded.drop("features").schema, theme_no=INT)
+    )
+    theme_words = F.lit(_telling_words(weights, themes))
     return (
-        tally(encoded.withColumn("theme_no", likeliest("word_ids")), ["theme_no", "topic"])
+        tally(themed, ["theme_no", "topic"])
         .groupBy("theme_no")
         .agg(
             *(F.sum(name).alias(name) for name in ("comments", *LABEL_COUNTS)),

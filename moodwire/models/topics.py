@@ -6,21 +6,29 @@ from pyspark.sql import functions as F
 from moodwire.functions.labels import has_real_topic
 from moodwire.functions.time import HOUR, elapsed
 from moodwire.models.bayes import BayesModel, fit_bayes
+from moodwire.models.sparse_bayes import predict_sparsely
 from moodwire.sources.tables import read_current_comments
 from moodwire.workspace import checkpointed
 
 
-def suggest_topics(comments: DataFrame, held_out: int = 72 * HOUR) -> DataFrame:
+def suggest_topics(
+    comments: DataFrame, held_out: int = 72 * HOUR, dense_up_to: int = 64
+) -> DataFrame:
     """Train on older comments that have a real topic, and suggest a topic for all the others.
 
-    The newest comments are kept out of training, so their stored topics test the suggestions.
+    The newest comments are kept out of training, so their stored topics test the suggestions. With
+    more than ``dense_up_to`` topics, the same model is kept as sparse counts instead of vectors.
     """
     comments = checkpointed(comments.select("id", "topic", "user_comment", "created_at"))
     age = elapsed("created_at", comments.agg(F.max("created_at")).scalar())
     divided = comments.withColumn("trains", (has_real_topic() & (age > held_out)).eqNullSafe(True))
-    model = BayesModel(fit_bayes(divided.filter("trains"), "user_comment", "topic"))
-    suggested = model.label(divided.filter(~F.col("trains")), "user_comment", "suggested_topic")
-    return suggested.select("id", "topic", "suggested_topic")
+    known, others = divided.filter("trains"), divided.filter(~F.col("trains"))
+    if known.select("topic").distinct().count() <= dense_up_to:
+        model = BayesModel(fit_bayes(known, "user_comment", "topic"))
+        suggested = model.label(others, "user_comment", "suggested_topic")
+        return suggested.select("id", "topic", "suggested_topic")
+    suggested = predict_sparsely(known, others, "user_comment", "topic", keys=["id", "topic"])
+    return suggested.withColumnRenamed("label", "suggested_topic")
 
 
 def infer_unknown_topics(spark: SparkSession, data_dir: str) -> DataFrame:

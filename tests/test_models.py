@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter, defaultdict
+from datetime import timedelta
 from random import Random
 
 import numpy as np
@@ -9,18 +10,21 @@ import pytest
 
 from moodwire import queries
 from moodwire.models import sequence
-from moodwire.models.clusters import SHARES
+from moodwire.models.clusters import SHARES, mood_points, settled_centres
 from moodwire.models.external import ExternalModel
+from moodwire.models.network import RecurrentModel
 from moodwire.models.softmax import Goal, fit_softmax
 from moodwire.models.themes import find_themes
+from moodwire.models.topics import suggest_topics
 from moodwire.models.vocabulary import deployed_tokenizer
 from moodwire.schemas import INPUT_TABLES, MASTER_LOG
-from moodwire.sources.tables import read_table
+from moodwire.sources.tables import read_current_comments, read_table
 from moodwire.stores.batches import load_table
 from tests.support import brute_force as brute
 from tests.support.brute_force import LABELS
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.folders import frame, write_tables
+from tests.support.odd_data import START
 
 
 def usable(data):
@@ -168,14 +172,18 @@ def test_softmax_reaches_the_minimum(spark, request, folder):
     assert largest_derivative(queries.train_softmax_model(spark, data.path), training) <= 1e-4
 
 
-def test_softmax_leaves_rare_words_at_zero_within_the_tolerance(spark, odd):
-    examples = usable(odd)
-    fit = fit_softmax(
-        frame(spark, examples, INPUT_TABLES["labelled_comments"]), Goal(tolerance=0.01)
-    )
-    assert fit.converged
-    assert fit.weights.filter("w_negative = 0").count() > 0
-    assert largest_derivative(fit.weights, examples) <= 0.01
+def test_softmax_fits_a_word_seen_once_in_30_000_examples(spark):
+    examples = [
+        {
+            "example_id": no,
+            "comment_text": f"w{no % 3}" if no else "once",
+            "sentiment": LABELS[no % 3],
+        }
+        for no in range(30_000)
+    ]
+    fit = fit_softmax(frame(spark, examples, INPUT_TABLES["labelled_comments"]))
+    assert fit.converged and largest_derivative(fit.weights, examples) <= 1e-4
+    assert fit.weights.filter("word = 'once'").first().w_negative > 0
 
 
 def test_softmax_says_when_it_has_not_converged(spark, odd):
@@ -190,12 +198,19 @@ def test_softmax_converges_with_weights_too_many_to_broadcast(spark, odd, as_if_
     assert largest_derivative(fit.weights, examples) == pytest.approx(fit.largest_derivative)
 
 
-def test_a_vocabulary_beyond_the_embedding_table_shares_rows(spark, odd):
-    examples = frame(spark, usable(odd), INPUT_TABLES["labelled_comments"])
-    vocabulary = read_table(spark, odd.path, "tokenizer_words")
-    embeddings, _ = sequence.fit_network(examples, vocabulary, epochs=1, max_embeddings=4)
-    assert embeddings.count() == vocabulary.count()
-    assert embeddings.select("embedding").distinct().count() == 4
+def test_every_token_has_an_embedding_of_its_own(spark):
+    ids = dict(zip(LABELS, [1, 65_537, 2**40]))
+    examples = [
+        {"example_id": no, "comment_text": LABELS[no % 3], "sentiment": LABELS[no % 3]}
+        for no in range(300)
+    ]
+    vocabulary = spark.createDataFrame(ids.items(), INPUT_TABLES["tokenizer_words"])
+    trained = sequence.fit_network(
+        frame(spark, examples, INPUT_TABLES["labelled_comments"]), vocabulary
+    )
+    assert trained[0].select("embedding").distinct().count() == 3
+    labelled = RecurrentModel(vocabulary, *trained).label(vocabulary, "word")
+    assert all(row.sentiment == row.word for row in labelled.collect())
 
 
 @pytest.mark.parametrize(
@@ -287,6 +302,22 @@ def test_infer_unknown_topics(spark, data):
         if not trains(row)
     ]
     assert_same_rows(queries.infer_unknown_topics(spark, data.path), expected)
+    assert_same_rows(
+        suggest_topics(read_current_comments(spark, data.path), dense_up_to=0), expected
+    )
+
+
+def test_any_number_of_topics_can_be_suggested(spark):
+    old = [{"id": f"old {no}", "topic": f"t{no}", "user_comment": f"w{no}"} for no in range(1001)]
+    new = {"id": "new", "user_comment": "w1000", "created_at": START + timedelta(days=9)}
+    comments = frame(spark, [*(row | {"created_at": START} for row in old), new], MASTER_LOG)
+    assert suggest_topics(comments).collect() == [("new", None, "t1000")]
+
+
+def test_clusters_that_do_not_settle_are_not_returned(spark, given):
+    points = mood_points(read_current_comments(spark, given.path))
+    with pytest.raises(RuntimeError, match="did not settle"):
+        settled_centres(points, clusters=4, tolerance=0, max_passes=2)
 
 
 def assert_settled_clusters(spark, data):
@@ -347,3 +378,15 @@ def test_planted_themes_are_found_across_sections(spark):
     themes = rows_of(find_themes(frame(spark, comments, MASTER_LOG), themes=3))
     found = {frozenset(word[:4] for word in t["words"]): round(t["net_sentiment"]) for t in themes}
     assert found == {frozenset(["fare"]): -1, frozenset(["goal"]): 1, frozenset(["rain"]): 0}
+
+
+def test_a_theme_of_rare_words_is_found_beside_thousands_of_commoner_ones(spark):
+    random, comments = Random(0), []
+    for no in range(2400):
+        subject, size, mood = ("rare", 300, "negative") if no < 200 else ("much", 2100, "positive")
+        text = " ".join(f"{subject}{random.randrange(size)}" for _ in range(20))
+        comments.append({"id": str(no), "user_comment": text, "sentiment": mood})
+    themes = rows_of(find_themes(frame(spark, comments, MASTER_LOG), themes=4))
+    rare = [theme for theme in themes if theme["negative_count"]]
+    assert all(theme["theme_no"] for theme in themes)
+    assert all(word.startswith("rare") for theme in rare for word in theme["words"][:3])
