@@ -1,6 +1,7 @@
 """Article entries from saved RSS documents."""
 
-from xml.etree import ElementTree
+from xml.etree.ElementTree import Element, TreeBuilder
+from xml.parsers import expat
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,16 +16,35 @@ from moodwire.sources.tables import read_table
 _ITEMS = ArrayType(record(link=TEXT, title=TEXT))
 
 
-def _child_text(item: ElementTree.Element, tag: str) -> str | None:
+def _child_text(item: Element, tag: str) -> str | None:
     child = item.find(tag)
     return None if child is None else "".join(child.itertext())
 
 
+def _parse(document: str) -> Element:
+    """The document's tree, in which only names with a prefix keep their namespace.
+
+    ``link`` is thus found under any default namespace, and ``atom:link`` is not taken for it.
+    """
+
+    def tag(name: str) -> str:
+        parts = name.split("\n")
+        return parts[1] if len(parts) == 2 else name
+
+    builder, parser = TreeBuilder(), expat.ParserCreate(namespace_separator="\n")
+    parser.namespace_prefixes = parser.buffer_text = True
+    parser.StartElementHandler = lambda name, _: builder.start(tag(name), {})
+    parser.EndElementHandler = lambda name: builder.end(tag(name))
+    parser.CharacterDataHandler = builder.data
+    parser.Parse(document, True)
+    return builder.close()
+
+
 def _read_items(document: str) -> list[tuple[str | None, str | None]]:
     """Spark's ``xpath`` fails the job on a cut-off document, and ``from_xml`` keeps part of it."""
     try:
-        root = ElementTree.fromstring(document)
-    except ElementTree.ParseError:
+        root = _parse(document)
+    except expat.ExpatError:
         return []
     return [(_child_text(item, "link"), _child_text(item, "title")) for item in root.iter("item")]
 
@@ -44,10 +64,15 @@ def parse_polls(polls: DataFrame) -> DataFrame:
     return parsed.select("poll_id", "polled_at", F.transform("items", _entry).alias("entries"))
 
 
+def listed_entries(parsed: DataFrame) -> DataFrame:
+    """One row per entry of each parsed poll."""
+    entries = parsed.select("poll_id", "polled_at", F.inline("entries"))
+    return entries.select("poll_id", "item_no", "polled_at", "article_url", "article_title")
+
+
 def feed_entries(polls: DataFrame) -> DataFrame:
     """One row per item of each poll, in batch or stream."""
-    entries = parse_polls(polls).select("poll_id", "polled_at", F.inline("entries"))
-    return entries.select("poll_id", "item_no", "polled_at", "article_url", "article_title")
+    return listed_entries(parse_polls(polls))
 
 
 def feed_scan(spark: SparkSession, data_dir: str) -> DataFrame:

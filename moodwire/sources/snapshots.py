@@ -9,8 +9,13 @@ from pyspark.sql import functions as F
 
 from moodwire.operators.columns import with_costly_column
 from moodwire.operators.sizing import spread
+from moodwire.operators.windows import KeyWindows
 from moodwire.sources.tables import read_table_or_empty
 from moodwire.stores import files
+from moodwire.workspace import checkpointed
+
+# The number of a plain ``snapshot.csv``, which makes it newer than any file of the table.
+PLAIN_FILE_NO = 2**63 - 1
 
 # All repeats are possessive, so a field of any length is matched without backtracking.
 _QUOTED = r'(?:[^"]++|"")*+'
@@ -53,10 +58,15 @@ def snapshot_records(snapshot_files: DataFrame) -> DataFrame:
     lines = F.regexp_extract_all("csv_text", F.lit(_NEXT_RECORD))
     split = with_costly_column(spread(snapshot_files), "lines", lines)
     headed = with_costly_column(split, "header", _fields(F.get("lines", 0)))
-    records = (
+    return _typed(
         headed.select("file_no", "header", F.posexplode("lines").alias("record_no", "line"))
-        .filter(F.col("record_no") > 0)
-        .transform(with_costly_column, "fields", _fields(F.col("line")))
+    )
+
+
+def _typed(lines: DataFrame) -> DataFrame:
+    """Type the ``line`` of each record by its file's ``header``, which is record 0."""
+    records = with_costly_column(
+        lines.filter(F.col("record_no") > 0), "fields", _fields(F.col("line"))
     )
     places = {name: F.array_position("header", name).cast("int") - 1 for name in _USED_COLUMNS}
     field = {name: F.nullif(F.get("fields", place), F.lit("")) for name, place in places.items()}
@@ -74,14 +84,40 @@ def snapshot_records(snapshot_files: DataFrame) -> DataFrame:
 
 
 def read_csv_file(spark: SparkSession, path: str) -> DataFrame:
-    """The single CSV file of a small installation, as the one row of a ``snapshot_files`` table."""
-    text = spark.read.text(path, wholetext=True)
-    return text.select(F.lit(0).cast("bigint").alias("file_no"), F.col("value").alias("csv_text"))
+    """The records of one CSV file of any size, in which only quoted fields hold quotes.
+
+    Tasks read its lines in parallel. A line starts a record if the quotes before it are even in
+    number, and otherwise continues a field.
+    """
+    place = F.col("_metadata.file_block_start") + F.monotonically_increasing_id() % (1 << 33)
+    text = spark.read.text(path, lineSep="\n")
+    lines = checkpointed(
+        text.select(F.lit(PLAIN_FILE_NO).alias("file_no"), place.alias("place"), "value")
+    )
+    windows, quotes = KeyWindows(lines, ["file_no"], F.col("place")), F.regexp_count(
+        "value", F.lit('"')
+    )
+    opens = (F.col("quotes") - quotes) % 2 == 0
+    is_blank = F.col("value").rlike(r"\A\x{feff}?\r?\z")
+    counted = checkpointed(
+        windows.add(lines, running={"quotes": quotes}).filter(~(opens & is_blank))
+    )
+    whole = F.array_join(F.sort_array(F.collect_list(F.struct("place", "value")))["value"], "\n")
+    records = checkpointed(
+        windows.add(counted, running={"records": opens.cast("int")})
+        .groupBy("file_no", (F.col("records") - 1).alias("record_no"))
+        .agg(F.regexp_replace(whole, r"\r\z", "").alias("line"))
+    )
+    header = records.filter(F.col("record_no") == 0).select(_fields(F.col("line"))).scalar()
+    return _typed(records.withColumn("header", header))
 
 
 def snapshot_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the saved CSV snapshot in either header layout; a missing snapshot is an empty one."""
-    plain_file = f"{data_dir}/snapshot.csv"
-    if files.is_file(spark, plain_file):
-        return snapshot_records(read_csv_file(spark, plain_file))
-    return snapshot_records(read_table_or_empty(spark, data_dir, "snapshot_files"))
+    """Load the saved CSV snapshot in either header layout; a missing snapshot is an empty one.
+
+    The snapshot is the table ``snapshot_files``, a plain ``snapshot.csv``, or both.
+    """
+    records = snapshot_records(read_table_or_empty(spark, data_dir, "snapshot_files"))
+    if files.is_file(spark, plain_file := f"{data_dir}/snapshot.csv"):
+        return records.unionByName(read_csv_file(spark, plain_file))
+    return records

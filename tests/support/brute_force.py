@@ -261,15 +261,15 @@ def decode_message(value):
     return texts | {"score": score, "created_at": time, "reason": None}
 
 
-def messages(data):
-    """Each message under the comment prefix once, decoded."""
+def messages(data, prefix="news.comments"):
+    """Each message under the prefix once, decoded."""
     once = {tuple(row[name] for name in MESSAGE_KEY): row for row in data.rows("comment_messages")}
-    subscribed = [row for row in once.values() if row["broker_topic"].startswith("news.comments")]
+    subscribed = [row for row in once.values() if row["broker_topic"].startswith(prefix)]
     return [row | decode_message(row["msg_value"]) for row in subscribed]
 
 
-def last_messages(data) -> dict:
-    valid = [message for message in messages(data) if message["reason"] is None]
+def last_messages(data, prefix="news.comments") -> dict:
+    valid = [message for message in messages(data, prefix) if message["reason"] is None]
     return last_by_id(valid, "msg_time", *MESSAGE_KEY)
 
 

@@ -1,10 +1,13 @@
 """Feeds, pages, messages and snapshots against brute-force readers."""
 
+import csv
+import io
 import json
 from collections import defaultdict
 from datetime import timedelta
 from random import Random
 
+import pytest
 from hypothesis import given as for_all
 from hypothesis import settings
 from hypothesis import strategies as st
@@ -14,11 +17,12 @@ from moodwire import queries
 from moodwire.schemas import DELIVERY, INPUT_TABLES
 from moodwire.settings import FIXED_CLOCK
 from moodwire.sources import markup, messages
+from moodwire.sources.feeds import feed_entries
 from moodwire.sources.pages import page_comments, parse_pages
-from moodwire.sources.snapshots import snapshot_records
+from moodwire.sources.snapshots import PLAIN_FILE_NO, snapshot_records
 from tests.support import brute_force as brute
 from tests.support.compare import assert_same_rows, rows_of
-from tests.support.folders import frame
+from tests.support.folders import frame, session_settings, write_tables
 from tests.support.odd_data import START
 
 
@@ -225,3 +229,45 @@ def test_a_snapshot_can_be_one_plain_csv_file(spark, tmp_path):
     (tmp_path / "snapshot.csv").write_bytes('id,comment\r\n007,"a\nb"\r\n'.encode("utf-8-sig"))
     records = queries.snapshot_scan(spark, str(tmp_path))
     assert records.select("record_no", "id", "user_comment").collect() == [(1, "007", "a\nb")]
+
+
+def test_a_plain_csv_file_is_read_by_many_tasks_and_beside_the_table(spark, tmp_path, as_if_huge):
+    random, text = Random(0), io.StringIO()
+    fields = ["a", '"', ",", "\n", "\r\n", "\n\n", "é"]
+    records = [[str(no), "".join(random.choices(fields, k=no % 9))] for no in range(3000)]
+    csv.writer(text).writerows([[], ["id", "comment"], *records[:9], [], *records[9:]])
+    (tmp_path / "snapshot.csv").write_bytes(text.getvalue().encode("utf-8-sig"))
+    older = {"file_no": 0, "csv_text": "id\nolder"}
+    write_tables(tmp_path, {"snapshot_files": [older]})
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": 4096}):
+        actual = queries.snapshot_scan(spark, str(tmp_path))
+    plain = {"file_no": PLAIN_FILE_NO, "csv_text": text.getvalue()}
+    assert_same_rows(actual, brute.snapshot_records([older, plain]))
+
+
+@pytest.mark.parametrize(
+    "root", ['<rss xmlns="urn:feed"', '<x:rss xmlns:x="urn:x" xmlns="urn:feed"']
+)
+def test_items_are_found_in_a_default_namespace(spark, root):
+    item = "<item><atom:link>self</atom:link><link> a </link><title>T</title></item>"
+    feed = f'{root} xmlns:atom="urn:atom">{item}<atom:item/></{root[1:].split()[0]}>'
+    entries = feed_entries(frame(spark, [{"feed_xml": feed}], INPUT_TABLES["feed_polls"]))
+    assert entries.select("item_no", "article_url", "article_title").collect() == [(1, "a", "T")]
+
+
+def test_the_last_of_a_repeated_key_counts_and_numbers_keep_their_digits(spark):
+    # Made-up messages, with the id, score and reason that each must give.
+    expected = {
+        '{"score":{"a":1,"a":2},"score":3}': (None, 3, None),
+        '{"score":3,"score":"3"}': (None, None, "bad_score"),
+        '{"score":3.0}': (None, None, "bad_score"),
+        '{"id":0.1234567890123456789012}': ("0.1234567890123456789012", None, None),
+        '{"id":1e400}': ("1e400", None, None),
+        '{"id": 12345678.5 , "score": -0}': ("12345678.5", 0, None),
+        '{"id":[1.50, {"a": "2.50"}, true]}': ('[1.50,{"a":"2.50"},true]', None, None),
+        '{"id":"x\\":1.50}"}': ('x":1.50}', None, None),
+    }
+    rows = [{"broker_topic": "news.comments", "msg_value": text.encode()} for text in expected]
+    inspected = messages.inspect(frame(spark, rows, DELIVERY)).collect()
+    actual = {row.msg_value.decode(): (row.id, row.score, row.reason) for row in inspected}
+    assert actual == expected
