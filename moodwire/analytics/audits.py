@@ -11,6 +11,7 @@ from moodwire.operators.windows import KeyWindows
 from moodwire.sources.messages import decode_messages
 from moodwire.sources.tables import (
     current_comments,
+    read_master_history,
     read_master_writes,
     read_processed_comments,
     read_table,
@@ -160,4 +161,4 @@ def store_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def master_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report per day how many master writes lack an id, text, article, topic, score or label."""
-    return daily_defects(read_table(spark, data_dir, "master_log"))
+    return daily_defects(read_master_history(spark, data_dir))

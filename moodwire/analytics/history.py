@@ -1,15 +1,18 @@
 """What overwriting loses: how comments arrived, and how they changed."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodwire.functions.text import digest, is_filled
+from moodwire.operators.sizing import broadcast_if_small
 from moodwire.operators.windows import KeyWindows
-from moodwire.sources.tables import first_sightings, read_table
+from moodwire.sources.tables import first_sightings, read_master_history, read_table
 from moodwire.stores.batches import save_table
-from moodwire.workspace import job_home
+from moodwire.workspace import checkpointed, job_home
 
-_VERSIONED = ("user_comment", "topic", "score", "sentiment")
+VERSIONED = ("user_comment", "topic", "score", "sentiment")
 
 
 def collector_counts(sightings: DataFrame) -> DataFrame:
@@ -57,34 +60,56 @@ def lifetimes(sightings: DataFrame) -> DataFrame:
     )
 
 
-def versions(log: DataFrame) -> DataFrame:
+def versions(
+    log: DataFrame, first: Mapping[str, str] | None = None, last: Mapping[str, str] | None = None
+) -> DataFrame:
     """One row per run of writes that left a comment's text, topic, score and label alone.
 
     A version holds from ``from_seq`` until just before ``to_seq``, which is null for the current
-    one. Going back to earlier values starts a new version; repeated log rows count once.
+    one. Going back to earlier values starts a new version; repeated log rows count once. ``first``
+    and ``last`` name further columns to take from the log at a version's first and last write.
+
+    With a hot id, the windows run on stored digests, and texts are joined back for versions only.
     """
+    first, last = first or {}, last or {}
     windows = KeyWindows(log, ["id"], F.col("seq"))
-    compared = ("text_digest", "topic", "score", "sentiment")
-    rows = log.select("seq", "id", *_VERSIONED)
-    if not windows.has_hot_keys:
+    content = F.struct(digest("user_comment"), "topic", "score", "sentiment").alias("content")
+    ending = F.struct("seq", *last.values()).alias("ending")
+    rows = log.select("seq", "id", "user_comment", content, ending, *first.values())
+    if windows.has_hot_keys:
+        rows = checkpointed(rows.drop("user_comment").distinct())
+    else:
         # No row has many copies then, so they can be dropped after the window's own shuffle.
-        rows = windows.keep_together(rows)
+        rows = windows.keep_together(rows).distinct()
     writes = windows.add(
-        rows.distinct().withColumn("text_digest", digest("user_comment")),
-        previous=compared,
+        rows,
+        previous=["content", "ending"],
         running={"write_no": F.lit(1)},
-        totals={"all_writes": (F.sum, F.lit(1))},
+        totals={"all_writes": (F.sum, F.lit(1)), "final": (F.max, "ending")},
+    )
+    starts = writes.filter(~F.col("previous.content").eqNullSafe(F.col("content")))
+    numbered = windows.add(
+        checkpointed(starts) if windows.has_hot_keys else starts,
+        following=["seq", "write_no", "previous"],
+        running={"version_no": F.lit(1)},
     )
-    starts = writes.filter(~F.col("previous").eqNullSafe(F.struct(*compared)))
-    numbered = windows.add(starts, following=["seq", "write_no"], running={"version_no": F.lit(1)})
+    if windows.has_hot_keys:
+        numbered = checkpointed(numbered)
+        wanted = broadcast_if_small(numbered.select("seq"))
+        texts = log.select("seq", "user_comment").join(wanted, "seq", "semi")
+        numbered = numbered.join(texts.dropDuplicates(["seq"]), "seq")
     next_start = F.coalesce("following.write_no", F.col("all_writes") + 1)
+    last_write = F.coalesce("following.previous.ending", "final")
     return numbered.select(
         "id",
         "version_no",
         F.col("seq").alias("from_seq"),
         F.col("following.seq").alias("to_seq"),
         (next_start - F.col("write_no")).alias("writes"),
-        *_VERSIONED,
+        "user_comment",
+        *(f"content.{name}" for name in VERSIONED[1:]),
+        *(F.col(column).alias(name) for name, column in first.items()),
+        *(last_write[column].alias(name) for name, column in last.items()),
     )
 
 
@@ -100,5 +125,5 @@ def comment_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def comment_versions(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
     """Store the master's log as a history table with a row per period in which nothing changed."""
-    history = versions(read_table(spark, data_dir, "master_log"))
+    history = versions(read_master_history(spark, data_dir))
     return save_table(history, job_home(spark, home), "comment_versions")

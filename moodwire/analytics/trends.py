@@ -12,7 +12,12 @@ from moodwire.analytics.tallies import TALLY, all_rows, net_sentiment, rank_topi
 from moodwire.functions.labels import LABEL_COUNTS
 from moodwire.functions.time import DAY, elapsed, utc_day
 from moodwire.operators.ranking import latest_per_key
-from moodwire.sources.tables import first_sightings, read_current_comments, read_table
+from moodwire.sources.tables import (
+    first_sightings,
+    read_current_comments,
+    read_master_history,
+    read_table,
+)
 
 
 def _daily_tallies(comments: DataFrame) -> DataFrame:
@@ -146,4 +151,4 @@ def topic_momentum(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trending_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the topic ranking as it stood at the end of every day."""
-    return daily_rankings(read_table(spark, data_dir, "master_log"))
+    return daily_rankings(read_master_history(spark, data_dir))

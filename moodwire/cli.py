@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from moodwire import queries
 from moodwire.plans.loads import compact_stores, insert_processed
+from moodwire.plans.relational import insert_relational
 from moodwire.session import build_session
 from moodwire.streaming.archive import archive_comments
 from moodwire.streaming.ingest import COLLECT_SECONDS
@@ -32,6 +33,7 @@ _UPKEEP = {
     "archive": archive_comments,
     "compact": compact_stores,
     "insert": insert_processed,
+    "insert_relational": insert_relational,
     "mirror": mirror_processed,
 }
 
@@ -46,6 +48,8 @@ _OPTION_HELP = {
     "sql": "query over the views comments and comment_log",
     "servers": "Kafka bootstrap servers (default: use saved messages and no broker)",
     "url": "JDBC URL of the database (default: the setting spark.moodwire.jdbcUrl)",
+    "connections": "most connections to the database at a time",
+    "prefix": "what the names of the broker's topics start with, spelled exactly",
     "as_of": "ISO time at which the 24 hours end (default: the newest comment)",
     "topic": "the topic, spelled exactly",
     "size": "number of words to keep",

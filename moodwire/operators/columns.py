@@ -6,6 +6,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, TimestampType
 
 
 def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
@@ -23,3 +24,16 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     matches = (F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items())
     joined = left.join(right.withColumnsRenamed(renamed), reduce(operator.and_, matches), how)
     return joined.drop(*renamed.values())
+
+
+def sortable_text(rows: DataFrame, names: Sequence[str]) -> Column:
+    """One text that sorts like these non-null columns of integers, times or text."""
+
+    def part(name: str) -> Column:
+        kind = rows.schema[name].dataType
+        if isinstance(kind, StringType):
+            return F.col(name)
+        number = F.unix_micros(name) if isinstance(kind, TimestampType) else F.col(name)
+        return F.lpad(F.hex(number.cast("bigint").bitwiseXOR(-(1 << 63))), 16, "0")
+
+    return F.concat_ws("\0", *map(part, names))

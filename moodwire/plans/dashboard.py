@@ -12,7 +12,7 @@ from moodwire.sources.snapshots import snapshot_scan
 from moodwire.sources.tables import read_master_writes
 from moodwire.stores.batches import Batch
 from moodwire.stores.formats import CsvTable, TextTable
-from moodwire.workspace import checkpointed, job_home
+from moodwire.workspace import cached, checkpointed, job_home, run_together
 
 SNAPSHOT_FILE = record(
     id=TEXT,
@@ -105,32 +105,44 @@ class Dashboard:
 
     def load(self, saved_records: DataFrame) -> DataFrame:
         """The snapshot last written here or, before the first refresh, ``saved_records``."""
-        if not self.snapshot.exists():
-            return saved_records
-        return self.snapshot.read().withColumnRenamed("comment", "user_comment")
+        return self._stored() if self.snapshot.exists() else saved_records
 
-    def save(self, comments: DataFrame, batch: Batch | None = None) -> DataFrame:
-        """Replace the snapshot and return it as stored."""
-        stored = self.snapshot.replace(comments.withColumnRenamed("user_comment", "comment"), batch)
-        return stored.withColumnRenamed("comment", "user_comment")
+    def save(self, comments: DataFrame) -> None:
+        """Replace the snapshot."""
+        self.snapshot.replace(comments.withColumnRenamed("user_comment", "comment"))
+
+    def amend(self, comments: DataFrame, batch: Batch) -> None:
+        """Write only the changed comments, as a further part. Many parts are folded into one."""
+        if self.snapshot.is_due_for_compaction(batch):
+            self.save(self._stored())
+        self.snapshot.append(comments.withColumnRenamed("user_comment", "comment"), batch)
 
     def publish(self, topic_tallies: DataFrame, batch: Batch | None = None) -> None:
         """Replace the document."""
         self.document.replace(render_document(topic_tallies), batch)
 
-    def refresh(
-        self, saved_records: DataFrame, master: DataFrame, batch: Batch | None = None
-    ) -> None:
+    def refresh(self, saved_records: DataFrame, master: DataFrame) -> None:
         """Merge the master into the snapshot, save that unless the master is empty, and publish."""
-        comments = merge_into_snapshot(self.load(saved_records), master)
-        if not master.isEmpty():
-            comments = self.save(comments, batch)
-        self.publish(tally(comments, ["topic"]), batch)
+        with cached(merge_into_snapshot(self.load(saved_records), master)) as comments:
+            run_together(
+                comments.sparkSession,
+                lambda: master.isEmpty() or self.save(comments),
+                lambda: self.publish(tally(comments, ["topic"])),
+            )
 
     def entries(self) -> DataFrame:
         """The last published document, read back as rows."""
         return document_entries(self.document.read())
 
+    def _stored(self) -> DataFrame:
+        """The snapshot's comments. The paths of its parts sort in the order of writing."""
+        parts = self.snapshot.live_folders()
+        records = self.snapshot.read_folders(parts)
+        if len(parts) > 1:
+            placed = records.withColumn("part", F.col("_metadata.file_path"))
+            records = latest_per_key(placed, ["id"], ["part"]).drop("part")
+        return records.withColumnRenamed("comment", "user_comment")
+
 
 def snapshot_merge(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
     """Upsert the master's current comments into the CSV snapshot, keeping those only it has."""

@@ -1,5 +1,7 @@
 """Publishing of collected comments as JSON messages keyed by article."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +11,8 @@ from moodwire.sources.tables import as_comments, read_table
 from moodwire.stores.batches import save_table
 from moodwire.workspace import job_home
 
+MESSAGES_PER_WAVE = 1_000_000
+
 _JSON_STYLE = {
     "ignoreNullFields": "false",
     "timeZone": "UTC",
@@ -33,27 +37,44 @@ def as_messages(sightings: DataFrame) -> DataFrame:
     )
 
 
-def send_to_kafka(messages: DataFrame, servers: str, topic: str = TOPIC_PREFIX) -> None:
-    """Send messages to a Kafka topic. Needs the Kafka connector.
+def in_waves(outbox: DataFrame, per_key: int = MESSAGES_PER_WAVE) -> Iterator[DataFrame]:
+    """Cut stored messages into waves to send one after another, each with a key in one task.
 
-    A broker keeps order only among the messages of one producer, so each key has to go through one.
+    A broker keeps order only among the messages of one producer. A wave holds the next ``per_key``
+    messages of every key, so no task gets more of a hot article. Keyless messages have no order to
+    keep, and are spread over all tasks of the first wave.
     """
-    ordered = messages.repartition("key").sortWithinPartitions("key", "key_position")
-    writer = ordered.select("key", "value").write.format("kafka")
-    writer.option("kafka.bootstrap.servers", servers).option("topic", topic).save()
+    has_key = F.col("key").isNotNull()
+    longest = outbox.filter(has_key).agg(F.max("key_position")).first()[0] or 1
+    for sent in range(0, longest, per_key):
+        is_due = has_key & F.col("key_position").between(sent + 1, sent + per_key)
+        wave = outbox.filter(is_due if sent else is_due | ~has_key)
+        dealt = wave.repartition("key", F.when(~has_key, F.col("seq")))
+        yield dealt.sortWithinPartitions("key", "key_position")
+
+
+def send_to_kafka(outbox: DataFrame, servers: str, topic: str = TOPIC_PREFIX) -> None:
+    """Send stored messages to a Kafka topic, in order per key. Needs the Kafka connector."""
+    for wave in in_waves(outbox):
+        writer = wave.select("key", "value").write.format("kafka")
+        writer.option("kafka.bootstrap.servers", servers).option("topic", topic).save()
 
 
 def publish_messages(
-    spark: SparkSession, data_dir: str, home: str | None = None, servers: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    home: str | None = None,
+    servers: str | None = None,
+    prefix: str = TOPIC_PREFIX,
 ) -> DataFrame:
     """Write every collected comment to the outbox as a JSON message, in order per article.
 
-    With ``servers``, the outbox is then sent to that Kafka cluster.
+    With ``servers``, the outbox is then sent to the topic called ``prefix`` on that Kafka cluster.
     """
     messages = as_messages(read_table(spark, data_dir, "raw_comments"))
     outbox = save_table(messages, job_home(spark, home), "outbox")
     if servers:
-        send_to_kafka(outbox, servers)
+        send_to_kafka(outbox, servers, prefix)
     return outbox.select(
         "seq",
         F.col("key").cast("string").alias("msg_key"),

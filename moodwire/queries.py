@@ -50,6 +50,7 @@ from moodwire.models.themes import discussion_themes
 from moodwire.models.topics import infer_unknown_topics
 from moodwire.models.vocabulary import encode_tokens, fit_vocabulary, vocabulary_coverage
 from moodwire.plans.adhoc import adhoc_sql
+from moodwire.plans.backfill import backfill_master
 from moodwire.plans.dashboard import dashboard_from_snapshot, dashboard_refresh, snapshot_merge
 from moodwire.plans.export import harvest_export
 from moodwire.plans.loads import (
@@ -60,7 +61,7 @@ from moodwire.plans.loads import (
     repair_processed,
 )
 from moodwire.plans.publishing import publish_messages
-from moodwire.plans.relational import relational_catalog_scan
+from moodwire.plans.relational import relational_catalog_scan, relational_upsert
 from moodwire.plans.retraining import retrain_and_relabel
 from moodwire.sources.feeds import feed_scan
 from moodwire.sources.messages import decode_messages, message_rejects
@@ -78,7 +79,9 @@ from moodwire.streaming.changes import stream_comment_changes
 from moodwire.streaming.consumers import message_ingest, message_to_processed
 from moodwire.streaming.conversations import stream_conversations
 from moodwire.streaming.fetch_watch import stream_feed_page_join
+from moodwire.streaming.history import live_history
 from moodwire.streaming.ingest import collect_and_store, replay_history, stream_fanout
+from moodwire.streaming.results import stream_relational_results
 from moodwire.streaming.summary import stream_topic_summary
 from moodwire.streaming.tallies import stream_dashboard, stream_sentiment_windows
 from moodwire.streaming.trending import stream_trending_24h
@@ -92,6 +95,7 @@ __all__ = [
     "article_aliases",
     "article_clusters",
     "article_sentiment",
+    "backfill_master",
     "collect_and_store",
     "comment_history",
     "comment_versions",
@@ -117,6 +121,7 @@ __all__ = [
     "ingest_counts",
     "label_comments",
     "live_application",
+    "live_history",
     "master_compaction",
     "master_quality",
     "master_upsert",
@@ -131,6 +136,7 @@ __all__ = [
     "reactions_by_sentiment",
     "relabel_drift",
     "relational_catalog_scan",
+    "relational_upsert",
     "repair_processed",
     "replay_history",
     "reply_threads",
@@ -152,6 +158,7 @@ __all__ = [
     "stream_fanout",
     "stream_feed_page_join",
     "stream_negative_alerts",
+    "stream_relational_results",
     "stream_resume",
     "stream_sentiment_windows",
     "stream_topic_summary",

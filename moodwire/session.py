@@ -25,9 +25,9 @@ _RECOMMENDED = {
 }
 
 
-def _fill_in(spark: SparkSession, extra: Mapping[str, str]) -> list[str]:
+def _fill_in(spark: SparkSession) -> list[str]:
     """Apply the recommended settings that the session leaves unset, and return their keys."""
-    wanted = _RECOMMENDED | dict(extra)
+    wanted = dict(_RECOMMENDED)
     if settings.is_local(spark):
         wanted["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     unset = [key for key in wanted if spark.conf.get(key, None) is None]
@@ -37,9 +37,9 @@ def _fill_in(spark: SparkSession, extra: Mapping[str, str]) -> list[str]:
 
 
 @contextmanager
-def recommended_settings(spark: SparkSession, extra: Mapping[str, str]) -> Iterator[None]:
-    """Use the recommended and ``extra`` settings in a block; streams started there keep them."""
-    filled = _fill_in(spark, extra)
+def recommended_settings(spark: SparkSession) -> Iterator[None]:
+    """Use the recommended settings in a block; streams started there keep them."""
+    filled = _fill_in(spark)
     try:
         yield
     finally:
@@ -51,5 +51,5 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
     """Start or reuse a session with the recommended settings; any classic session will also do."""
     builder = SparkSession.builder.appName("moodwire").config(map=_AT_START | dict(conf or {}))
     spark = (builder.master(master) if master else builder).getOrCreate()
-    _fill_in(spark, {})
+    _fill_in(spark)
     return spark

@@ -2,13 +2,13 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, BooleanType
 
 from moodwire.functions.labels import UNKNOWN_TOPIC
 from moodwire.functions.text import clean_id, is_filled, read_integer, strip
 from moodwire.operators.documents import parse_documents
 from moodwire.operators.sizing import spread
-from moodwire.schemas import INT, LONG, TEXT, record
+from moodwire.schemas import INT, LONG, TEXT, TIME, record
 from moodwire.sources.feeds import feed_entries
 from moodwire.sources.markup import read_page, read_topic
 from moodwire.sources.tables import read_table
@@ -30,6 +30,12 @@ _RAW_COMMENT = record(
 )
 _RAW_PAGE = record(topic=TEXT, comments=ArrayType(_RAW_COMMENT))
 
+PARSED_PAGE = record(
+    record(
+        fetch_id=LONG, poll_id=LONG, url=TEXT, fetched_at=TIME, has_html=BooleanType()
+    ), _RAW_PAGE
+)
+
 
 def _topic(crumb: str) -> Column:
     return F.coalesce(strip(crumb), F.lit(UNKNOWN_TOPIC)).alias("topic")

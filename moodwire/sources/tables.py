@@ -5,6 +5,7 @@ for ``master_log`` and ``processed_comments``, so reports see what has been writ
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from moodwire import schemas
 from moodwire.functions.text import is_filled
@@ -12,6 +13,7 @@ from moodwire.operators.ranking import earliest_per_key, latest_per_key
 from moodwire.stores import files
 from moodwire.stores.batches import BatchTable, no_rows
 from moodwire.stores.warehouse import Warehouse
+from moodwire.workspace import checkpointed
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -62,6 +64,18 @@ def read_master_writes(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "master_log")
 
 
+def read_master_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``master_log`` of a data folder, or every write that a home's master has had.
+
+    A home's writes are numbered in their order, with gaps, so that ``seq`` is an integer in both.
+    """
+    home = Warehouse(spark, data_dir)
+    if not _stands_in(home.master.versions, data_dir, "master_log"):
+        return read_table(spark, data_dir, "master_log")
+    in_order = home.history().repartitionByRange("seq").sortWithinPartitions("seq")
+    return checkpointed(in_order.withColumn("seq", F.monotonically_increasing_id()))
+
+
 def read_current_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last of those writes for every id. What a home has reduced already is not shuffled."""
     home = Warehouse(spark, data_dir)

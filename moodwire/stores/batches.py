@@ -7,58 +7,57 @@ the table that it reads, and a batch that a restarted stream offers again is rec
 
 import re
 import uuid
-from collections.abc import Mapping
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from moodwire.operators.sizing import estimated_bytes
 from moodwire.schemas import conform
 from moodwire.stores import files
 
+_LOAD = "load-"
+
 
 @dataclass(frozen=True)
 class Batch:
     """Identifies a write: a stream and its batch number, or by default a one-off load."""
 
-    writer: str = field(default_factory=lambda: uuid.uuid4().hex)
+    writer: str = field(default_factory=lambda: _LOAD + uuid.uuid4().hex)
     number: int = 0
 
+    @property
+    def is_load(self) -> bool:
+        """Whether the write belongs to no stream."""
+        return self.writer.startswith(_LOAD)
+
 
 @dataclass(frozen=True)
 class Folder:
-    """The sub-folder ``index``, which stands in for its writer's folders from ``since`` on.
-
-    With ``since`` 0 it stands in for everything before it. ``turn`` goes up whenever the table
-    passes from one writer to another.
-    """
+    """The sub-folder ``index``, which adds to the earlier ones or ``replaces`` them all."""
 
     index: int
-    since: int
-    turn: int
+    replaces: bool
     batch: Batch
 
     @property
     def name(self) -> str:
-        return f"{self.index:08d}.{self.since}.{self.turn}.{self.batch.writer}.{self.batch.number}"
-
-    @property
-    def span(self) -> int:
-        """How many indices the folder covers, its own included."""
-        return self.index - self.since + 1
-
-    def stands_in_for(self, other: "Folder") -> bool:
-        in_scope = self.since == 0 or self.batch.writer == other.batch.writer
-        return in_scope and self.since <= other.index < self.index
+        kind = "all" if self.replaces else "add"
+        return f"{self.index:08d}.{kind}.{self.batch.writer}.{self.batch.number}"
 
     @classmethod
     def parse(cls, name: str) -> "Folder | None":
-        parts = re.fullmatch(r"(\d+)\.(\d+)\.(\d+)\.(.+)\.(\d+)", name)
-        if parts is None:
-            return None
-        index, since, turn, writer, number = parts.groups()
-        return cls(int(index), int(since), int(turn), Batch(writer, int(number)))
+        parts = re.fullmatch(r"(\d+)\.(\w+)\.(.+)\.(\d+)", name)
+        if parts and parts[2] not in ("add", "all"):
+            raise ValueError(f"{name} was written by version 0.1; load its table into a new home")
+        return parts and cls(int(parts[1]), parts[2] == "all", Batch(parts[3], int(parts[4])))
+
+
+# Per table, the folders that this process has written. It never removes any other.
+_written: defaultdict[str, set[Folder]] = defaultdict(set)
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -76,111 +75,114 @@ class BatchTable:
     file_format = "parquet"
     read_options: Mapping[str, object] = {}
     write_options: Mapping[str, object] = {}
+    partition_by: Sequence[str] = ()
+    batches_per_compaction = 32
+    keeps_appends = False
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType):
         self.spark = spark
         self.path = path
         self.schema = schema
-        self._made: set[Folder] = set()
-        self._known_complete: set[Folder] = set()
+        self._complete: set[Folder] = set()
 
     def exists(self) -> bool:
         """Whether any batch, even an empty one, has been written."""
-        return bool(self.live_folders())
+        return bool(self.folders())
 
     def read(self, before: Batch | None = None) -> DataFrame:
         """The table's rows, or those that it held before a batch that may be written already."""
         return self.read_folders(self.live_folders(before))
 
+    def read_batch(self, batch: Batch) -> DataFrame | None:
+        """The rows that a batch has stored, or None if it has not been written."""
+        own = [folder for folder in self.folders() if folder.batch == batch]
+        return self.read_folders(own) if own else None
+
     def follow(self) -> DataFrame:
-        """A stream of the table's files, which may repeat rows after a retry or a rewrite."""
+        """A stream of the table's files, which may repeat rows after a retry or a compaction."""
         reader = files.stream_reader(self.spark).format(self.file_format).schema(self.schema)
         return reader.options(**self.read_options, ignoreMissingFiles=True).load(f"{self.path}/*")
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> DataFrame:
         """Add rows, unless this batch is stored already. Returns the batch as stored."""
-        return self._write_once(rows, batch or Batch(), replaces_all=False)
+        return self._write_once(rows, batch or Batch(), replaces=False)
 
     def replace(self, rows: DataFrame, batch: Batch | None = None) -> DataFrame:
         """Swap in new content, unless this batch is stored already. Returns it as stored."""
-        return self._write_once(rows, batch or Batch(), replaces_all=True)
+        self.remove_outdated(batch)
+        return self._write_once(rows, batch or Batch(), replaces=True)
 
-    def rewrite(self, rows: DataFrame, since: int, last: Folder) -> None:
-        """Store the content of the folders from ``since`` to ``last`` as one; no batch is added."""
-        self._write(rows, Folder(self._next_index(), since, last.turn, last.batch))
+    def is_due_for_compaction(self, batch: Batch) -> bool:
+        """Whether to rewrite the table ahead of a new batch.
 
-    def turn_of(self, batch: Batch) -> int:
-        """The turn that this batch would be written in."""
-        by_turn = sorted(self._newest_first(), key=lambda folder: folder.turn, reverse=True)
-        last = next(filter(self._is_complete, by_turn), None)
-        return 0 if last is None else last.turn + (last.batch.writer != batch.writer)
+        It is once many appends have added half as much again. The rewrites together therefore cost
+        no more than a few times what has been appended.
+        """
+        live = self.live_folders()
+        if len(live) <= self.batches_per_compaction or live[-1].batch == batch:
+            return False
+        oldest, newer = (estimated_bytes(self.read_folders(part)) for part in (live[:1], live[1:]))
+        return 2 * newer >= oldest
+
+    def folders(self) -> list[Folder]:
+        """The complete folders, oldest first. One that was complete is not asked about again."""
+        self._complete = complete = {
+            folder
+            for folder in filter(None, map(Folder.parse, files.children(self.spark, self.path)))
+            if folder in self._complete or files.exists(self.spark, self.locate(folder, "_SUCCESS"))
+        }
+        return sorted(complete, key=lambda folder: folder.index)
 
     def live_folders(self, before: Batch | None = None) -> list[Folder]:
-        """The complete folders that nothing stands in for, oldest first."""
-        folders = self._newest_first()
-        own = [f.index for f in folders if f.batch == before and self._is_complete(f)]
-        below = min(own, default=float("inf"))
-        live, rewrites = [], []
-        for folder in folders:
-            is_outdated = any(later.stands_in_for(folder) for later in rewrites)
-            if folder.index < below and not is_outdated and self._is_complete(folder):
-                live.append(folder)
-                if folder.since < folder.index:
-                    rewrites.append(folder)
-        return live[::-1]
+        """The complete folders from the last one that replaced the content, oldest first."""
+        live: list[Folder] = []
+        for folder in self.folders():
+            if folder.batch == before:
+                break
+            if folder.replaces:
+                live.clear()
+            live.append(folder)
+        return live
 
     def read_folders(self, folders: list[Folder]) -> DataFrame:
         """The rows in the given folders."""
-        if not folders:
+        return self._read_paths([self.locate(folder) for folder in folders])
+
+    def locate(self, folder: Folder, *within: str) -> str:
+        """The path of a sub-folder, or of something in it."""
+        return "/".join([self.path, folder.name, *within])
+
+    def remove_outdated(self, before: Batch | None = None) -> None:
+        """Remove what this process wrote and had replaced before the given batch.
+
+        It is called ahead of the next replacement, which leaves readers time to finish.
+        """
+        for folder in _written[self.path] - set(self.live_folders(before)):
+            if folder.batch != before and (folder.replaces or not self.keeps_appends):
+                files.remove(self.spark, self.locate(folder))
+                _written[self.path].discard(folder)
+
+    def _read_paths(self, paths: list[str]) -> DataFrame:
+        if not paths:
             return no_rows(self.spark, self.schema)
         reader = self.spark.read.format(self.file_format).schema(self.schema)
-        return reader.options(**self.read_options).load([self.locate(f) for f in folders])
-
-    def locate(self, folder: Folder) -> str:
-        """The path of a sub-folder."""
-        return f"{self.path}/{folder.name}"
-
-    def _newest_first(self) -> list[Folder]:
-        folders = list(filter(None, map(Folder.parse, files.children(self.spark, self.path))))
-        self._known_complete = self._known_complete.intersection(folders)
-        return sorted(folders, key=lambda folder: folder.index, reverse=True)
-
-    def _next_index(self) -> int:
-        return max((folder.index for folder in self._newest_first()), default=-1) + 1
-
-    def _is_complete(self, folder: Folder) -> bool:
-        """A complete folder stays so, which spares a long-running job a request per folder."""
-        if folder in self._made or folder in self._known_complete:
-            return True
-        if is_complete := files.exists(self.spark, f"{self.locate(folder)}/_SUCCESS"):
-            self._known_complete.add(folder)
-        return is_complete
-
-    def _write_once(self, rows: DataFrame, batch: Batch, replaces_all: bool) -> DataFrame:
-        for folder in reversed(self._newest_first()):
-            if folder.batch == batch and self._is_complete(folder):
-                return self.read_folders([folder])
-        index = self._next_index()
-        folder = Folder(index, 0 if replaces_all else index, self.turn_of(batch), batch)
+        return reader.options(**self.read_options).load(paths)
+
+    def _write_once(self, rows: DataFrame, batch: Batch, replaces: bool) -> DataFrame:
+        if (stored := self.read_batch(batch)) is not None:
+            return stored
+        begun = filter(None, map(Folder.parse, files.children(self.spark, self.path)))
+        folder = Folder(max((other.index for other in begun), default=-1) + 1, replaces, batch)
         self._write(rows, folder)
         return self.read_folders([folder])
 
     def _write(self, rows: DataFrame, folder: Folder) -> None:
-        outdated = self._outdated() if folder.since < folder.index else set()
         writer = conform(rows, self.schema).write.format(self.file_format)
         writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.options(**self.write_options).save(self.locate(folder))
-        self._made = (self._made - outdated) | {folder}
-        for old in outdated:
-            files.remove(self.spark, self.locate(old))
-
-    def _outdated(self) -> set[Folder]:
-        """Folders that this object wrote and has replaced since.
-
-        They go at the next replacement, which leaves their readers time to finish. Folders from
-        other runs are never removed.
-        """
-        return self._made - set(self.live_folders())
+        writer.options(**self.write_options).partitionBy(*self.partition_by).save(
+            self.locate(folder)
+        )
+        _written[self.path].add(folder)
 
 
 def save_table(rows: DataFrame, home: str, name: str) -> DataFrame:

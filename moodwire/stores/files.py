@@ -1,5 +1,8 @@
 """Folder operations on whatever file system a path names: local, HDFS or an object store."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
@@ -44,12 +47,22 @@ def stream_reader(spark: SparkSession) -> DataStreamReader:
     return spark.readStream.options(**options)
 
 
-def move(spark: SparkSession, source: str, target: str) -> None:
-    """Give a folder that this run made its final name."""
-    system, old = _locate(spark, source)
-    _, new = _locate(spark, target)
-    if not (system.mkdirs(new.getParent()) and system.rename(old, new)):
-        raise OSError(f"could not move {source} to {target}")
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and any that lead to it."""
+    system, location = _locate(spark, path)
+    system.mkdirs(location)
+
+
+@contextmanager
+def lock(spark: SparkSession, path: str) -> Iterator[None]:
+    """Hold a file that only one job at a time can create, or raise ``FileExistsError``."""
+    system, location = _locate(spark, path)
+    if not system.createNewFile(location):
+        raise FileExistsError(f"another job holds {path}; remove it if that job has died")
+    try:
+        yield
+    finally:
+        system.delete(location, False)
 
 
 def remove(spark: SparkSession, path: str) -> None:

@@ -1,75 +1,94 @@
 """Upserts on plain Parquet: append versions, and read the latest one of each key."""
 
-import operator
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from moodwire.operators.columns import join_null_safe
+from moodwire.operators.columns import join_null_safe, sortable_text
 from moodwire.operators.ranking import latest_per_key
 from moodwire.operators.sizing import broadcast_if_small, estimated_bytes, fits_broadcast
-from moodwire.schemas import TEXT, TIME, record
+from moodwire.schemas import TEXT, record
+from moodwire.stores import files
 from moodwire.stores.batches import Batch, BatchTable, Folder, load_table, no_rows
 
-_VERSION = "_version"
-_LONGEST_NUMBER = 20
+VERSION = "_version"
 
 # How many times larger than all newer folders the oldest must be for a second scan of it to pay.
 _BULK_RATIO = 10
 
+# Up to this many keys are handed to Parquet, which then reads only the pages that may hold them.
+_PUSHED_KEYS = 256
+_ROWS_PER_PAGE = 1024
+
 
 class KeyedTable:
     """A table with one row per key; null keys count as one key.
 
-    An upsert costs as much as its batch, however large the table is. A later writer's rows replace
-    an earlier writer's. Among consecutive batches of one writer the data decide, so neither the
-    order of delivery nor the size of the batches matters.
+    Every row has a version, and the greatest is current. A stream has one rank for its whole life,
+    above the streams that wrote first, and within it the data decide. Neither the order of delivery
+    nor another job's write can therefore let an older row win. A one-off load takes its place just
+    above the row that it replaces, so it beats that row and yields to the stream's next.
     """
 
-    batches_per_merge = 32
-
     def __init__(self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str]):
         self.spark = spark
         self.schema = schema
         self.keys = list(keys)
-        self.versions = BatchTable(spark, path, record(schema, **{_VERSION: TEXT}))
+        self.versions = BatchTable(spark, path, record(schema, **{VERSION: TEXT}))
+        self.versions.write_options = {"parquet.page.row.count.limit": _ROWS_PER_PAGE}
+        self._streams = f"{path}/_streams"
 
     def ensure(self, initial: DataFrame | None = None) -> None:
         """Create the table if it is absent, empty or from rows that are unique by key."""
         if not self.versions.exists():
-            rows = no_rows(self.spark, self.schema) if initial is None else initial
-            self.upsert(rows)
+            self.upsert(no_rows(self.spark, self.schema) if initial is None else initial)
 
     def upsert(
         self, rows: DataFrame, batch: Batch | None = None, order_by: Sequence[str] = ()
     ) -> DataFrame:
         """Insert or replace whole rows, which must be unique by key. Returns them as stored.
 
-        Of a writer's rows for one key, that with the greatest ``order_by`` wins, or without it
+        Of a stream's rows for one key, that with the greatest ``order_by`` wins, or without it
         that of the latest batch. These columns hold non-null integers, times or text.
         """
         batch = batch or Batch()
-        self._merge_recent(batch)
-        position = [_sortable(rows, name) for name in order_by] or [_digits(F.lit(batch.number))]
-        version = F.concat_ws("\0", _digits(F.lit(self.versions.turn_of(batch))), *position)
-        return self.versions.append(rows.withColumn(_VERSION, version), batch).drop(_VERSION)
+        versioned = self.with_versions(rows, batch, order_by).sortWithinPartitions(*self.keys)
+        return self.versions.append(versioned, batch).drop(VERSION)
+
+    def with_versions(self, rows: DataFrame, batch: Batch, order_by: Sequence[str]) -> DataFrame:
+        """Add the version that each row has in that batch."""
+        ranks = files.children(self.spark, self._streams)
+        if batch.is_load:
+            return self._above_stored(rows, has_streams=bool(ranks))
+        rank = next((name for name in ranks if name.partition(".")[2] == batch.writer), None)
+        if rank is None:
+            rank = f"{len(ranks):06d}.{batch.writer}"
+            files.make_folder(self.spark, f"{self._streams}/{rank}")
+        position = sortable_text(rows, order_by) if order_by else F.lit(f"{batch.number:012d}")
+        return rows.withColumn(VERSION, F.concat(F.lit(rank[:14]), position, _load_mark(0)))
 
     def read(self, before: Batch | None = None) -> DataFrame:
         """The current rows, or those that were current before the given batch."""
-        return self._current(self.versions.live_folders(before)).drop(_VERSION)
+        return self._current(self.versions.live_folders(before)).drop(VERSION)
 
     def read_with_outcome(self, batch: Batch) -> DataFrame:
         """The current rows, each ``inserted``, ``updated`` or ``kept`` by the newest batch."""
-        folders = self.versions.live_folders()
-        earlier = self.versions.read(before=batch).withColumn("outcome", F.lit("kept"))
-        written = self.versions.read_folders([f for f in folders if f.batch == batch])
+        written = self.versions.read_batch(batch)
+        earlier = self._current(self.versions.live_folders(batch)).withColumn(
+            "outcome", F.lit("kept")
+        )
+        touched = broadcast_if_small(written.select(*self.keys))
+        replaced = join_null_safe(earlier.select(*self.keys), touched, self.keys, "semi")
         is_known = F.count("*").over(Window.partitionBy(*self.keys)) > 1
-        outcome = F.coalesce("outcome", F.when(is_known, "updated").otherwise("inserted"))
-        versions = earlier.unionByName(written, allowMissingColumns=True)
-        return self._latest(versions.withColumn("outcome", outcome), folders).drop(_VERSION)
+        outcomes = (
+            written.unionByName(replaced, allowMissingColumns=True)
+            .withColumn("outcome", F.when(is_known, "updated").otherwise("inserted"))
+            .dropna(subset=VERSION)
+        )
+        untouched = join_null_safe(earlier, touched, self.keys, "anti")
+        return untouched.unionByName(outcomes).drop(VERSION)
 
     def lookup(self, wanted: DataFrame, key: str, before: Batch | None = None) -> DataFrame:
         """The current rows whose ``key``, a key column of text, occurs in ``wanted``.
@@ -80,54 +99,49 @@ class KeyedTable:
         rows = self.versions.read_folders(folders)
         if folders:
             rows = with_keys_of(wanted, key, rows)
-        return self._latest(rows, folders).drop(_VERSION)
+        return self._latest(rows, folders).drop(VERSION)
 
     def write_log(self) -> DataFrame:
-        """All stored versions, without a shuffle.
+        """The versions since the last compaction, without a shuffle.
 
-        Each has a text ``seq`` of its own, and that with a key's greatest is current. Merging drops
-        replaced versions, so this is no full history.
+        Each has a text ``seq`` of its own, and that with a key's greatest is current.
         """
-        return self._as_log(self.versions.read())
+        return self.as_log(self.versions.read())
 
     def current_writes(self) -> DataFrame:
         """The current rows, with the ``seq`` that they have in the write log."""
-        return self._as_log(self._current(self.versions.live_folders()))
+        return self.as_log(self._current(self.versions.live_folders()))
 
     def follow_writes(self) -> DataFrame:
         """The write log as a stream, in which a version may come more than once."""
-        return self._as_log(self.versions.follow())
+        return self.as_log(self.versions.follow())
+
+    def as_log(self, versions: DataFrame) -> DataFrame:
+        """Turn the version of each row into a ``seq`` that no other write has."""
+        seq = F.concat_ws("\0", VERSION, *(F.col(key).cast(TEXT) for key in self.keys))
+        return versions.select(seq.alias("seq"), "*").drop(VERSION)
 
     def stored_schema(self) -> StructType:
         """The columns as the files hold them."""
-        return load_table(self.spark, self.versions.path).drop(_VERSION).schema
+        return load_table(self.spark, self.versions.path).drop(VERSION).schema
 
     def compact(self) -> None:
-        """Rewrite the table with one version per key, after which reading needs no shuffle."""
-        self._merge(self.versions.live_folders(), since=0)
-
-    def _as_log(self, versions: DataFrame) -> DataFrame:
-        seq = F.concat_ws("\0", _VERSION, *(F.col(key).cast(TEXT) for key in self.keys))
-        return versions.select(seq.alias("seq"), *self.schema.names)
+        """Rewrite the table in key order with one version per key, while nothing else writes it."""
+        if len(folders := self.versions.live_folders()) > 1:
+            in_order = self._current(folders).repartitionByRange(*self.keys)
+            self.versions.replace(in_order.sortWithinPartitions(*self.keys))
 
-    def _merge_recent(self, batch: Batch) -> None:
-        """Fold a stream's many small batches together, without rewriting the older data.
-
-        Merged folders join in as a counter carries: when enough of one size have gathered. So live
-        folders, and the rewrites of a row, grow only with the logarithm of the number of batches.
-        """
-        live = self.versions.live_folders()
-        own = [folder for folder in live if folder.batch.writer == batch.writer and folder.since]
-        due, span = 1, self.batches_per_merge
-        while (more := due + self.batches_per_merge - 1) <= len(own) and own[-more].span < span:
-            due, span = more, span * self.batches_per_merge
-        if due > 1 and own[-1].batch != batch:
-            self._merge(own[-due:], since=own[-due].since)
-
-    def _merge(self, folders: list[Folder], since: int) -> None:
-        if len(folders) > 1:
-            last = max(reversed(folders), key=lambda folder: folder.turn)
-            self.versions.rewrite(self._current(folders), since, last)
+    def _above_stored(self, rows: DataFrame, has_streams: bool) -> DataFrame:
+        folders = self.versions.live_folders()
+        mark = _load_mark(folders[-1].index + 1 if folders else 0)
+        if not has_streams:
+            return rows.withColumn(VERSION, mark)
+        keys = broadcast_if_small(rows.select(*self.keys))
+        stored = join_null_safe(self.versions.read_folders(folders), keys, self.keys, "semi")
+        greatest = stored.groupBy(*self.keys).agg(F.max(VERSION).alias(VERSION))
+        unmarked = F.left(VERSION, F.length(VERSION) - F.length(mark))
+        placed = join_null_safe(rows, greatest, self.keys, "left")
+        return placed.withColumn(VERSION, F.concat_ws("", unmarked, mark))
 
     def _current(self, folders: list[Folder]) -> DataFrame:
         """The latest version of each key, without shuffling the bulk for a few newer rows' sake."""
@@ -142,36 +156,34 @@ class KeyedTable:
         return self._latest(self.versions.read_folders(folders), folders)
 
     def _latest(self, rows: DataFrame, folders: list[Folder]) -> DataFrame:
-        return latest_per_key(rows, self.keys, [_VERSION]) if len(folders) > 1 else rows
+        return latest_per_key(rows, self.keys, [VERSION]) if len(folders) > 1 else rows
 
 
-def with_keys_of(wanted: DataFrame, key: str, stored: DataFrame) -> DataFrame:
-    """The ``stored`` rows whose ``key``, a text column, occurs in ``wanted``.
-
-    A batch of ordinary size never shuffles the stored table. Where keys are issued in rising order,
-    their range also spares reading older files.
-    """
-    keys = wanted.select(key)
-    candidates = stored.filter(_in_range_of(keys, key))
-    return join_null_safe(candidates, broadcast_if_small(keys.distinct()), [key], "semi")
+class StreamTable(KeyedTable):
+    """A keyed table that one stream writes alone, and so can compact as it goes."""
 
+    def upsert(
+        self, rows: DataFrame, batch: Batch | None = None, order_by: Sequence[str] = ()
+    ) -> DataFrame:
+        if batch and self.versions.is_due_for_compaction(batch):
+            self.compact()
+        return super().upsert(rows, batch, order_by)
 
-def _in_range_of(keys: DataFrame, key: str) -> Column:
-    """A filter for Parquet's statistics. Numbers as text sort rightly only within one length."""
-    length = F.least(F.length(key), F.lit(_LONGEST_NUMBER))
-    ranges = keys.groupBy(length, F.isnull(key)).agg(F.min(key), F.max(key)).collect()
-    column = F.col(key)
-    tests = [column.isNull() if is_null else column.between(*ends) for _, is_null, *ends in ranges]
-    return reduce(operator.or_, tests, F.lit(False))
 
+def with_keys_of(wanted: DataFrame, key: str, stored: DataFrame) -> DataFrame:
+    """The ``stored`` rows whose ``key``, a text column, occurs in ``wanted``.
 
-def _digits(number: Column) -> Column:
-    """A 64-bit integer as text that sorts like the number."""
-    return F.lpad(F.hex(number.cast("bigint").bitwiseXOR(-(1 << 63))), 16, "0")
+    A few keys become a filter, so that files sorted by key are read only where they lie. More are
+    joined, which for a batch of ordinary size still does not shuffle the stored table.
+    """
+    keys = wanted.select(key).distinct()
+    few = [row[0] for row in keys.select(F.hex(key)).take(_PUSHED_KEYS + 1)]
+    if len(few) > _PUSHED_KEYS:
+        return join_null_safe(stored, broadcast_if_small(keys), [key], "semi")
+    tests = (f"{key} IS NULL" if own is None else f"{key} = string(X'{own}')" for own in few)
+    return stored.filter(" OR ".join(tests) or "false")
 
 
-def _sortable(rows: DataFrame, name: str) -> Column:
-    kind = rows.schema[name].dataType
-    if kind == TEXT:
-        return F.col(name)
-    return _digits(F.unix_micros(name) if kind == TIME else F.col(name))
+def _load_mark(number: int) -> Column:
+    """The end of every version: 0 for a stream's row, and more for each load on top of it."""
+    return F.lit(f"\0{number:010d}")

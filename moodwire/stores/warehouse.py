@@ -9,14 +9,25 @@ from pyspark.sql import functions as F
 from moodwire import schemas
 from moodwire.functions.time import MILLISECOND, clock_time, cut_down
 from moodwire.operators.ranking import latest_per_key
+from moodwire.stores import files
 from moodwire.stores.batches import Batch, BatchTable
-from moodwire.stores.keyed import KeyedTable
+from moodwire.stores.keyed import KeyedTable, with_keys_of
 
 
 class PrimaryKeyError(ValueError):
     """A batch holds a null id, an id twice, or an id that is stored already."""
 
 
+def count_unique_ids(rows: DataFrame) -> int:
+    """The number of rows; raises ``PrimaryKeyError`` if an id is null or comes twice."""
+    is_bad = F.col("id").isNull() | (F.col("count") > 1)
+    uses = rows.groupBy("id").count()
+    size, bad = uses.agg(F.count("*"), F.max(F.when(is_bad, F.struct("id", "count")))).first()
+    if bad is not None:
+        raise PrimaryKeyError(f"id {bad.id!r} is offered {bad['count']} time(s)")
+    return size
+
+
 def stamp(comments: DataFrame, clock: datetime | None) -> DataFrame:
     """Type comments for the processed table and add ``stored_at``; other columns stay."""
     stamped = comments.withColumn("stored_at", cut_down(clock_time(clock), MILLISECOND))
@@ -50,34 +61,33 @@ class ProcessedTable(KeyedTable):
         self.refused.append(stamp(comments, clock).filter(F.col("id").isNull()), batch)
 
     def insert(self, comments: DataFrame, clock: datetime | None) -> int:
-        """Add all rows and return their number, or raise ``PrimaryKeyError`` and add none."""
+        """Add all rows and return their number, or raise ``PrimaryKeyError`` and add none.
+
+        Only one insert may run at a time, since two could otherwise both find an id free.
+        """
         rows = stamp(comments, clock)
-        offered = rows.select("id", F.lit(1).alias("offered"), F.lit(0).alias("stored"))
-        stored = self.write_log().select("id", F.lit(0).alias("offered"), F.lit(1).alias("stored"))
-        uses = (
-            offered.unionByName(stored)
-            .groupBy("id")
-            .agg(F.sum("offered").alias("offered"), F.max("stored").alias("stored"))
-            .filter(F.col("offered") > 0)
-        )
-        clash = uses.filter(F.col("id").isNull() | (F.col("offered") + F.col("stored") > 1)).first()
-        if clash is not None:
-            raise PrimaryKeyError(
-                f"id {clash.id!r} is offered {clash.offered} time(s) and stored {clash.stored}"
-            )
-        return self.upsert(rows).count()
+        size = count_unique_ids(rows)
+        with files.lock(self.spark, f"{self.versions.path}/_inserting"):
+            if clash := with_keys_of(rows, "id", self.write_log().select("id")).first():
+                raise PrimaryKeyError(f"id {clash.id!r} is stored already")
+            self.upsert(rows)
+        return size
 
 
 class Warehouse:
     """The database in the folder ``home``.
 
-    Beside the two stores it may hold ``compacted_log``, a master log reduced to one row per id.
+    Beside the two stores it may hold ``compacted_log``, a master log reduced to one row per id, and
+    ``collector_log``, to which the collector appends every write that it makes.
     """
 
     def __init__(self, spark: SparkSession, home: str):
         self.master = KeyedTable(spark, f"{home}/comments", schemas.MASTER, ["id"])
+        self.master.versions.keeps_appends = True
         self.processed = ProcessedTable(spark, f"{home}/processed_comments")
         self.compacted_log = BatchTable(spark, f"{home}/compacted_master", schemas.COMPACTED_LOG)
+        logged = schemas.record(self.master.versions.schema, fetch_id=schemas.LONG)
+        self.collector_log = BatchTable(spark, f"{home}/collector_log", logged)
 
     @property
     def tables(self) -> dict[str, KeyedTable]:
@@ -88,3 +98,15 @@ class Warehouse:
         """Create whichever table is absent; existing data is left alone."""
         for table in self.tables.values():
             table.ensure()
+
+    def history(self) -> DataFrame:
+        """Every write to the master, replaced ones included, with a text ``seq``.
+
+        These are the collector's log and the batches of all other writers, which have no
+        ``fetch_id``.
+        """
+        logged = {folder.batch.writer for folder in self.collector_log.folders()}
+        versions = self.master.versions
+        others = [f for f in versions.folders() if not f.replaces and f.batch.writer not in logged]
+        writes = self.collector_log.read().unionByName(versions.read_folders(others), True)
+        return self.master.as_log(writes)

@@ -1,36 +1,43 @@
 """One alert per article, at the moment that its conversation turns mostly negative."""
 
+import logging
 from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodwire.operators.ranking import earliest_per_key
+from moodwire.functions.text import is_filled
 from moodwire.operators.windows import KeyWindows
-from moodwire.schemas import LONG, TEXT, TIME, record
-from moodwire.sources.replay import OrderedInput
+from moodwire.schemas import INT, LONG, TEXT, TIME, record
+from moodwire.sources.tables import stream_table
 from moodwire.stores.batches import Batch, BatchTable
-from moodwire.stores.keyed import KeyedTable
-from moodwire.streaming.arrivals import first_arrivals
+from moodwire.stores.keyed import KeyedTable, StreamTable, with_keys_of
 from moodwire.streaming.job import StreamJob
-from moodwire.workspace import cached, job_home, run_together
+from moodwire.streaming.state import signed_changes, standing_rows
+from moodwire.workspace import cached, checkpointed, job_home, run_together
+
+log = logging.getLogger(__name__)
 
 ALERT = record(article_url=TEXT, seq=LONG, created_at=TIME, comments=LONG, negatives=LONG)
 
-_WRITES = OrderedInput("master_log", ["seq", "id", "article_url", "created_at", "sentiment"])
+_FIRST_WRITE = record(article_url=TEXT, seq=LONG, created_at=TIME, negatives=LONG, sign=INT)
 _STANDING = record(article_url=TEXT, seq=LONG, comments=LONG, negatives=LONG, alerts=LONG)
 _COUNTERS = ("comments", "negatives", "alerts")
 
 
+def _as_steps(writes: DataFrame) -> DataFrame:
+    return writes.drop("sign").withColumns({"comments": F.lit(1), "alerts": F.lit(0)})
+
+
 class NegativeAlerts(StreamJob):
-    """Counts each comment's first write, from master writes in ``seq`` order.
+    """Counts each comment's first write, in the order of ``seq``.
 
     An article alerts at the first write after which it has ``min_comments`` and at least
-    ``min_share`` of them are negative. The alert is never repeated or withdrawn.
+    ``min_share`` of them are negative. Later writes neither repeat nor withdraw the alert. If an
+    earlier write turns up afterwards, the article is counted anew and its alert is corrected.
     """
 
     name = "negative_alerts"
-    output_mode = "update"
 
     def __init__(
         self,
@@ -40,40 +47,65 @@ class NegativeAlerts(StreamJob):
         min_share: Fraction = Fraction(3, 5),
     ):
         super().__init__(spark, home)
-        self.standings = KeyedTable(spark, f"{home}/article_standings", _STANDING, ["article_url"])
-        self.alerts = BatchTable(spark, f"{home}/negative_alerts", ALERT)
+        self.counted = BatchTable(spark, f"{home}/first_writes", _FIRST_WRITE)
+        self.standings = StreamTable(spark, f"{home}/article_standings", _STANDING, ["article_url"])
+        self._alerts = KeyedTable(spark, f"{home}/negative_alerts", ALERT, ["article_url"])
         self._is_alarming = (F.col("comments") >= min_comments) & (
             F.col("negatives") * min_share.denominator >= F.col("comments") * min_share.numerator
         )
 
     def prepare(self, writes: DataFrame) -> DataFrame:
         negatives = F.col("sentiment").eqNullSafe("negative").cast("bigint").alias("negatives")
-        return (
-            first_arrivals(writes, ["article_url", "seq", "created_at", negatives])
-            .dropna(subset=["article_url"])
-            .withColumns({"comments": F.lit(1), "alerts": F.lit(0)})
+        named = writes.filter(is_filled("id")).select(
+            "id", "article_url", "seq", "created_at", negatives
         )
+        return signed_changes(named, min).drop("id").dropna(subset="article_url")
 
     def store(self, rows: DataFrame, batch: Batch) -> None:
-        with cached(rows) as arrived, cached(self._running_counts(arrived, batch)) as counts:
-            due = counts.filter(self._is_alarming & (F.col("alerts") == 0))
-            standings = (
-                counts.withColumn("alerts", F.greatest("alerts", self._is_alarming.cast("bigint")))
-                .groupBy("article_url")
-                .agg(*(F.max(name).alias(name) for name in ("seq", *_COUNTERS)))
-            )
+        with cached(rows) as changes, cached(self._per_article(changes, batch)) as articles:
+            due = articles.filter(F.col("alert").isNotNull() | F.col("had_alert"))
             run_together(
                 self.spark,
-                lambda: self.alerts.append(earliest_per_key(due, ["article_url"], ["seq"]), batch),
-                lambda: self.standings.upsert(standings, batch),
+                lambda: self._alerts.upsert(due.select("article_url", "alert.*"), batch),
+                lambda: self.standings.upsert(articles, batch),
+                lambda: self.counted.append(changes.sortWithinPartitions("article_url"), batch),
             )
 
-    def _running_counts(self, arrived: DataFrame, batch: Batch) -> DataFrame:
-        """The counters after each write, carried on from the article's stored standing."""
-        stored = self.standings.lookup(arrived, "article_url", before=batch)
-        steps = arrived.unionByName(stored, allowMissingColumns=True)
-        windows = KeyWindows(arrived, ["article_url"], F.col("seq"))
-        return windows.add(steps, running={name: F.col(name) for name in _COUNTERS})
+    def alerts(self) -> DataFrame:
+        """All alerts as they stand after any corrections."""
+        return self._alerts.read().dropna(subset="seq")
+
+    def _per_article(self, changes: DataFrame, batch: Batch) -> DataFrame:
+        """Each touched article's new standing, with the ``alert`` that is now due for it."""
+        steps = self._steps(changes, batch)
+        windows = KeyWindows(steps, ["article_url"], F.col("seq"))
+        counts = windows.add(steps, running={name: F.col(name) for name in _COUNTERS})
+        alert = F.when(self._is_alarming & (F.col("alerts") == 0), F.struct(*ALERT.names[1:]))
+        return counts.groupBy("article_url").agg(
+            *(F.max(name).alias(name) for name in ("seq", "comments", "negatives", "had_alert")),
+            F.max(F.greatest("alerts", self._is_alarming.cast("bigint"))).alias("alerts"),
+            F.min(alert).alias("alert"),
+        )
+
+    def _steps(self, changes: DataFrame, batch: Batch) -> DataFrame:
+        """Each article's stored standing and its new writes, or zeros and all of its writes."""
+        stored = checkpointed(self.standings.lookup(changes, "article_url", before=batch))
+        steps = stored.withColumn("had_alert", F.lit(False)).unionByName(_as_steps(changes), True)
+        earliest = changes.groupBy("article_url").agg(F.min("seq").alias("earliest"))
+        upset = stored.join(earliest, "article_url").filter(F.col("earliest") <= F.col("seq"))
+        if not (count := upset.count()):
+            return steps
+        log.warning("%d articles got a write out of order; counting them anew", count)
+        history = self.counted.read(before=batch).unionByName(changes)
+        zeros = upset.select(
+            "article_url",
+            F.lit(-(2**63)).alias("seq"),
+            (F.col("alerts") > 0).alias("had_alert"),
+            *(F.lit(0).alias(name) for name in _COUNTERS),
+        )
+        anew = _as_steps(standing_rows(with_keys_of(upset, "article_url", history)))
+        in_order = steps.join(upset.select("article_url"), "article_url", "anti")
+        return checkpointed(in_order.unionByName(zeros, True).unionByName(anew, True))
 
 
 def stream_negative_alerts(
@@ -81,5 +113,5 @@ def stream_negative_alerts(
 ) -> DataFrame:
     """Alert once per article when at least five comments are in and three fifths are negative."""
     job = NegativeAlerts(spark, job_home(spark, home))
-    job.run_in_order(data_dir, _WRITES, every=every)
-    return job.alerts.read()
+    job.run(stream_table(spark, data_dir, "master_log"), every=every)
+    return job.alerts()

@@ -1,59 +1,47 @@
 """The whole application: the collector and the dashboard, running side by side."""
 
-from contextlib import ExitStack
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from moodwire.models.saved import DEPLOYED, ModelChoice
-from moodwire.plans.dashboard import Dashboard
+from moodwire.plans.dashboard import merge_into_snapshot
 from moodwire.plans.loads import seed_master, seed_processed
+from moodwire.schemas import MASTER, TEXT, record
 from moodwire.settings import FIXED_CLOCK
 from moodwire.sources.snapshots import snapshot_scan
-from moodwire.sources.tables import stream_table
-from moodwire.stores.batches import Batch, no_rows
+from moodwire.stores.batches import Batch, BatchTable, no_rows
 from moodwire.stores.warehouse import Warehouse
-from moodwire.streaming.ingest import Collector, folder_collector
-from moodwire.streaming.job import StreamJob
-from moodwire.streaming.tallies import REFRESH_SECONDS
+from moodwire.streaming.ingest import crawl_streams, folder_collector
+from moodwire.streaming.job import run_with_follower
+from moodwire.streaming.tallies import REFRESH_SECONDS, LiveDashboard
 from moodwire.workspace import job_home, run_together
 
 
-class Refresher(StreamJob):
-    """Refreshes the dashboard from the master whenever the collector has reported a batch."""
+class Refresher(LiveDashboard):
+    """A live dashboard that starts from the CSV snapshot and keeps it up to date."""
 
     name = "refresher"
 
-    def __init__(self, spark: SparkSession, home: str, saved_records: DataFrame):
+    def __init__(self, spark: SparkSession, home: str):
         super().__init__(spark, home)
-        self.saved_records = saved_records
-        self.master = Warehouse(spark, home).master
-        self.dashboard = Dashboard(spark, home)
+        self._initial = BatchTable(
+            spark, f"{home}/initial_snapshot", record(record(seq=TEXT), MASTER)
+        )
 
-    def store(self, rows: DataFrame, batch: Batch) -> None:
-        self.dashboard.refresh(self.saved_records, self.master.write_log(), batch)
+    def load_snapshot(self, saved_records: DataFrame) -> DataFrame:
+        """The snapshot at the first start, as a stream of writes that any other replaces."""
+        if not self._initial.exists():
+            records = self.dashboard.load(saved_records)
+            comments = merge_into_snapshot(records, no_rows(self.spark, MASTER))
+            self._initial.append(
+                comments.withColumns({"seq": F.lit(""), "created_at": F.lit(None)})
+            )
+        return self._initial.follow()
 
-
-def run_application(
-    collector: Collector, refresher: Refresher, pages: DataFrame, every: float | None = None
-) -> None:
-    """Run both jobs until the pages are used up or, with ``every``, until interrupted.
-
-    If either job fails, the other is stopped and the failure is raised.
-    """
-    spark, reports = collector.spark, collector.saved_counts
-    # An empty report makes the dashboard publish at the start, before any page has arrived.
-    reports.append(no_rows(spark, reports.schema))
-    pause = 0 if every is None else REFRESH_SECONDS
-
-    with ExitStack() as running:
-        refreshing = refresher.start(reports.follow(), every=pause)
-        running.callback(refreshing.stop)
-        collecting = collector.start(pages, every=every)
-        running.callback(collecting.stop)
-        while refreshing.isActive and not collecting.awaitTermination(1):
-            pass
-        refreshing.processAllAvailable()
+    def keep(self, comments: DataFrame, batch: Batch) -> None:
+        self.dashboard.amend(comments, batch)
 
 
 def live_application(
@@ -66,13 +54,17 @@ def live_application(
 ) -> DataFrame:
     """Collect, label and store comments while the dashboard keeps republishing its document."""
     home = job_home(spark, home)
-    warehouse = Warehouse(spark, home)
-    collector, *_ = run_together(
+    warehouse, refresher = Warehouse(spark, home), Refresher(spark, home)
+    collector, snapshot, *_ = run_together(
         spark,
         lambda: folder_collector(spark, data_dir, home, model, clock),
+        lambda: refresher.load_snapshot(snapshot_scan(spark, data_dir)),
         lambda: seed_master(warehouse, data_dir),
         lambda: seed_processed(warehouse, data_dir),
     )
-    refresher = Refresher(spark, home, snapshot_scan(spark, data_dir))
-    run_application(collector, refresher, stream_table(spark, data_dir, "article_pages"), every)
+    writes = warehouse.master.follow_writes().unionByName(snapshot)
+    run_with_follower(
+        lambda: collector.start(*crawl_streams(spark, data_dir), every=every),
+        lambda: refresher.start(writes, every=0 if every is None else REFRESH_SECONDS),
+    )
     return refresher.dashboard.entries()

@@ -6,16 +6,13 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
 from moodwire.schemas import SIGHTING
-from moodwire.sources.replay import OrderedInput, Replay
-from moodwire.sources.tables import read_table, stream_table, table_path
+from moodwire.sources.tables import stream_table
 from moodwire.stores.batches import Batch, BatchTable
 from moodwire.streaming.job import StreamJob
 from moodwire.workspace import job_home
 
 log = logging.getLogger(__name__)
 
-DRILL_BATCHES = 3
-
 
 class Archiver(StreamJob):
     """Appends every sighting to the archive exactly once."""
@@ -69,21 +66,12 @@ def recovery_drill(sightings: DataFrame, home: str, stop_after: int) -> DataFram
     return second_run.archive.read()
 
 
-def _in_batches(spark: SparkSession, data_dir: str, home: str, batches: int) -> DataFrame:
-    """Stream the sightings in at least so many batches, cutting them up if files are too few."""
-    sightings = read_table(spark, data_dir, "raw_comments")
-    if files_per_batch := len(sightings.inputFiles()) // batches:
-        reader = spark.readStream.schema(SIGHTING).option("maxFilesPerTrigger", files_per_batch)
-        return reader.parquet(table_path(data_dir, "raw_comments"))
-    whole_rows = OrderedInput("raw_comments", SIGHTING.names)
-    replay = Replay(spark, data_dir, whole_rows, f"{home}/replay/{Archiver.name}")
-    list(replay.deliver(batches))
-    return replay.stream(maxFilesPerTrigger=max(1, len(replay.landed().inputFiles()) // batches))
-
-
 def stream_resume(
-    spark: SparkSession, data_dir: str, home: str | None = None, stop_after: int = 1
+    spark: SparkSession, data_dir: str, home: str | None = None, stop_after: int = 0
 ) -> DataFrame:
-    """Archive the comment stream across a stop in mid-batch, losing and repeating nothing."""
-    home = job_home(spark, home)
-    return recovery_drill(_in_batches(spark, data_dir, home, DRILL_BATCHES), home, stop_after)
+    """Archive the comment stream across a stop in mid-batch, losing and repeating nothing.
+
+    Progress is kept by file, so a file is archived whenever it lands. A batch is whole files.
+    """
+    sightings = stream_table(spark, data_dir, "raw_comments")
+    return recovery_drill(sightings, job_home(spark, home), stop_after)

@@ -1,41 +1,44 @@
 """A change feed made from endlessly repeated sightings."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodwire.functions.text import digest, is_filled
-from moodwire.operators.ranking import latest_per_key
 from moodwire.operators.windows import KeyWindows
 from moodwire.schemas import BYTES, LONG, TEXT, record
-from moodwire.sources.replay import OrderedInput
+from moodwire.sources.tables import stream_table
 from moodwire.stores.batches import Batch, BatchTable
-from moodwire.stores.keyed import KeyedTable
+from moodwire.stores.keyed import KeyedTable, with_keys_of
 from moodwire.streaming.job import StreamJob
+from moodwire.streaming.state import leading_rows
 from moodwire.workspace import cached, job_home, run_together
 
+log = logging.getLogger(__name__)
+
 CHANGE = record(
     seq=LONG, id=TEXT, change_kind=TEXT, previous_seq=LONG, score=LONG, score_delta=LONG
 )
 
-_SIGHTINGS = OrderedInput("raw_comments", ["seq", "id", "comment_text", "topic", "score"])
-_LAST_SEEN = record(id=TEXT, seq=LONG, text_digest=BYTES, topic=TEXT, score=LONG)
+_SEEN = record(id=TEXT, seq=LONG, text_digest=BYTES, topic=TEXT, score=LONG)
 
 
-def change_events(known: DataFrame, arrived: DataFrame) -> DataFrame:
-    """Compare each arrived sighting with the one before it, which may be its id's ``known`` row.
+def change_events(sightings: DataFrame) -> DataFrame:
+    """Compare with its predecessor each sighting that ``is_new``, or follows one that is.
 
     ``change_kind`` is the first that applies of ``new``, ``edited``, ``moved`` and ``rescored``. A
-    sighting that changes nothing gives no event.
+    new sighting that changes nothing gives no event. An old one gives a null kind, which withdraws
+    any event that it had.
     """
     previous = F.col("previous")
-    both = known.unionByName(arrived.withColumn("is_new", F.lit(True)), allowMissingColumns=True)
     kind = F.when(previous.isNull(), "new")
     for name, change in (("text_digest", "edited"), ("topic", "moved"), ("score", "rescored")):
         kind = kind.when(~previous[name].eqNullSafe(F.col(name)), change)
     return (
-        KeyWindows(arrived, ["id"], F.col("seq"))
-        .add(both, previous=_LAST_SEEN.names[1:])
-        .filter(F.col("is_new") & kind.isNotNull())
+        KeyWindows(sightings, ["id"], F.col("seq"))
+        .add(sightings, previous=[*_SEEN.names[1:], "is_new"])
+        .filter(F.when(F.col("is_new"), kind.isNotNull()).otherwise(previous["is_new"]))
         .select(
             "seq",
             "id",
@@ -48,33 +51,57 @@ def change_events(known: DataFrame, arrived: DataFrame) -> DataFrame:
 
 
 class ChangeFeed(StreamJob):
-    """Emits new comments, edits, topic moves and score changes from sightings in ``seq`` order."""
+    """Emits new comments, edits, topic moves and score changes.
+
+    The state store holds each id's last sighting. A sighting from before that one is fitted into
+    the id's history, which is kept without texts, and the event after it is corrected.
+    """
 
     name = "change_feed"
 
     def __init__(self, spark: SparkSession, home: str):
         super().__init__(spark, home)
-        self.last_seen = KeyedTable(spark, f"{home}/last_sightings", _LAST_SEEN, ["id"])
-        self.changes = BatchTable(spark, f"{home}/comment_changes", CHANGE)
+        self.history = BatchTable(spark, f"{home}/sighting_digests", _SEEN)
+        self._events = KeyedTable(spark, f"{home}/comment_changes", CHANGE, ["seq"])
 
     def prepare(self, sightings: DataFrame) -> DataFrame:
         digested = sightings.withColumn("text_digest", digest("comment_text"))
-        return digested.filter(is_filled("id")).select(*_LAST_SEEN.names)
+        arrived = digested.filter(is_filled("id")).select(*_SEEN.names)
+        last_seen = leading_rows(arrived).select(F.inline(F.array_compact(F.array("before"))))
+        return arrived.withColumn("is_new", F.lit(True)).unionByName(
+            last_seen.withColumn("is_new", F.lit(False))
+        )
 
     def store(self, rows: DataFrame, batch: Batch) -> None:
-        with cached(rows) as arrived:
-            events = change_events(self.last_seen.lookup(arrived, "id", before=batch), arrived)
+        with cached(rows):
+            events = change_events(self._with_history_of_late_ids(rows, batch))
             run_together(
                 self.spark,
-                lambda: self.changes.append(events, batch),
-                lambda: self.last_seen.upsert(latest_per_key(arrived, ["id"], ["seq"]), batch),
+                lambda: self._events.upsert(events, batch),
+                lambda: self.history.append(
+                    rows.filter("is_new").sortWithinPartitions("id"), batch
+                ),
             )
 
+    def events(self) -> DataFrame:
+        """All events as they stand after any corrections."""
+        return self._events.read().dropna(subset="change_kind")
+
+    def _with_history_of_late_ids(self, rows: DataFrame, batch: Batch) -> DataFrame:
+        new, known = (F.when(F.col("is_new") == is_new, F.col("seq")) for is_new in (True, False))
+        is_late = (F.min(new) < F.max(known)).alias("is_late")
+        late = rows.groupBy("id").agg(is_late).filter("is_late")
+        if not (count := late.count()):
+            return rows
+        log.warning("%d comments got a sighting out of order; correcting their events", count)
+        earlier = with_keys_of(late, "id", self.history.read(before=batch))
+        return rows.unionByName(earlier.withColumn("is_new", F.lit(False))).distinct()
+
 
 def stream_comment_changes(
     spark: SparkSession, data_dir: str, home: str | None = None, every: float | None = None
 ) -> DataFrame:
     """Reduce the stream of sightings to the moments at which a comment is new or has changed."""
     job = ChangeFeed(spark, job_home(spark, home))
-    job.run_in_order(data_dir, _SIGHTINGS, every=every)
-    return job.changes.read()
+    job.run(stream_table(spark, data_dir, "raw_comments"), every=every)
+    return job.events()

@@ -3,18 +3,21 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from moodwire.functions.text import is_filled
 from moodwire.functions.time import HOUR, elapsed, period_no
-from moodwire.schemas import LONG, TEXT, TIME, record
-from moodwire.sources.replay import OrderedInput
-from moodwire.stores.batches import Batch
-from moodwire.stores.keyed import KeyedTable
-from moodwire.streaming.arrivals import first_arrivals
+from moodwire.operators.ranking import latest_per_key
+from moodwire.operators.sizing import broadcast_if_small
+from moodwire.schemas import INT, LONG, TEXT, TIME, record
+from moodwire.sources.tables import stream_table
+from moodwire.stores.batches import Batch, BatchTable, no_rows
+from moodwire.stores.keyed import StreamTable, with_keys_of
 from moodwire.streaming.job import StreamJob
-from moodwire.workspace import cached, job_home
+from moodwire.streaming.state import signed_changes, standing_rows
+from moodwire.workspace import cached, job_home, run_together
 
 BURST = record(article_url=TEXT, burst_start=TIME, burst_end=TIME, comments=LONG)
 
-_SIGHTINGS = OrderedInput("raw_comments", ["seq", "id", "article_url", "created_at"])
+_FIRST_SIGHTING = record(seq=LONG, article_url=TEXT, created_at=TIME, sign=INT)
 
 
 def extend_bursts(stored: DataFrame, comments: DataFrame, quiet: int) -> DataFrame:
@@ -49,27 +52,46 @@ def extend_bursts(stored: DataFrame, comments: DataFrame, quiet: int) -> DataFra
 
 
 class Conversations(StreamJob):
-    """Keeps every article's bursts from sightings in ``seq`` order.
+    """Keeps every article's bursts, from sightings in any order.
 
-    Session windows need a watermark, which would drop the late comment that joins two bursts.
+    Session windows need a watermark, which would drop the late comment that joins two bursts. When
+    a comment turns out to have been seen earlier than was known, it may leave a gap in its old
+    burst, so that article's bursts are built anew from its first sightings.
     """
 
     name = "conversations"
-    output_mode = "update"
 
     def __init__(self, spark: SparkSession, home: str, quiet: int = 2 * HOUR):
         super().__init__(spark, home)
         self.quiet = quiet
-        self._table = KeyedTable(spark, f"{home}/bursts", BURST, ["article_url", "burst_start"])
+        self._firsts = BatchTable(spark, f"{home}/first_sightings", _FIRST_SIGHTING)
+        self._table = StreamTable(spark, f"{home}/bursts", BURST, ["article_url", "burst_start"])
 
     def prepare(self, sightings: DataFrame) -> DataFrame:
-        return first_arrivals(sightings, ["article_url", "created_at"]).dropna()
+        named = sightings.filter(is_filled("id")).select("id", "seq", "article_url", "created_at")
+        return signed_changes(named, min).drop("id").dropna()
 
     def store(self, rows: DataFrame, batch: Batch) -> None:
-        with cached(rows) as comments:
-            stored = self._table.lookup(comments, "article_url", before=batch)
-            merged = extend_bursts(stored.filter(F.col("comments") > 0), comments, self.quiet)
-            self._table.upsert(merged, batch)
+        with cached(rows) as changes:
+            bursts = self._changed_bursts(changes, batch)
+            run_together(
+                self.spark,
+                lambda: self._table.upsert(bursts, batch),
+                lambda: self._firsts.append(changes.sortWithinPartitions("article_url"), batch),
+            )
+
+    def _changed_bursts(self, changes: DataFrame, batch: Batch) -> DataFrame:
+        stored = self._table.lookup(changes, "article_url", batch).filter(F.col("comments") > 0)
+        extended = extend_bursts(stored, changes, self.quiet)
+        upset = changes.filter(F.col("sign") < 0).select("article_url").distinct()
+        if upset.isEmpty():
+            return extended
+        history = with_keys_of(upset, "article_url", self._firsts.read(batch).unionByName(changes))
+        rebuilt = extend_bursts(no_rows(self.spark, BURST), standing_rows(history), self.quiet)
+        articles = broadcast_if_small(upset)
+        cleared = stored.join(articles, "article_url", "semi").withColumn("comments", F.lit(0))
+        renewed = latest_per_key(rebuilt.unionByName(cleared), self._table.keys, ["comments"])
+        return extended.join(articles, "article_url", "anti").unionByName(renewed)
 
     def bursts(self) -> DataFrame:
         """All bursts as they stand, open ones included."""
@@ -81,5 +103,5 @@ def stream_conversations(
 ) -> DataFrame:
     """Group each article's newly seen comments into bursts, split by over two quiet hours."""
     job = Conversations(spark, job_home(spark, home))
-    job.run_in_order(data_dir, _SIGHTINGS, every=every)
+    job.run(stream_table(spark, data_dir, "raw_comments"), every=every)
     return job.bursts()

@@ -4,92 +4,56 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodwire.analytics.crawl import HTTP_OK
-from moodwire.functions.time import elapsed
+from moodwire.functions.time import MINUTE, elapsed
 from moodwire.operators.ranking import latest_per_key
-from moodwire.schemas import INT, LONG, TEXT, record
+from moodwire.schemas import INT, LONG, TEXT, TIME, record
 from moodwire.sources.feeds import parse_polls
-from moodwire.sources.replay import OrderedInput
+from moodwire.sources.tables import stream_table
 from moodwire.stores.batches import Batch
-from moodwire.stores.keyed import KeyedTable
+from moodwire.stores.keyed import StreamTable
 from moodwire.streaming.job import StreamJob
 from moodwire.workspace import cached, job_home
 
-# An entry's status only ever rises.
-WAITING, OVERDUE, FETCHED = range(3)
-
-_POLLS = OrderedInput(
-    "feed_polls", ["poll_id", "polled_at", "feed_xml"], order="polled_at", serial="poll_id"
-)
-_PAGES = OrderedInput(
-    "article_pages",
-    ["fetch_id", "poll_id", "url", "fetched_at", "http_status"],
-    order="fetched_at",
-    serial="fetch_id",
-)
 _OUTCOME = record(
-    poll_id=LONG, item_no=INT, article_url=TEXT, fetch_id=LONG, delay_micros=LONG, status=INT
+    poll_id=LONG, item_no=INT, article_url=TEXT, fetch_id=LONG, delay_micros=LONG, polled_at=TIME
 )
 
 
 class FetchWatch(StreamJob):
-    """Joins the stream of polls with the stream of pages; either may run ahead of the other.
+    """Joins the stream of polls with the stream of pages, whose files may come in any order.
 
-    Each stream must be in time order to within ``disorder``. Watermarks then clear the state.
-    An entry is stored as waiting at once, so it has an outcome even if the streams end before its
-    deadline has passed.
+    An entry is stored as unfetched at once, and again with each better download. There is no
+    watermark, which would drop a file that lands late, so the state keeps the links and times of
+    all polls and downloads, though none of their documents.
 
     Downloads are spread over ``lanes`` and each poll is copied to all of them, which splits a storm
-    of retries. One more copy goes to a lane without downloads; the outer join lets go of it when
-    the deadline has passed, and so marks the poll's unfetched entries as overdue.
+    of retries.
     """
 
     name = "fetch_watch"
-    spark_settings = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        home: str,
-        deadline: str = "10 minutes",
-        disorder: str = "1 minute",
-        lanes: int = 16,
-    ):
+    def __init__(self, spark: SparkSession, home: str, deadline: int = 10 * MINUTE, lanes: int = 8):
         super().__init__(spark, home)
         self.deadline = deadline
-        self.disorder = disorder
         self.lanes = lanes
-        self._table = KeyedTable(spark, f"{home}/fetch_outcomes", _OUTCOME, ["poll_id", "item_no"])
+        self._table = StreamTable(spark, f"{home}/fetch_outcomes", _OUTCOME, ["poll_id", "item_no"])
 
     def prepare(self, polls: DataFrame, pages: DataFrame) -> DataFrame:
         listings = parse_polls(polls).select(
             "poll_id", "polled_at", F.col("entries.article_url").alias("links")
         )
-        downloads = (
-            pages.filter(F.col("http_status") == HTTP_OK)
-            .select(
-                F.col("poll_id").alias("page_poll_id"),
-                F.pmod(F.hash("fetch_id"), F.lit(self.lanes)).alias("page_lane"),
-                "url",
-                "fetch_id",
-                "fetched_at",
-            )
-            .withWatermark("fetched_at", self.disorder)
+        lane = F.pmod(F.hash("fetch_id"), F.lit(self.lanes)).alias("lane")
+        downloads = pages.filter(F.col("http_status") == HTTP_OK).select(
+            "poll_id", lane, "url", "fetch_id", "fetched_at"
         )
-        is_timely = F.expr(
-            "poll_id = page_poll_id AND lane = page_lane"
-            f" AND fetched_at >= polled_at AND fetched_at <= polled_at + INTERVAL {self.deadline}"
-        )
-        decided = (
-            listings.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(self.lanes))))
-            .withWatermark("polled_at", self.disorder)
-            .join(downloads, is_timely, "left")
+        timely = (
+            listings.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(self.lanes - 1))))
+            .join(downloads, ["poll_id", "lane"])
             .withColumn("delay_micros", elapsed("polled_at", "fetched_at"))
-            .withColumn("status", F.when(F.col("fetch_id").isNull(), OVERDUE).otherwise(FETCHED))
-            .select("poll_id", "links", "url", "fetch_id", "delay_micros", "status")
+            .filter(F.col("delay_micros").between(0, self.deadline))
         )
-        waiting = listings.select("poll_id", "links", F.lit(WAITING).alias("status"))
         return (
-            decided.unionByName(waiting, allowMissingColumns=True)
+            timely.unionByName(listings, allowMissingColumns=True)
             .select("*", F.posexplode("links").alias("place", "article_url"))
             .filter(F.col("article_url") == F.coalesce("url", "article_url"))
             .withColumn("item_no", F.col("place") + 1)
@@ -99,17 +63,26 @@ class FetchWatch(StreamJob):
     def store(self, rows: DataFrame, batch: Batch) -> None:
         # The greatest version is kept, so delay and fetch id are inverted to prefer the least.
         preference = {
+            "is_fetched": F.col("fetch_id").isNotNull().cast("int"),
             "promptness": F.coalesce(F.bitwise_not("delay_micros"), F.lit(0)),
             "precedence": F.coalesce(F.bitwise_not("fetch_id"), F.lit(0)),
         }
-        order = ["status", *preference]
+        order = list(preference)
         with cached(latest_per_key(rows.withColumns(preference), self._table.keys, order)) as best:
             self._table.upsert(best, batch, order)
 
     def outcomes(self, streams_ended: bool = False) -> DataFrame:
-        """Each entry's first timely download. Waiting entries are overdue once the streams end."""
-        missed = [OVERDUE, WAITING] if streams_ended else [OVERDUE]
-        return self._table.read().withColumn("overdue", F.col("status").isin(missed)).drop("status")
+        """Each entry's first timely download.
+
+        An entry without one is overdue once the streams have ended, or once another entry's
+        download shows that they have passed its deadline.
+        """
+        entries, polled = self._table.read(), F.unix_micros("polled_at")
+        overdue = F.col("fetch_id").isNull()
+        if not streams_ended:
+            reached = entries.agg(F.max(polled + F.col("delay_micros"))).first()[0]
+            overdue &= (polled + self.deadline < F.lit(reached)).eqNullSafe(True)
+        return entries.withColumn("overdue", overdue).drop("polled_at")
 
 
 def stream_feed_page_join(
@@ -117,5 +90,6 @@ def stream_feed_page_join(
 ) -> DataFrame:
     """Match the streams of feed entries and downloads, flagging entries unfetched in 10 minutes."""
     job = FetchWatch(spark, job_home(spark, home))
-    job.run_in_order(data_dir, _POLLS, _PAGES, every=every)
+    streams = (stream_table(spark, data_dir, name) for name in ("feed_polls", "article_pages"))
+    job.run(*streams, every=every)
     return job.outcomes(streams_ended=True)

@@ -2,25 +2,32 @@
 
 import logging
 from collections.abc import Callable, Sequence
+from contextlib import ExitStack
 from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from moodwire import settings
 from moodwire.models import Labeller
 from moodwire.models.saved import DEPLOYED, ModelChoice, open_model
 from moodwire.operators.ranking import latest_per_key
-from moodwire.operators.sizing import broadcast_if_small
 from moodwire.plans.loads import seed_master, seed_processed, upsert_labelled
 from moodwire.schemas import LONG, MASTER, TEXT, record
 from moodwire.settings import FIXED_CLOCK
-from moodwire.sources.feeds import feed_entries
-from moodwire.sources.pages import HARVEST_ORDER, harvest, parse_pages
-from moodwire.sources.tables import as_comments, read_table, stream_master_writes, stream_table
+from moodwire.sources.feeds import listed_entries, parse_polls
+from moodwire.sources.pages import HARVEST_ORDER, PARSED_PAGE, harvest, parse_pages
+from moodwire.sources.tables import (
+    as_comments,
+    current_comments,
+    read_table,
+    stream_master_writes,
+    stream_table,
+)
 from moodwire.stores.batches import Batch, BatchTable
-from moodwire.stores.keyed import KeyedTable
-from moodwire.stores.warehouse import Warehouse
+from moodwire.stores.keyed import StreamTable
+from moodwire.stores.warehouse import Warehouse, stamp
 from moodwire.streaming.job import StreamJob
 from moodwire.workspace import cached, job_home, run_together
 
@@ -30,6 +37,8 @@ COLLECT_SECONDS = 20
 
 SAVED_COUNTS = record(article_url=TEXT, article_title=TEXT, comments=LONG)
 
+_ID_BYTES = 8
+
 
 class TwoStoreJob(StreamJob):
     """A job that writes labelled comments to the master and stamped ones to the processed table."""
@@ -42,15 +51,14 @@ class TwoStoreJob(StreamJob):
         self.model = model
         self.clock = clock
 
-    def write_both(self, comments: DataFrame, order_by: Sequence[str], batch: Batch) -> None:
-        """Upsert into both stores at once. If either write fails, so does the batch."""
-        master, processed = self.warehouse.master, self.warehouse.processed
-        with cached(latest_per_key(comments, ["id"], order_by)) as latest:
-            run_together(
-                self.spark,
-                lambda: upsert_labelled(master, latest, order_by, self.model, batch),
-                lambda: processed.merge(latest, order_by, self.clock, batch),
-            )
+    def write_both(self, latest: DataFrame, order_by: Sequence[str], batch: Batch) -> None:
+        """Upsert one labelled row per id into both stores. Either failure fails the batch."""
+        stamped = stamp(latest, self.clock).dropna(subset="id")
+        run_together(
+            self.spark,
+            lambda: self.warehouse.master.upsert(latest, batch, order_by),
+            lambda: self.warehouse.processed.upsert(stamped, batch, order_by),
+        )
 
 
 class FanOut(TwoStoreJob):
@@ -60,19 +68,20 @@ class FanOut(TwoStoreJob):
 
     def store(self, rows: DataFrame, batch: Batch) -> None:
         comments = as_comments(rows)
-        run_together(
-            self.spark,
-            lambda: self.write_both(comments, ["seq"], batch),
-            lambda: self.warehouse.processed.set_aside(comments, self.clock, batch),
-        )
+        with cached(self.model.label(current_comments(comments), "user_comment")) as latest:
+            run_together(
+                self.spark,
+                lambda: self.write_both(latest, ["seq"], batch),
+                lambda: self.warehouse.processed.set_aside(comments, self.clock, batch),
+            )
 
 
 class Collector(TwoStoreJob):
-    """Extracts the comments from a stream of pages and sends them to both stores.
+    """Extracts the comments from a stream of pages, logs them and sends them to both stores.
 
-    A poll must be saved before its pages; ``read_polls`` is called for every batch to find new
-    ones. The table ``saved_counts`` reports the comments per article. It is written last, and so
-    also tells followers that a batch is in the stores.
+    ``read_polls`` is called for every batch to find its pages' polls. A page whose poll has not
+    been saved yet waits, parsed, in the table ``early_pages`` until the stream of polls brings it.
+    The table ``saved_counts`` reports the comments per article, once they are in the stores.
     """
 
     name = "collector"
@@ -87,22 +96,66 @@ class Collector(TwoStoreJob):
     ):
         super().__init__(spark, home, model, clock)
         self.read_polls = read_polls
+        self.early_pages = BatchTable(spark, f"{home}/early_pages", PARSED_PAGE)
         self.saved_counts = BatchTable(spark, f"{home}/saved_counts", SAVED_COUNTS)
 
+    def prepare(self, pages: DataFrame, polls: DataFrame) -> DataFrame:
+        return pages.unionByName(polls.select("poll_id"), allowMissingColumns=True)
+
     def store(self, rows: DataFrame, batch: Batch) -> None:
-        with cached(parse_pages(rows)) as pages, cached(self._entries_for(pages)) as entries:
-            comments = as_comments(harvest(entries, pages))
-            self.write_both(comments, HARVEST_ORDER, batch)
-            counts = comments.groupBy("article_url", "article_title").count()
-            self.saved_counts.append(counts.withColumnRenamed("count", "comments"), batch)
+        is_page = F.col("fetch_id").isNotNull()
+        with ExitStack() as caches:
+            arrived, polls = run_together(
+                self.spark,
+                lambda: caches.enter_context(cached(parse_pages(rows.filter(is_page)))),
+                lambda: caches.enter_context(
+                    cached(parse_polls(_of_polls(rows, self.read_polls())))
+                ),
+            )
+            pages = self._ready_pages(arrived, polls, rows.filter(~is_page), batch)
+            comments = as_comments(harvest(listed_entries(polls), pages))
+            self._write(
+                caches.enter_context(cached(self.model.label(comments, "user_comment"))), batch
+            )
+
+    def _ready_pages(
+        self, arrived: DataFrame, known_polls: DataFrame, new_polls: DataFrame, batch: Batch
+    ) -> DataFrame:
+        """The arrived pages whose poll is known, and the early ones whose poll has just come.
+
+        Which pages wait is stored before anything else, so that a repeated batch decides alike.
+        """
+        waiting = self.early_pages.read_batch(batch)
+        if waiting is None:
+            unmatched = arrived.join(known_polls.select("poll_id"), "poll_id", "anti")
+            waiting = None if unmatched.isEmpty() else self.early_pages.append(unmatched, batch)
+        if waiting is not None:
+            arrived = arrived.join(waiting.select("fetch_id"), "fetch_id", "anti")
+        if not self.early_pages.live_folders(before=batch):
+            return arrived
+        return arrived.unionByName(_of_polls(new_polls, self.early_pages.read(before=batch)))
+
+    def _write(self, writes: DataFrame, batch: Batch) -> None:
+        logged = self.warehouse.master.with_versions(writes, batch, HARVEST_ORDER)
+
+        def write_latest() -> None:
+            with cached(latest_per_key(writes, ["id"], HARVEST_ORDER)) as latest:
+                self.write_both(latest, HARVEST_ORDER, batch)
+
+        run_together(
+            self.spark, write_latest, lambda: self.warehouse.collector_log.append(logged, batch)
+        )
+        counts = writes.groupBy("article_url", "article_title").agg(F.count("*").alias("comments"))
+        self.saved_counts.append(counts, batch)
         log.info("comments saved per article are in %s", self.saved_counts.path)
 
-    def _entries_for(self, pages: DataFrame) -> DataFrame:
-        """Parse only the polls that led to these pages; the range of their ids prunes the scan."""
-        first, last = pages.agg(F.min("poll_id"), F.max("poll_id")).first()
-        polls = self.read_polls().filter(F.col("poll_id").between(first, last))
-        wanted = broadcast_if_small(pages.select("poll_id").distinct())
-        return feed_entries(polls.join(wanted, "poll_id", "semi"))
+
+def _of_polls(wanted: DataFrame, stored: DataFrame) -> DataFrame:
+    """The stored rows with a ``poll_id`` of ``wanted``; the range of those ids prunes the scan."""
+    first, last, size = wanted.agg(F.min("poll_id"), F.max("poll_id"), F.count("*")).first()
+    fits = size * _ID_BYTES <= settings.broadcast_bytes(wanted.sparkSession)
+    ids = wanted.select("poll_id").distinct().hint("broadcast" if fits else "merge")
+    return stored.filter(F.col("poll_id").between(first, last)).join(ids, "poll_id", "semi")
 
 
 class Relabeller(StreamJob):
@@ -114,7 +167,7 @@ class Relabeller(StreamJob):
         super().__init__(spark, home)
         self.model = model
         schema = record(MASTER, previous_sentiment=TEXT)
-        self.master = KeyedTable(spark, f"{home}/replayed_comments", schema, ["id"])
+        self.master = StreamTable(spark, f"{home}/replayed_comments", schema, ["id"])
 
     def store(self, rows: DataFrame, batch: Batch) -> None:
         writes = rows.withColumnRenamed("sentiment", "previous_sentiment")
@@ -129,6 +182,11 @@ def folder_collector(
     return Collector(spark, home, read_polls, open_model(spark, data_dir, model), clock)
 
 
+def crawl_streams(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    """The streams of pages and of polls that a collector runs on."""
+    return [stream_table(spark, data_dir, name) for name in ("article_pages", "feed_polls")]
+
+
 def side_by_side(warehouse: Warehouse) -> DataFrame:
     """Every id in either store, with where it is and what each store says about it."""
     master = warehouse.master.read().select(
@@ -162,7 +220,7 @@ def collect_and_store(
 ) -> DataFrame:
     """Extract and label the comments of arriving pages into both stores; returns the master."""
     collector = folder_collector(spark, data_dir, job_home(spark, home), model, clock)
-    collector.run(stream_table(spark, data_dir, "article_pages"), every=every)
+    collector.run(*crawl_streams(spark, data_dir), every=every)
     return collector.warehouse.master.read()
 
 

@@ -2,14 +2,14 @@
 
 import logging
 from abc import ABC, abstractmethod
-from collections.abc import Mapping, Sequence
-from time import monotonic, sleep
+from collections.abc import Callable
+from contextlib import ExitStack
+from time import monotonic
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from moodwire.session import recommended_settings
-from moodwire.sources.replay import OrderedInput, Replay
 from moodwire.stores.batches import Batch
 
 log = logging.getLogger(__name__)
@@ -25,7 +25,6 @@ class StreamJob(ABC):
 
     name: str
     output_mode = "append"
-    spark_settings: Mapping[str, str] = {}
 
     def __init__(self, spark: SparkSession, home: str):
         self.spark = spark
@@ -50,7 +49,7 @@ class StreamJob(ABC):
             .trigger(**trigger)
             .foreachBatch(self._on_batch)
         )
-        with recommended_settings(self.spark, self.spark_settings):
+        with recommended_settings(self.spark):
             return writer.start()
 
     def run(self, *streams: DataFrame, every: float | None = None) -> None:
@@ -61,32 +60,26 @@ class StreamJob(ABC):
         finally:
             query.stop()
 
-    def run_in_order(
-        self, data_dir: str, *inputs: OrderedInput, every: float | None = None
-    ) -> None:
-        """Stream input tables in their order, and then ``every`` so many seconds their new rows.
-
-        The stream restarts at each delivery, so it never sees one that has only partly landed.
-        """
-        replays = self._replays(data_dir, inputs)
-        if any(replay.is_resumed for replay in replays):
-            self.run(*(replay.stream() for replay in replays))
-        while True:
-            deliveries = max(replay.deliveries_needed() for replay in replays)
-            for _ in zip(*(replay.deliver(deliveries) for replay in replays)):
-                self.run(*(replay.stream() for replay in replays))
-            if every is None:
-                return
-            sleep(every)
-            replays = self._replays(data_dir, inputs)
-
-    def _replays(self, data_dir: str, inputs: Sequence[OrderedInput]) -> list[Replay]:
-        folder = f"{self.home}/replay/{self.name}"
-        return [Replay(self.spark, data_dir, one, f"{folder}/{one.table}") for one in inputs]
-
     def _on_batch(self, rows: DataFrame, number: int) -> None:
         # Batch numbers restart with a new progress folder; so does this id.
         query_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         start = monotonic()
         self.store(rows, Batch(query_id or self.name, number))
         log.info("%s stored batch %d in %.1f seconds", self.name, number, monotonic() - start)
+
+
+def run_with_follower(
+    start_writer: Callable[[], StreamingQuery], start_follower: Callable[[], StreamingQuery]
+) -> None:
+    """Run a stream and one that follows what it writes, until the first ends and both are level.
+
+    If either fails, the other is stopped and the failure is raised.
+    """
+    with ExitStack() as running:
+        following = start_follower()
+        running.callback(following.stop)
+        writing = start_writer()
+        running.callback(writing.stop)
+        while following.isActive and not writing.awaitTermination(1):
+            pass
+        following.processAllAvailable()

@@ -1,5 +1,7 @@
 """The live topic ranking over 24-hour windows that start at every hour."""
 
+import operator
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,64 +10,69 @@ from moodwire.functions.time import DAY, HOUR, period_no
 from moodwire.operators.ranking import top_per_group
 from moodwire.schemas import INT, LONG, TEXT, TIME, record
 from moodwire.sources.tables import stream_table
-from moodwire.stores.batches import Batch, BatchTable
-from moodwire.stores.totals import TotalsTable
+from moodwire.stores.batches import Batch
+from moodwire.stores.totals import DailyTable, DailyTotals
 from moodwire.streaming.job import StreamJob
-from moodwire.workspace import cached, job_home
+from moodwire.streaming.state import fold_per_key, id_stem
+from moodwire.workspace import job_home
 
 RANKING = record(window_start=TIME, topic=TEXT, window_end=TIME, topic_rank=INT, comments=LONG)
 
 _WINDOWS_PER_DAY = 24
+_ALL_WINDOWS = (1 << _WINDOWS_PER_DAY) - 1
 
 
 class SlidingRanking(StreamJob):
     """Counts distinct comments per window and topic exactly, however late a sighting is.
 
-    A sighting falls into 24 windows, which start on two days. One state row per comment and day
-    notes the batch in which the comment entered each of that day's windows. A sighting thus touches
-    two state rows and not 24, and a window's count rises only when a comment first enters it.
+    A sighting falls into 24 windows, which start on two days. Per comment, topic and day, the state
+    has a bit for each window that the comment is in, and a count rises only when a bit is first
+    set. Only the days of a batch's sightings are counted and ranked again.
     """
 
     name = "sliding_ranking"
-    output_mode = "update"
 
     def __init__(self, spark: SparkSession, home: str, topics: int = 7):
         super().__init__(spark, home)
         self.topics = topics
         keys = record(window_start=TIME, topic=TEXT)
-        self.counts = TotalsTable(spark, f"{home}/window_counts", keys, record(comments=LONG))
-        self.ranking = BatchTable(spark, f"{home}/window_ranking", RANKING)
+        self.counts = DailyTotals(spark, f"{home}/window_counts", keys, record(comments=LONG))
+        self.ranking = DailyTable(spark, f"{home}/window_ranking", RANKING, "window_start")
 
     def prepare(self, sightings: DataFrame) -> DataFrame:
-        midnight = period_no("created_at", DAY) * _WINDOWS_PER_DAY
-        # Within a stream, the current timestamp is that of the batch, also when it is repeated.
-        batch_time = F.current_timestamp()
-        entered = [
-            F.min(F.when(F.col("hours_in").between(start, start + 23), F.col("batch_time")))
-            for start in range(_WINDOWS_PER_DAY)
-        ]
-        return (
+        day = period_no("created_at", DAY)
+        hour = (period_no("created_at", HOUR) - day * _WINDOWS_PER_DAY).cast("int")
+        begun_today = F.call_function("shiftleft", F.lit(2), hour) - 1
+        entered = F.array(
+            F.struct(day.alias("day"), begun_today.alias("value")),
+            F.struct((day - 1).alias("day"), (_ALL_WINDOWS - begun_today).alias("value")),
+        )
+        masks = (
             sightings.dropna(subset=["topic", "created_at"])
             .filter(is_filled("id"))
-            .withColumn("batch_time", batch_time)
-            .withColumn("first_hour", F.explode(F.array(midnight - _WINDOWS_PER_DAY, midnight)))
-            .withColumn("hours_in", period_no("created_at", HOUR) - F.col("first_hour"))
-            .groupBy("topic", "id", "first_hour")
-            .agg(F.array(*entered).alias("entered"))
-            .select("topic", "first_hour", F.posexplode("entered").alias("start", "entered_at"))
-            .filter(F.col("entered_at") == batch_time)
-            .select((F.col("first_hour") + F.col("start")).alias("start_hour"), "topic")
+            .select("id", "topic", F.inline(entered))
+            .withColumn("cell", F.concat_ws(" ", "day", id_stem()))
+            .withColumn("key", F.to_json(F.struct("day", "topic", "id")))
+        )
+        gained = F.col("arrived").bitwiseAND(F.bitwise_not(F.coalesce("before", F.lit(0))))
+        start = F.explode(F.sequence(F.lit(0), F.lit(_WINDOWS_PER_DAY - 1)))
+        window_start = F.timestamp_micros(
+            (F.col("key.day") * _WINDOWS_PER_DAY + F.col("hour")) * HOUR
+        )
+        return (
+            fold_per_key(masks, operator.or_)
+            .withColumn("key", F.from_json("key", record(day=LONG, topic=TEXT)))
+            .withColumn("hour", start)
+            .filter(F.getbit(gained, "hour") == 1)
+            .select(window_start.alias("window_start"), "key.topic")
         )
 
     def store(self, rows: DataFrame, batch: Batch) -> None:
-        window_start = F.timestamp_micros(F.col("start_hour") * HOUR).alias("window_start")
-        gains = rows.groupBy(window_start, "topic").agg(F.count("*").alias("comments"))
-        with cached(gains):
-            counts = self.counts.add(gains, batch)
-        order = [F.desc("comments"), "topic"]
+        gains = rows.groupBy("window_start", "topic").agg(F.count("*").alias("comments"))
+        counts, order = self.counts.add(gains, batch), [F.desc("comments"), "topic"]
         leaders = top_per_group(counts, ["window_start"], order, self.topics, "topic_rank")
         window_end = F.timestamp_micros(F.unix_micros("window_start") + DAY)
-        self.ranking.replace(leaders.withColumn("window_end", window_end), batch)
+        self.ranking.replace_days(leaders.withColumn("window_end", window_end), batch)
 
 
 def stream_trending_24h(

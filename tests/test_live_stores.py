@@ -1,5 +1,7 @@
 """Reports, replays and the database mirror, run on the stores that other jobs are writing."""
 
+from operator import itemgetter
+
 import pytest
 
 from moodwire import queries, schemas
@@ -9,6 +11,7 @@ from moodwire.stores.batches import Batch
 from moodwire.stores.relational import configured_database
 from moodwire.stores.warehouse import Warehouse
 from moodwire.streaming.mirror import mirror_processed
+from tests.support import brute_force as brute
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.folders import frame, write_tables
 
@@ -77,3 +80,26 @@ def test_the_mirror_follows_the_table_and_is_not_set_back_by_a_late_version(spar
         assert_same_rows(database.read(), processed.read())
     topics = dict(database.read().select("id", "topic").collect())
     assert topics == {"7": "newer", "": None, "007": None}
+
+
+def test_history_reports_see_every_write_of_a_home_even_after_compaction(
+    spark, odd, home, tmp_path
+):
+    queries.collect_and_store(spark, odd.path, home)
+    master, label = Warehouse(spark, home).master, brute.labeller(odd)
+    harvested = sorted(brute.harvest(odd), key=itemgetter("fetch_id", "item_no", "comment_no"))
+    texts = [row["comment_text"] for row in harvested]
+    writes = [
+        row | {"user_comment": text, "sentiment": label(text)}
+        for row, text in zip(harvested, texts)
+    ]
+    for topic in ("corrected by hand", "corrected again"):
+        writes.append(writes[0] | {"topic": topic})
+        master.upsert(frame(spark, writes[-1:], schemas.MASTER))
+        master.compact()
+    logged = write_tables(
+        tmp_path, {"master_log": [row | {"seq": no} for no, row in enumerate(writes)]}
+    )
+    for name in ("trending_history", "master_quality", "comment_versions"):
+        actual = getattr(queries, name)(spark, home).drop("from_seq", "to_seq")
+        assert_same_rows(actual, logged.sql(spec_sql(name)).select(actual.columns))

@@ -1,6 +1,7 @@
 """The physical plans have the shape that large and skewed inputs need."""
 
 import re
+from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,13 +9,13 @@ from pyspark.sql import functions as F
 from moodwire import queries
 from moodwire.analytics.history import versions
 from moodwire.operators.lexicon import Lexicon
-from moodwire.plans.publishing import as_messages
+from moodwire.plans.publishing import as_messages, in_waves
 from moodwire.schemas import LONG, TEXT, record
 from moodwire.settings import BROADCAST_BYTES
 from moodwire.sources.pages import harvest, parse_pages
 from moodwire.sources.tables import read_table
 from moodwire.specs import spec_sql
-from moodwire.stores.batches import Batch
+from moodwire.stores.batches import Batch, save_table
 from moodwire.stores.keyed import KeyedTable
 from tests.support.compare import assert_same_rows
 from tests.support.folders import session_settings
@@ -72,12 +73,40 @@ def test_versions_take_one_shuffle_where_no_id_is_hot(spark, given):
     assert plan.count("Exchange") == 1
 
 
-def test_a_lookup_prunes_by_key_range_and_does_not_shuffle_the_table(spark, home):
+def test_versions_read_the_text_once_more_where_an_id_is_hot(spark, odd, as_if_huge):
+    plan = final_plan(versions(read_table(spark, odd.path, "master_log")))
+    assert plan.count("FileScan") == 1 and "Window" not in plan
+
+
+def test_a_lookup_of_scattered_keys_reads_only_their_pages(spark, home):
     table = KeyedTable(spark, home, record(id=TEXT), ["id"])
-    table.ensure(spark.range(5000).selectExpr("string(id) AS id"))
-    plan = final_plan(table.lookup(spark.range(4990, 5010).selectExpr("string(id) AS id"), "id"))
-    assert "GreaterThanOrEqual(id,4990)" in plan
-    assert re.search(r"BroadcastHashJoin .* LeftSemi", plan)
+    table.ensure()
+    table.upsert(spark.range(300_000).selectExpr("string(id) AS id"))
+    table.compact()
+    found = table.lookup(spark.range(0, 300_000, 30_001).selectExpr("string(id) AS id"), "id")
+    assert len(found.collect()) == 10
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() < 15_000
+    many = table.lookup(spark.range(1000).selectExpr("string(id) AS id"), "id")
+    assert re.search(r"BroadcastHashJoin .* LeftSemi", final_plan(many))
+
+
+def test_an_upsert_reports_outcomes_without_shuffling_untouched_rows(spark, given):
+    above_the_master = final_plan(queries.master_upsert(spark, given.path)).partition("FileScan")[0]
+    assert "LeftAnti" in above_the_master and "Exchange" not in above_the_master
+
+
+def test_a_hot_article_is_sent_in_order_in_waves_of_bounded_size(spark, odd, home):
+    outbox = save_table(as_messages(read_table(spark, odd.path, "raw_comments")), home, "outbox")
+    sent = defaultdict(list)
+    for wave in in_waves(outbox, per_key=100):
+        placed = wave.select("key", "seq", F.spark_partition_id().alias("task")).collect()
+        shares = Counter((row.key, row.task) for row in placed if row.key is not None)
+        assert max(shares.values()) <= 100 and len(shares) == len({key for key, _ in shares})
+        for row in placed:
+            sent[row.key].append(row.seq)
+    assert sum(map(len, sent.values())) == outbox.count() and max(map(len, sent.values())) > 100
+    assert all(seqs == sorted(seqs) for key, seqs in sent.items() if key is not None)
 
 
 def test_a_few_upserts_do_not_make_readers_shuffle_the_whole_table(spark, home):

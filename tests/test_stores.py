@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 from moodwire import schemas
 from moodwire.schemas import LONG, TEXT, SchemaError, record
 from moodwire.settings import FIXED_CLOCK
-from moodwire.stores.batches import Batch, BatchTable
+from moodwire.stores import files
+from moodwire.stores.batches import Batch, BatchTable, Folder
 from moodwire.stores.formats import CsvTable
-from moodwire.stores.keyed import KeyedTable
-from moodwire.stores.relational import configured_database
-from moodwire.stores.warehouse import PrimaryKeyError, Warehouse
+from moodwire.stores.keyed import KeyedTable, StreamTable
+from moodwire.stores.relational import PROCESSED, configured_database
+from moodwire.stores.warehouse import PrimaryKeyError, Warehouse, stamp
 from moodwire.workspace import run_together
-from tests.support.compare import assert_same_rows
+from tests.support.compare import assert_same_rows, rows_of
 from tests.support.folders import frame
 
 NUMBERS = record(id=LONG)
@@ -50,7 +51,7 @@ def test_a_half_written_batch_is_invisible_and_can_be_retried(spark, home):
 
 
 def test_a_table_removes_only_its_own_outdated_folders(spark, home):
-    BatchTable(spark, home, NUMBERS).replace(spark.range(1))
+    spark.range(1).write.parquet(f"{home}/{Folder(0, True, Batch('earlier-run')).name}")
     Path(home, "notes.txt").touch()
     earlier = set(Path(home).iterdir())
     table = BatchTable(spark, home, NUMBERS)
@@ -75,22 +76,24 @@ def test_csv_returns_any_text_unchanged(spark, home):
     assert_same_rows(CsvTable(spark, home, schema).replace(frame(spark, rows, schema)), rows)
 
 
-def test_data_decide_within_a_writer_and_the_later_writer_wins(spark, home):
+def test_data_decide_within_a_stream_and_a_load_beats_what_it_finds(spark, home):
     table = KeyedTable(spark, home, PAIRS, ["id"])
     table.upsert(pairs(spark, ("a", 5), ("b", 5), (None, -9)), Batch("stream", 0), ["seq"])
     table.upsert(pairs(spark, ("a", -1), (None, -2), ("", 0)), Batch("stream", 1), ["seq"])
     assert dict(table.read().collect()) == {"a": 5, "b": 5, None: -2, "": 0}
+    table.upsert(pairs(spark, ("a", 4), ("b", 4), ("c", 4)), order_by=["seq"])
+    table.compact()
     table.upsert(pairs(spark, ("a", 3), ("b", 3)), order_by=["seq"])
-    table.upsert(pairs(spark, ("b", 1)), Batch("stream", 2), ["seq"])
-    assert dict(table.read().collect()) == {"a": 3, "b": 1, None: -2, "": 0}
-    wanted = pairs(spark, (None, 0), ("b", 0), ("absent", 0))
+    table.upsert(pairs(spark, ("a", 6), ("b", 1), ("c", 1), ("", -1)), Batch("stream", 2), ["seq"])
+    assert dict(table.read().collect()) == {"a": 6, "b": 3, "c": 1, None: -2, "": 0}
+    wanted = pairs(spark, (None, 0), ("a", 0), ("absent", 0), ("it's \\", 0))
     found = table.lookup(wanted, "id", before=Batch("stream", 2))
-    assert dict(found.collect()) == {None: -2, "b": 3}
+    assert dict(found.collect()) == {None: -2, "a": 3}
 
 
-def test_merging_and_compaction_change_no_row(spark, home):
-    table = KeyedTable(spark, home, PAIRS, ["id"])
-    table.batches_per_merge = 3
+def test_compaction_changes_no_row(spark, home):
+    table = StreamTable(spark, home, PAIRS, ["id"])
+    table.versions.batches_per_compaction = 3
     random, expected = Random(0), {}
     for number in range(12):
         batch, before = Batch("stream", number), dict(expected)
@@ -109,7 +112,6 @@ def test_merging_and_compaction_change_no_row(spark, home):
 def test_streams_that_upsert_at_the_same_time_lose_no_row(spark, home):
     def write(writer):
         table = KeyedTable(spark, home, PAIRS, ["id"])
-        table.batches_per_merge = 2
         for number in range(8):
             table.upsert(pairs(spark, (f"{writer}{number}", 0)), Batch(writer, number))
 
@@ -168,3 +170,25 @@ def test_relational_upsert_takes_one_copy_of_rows_staged_twice(spark):
     assert_same_rows(database.read(), frame(spark, first[1:] + second, schemas.PROCESSED))
     by_name = spark.sql(f"SELECT id FROM {database.catalog}.processed_comments WHERE topic = ''")
     assert ids(by_name) == [""]
+
+
+def test_only_one_insert_runs_at_a_time(spark, processed):
+    with files.lock(spark, f"{processed.versions.path}/_inserting"), pytest.raises(FileExistsError):
+        processed.insert(comments(spark, "new"), FIXED_CLOCK)
+    assert processed.insert(comments(spark, "new"), FIXED_CLOCK) == 1
+
+
+def test_a_refused_or_failed_change_leaves_nothing_in_the_database(spark):
+    database = configured_database(spark)
+    assert database.insert(stamp(comments(spark, "7", "", "a"), FIXED_CLOCK)) == 3
+    before = rows_of(database.read())
+    for keys in [("new", None), ("new", "b", "b"), ("new", "7")]:
+        with pytest.raises(PrimaryKeyError):
+            database.insert(stamp(comments(spark, *keys), FIXED_CLOCK))
+    with pytest.raises(PrimaryKeyError), database.transaction() as changes:
+        changes.upsert(PROCESSED, stamp(comments(spark, "7", "new"), None))
+        changes.insert(PROCESSED, stamp(comments(spark, "a"), None))
+    assert_same_rows(database.read(), before)
+    tables = spark.sql(f"SHOW TABLES IN {database.catalog}.APP").collect()
+    assert [table.tableName for table in tables] == [PROCESSED.name]
+    assert database.insert(stamp(comments(spark, "007", "A", "a "), FIXED_CLOCK)) == 3

@@ -1,22 +1,29 @@
 """Streams end where the batch answer is, whatever the batches and wherever they are killed."""
 
+import json
 import time
 from collections import Counter
 from datetime import timedelta
+from itertools import groupby
+from operator import itemgetter
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from moodwire import queries
+from moodwire.plans.loads import seed_processed
 from moodwire.settings import FIXED_CLOCK
 from moodwire.sources.messages import quarantine_table
 from moodwire.sources.tables import stream_table
 from moodwire.specs import spec_sql
 from moodwire.stores.batches import BatchTable, load_table
+from moodwire.stores.relational import configured_database
 from moodwire.stores.warehouse import Warehouse
+from moodwire.streaming import results
 from moodwire.streaming.fetch_watch import FetchWatch
-from moodwire.streaming.tallies import LiveDashboard
+from moodwire.streaming.tallies import HourlySentiment, LiveDashboard
+from moodwire.streaming.trending import SlidingRanking
 from tests.support import brute_force as brute
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.folders import write_tables
@@ -43,13 +50,55 @@ def live_dashboard(data):
     return brute.dashboard_entries((brute.merged_snapshot(data) | collected).values())
 
 
+def collected_versions(data):
+    label, periods = brute.labeller(data), []
+    in_order = sorted(
+        brute.harvest(data), key=itemgetter("id", "fetch_id", "item_no", "comment_no")
+    )
+    for key, writes in groupby(in_order, itemgetter("id")):
+        runs = groupby(writes, itemgetter("comment_text", "topic", "score"))
+        for number, ((text, topic, score), (*run,)) in enumerate(runs, start=1):
+            periods.append(
+                {"id": key, "version_no": number, "writes": len(run)}
+                | {"from_fetch_id": run[0]["fetch_id"], "last_seen": run[-1]["created_at"]}
+                | {"user_comment": text, "topic": topic, "score": score, "sentiment": label(text)}
+            )
+    return periods
+
+
+def labelled_messages(data):
+    latest = brute.last_messages(data, "news.")
+    return brute.labelled(data, [row for key, row in latest.items() if key is not None])
+
+
+def topic_results(data):
+    comments, summaries = labelled_messages(data), []
+    for topic in {row["topic"] for row in comments}:
+        own = [row for row in comments if row["topic"] == topic]
+        scores = [row["score"] for row in own if row["score"] is not None]
+        times = [row["created_at"] for row in own if row["created_at"]]
+        labels = Counter(row["sentiment"] for row in own)
+        summaries.append(
+            {"topic": topic, "comment_count": len(own)}
+            | {"avg_score": sum(scores) / len(scores) if scores else None}
+            | {
+                "earliest_comment": min(times, default=None),
+                "latest_comment": max(times, default=None),
+            }
+            | {f"{label}_count": labels[label] for label in brute.LABELS}
+        )
+    return summaries
+
+
 # The streams that have no SQL statement.
 BRUTE_FORCE = {
     "collect_and_store": brute.collected_master,
     "live_application": live_dashboard,
+    "live_history": collected_versions,
     "message_ingest": lambda data: brute.labelled(data, brute.last_messages(data).values()),
     "message_to_processed": processed_after_messages,
     "stream_feed_page_join": brute.fetch_outcomes,
+    "stream_relational_results": topic_results,
 }
 
 
@@ -130,10 +179,11 @@ def test_a_killed_job_resumes_unharmed(spark, odd, home, as_if_huge, kill_after_
 def test_a_failed_write_to_one_store_fails_the_batch_and_is_made_up(
     spark, given, home, monkeypatch
 ):
+    warehouse = Warehouse(spark, home)
+    seed_processed(warehouse, given.path)
     with monkeypatch.context() as patched, pytest.raises(StreamingQueryException):
-        patched.setattr("moodwire.stores.warehouse.ProcessedTable.merge", lambda *_: 1 / 0)
+        patched.setattr("moodwire.stores.warehouse.ProcessedTable.upsert", lambda *_: 1 / 0)
         queries.stream_fanout(spark, given.path, home)
-    warehouse = Warehouse(spark, home)
     assert_same_rows(warehouse.processed.read(), given.rows("processed_comments"))
     assert_same_rows(
         queries.stream_fanout(spark, given.path, home), given.sql(spec_sql("stream_fanout"))
@@ -144,12 +194,13 @@ def test_a_failed_write_to_one_store_fails_the_batch_and_is_made_up(
 
 @pytest.mark.parametrize("stop_after", [0, 2])
 def test_the_archive_is_whole_wherever_it_stops_and_gains_nothing_later(
-    spark, given, home, stop_after
+    spark, odd, home, as_if_huge, stop_after
 ):
     for _ in range(2):
-        archive = queries.stream_resume(spark, given.path, home, stop_after=stop_after)
-        assert_same_rows(archive, given.rows("raw_comments"))
+        archive = queries.stream_resume(spark, odd.path, home, stop_after=stop_after)
+        assert_same_rows(archive, odd.rows("raw_comments"))
     assert len(list(Path(home, "archive").iterdir())) == 3
+    assert {folder.name for folder in Path(home).iterdir()} == {"archive", "progress"}
 
 
 @pytest.mark.slow
@@ -159,43 +210,113 @@ def test_the_archive_is_whole_wherever_it_stops_and_gains_nothing_later(
         ("stream_comment_changes", "raw_comments"),
         ("stream_conversations", "raw_comments"),
         ("stream_negative_alerts", "master_log"),
+        ("stream_resume", "raw_comments"),
     ],
 )
-def test_an_ordered_job_picks_up_rows_added_since_its_last_run(spark, tmp_path, home, name, table):
+def test_a_restarted_job_takes_newer_rows_and_those_that_landed_late(
+    spark, tmp_path, home, name, table
+):
     rows = odd_tables(seed=2)[table]
-    data = write_tables(tmp_path / "data", {table: [row for row in rows if row["seq"] < 9000]})
-    getattr(queries, name)(spark, data.path, home)
-    data.add_file(table, [row for row in rows if row["seq"] >= 9000])
-    assert_same_rows(getattr(queries, name)(spark, data.path, home), data.sql(spec_sql(name)))
+    late, timely = rows[::2], rows[1::2]
+    data = write_tables(tmp_path / "data", {})
+    older, newer = (
+        [row for row in timely if (row["seq"] < 9000) == is_old] for is_old in (True, False)
+    )
+    for arriving in (older, newer, late):
+        data.add_file(table, arriving)
+        assert_same_rows(getattr(queries, name)(spark, data.path, home), data.sql(spec_sql(name)))
 
 
-class StoppedByTest(Exception):
-    pass
+def test_an_earlier_first_write_takes_back_an_alert(spark, tmp_path, home):
+    log = [
+        {"seq": 10 + no, "id": str(no), "article_url": "a", "sentiment": "negative"}
+        for no in range(5)
+    ]
+    data = write_tables(tmp_path / "data", {"master_log": log})
+    assert queries.stream_negative_alerts(spark, data.path, home).collect() == [
+        ("a", 14, None, 5, 5)
+    ]
+    data.add_file("master_log", [{"seq": 1, "id": "4"}])
+    assert queries.stream_negative_alerts(spark, data.path, home).isEmpty()
 
 
-def test_a_polling_job_takes_a_page_that_ties_with_one_it_has_had(
-    spark, tmp_path, home, monkeypatch
-):
+def test_a_download_is_matched_however_late_its_file_lands(spark, tmp_path, home):
     feed = "<rss><item><link>a</link></item><item><link>b</link></item></rss>"
-    page = {"poll_id": 1, "fetched_at": START, "http_status": 200}
-    tables = {
-        "feed_polls": [{"poll_id": 1, "polled_at": START, "feed_xml": feed}],
-        "article_pages": [page | {"fetch_id": 1, "url": "a"}],
-    }
-    data, pauses = write_tables(tmp_path / "data", tables), []
+    times = [START + timedelta(days=day) for day in range(3)]
+    polls = [{"poll_id": no, "polled_at": time, "feed_xml": feed} for no, time in enumerate(times)]
+    data = write_tables(tmp_path / "data", {"feed_polls": polls})
+    for number, (poll, url) in enumerate([(2, "a"), (2, "b"), (0, "a")]):
+        page = {"poll_id": poll, "url": url, "fetched_at": times[poll], "http_status": 200}
+        data.add_file("article_pages", [page | {"fetch_id": 9 - number}])
+        assert_same_rows(
+            queries.stream_feed_page_join(spark, data.path, home), brute.fetch_outcomes(data)
+        )
+
+
+def test_pages_that_precede_their_polls_are_harvested_once(spark, odd, tmp_path, home):
+    names = ("article_pages", "tokenizer_words", "token_weights")
+    data = write_tables(tmp_path / "data", {name: odd.rows(name) for name in names})
+    assert queries.collect_and_store(spark, data.path, home).isEmpty()
+    for half in range(2):
+        data.add_file("feed_polls", odd.rows("feed_polls")[half::2])
+        assert_same_rows(
+            queries.collect_and_store(spark, data.path, home), brute.collected_master(data)
+        )
+    assert_same_rows(queries.live_history(spark, data.path, home), collected_versions(data))
 
-    def pause(seconds):
-        pauses.append(seconds)
-        if len(pauses) == 2:
-            data.add_file("article_pages", [page | {"fetch_id": 2, "url": "b"}])
-        elif len(pauses) == 3:
-            raise StoppedByTest
 
-    monkeypatch.setattr("moodwire.streaming.job.sleep", pause)
-    with pytest.raises(StoppedByTest):
-        queries.stream_feed_page_join(spark, data.path, home, every=7)
-    assert pauses == [7, 7, 7]
-    assert_same_rows(FetchWatch(spark, home).outcomes(), brute.fetch_outcomes(data))
+@pytest.mark.parametrize(
+    "consume, load",
+    [
+        (queries.message_ingest, queries.master_upsert),
+        (queries.message_to_processed, queries.processed_upsert),
+    ],
+)
+def test_a_load_in_between_does_not_let_an_older_message_win(spark, tmp_path, home, consume, load):
+    data = write_tables(tmp_path / "data", {"raw_comments": [{"seq": 1, "id": "other"}]})
+    for hour, topic in [(1, "newer"), (0, "older")]:
+        place = {"broker_topic": "blog.talk", "msg_partition": 0, "msg_offset": hour}
+        value = json.dumps({"id": "1", "topic": topic}).encode()
+        sent = {"msg_time": START + timedelta(hours=hour), "msg_value": value}
+        data.add_file("comment_messages", [place | sent])
+        stored = consume(spark, data.path, home, prefix="blog.")
+        assert stored.filter("id = '1'").first().topic == "newer"
+        load(spark, data.path, home)
+
+
+def test_the_database_holds_the_comments_that_its_results_count(spark, odd, home, as_if_huge):
+    queries.stream_relational_results(spark, odd.path, home)
+    stored = configured_database(spark, home=home).read(results.COMMENTS)
+    assert_same_rows(stored, labelled_messages(odd))
+
+
+@pytest.mark.parametrize(
+    "job, table, totals",
+    [
+        (HourlySentiment, "master_log", "hourly_sentiment"),
+        (SlidingRanking, "raw_comments", "window_*"),
+    ],
+)
+def test_a_small_batch_touches_only_its_own_state_and_days(
+    spark, tmp_path, home, job, table, totals
+):
+    def comment(number, seq):
+        seen = START + timedelta(days=number % 10, hours=12)
+        return {"seq": seq, "id": str(100_000 + number), "topic": "a", "created_at": seen}
+
+    data = write_tables(tmp_path / "data", {table: [comment(no, no) for no in range(20_000)]})
+    job(spark, home).run(stream_table(spark, data.path, table))
+    last_day = int((START + timedelta(days=9, hours=12)).timestamp()) // 86_400
+    for file in Path(home).glob(f"{totals}/*/day_no=*/*.parquet"):
+        if int(file.parent.name.partition("=")[2]) < last_day - 1:
+            # Deliberately corrupted, so that reading any other day fails.
+            file.write_bytes(b"unreadable")
+    data.add_file(table, [comment(no, 10**6 + no) | {"topic": "b"} for no in (9, 7_779, 19_999)])
+    query = job(spark, home).start(stream_table(spark, data.path, table))
+    query.awaitTermination()
+    (state,) = query.lastProgress["stateOperators"]
+    assert state["numRowsUpdated"] <= 6 and state["customMetrics"]["rocksdbGetCount"] <= 12
+    assert 1 <= len({day.name for day in Path(home).glob(f"{totals}/*.1/day_no=*")}) <= 2
 
 
 def test_a_running_dashboard_moves_a_rewritten_comment(spark, tmp_path, home):
@@ -237,12 +358,12 @@ def test_an_entry_is_overdue_only_once_both_streams_have_passed_its_deadline(spa
     job = FetchWatch(spark, home)
     for hour in range(3):
         now = START + timedelta(hours=hour)
-        feed = "<rss><item><link>never fetched</link></item></rss>"
+        feed = "<rss><item><link>never fetched</link></item><item><link>other</link></item></rss>"
         page = {
             "fetch_id": hour, "poll_id": hour, "url": "other", "fetched_at": now, "http_status": 200
         }
         data.add_file("feed_polls", [{"poll_id": hour, "polled_at": now, "feed_xml": feed}])
         data.add_file("article_pages", [page])
         job.run(*(stream_table(spark, data.path, name) for name in ("feed_polls", "article_pages")))
-    overdue = dict(job.outcomes().select("poll_id", "overdue").collect())
-    assert overdue == {0: True, 1: False, 2: False}
+    overdue = dict(job.outcomes().filter("item_no = 1").select("poll_id", "overdue").collect())
+    assert overdue == {0: True, 1: True, 2: False}
