@@ -2,11 +2,11 @@
 
 See Kiryo et al., "Positive-Unlabeled Learning with Non-Negative Risk Estimator" (2017). Unlabelled
 text is toxic with some prior probability. The loss on clean text is therefore estimated as the loss
-of calling all unlabelled text clean, less the prior times the loss of calling toxic text clean. That
-estimate can only go below zero by overfitting, so it counts as zero whenever it does.
+of calling all unlabelled text clean, less the prior times the loss of calling toxic text clean.
+That estimate can only go below zero by overfitting, so it counts as zero whenever it does.
 
 The classifier is a logistic regression on a text's length and on which words and word stems it
-holds. A few abusive words thus weigh as much in a long text as in a short one.
+holds. A few abusive words thus count in a long text as they do in a short one.
 """
 
 from collections.abc import Iterator
@@ -80,11 +80,17 @@ class ToxicityModel:
     def score(self, texts: list[str]) -> np.ndarray:
         """The probability that each text is toxic."""
         held, lengths = self.vocabulary.describe(texts)
-        return _sigmoid(_margins(self.weights, held, np.maximum(lengths - self.usual_length, 0)))
+        return _sigmoid(_margins(self.weights, held, _excess(lengths, self.usual_length)))
+
+
+def _excess(log_lengths: np.ndarray, usual: float) -> np.ndarray:
+    """How much longer than usual each text is. It levels off, so that padding cannot hide abuse."""
+    return np.clip(log_lengths - usual, 0, 1)
 
 
 def _margins(weights: np.ndarray, held: Ragged, excess_length: np.ndarray) -> np.ndarray:
-    return Ragged(weights[held.values], held.lengths).sums() + weights[-2] * excess_length + weights[-1]
+    of_words = Ragged(weights[held.values], held.lengths).sums()
+    return of_words + weights[-2] * excess_length + weights[-1]
 
 
 def risk_gradient(margins: np.ndarray, is_positive: np.ndarray, prior: float) -> np.ndarray:
@@ -105,8 +111,8 @@ def _fit(
 ) -> np.ndarray:
     """Minimise the non-negative risk by Adam.
 
-    Words can only add to a score, and a penalty on their sum leaves out those that add little. Length
-    can only lower it, to make up for the chance hits in a long text.
+    Words can only add to a score, and a penalty on their sum leaves out those that add little.
+    Length can only lower it, to make up for the chance hits in a long text.
     """
     weights = np.zeros(features + 2)
     weights[-1] = np.log(prior / (1 - prior))
@@ -141,21 +147,26 @@ def _count_holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         once = order[run_starts(hashes[order], text[order])]
         is_positive = batch["is_positive"].to_numpy(zero_copy_only=False)[text[once]].astype(int)
         firsts = run_starts(hashes[once])
-        positive, unlabelled = (np.add.reduceat(own, firsts) for own in (is_positive, 1 - is_positive))
+        positive, unlabelled = (
+            np.add.reduceat(own, firsts) for own in (is_positive, 1 - is_positive)
+        )
         features = hashes[once][firsts].view(np.int64)
         yield pa.record_batch({"feature": features, "positive": positive, "unlabelled": unlabelled})
 
 
 def _select_vocabulary(examples: DataFrame, size: int) -> Vocabulary:
     """The words and stems that are most surely commoner in positive than in unlabelled texts."""
-    counts = examples.mapInArrow(_count_holders, "feature bigint, positive bigint, unlabelled bigint")
+    counts = examples.mapInArrow(
+        _count_holders, "feature bigint, positive bigint, unlabelled bigint"
+    )
     share = examples.agg(F.avg(F.col("is_positive").cast("int"))).first()[0]
     if not share or share == 1:
         return Vocabulary(np.zeros(0, np.uint64))
     positive, unlabelled = F.sum("positive"), F.sum("unlabelled")
 
     def surprise(seen: Column, expected_share: float) -> Column:
-        return 2 * seen * F.log(F.greatest(seen, F.lit(1)) / (positive + unlabelled) / expected_share)
+        expected = (positive + unlabelled) * expected_share
+        return 2 * seen * F.log(F.greatest(seen, F.lit(1)) / expected)
 
     evidence = surprise(positive, share) + surprise(unlabelled, 1 - share)
     best = (
@@ -176,7 +187,7 @@ def train_toxicity_model(
     max_examples: int = MAX_EXAMPLES,
     max_features: int = MAX_FEATURES,
 ) -> ToxicityModel:
-    """Learn from ``confirmed`` toxic documents and ``unlabelled`` ones, a share ``prior`` of them toxic.
+    """Learn from ``confirmed`` toxic texts and ``unlabelled`` ones, of which ``prior`` are toxic.
 
     At most ``max_examples`` whole texts of each kind are used, picked by hash. Spark counts their
     words and selects up to ``max_features``; only which of these each example holds is collected.
@@ -203,14 +214,15 @@ def train_toxicity_model(
     table = table.sort_by([("lot", "ascending"), ("is_positive", "ascending")])
     held, lengths = Ragged.from_arrow(table["held"].combine_chunks()), table["length"].to_numpy()
     usual = float(np.median(lengths)) if len(lengths) else 0.0
-    excess, is_positive = np.maximum(lengths - usual, 0), table["is_positive"].to_numpy()
-    return ToxicityModel(vocabulary, _fit(held, excess, is_positive, prior, len(vocabulary.hashes)), usual)
+    excess, is_positive = _excess(lengths, usual), table["is_positive"].to_numpy()
+    weights = _fit(held, excess, is_positive, prior, len(vocabulary.hashes))
+    return ToxicityModel(vocabulary, weights, usual)
 
 
 def score_toxicity(
     documents: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD
 ) -> DataFrame:
-    """Per row: ``doc_id``, the ``score`` of its whole text, and ``predicted``, 1 from ``threshold``.
+    """Per row: ``doc_id``, its whole text's ``score``, and ``predicted``, 1 from ``threshold`` up.
 
     A null or empty text scores as any short text without a known word. Null and repeated ids pass
     through, other columns are ignored, and no rows give no rows.
@@ -227,10 +239,10 @@ def score_toxicity(
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn toxicity from three quarters of the documents, and score all; the rest are ``held_out``.
+    """Score all documents by a model learned from the three quarters that are not ``held_out``.
 
-    Labels name the confirmed toxic documents, and their toxic share serves as the prior. No document
-    is ever presented to the learner as known to be clean.
+    Labels name the confirmed toxic documents, and their toxic share serves as the prior. No
+    document is ever presented to the learner as known to be clean.
     """
     documents, held_out = read_documents(spark, data_dir), in_fold(4, 2)
     training, labels = documents.filter(~held_out), read_labels(spark, data_dir).filter(~held_out)
