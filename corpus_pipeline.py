@@ -22,7 +22,7 @@ from moodwire.workspace import job_home
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the fixed rules or those learned from ``labels`` reject, null and empty texts too."""
+    """Drop what the fixed or the learned rules reject, null and empty texts included."""
     return drop_low_quality(docs, learn_quality_rules(docs, read_labels(spark, sf_dir)))
 
 
@@ -32,12 +32,12 @@ def keep_one_exact_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_one_near_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts that SimHash links on 3-word shingles within 3 bits, keep that with the smallest id."""
+    """Of texts that SimHash links, keep one row: that with the smallest id."""
     return drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw one shuffled epoch, each source weighted by the root of its size. Copies keep their id."""
+    """Draw a shuffled epoch, weighting sources by the root of their size. Copies keep their id."""
     return mix_sources(docs, source_rates(docs))
 
 

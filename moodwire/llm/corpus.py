@@ -85,5 +85,5 @@ class _WithCode:
 
 
 def share(spark: SparkSession, value: object) -> Broadcast:
-    """Broadcast an object of bounded size with its class, which executors need not have installed."""
+    """Broadcast an object of bounded size with its class, so that executors need no install."""
     return spark.sparkContext.broadcast(_WithCode(value))

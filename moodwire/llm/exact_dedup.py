@@ -92,7 +92,8 @@ def _store_by_sender(documents: DataFrame) -> DataFrame:
         (F.col("number") % (1 << _ROWS_PER_SENDER_BITS)).cast("int").alias("position"),
     )
     most_buckets = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
-    writer = numbered.write.bucketBy(min(settings.shuffle_partitions(spark), most_buckets), "sender")
+    buckets = min(settings.shuffle_partitions(spark), most_buckets)
+    writer = numbered.write.bucketBy(buckets, "sender")
     name = f"senders_{uuid.uuid4().hex}"
     writer.saveAsTable(name, format="parquet", path=job_home(spark, None))
     stored = spark.table(name)
@@ -185,4 +186,5 @@ def drop_exact_duplicates(documents: DataFrame, spare_bits: int = 10) -> DataFra
 
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, the one that stays of those with its text, and how many these are."""
-    return mark_exact_duplicates(read_documents(spark, data_dir).select("doc_id", "text")).drop("text")
+    documents = read_documents(spark, data_dir).select("doc_id", "text")
+    return mark_exact_duplicates(documents).drop("text")

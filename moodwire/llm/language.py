@@ -37,7 +37,12 @@ _CACHED_BYTES = MIB // 4
 
 _SPAN = pa.struct({"start": pa.int64(), "end": pa.int64(), "lang": pa.string()})
 _RESULT = pa.schema(
-    {"doc_id": pa.int64(), "lang_pred": pa.string(), "score": pa.float64(), "spans": pa.list_(_SPAN)}
+    {
+        "doc_id": pa.int64(),
+        "lang_pred": pa.string(),
+        "score": pa.float64(),
+        "spans": pa.list_(_SPAN),
+    }
 )
 
 
@@ -109,7 +114,9 @@ class LanguageModel:
         labels = viterbi(scores, np.bincount(text, minlength=1), penalty)
         for first, stop in pairwise([*run_starts(text), len(text)]):
             own = slice(first, stop)
-            verdicts[text[first]] = self._verdict(start[own], length[own], labels[own], scores[:, own])
+            verdicts[text[first]] = self._verdict(
+                start[own], length[own], labels[own], scores[:, own]
+            )
         return verdicts
 
     def _verdict(
@@ -147,7 +154,7 @@ def train_language_model(examples: DataFrame) -> LanguageModel:
         sums = np.zeros(len(languages) * row_size, np.int64)
         for batch in text_slices(batches, _CACHED_BYTES):
             words = Words.of(batch["text"].to_pylist())
-            rows = np.array([row_of[language] for language in batch["lang"].to_pylist()])[words.text]
+            rows = np.take([row_of[name] for name in batch["lang"].to_pylist()], words.text)
             np.add.at(sums, rows + words.script, words.length)
             np.add.at(sums, (rows + SCRIPTS).repeat(words.length) + slots(words.trigrams, bits), 1)
         cells = np.flatnonzero(sums)
@@ -165,9 +172,10 @@ def identify_languages(
 ) -> DataFrame:
     """Per row: ``doc_id``, ``lang_pred``, ``score`` and ``spans``, from its text alone.
 
-    Each span has a ``lang`` and runs from ``start`` to before ``end``, in code points. ``lang_pred``
-    is the language with the most letters, the first by name of equals. ``score`` is its share of
-    the letters, times the probability that those letters are not in some other language.
+    Each span has a ``lang`` and runs from ``start`` to before ``end``, in code points.
+    ``lang_pred`` is the language with the most letters, the first by name of equals. ``score`` is
+    its share of the letters, times the probability that those letters are not in some other
+    language.
 
     A text that is null or has no letter is ``und`` with the score 0 and no spans, and so is every
     text if the model has learned nothing. A script that no language was seen in leaves all of them
@@ -179,14 +187,16 @@ def identify_languages(
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, batch_bytes):
-            verdicts = pa.RecordBatch.from_pylist(shared.value.label(batch, switch_penalty), _RESULT)
-            yield verdicts.set_column(0, "doc_id", batch["doc_id"])
+            verdicts = shared.value.label(batch, switch_penalty)
+            labelled = pa.RecordBatch.from_pylist(verdicts, _RESULT)
+            yield labelled.set_column(0, "doc_id", batch["doc_id"])
 
-    return documents.select(doc_id(), decodable_text()).mapInArrow(label, from_arrow_schema(_RESULT))
+    texts = documents.select(doc_id(), decodable_text())
+    return texts.mapInArrow(label, from_arrow_schema(_RESULT))
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn languages from four fifths of the documents, and label all; the rest are ``held_out``."""
+    """Label all documents by a model learned from the four fifths that are not ``held_out``."""
     documents, held_out = read_documents(spark, data_dir), in_fold(5, 0)
     model = train_language_model(documents.filter(~held_out))
     return identify_languages(documents, model).select(

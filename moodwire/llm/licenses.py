@@ -37,7 +37,9 @@ def _matches(plain: Column, rule: Column) -> Column:
     """A rule's detections. Its matches are put in brackets, which no word contains, and counted."""
 
     def words_with(bracket: str, words: Column) -> Column:
-        return F.array_compact(F.transform(words, lambda word, at: F.when(word.contains(bracket), at)))
+        return F.array_compact(
+            F.transform(words, lambda word, at: F.when(word.contains(bracket), at))
+        )
 
     def detection(first: Column, last: Column) -> Column:
         about = (rule[name].alias(name) for name in ("rank", "label", "confidence", "always_kept"))
@@ -50,7 +52,7 @@ def _matches(plain: Column, rule: Column) -> Column:
 
 
 def _unbeaten(found: Column, reach: Column, beats: Callable[[Column, Column], Column]) -> Column:
-    """The detections that no other beats; all that overlap one lie within ``reach`` places of it."""
+    """The detections that no other beats. Overlapping ones are at most ``reach`` places apart."""
 
     def survivors(found: Column) -> Column:
         def stays(own: Column, at: Column) -> Column:
@@ -81,13 +83,14 @@ def _detections(plain: Column, rules: Column) -> Column:
     """The resolved detections of rules that match somewhere in the text."""
 
     def resolve(found: Column) -> Column:
+        def suppress(reach: Column) -> Column:
+            return _unbeaten(_unbeaten(found, reach, _encloses), reach, _outranks)
+
         # A rule starts at most one detection at each word.
-        most_apart = F.array_max(F.transform(found, _length)) * F.size(rules)
-        return let(
-            most_apart, lambda reach: _unbeaten(_unbeaten(found, reach, _encloses), reach, _outranks)
-        )
+        return let(F.array_max(F.transform(found, _length)) * F.size(rules), suppress)
 
-    return let(F.sort_array(F.flatten(F.transform(rules, lambda rule: _matches(plain, rule)))), resolve)
+    per_rule = F.transform(rules, lambda rule: _matches(plain, rule))
+    return let(F.sort_array(F.flatten(per_rule)), resolve)
 
 
 def detect_licenses(documents: DataFrame, rules: Sequence[LicenseRule] = RULES) -> DataFrame:
@@ -125,7 +128,8 @@ def detect_licenses(documents: DataFrame, rules: Sequence[LicenseRule] = RULES)
     gated = with_costly_column(texts, "gate", let(_words(F.lower("text")), summary))
     plain = F.array_join(_words(F.translate("text", ascii_uppercase, ascii_lowercase)), " ")
     found = F.when(F.size("gate.keywords") > 0, let(plain, run_rules)).otherwise(F.array())
-    scanned = with_costly_column(gated, "detections", found).withColumn("n_words", F.col("gate.n_words"))
+    counted = gated.withColumn("n_words", F.col("gate.n_words"))
+    scanned = with_costly_column(counted, "detections", found)
     return unpack_row(scanned, "n_words", "detections")
 
 
@@ -150,4 +154,5 @@ def summarize_licenses(scanned: DataFrame) -> DataFrame:
 
 def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, the licenses and rights notices that it states."""
-    return summarize_licenses(detect_licenses(read_documents(spark, data_dir).select("doc_id", "text")))
+    documents = read_documents(spark, data_dir).select("doc_id", "text")
+    return summarize_licenses(detect_licenses(documents))

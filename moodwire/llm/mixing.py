@@ -63,7 +63,9 @@ def source_rates(
     follow ``size ** (1 / temperature)``, which lifts small sources and lowers large ones.
     """
     if epochs < 0 or temperature <= 0 or any(weight < 0 for weight in (weights or {}).values()):
-        raise ValueError("weights and epochs must not be negative, and temperature must be positive")
+        raise ValueError(
+            "weights and epochs must not be negative, and temperature must be positive"
+        )
     source = F.col("source").cast("string").alias("source")
     if weights is None:
         weight = F.pow("size", 1 / temperature)

@@ -103,7 +103,9 @@ class SearchPlan:
     size: int
 
     @classmethod
-    def from_counts(cls, groups: list[list[int]], counts: np.ndarray, distance: int) -> "SearchPlan":
+    def from_counts(
+        cls, groups: list[list[int]], counts: np.ndarray, distance: int
+    ) -> "SearchPlan":
         """Plan a search, given how many fingerprints have each value in each group."""
         neighbours = np.zeros((*counts.shape, distance + 1), np.float32)
         neighbours[..., 0] = counts
@@ -160,7 +162,8 @@ class SearchPlan:
             for threshold in np.unique(thresholds[thresholds >= 0]):
                 asking, flips = unsigned[thresholds == threshold], _flips(bits[number], threshold)
                 for some in np.array_split(asking, 1 + len(asking) * len(flips) // 500_000):
-                    yield rows(number, (some[:, None] ^ flips).ravel(), some.repeat(len(flips)), True)
+                    probes = (some[:, None] ^ flips).ravel()
+                    yield rows(number, probes, some.repeat(len(flips)), True)
 
 
 def plan_search(fingerprints: DataFrame, size: int, distance: int) -> SearchPlan:
@@ -202,7 +205,9 @@ def _whole_cells(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
     """The four columns of sorted rows, cut anew so that no cell lies across two batches."""
     held = np.zeros((4, 0), np.int64)
     for batch in batches:
-        rows = np.hstack([held, [column.to_numpy(zero_copy_only=False) for column in batch.columns]])
+        rows = np.hstack(
+            [held, [column.to_numpy(zero_copy_only=False) for column in batch.columns]]
+        )
         last = run_starts(rows[0], rows[1])[-1]
         yield rows[:, :last]
         held = rows[:, last:]

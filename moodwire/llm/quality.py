@@ -140,7 +140,9 @@ def learn_quality_rules(
     collected = measured.orderBy(lot, "values").limit(max_examples).collect()
     rows = [row for row in collected if not row.base_failed]
     matrix = np.array([row["values"] for row in rows]).reshape(len(rows), len(statistics))
-    return learn_rules(dict(zip(statistics, matrix.T)), np.array([row.is_bad for row in rows], bool))
+    return learn_rules(
+        dict(zip(statistics, matrix.T)), np.array([row.is_bad for row in rows], bool)
+    )
 
 
 def _judge(documents: DataFrame, rules: Sequence[Rule]) -> DataFrame:

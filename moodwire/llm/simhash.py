@@ -14,7 +14,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from moodwire.llm.corpus import ROW, doc_id, look_up, read_documents, unpack_row, whole_row, whole_text
+from moodwire.llm.corpus import (
+    ROW,
+    doc_id,
+    look_up,
+    read_documents,
+    unpack_row,
+    whole_row,
+    whole_text,
+)
 from moodwire.llm.pigeonhole import bit_matrix, plan_search, search_links
 from moodwire.operators.columns import join_null_safe
 from moodwire.operators.components import connected_components
@@ -35,7 +43,8 @@ def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
     words = text.lower().split()
     if not words:
         return 0
-    shingles = map(b" ".join, zip(*(words[skip:] for skip in range(min(shingle_words, len(words))))))
+    shifted = (words[skip:] for skip in range(min(shingle_words, len(words))))
+    shingles = map(b" ".join, zip(*shifted))
     hashes = np.fromiter(map(xxh64_intdigest, shingles, repeat(_SEED)), np.uint64)
     votes = np.zeros(64, np.int64)
     for at in range(0, len(hashes), _VOTES_AT_ONCE):
@@ -112,7 +121,8 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """One row of each component, that with the smallest id, with its columns as they were.
 
-    Null ids rank last, a hash of the text decides between equal ids, and of repeated rows one stays.
+    Null ids rank last, a hash of the text decides between equal ids, and of repeated rows one
+    stays.
     """
     is_first = F.col("doc_id").eqNullSafe(F.col("first_doc_id")) & (
         F.col("text_hash") == F.col("first_text_hash")
@@ -125,7 +135,9 @@ def drop_near_duplicates(
         .filter(~F.col("is_first") | (F.col("count") > 1))
     )
     keyed = documents.select(whole_row(), doc_id(), F.xxhash64(whole_text()).alias("text_hash"))
-    kept = join_null_safe(keyed, broadcast_if_small(surplus.select(_ROW_KEY)), _ROW_KEY, "left_anti")
+    kept = join_null_safe(
+        keyed, broadcast_if_small(surplus.select(_ROW_KEY)), _ROW_KEY, "left_anti"
+    )
     repeated = surplus.filter("is_first").select(_ROW_KEY)
     if not repeated.isEmpty():
         twins = join_null_safe(keyed, broadcast_if_small(repeated), _ROW_KEY, "left_semi")

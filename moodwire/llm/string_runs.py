@@ -64,7 +64,8 @@ class LoserTree:
             self._omitted += [*run.shared, 0]
             self._tails += [*run.tails, b""]
             self._standings += [
-                shared << _BYTE_BITS | (255 - tail[0] if tail else _ENDED) for shared, tail in zip(*run)
+                shared << _BYTE_BITS | (255 - tail[0] if tail else _ENDED)
+                for shared, tail in zip(*run)
             ] + [_EXHAUSTED]
         self._run_of = np.arange(len(runs)).repeat([len(run.tails) + 1 for run in runs])
         self._losers = [0] * len(runs)
@@ -110,6 +111,8 @@ class LoserTree:
                     winner, losers[node] = play(winner, rival)
                 node >>= 1
         shared = [standings[index] >> _BYTE_BITS for index in taken]
-        tails = [self._tails[index][own - self._omitted[index] :] for index, own in zip(taken, shared)]
+        tails = [
+            self._tails[index][own - self._omitted[index] :] for index, own in zip(taken, shared)
+        ]
         order = np.array(taken, np.intp)
         return order - self._run_of[order], FrontCoded(shared, tails)

@@ -12,7 +12,9 @@ Hashes only decide where a suffix goes. Whether a window repeats is decided by i
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -79,16 +81,14 @@ def _balanced_rule(texts: DataFrame, width: int, crowd_size: int) -> AnchorRule:
 
 
 def _sorted_into_spans(texts: DataFrame, network: MergeNetwork) -> DataFrame:
-    def at_nodes(messages: DataFrame):
-        return messages.repartition(network.nodes, "node").groupBy("node")
-
-    def relay(messages: DataFrame, step: int) -> DataFrame:
-        return at_nodes(messages).applyInArrow(lambda own: network.relay(step, own), messages.schema)
+    def exchange(messages: DataFrame, work: Callable, schema: pa.Schema) -> DataFrame:
+        nodes = messages.repartition(network.nodes, "node").groupBy("node")
+        return nodes.applyInArrow(lambda received: work(received), from_arrow_schema(schema))
 
     messages = texts.mapInArrow(network.form_runs, from_arrow_schema(MESSAGE))
     for step in range(2, network.steps + 1):
-        messages = relay(messages, step)
-    return at_nodes(messages).applyInArrow(lambda own: network.read_repeats(own), from_arrow_schema(SPAN))
+        messages = exchange(messages, partial(network.relay, step), MESSAGE)
+    return exchange(messages, network.read_repeats, SPAN)
 
 
 def _maximal_runs(spans: DataFrame) -> DataFrame:
@@ -96,17 +96,21 @@ def _maximal_runs(spans: DataFrame) -> DataFrame:
     in_order = Window.partitionBy(*TEXT_KEY).orderBy("start", "end")
     reach = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     opens_run = F.col("reach").isNull() | (F.col("start") > F.col("reach"))
-    starts, earlier_ends = (F.collect_list(F.when(opens_run, F.col(at))) for at in ("start", "reach"))
+    starts, earlier_ends = (
+        F.collect_list(F.when(opens_run, F.col(at))) for at in ("start", "reach")
+    )
     edges = F.sort_array(F.concat(starts, earlier_ends, F.array(F.max("end"))))
     return spans.withColumn("reach", reach).groupBy(*TEXT_KEY).agg(edges.alias("edges"))
 
 
+def _outside(text: bytes, edges: list[int]) -> bytes:
+    bounds = [0, *edges, len(text)]
+    return b"".join(text[low:high] for low, high in batched(bounds, 2))
+
+
 def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches, 4 * settings.MIB):
-        kept = [
-            b"".join(text[low:high] for low, high in zip([0, *edges[1::2]], [*edges[::2], len(text)]))
-            for text, edges in zip(batch["text"].to_pylist(), batch["edges"].to_pylist())
-        ]
+        kept = list(map(_outside, batch["text"].to_pylist(), batch["edges"].to_pylist()))
         yield batch.drop_columns("text").append_column("text", pa.array(kept, pa.binary()))
 
 
@@ -115,9 +119,10 @@ def remove_repeated_passages(
 ) -> DataFrame:
     """Remove every byte covered by a string of ``width`` bytes that also starts anywhere else.
 
-    Gives per row ``doc_id``, ``n_bytes``, the removed ``spans`` (maximal, as ``start`` and exclusive
-    ``end`` in UTF-8 bytes) and the ``kept`` bytes, which may begin or end inside a character. All
-    occurrences go, those that overlap or share a document too. No string crosses documents.
+    Gives per row ``doc_id``, ``n_bytes``, the removed ``spans`` (maximal, as ``start`` and
+    exclusive ``end`` in UTF-8 bytes) and the ``kept`` bytes, which may begin or end inside a
+    character. All occurrences go, those that overlap or share a document too. No string crosses
+    documents.
 
     A null text is empty, a text shorter than ``width`` stays whole, and a long one is searched
     whole. Rows with null or repeated ids count like any other, so repeated rows remove each other.

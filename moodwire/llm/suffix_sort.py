@@ -30,7 +30,9 @@ _RUN_BYTES = 16 * MIB
 _PLACE = [*TEXT_KEY, "start", "gram"]
 
 
-def anchored_suffixes(batches: Iterable[pa.RecordBatch], rule: AnchorRule) -> Iterator[pd.DataFrame]:
+def anchored_suffixes(
+    batches: Iterable[pa.RecordBatch], rule: AnchorRule
+) -> Iterator[pd.DataFrame]:
     """The suffixes at all anchors of the texts, in frames of bounded size."""
     slabs, contexts = [], []
 
@@ -88,7 +90,9 @@ def _spans(places: pd.DataFrame, start: np.ndarray, end: np.ndarray) -> pa.Table
 
 def _merge(runs: list[pa.Table]) -> tuple[pd.DataFrame, FrontCoded]:
     """The places and preceding bytes of all suffixes in their merged order, and the merged run."""
-    coded = [FrontCoded(*(run[name].to_numpy().tolist() for name in ("shared", "tail"))) for run in runs]
+    coded = [
+        FrontCoded(*(run[name].to_numpy().tolist() for name in ("shared", "tail"))) for run in runs
+    ]
     order, merged = LoserTree(coded).merge()
     places = pa.concat_tables(runs).select([*_PLACE, "before"]).take(order)
     return places.to_pandas(use_threads=False, deduplicate_objects=False), merged
@@ -125,7 +129,9 @@ def _repeated_spans(places: pd.DataFrame, shared: np.ndarray, width: int) -> pa.
         found = tried[intervals.duplicated(keep=False)]
         nearest[found], farthest[found] = np.minimum(nearest[found], back), back
     anchor, repeats = places["start"].to_numpy() + lead, farthest >= 0
-    return _spans(places[repeats], (anchor - farthest)[repeats], (anchor - nearest + width)[repeats])
+    return _spans(
+        places[repeats], (anchor - farthest)[repeats], (anchor - nearest + width)[repeats]
+    )
 
 
 @dataclass(frozen=True)
@@ -175,7 +181,9 @@ class MergeNetwork:
             spans.append(_repeated_spans(places, np.array(merged.shared), self.rule.width))
         return pa.concat_tables(spans)
 
-    def _send(self, suffixes: pd.DataFrame, node: int, step: int, known: list[pa.Table]) -> pa.Table:
+    def _send(
+        self, suffixes: pd.DataFrame, node: int, step: int, known: list[pa.Table]
+    ) -> pa.Table:
         """One run per receiver. Equal contexts repeat in full, so only one of them travels on."""
         numbers, _ = pd.factorize(suffixes["context"])
         distinct = np.unique_all(numbers)
