@@ -21,7 +21,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from moodwire.llm.arrays import text_slices
 from moodwire.llm.corpus import decodable_text, doc_id, read_documents, share
-from moodwire.llm.tokens import TextEncoder
+from moodwire.llm.tokens import TextEncoder, WordEncoder
 from moodwire.settings import MIB
 
 ID_BYTES = 4
@@ -133,14 +133,11 @@ def pack_sequences(
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         packer = HarmonicPacker(capacity, max_waste, pad_id)
         for large in text_slices(batches, 12 * MIB):
-            encoded = iter(shared.value.encode(large["text"]))
+            encoded = shared.value.encode(large["text"])
+            ended = (np.asarray(ids, "<u4").tobytes() + end for ids in encoded)
             for batch in text_slices([large], MIB):
-                rows = zip(batch["doc_id"].to_pylist(), batch["row_no"].to_pylist(), encoded)
-                full = [
-                    sequence
-                    for own_id, row_no, ids in rows
-                    for sequence in packer.add(own_id, row_no, np.asarray(ids, "<u4").tobytes() + end)
-                ]
+                rows = zip(batch["doc_id"].to_pylist(), batch["row_no"].to_pylist(), ended)
+                full = [sequence for row in rows for sequence in packer.add(*row)]
                 yield pa.RecordBatch.from_pylist(full, _SEQUENCE)
         yield pa.RecordBatch.from_pylist(list(packer.finish()), _SEQUENCE)
 
@@ -174,9 +171,11 @@ def list_pieces(sequences: DataFrame) -> DataFrame:
 
 def word_encoder(tokenizer_dir: str | None = None) -> TextEncoder:
     """The tokenizer that the corpus is packed with: lower-case BPE with word ends."""
-    return TextEncoder.from_file("word_bpe_49k.json", tokenizer_dir, by_word=True)
+    return WordEncoder.from_file("word_bpe_49k.json", tokenizer_dir)
 
 
-def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def packed_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Pack the corpus into sequences of 2,048 tokens, and say where every piece lies."""
     return list_pieces(pack_sequences(read_documents(spark, data_dir), word_encoder(tokenizer_dir)))

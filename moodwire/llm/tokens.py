@@ -1,9 +1,13 @@
 """Token ids of texts, from a saved ``tokenizers`` file."""
 
 import os
+import string
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import batched, chain
 from pathlib import Path
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -12,85 +16,118 @@ from tokenizers import Tokenizer
 
 from moodwire.operators.ragged import Ragged
 
-_WORDS_PER_CALL = 256
+# Characters that no normal form changes. The apostrophe is left out, since it can start a word.
+_LETTERS = "".join(filter(str.isalpha, map(chr, [*range(0x80), *range(0xC0, 0x100)])))
+_PUNCTUATION = string.punctuation.replace("'", "")
 
-# About 70 MB in each Python worker.
-_REMEMBERED_WORDS = 2_000_000
-
-
-class _WordMemory:
-    """The ids of the words met so far. Most words recur, and looking one up beats encoding it."""
-
-    def __init__(self, tokenizer: Tokenizer, capacity: int):
-        self._tokenizer = tokenizer
-        self._capacity = capacity
-        self._words = pa.array([], pa.string())
-        self._ids = pa.array([], pa.list_(pa.uint32()))
-
-    def ids_of(self, distinct: pa.StringArray) -> pa.ListArray:
-        """The ids of each of the distinct words."""
-        if len(self._words) > self._capacity or self._words.nbytes > 32 * self._capacity:
-            # The words met first are the commonest ones.
-            half = len(self._words) // 2
-            self._words, self._ids = self._words[:half], self._ids[:half]
-        asked_as = pc.index_in(self._words, distinct).fill_null(-1).to_numpy()
-        asked = np.flatnonzero(asked_as >= 0)
-        places = np.full(len(distinct), -1)
-        places[asked_as[asked]] = asked
-        is_new = places < 0
-        new = distinct.filter(is_new)
-        places[is_new] = len(self._words) + np.arange(len(new))
-        parts = (new[at : at + _WORDS_PER_CALL] for at in range(0, len(new), _WORDS_PER_CALL))
-        self._words, self._ids = (
-            pa.concat_arrays([self._words, new]),
-            pa.concat_arrays([self._ids, *map(self._encode, parts)]),
-        )
-        return self._ids.take(places)
-
-    def _encode(self, words: pa.StringArray) -> pa.ListArray:
-        as_list = words.to_numpy(zero_copy_only=False).tolist()
-        encoded = self._tokenizer.encode(as_list, is_pretokenized=True, add_special_tokens=False)
-        lengths = np.bincount(np.array(encoded.word_ids, np.intp), minlength=len(words))
-        return Ragged(np.array(encoded.ids, np.uint32), lengths).to_arrow()
+_WORDS_PER_CALL = 4096
+_WORDS_PER_TEXT = 32
 
 
 @dataclass
 class TextEncoder:
-    """A tokenizer that travels as its definition and is built where it is first used.
-
-    Set ``by_word`` only if the tokenizer drops ASCII white space and no token reaches across it.
-    Each distinct word is then encoded once, which gives the same ids several times faster.
-    """
+    """A tokenizer that travels as its definition and is built where it is first used."""
 
     definition: str
-    by_word: bool = False
-    remembered_words: int = _REMEMBERED_WORDS
 
     @classmethod
-    def from_file(cls, name: str, folder: str | None = None, by_word: bool = False) -> "TextEncoder":
+    def from_file(cls, name: str, folder: str | None = None) -> Self:
         """Read a tokenizer from ``folder``, which defaults to the variable ``TOKENIZER_DIR``."""
-        path = Path(folder or os.environ["TOKENIZER_DIR"], name)
-        return cls(path.read_text(encoding="utf-8"), by_word)
+        return cls(Path(folder or os.environ["TOKENIZER_DIR"], name).read_text(encoding="utf-8"))
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
+        # Spark already gives each core a task of its own.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_str(self.definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
         return tokenizer
 
-    @cached_property
-    def _memory(self) -> _WordMemory:
-        return _WordMemory(self._tokenizer, self.remembered_words)
-
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """The ids of each non-null text, without special tokens."""
-        if not self.by_word:
-            encode = self._tokenizer.encode
-            ids = (encode(text, add_special_tokens=False).ids for text in texts.to_pylist())
-            return [np.array(each, np.uint32) for each in ids]
+        encode = self._tokenizer.encode
+        ids = (encode(text, add_special_tokens=False).ids for text in texts.to_pylist())
+        return [np.array(each, np.uint32) for each in ids]
+
+
+class _Memory:
+    """The ids of the strings met so far. Most recur, and looking one up beats encoding it."""
+
+    def __init__(self, encode: Callable[[list[str]], Ragged], capacity: int):
+        self._encode = encode
+        self._capacity = capacity
+        self._known = pa.array([""])
+        self._ids = pa.array([[]], pa.list_(pa.uint32()))
+
+    def ids_of(self, strings: pa.StringArray) -> pa.ListArray:
+        if len(self._known) > self._capacity or self._known.nbytes > 32 * self._capacity:
+            # The strings met first are the commonest ones.
+            half = len(self._known) // 2 + 1
+            self._known, self._ids = self._known[:half], self._ids[:half]
+        asked = strings.dictionary_encode()
+        asked_as = pc.index_in(self._known, asked.dictionary).fill_null(-1).to_numpy()
+        places = np.full(len(asked.dictionary), -1)
+        places[asked_as[asked_as >= 0]] = np.flatnonzero(asked_as >= 0)
+        new = asked.dictionary.filter(places < 0)
+        places[places < 0] = len(self._known) + np.arange(len(new))
+        calls = batched(new.to_numpy(zero_copy_only=False), _WORDS_PER_CALL)
+        self._known, self._ids = (
+            pa.concat_arrays([self._known, new]),
+            pa.concat_arrays([self._ids, *(self._encode(list(some)).to_arrow() for some in calls)]),
+        )
+        return self._ids.take(places[asked.indices.to_numpy()])
+
+
+@dataclass
+class WordEncoder(TextEncoder):
+    """Gives the same ids several times faster, by encoding each distinct word once.
+
+    It is only for a tokenizer that lower-cases, drops white space, parts letters from punctuation
+    and marks the last token of each part. Two million remembered words take about 70 MB.
+    """
+
+    remembered_words: int = 2_000_000
+
+    def encode(self, texts: pa.Array) -> list[np.ndarray]:
         split = pc.ascii_split_whitespace(texts.cast(pa.string()))
         words = split.flatten().dictionary_encode()
-        ids = self._memory.ids_of(words.dictionary).take(words.indices)
+        ids = self._ids_of(words.dictionary).take(words.indices)
         text_starts = ids.offsets.to_numpy()[split.offsets.to_numpy()]
         return np.split(ids.flatten().to_numpy(), text_starts[1:-1])
+
+    def _ids_of(self, words: pa.StringArray) -> pa.ListArray:
+        """Look up a word of letters and then punctuation as two parts, and any other whole."""
+        head, tail = pc.ascii_rtrim(words, _PUNCTUATION), pc.utf8_ltrim(words, _LETTERS)
+        parted = pc.equal(pc.add(*map(pc.binary_length, (head, tail))), pc.binary_length(words))
+        letters, others = self._memories
+        heads = letters.ids_of(pc.utf8_lower(pc.if_else(parted, head, "")))
+        tails = others.ids_of(pc.if_else(parted, tail, words))
+        in_turn = np.arange(2 * len(words)).reshape(2, -1).T.ravel()
+        parts = pa.concat_arrays([heads, tails]).take(in_turn)
+        return pa.ListArray.from_arrays(parts.offsets.to_numpy()[::2], parts.values)
+
+    @cached_property
+    def _memories(self) -> list[_Memory]:
+        ways = self._encode_letters, self._encode_any
+        return [_Memory(encode, self.remembered_words) for encode in ways]
+
+    @cached_property
+    def _word_ends(self) -> np.ndarray:
+        mark, vocabulary = self._tokenizer.model.end_of_word_suffix, self._tokenizer.get_vocab()
+        return np.array([number for token, number in vocabulary.items() if token.endswith(mark)])
+
+    def _encode_letters(self, words: list[str]) -> Ragged:
+        """Each has one marked token, so the tokenizer need not track where its tokens came from."""
+        texts = list(map(" ".join, batched(words, _WORDS_PER_TEXT)))
+        encoded = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        ids = np.fromiter(chain.from_iterable(each.ids for each in encoded), np.uint32)
+        ends = np.flatnonzero(np.isin(ids, self._word_ends))
+        if len(ends) != len(words):
+            raise ValueError("this tokenizer does not keep words whole; use a TextEncoder")
+        return Ragged(ids, np.diff(ends, prepend=-1))
+
+    def _encode_any(self, words: list[str]) -> Ragged:
+        encoded = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+        lengths = np.bincount(np.array(encoded.word_ids, np.intp), minlength=len(words))
+        return Ragged(np.array(encoded.ids, np.uint32), lengths)
