@@ -82,7 +82,7 @@ def _balanced_rule(texts: DataFrame, width: int, crowd_size: int) -> AnchorRule:
 
 def _sorted_into_spans(texts: DataFrame, network: MergeNetwork) -> DataFrame:
     def exchange(messages: DataFrame, work: Callable, schema: pa.Schema) -> DataFrame:
-        nodes = messages.repartition(network.nodes, "node").groupBy("node")
+        nodes = messages.repartitionById(network.nodes, "node").groupBy("node")
         return nodes.applyInArrow(lambda received: work(received), from_arrow_schema(schema))
 
     messages = texts.mapInArrow(network.form_runs, from_arrow_schema(MESSAGE))

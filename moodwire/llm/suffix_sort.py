@@ -21,7 +21,7 @@ from moodwire.llm.string_runs import FrontCoded, LoserTree, shared_prefixes, sor
 from moodwire.settings import MIB
 
 TEXT_KEY = ["doc_key", "text_hash"]
-MESSAGE = pa.schema({"node": pa.int64(), "is_run": pa.bool_(), "body": pa.binary()})
+MESSAGE = pa.schema({"node": pa.int32(), "is_run": pa.bool_(), "body": pa.binary()})
 SPAN = pa.schema(dict.fromkeys([*TEXT_KEY, "start", "end"], pa.int64()))
 
 # Anchors are found in slabs that fit a processor's cache.
