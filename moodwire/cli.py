@@ -79,7 +79,7 @@ def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
             type=datetime.fromisoformat if kind is datetime else kind,
             required=option.default is option.empty,
             default=option.default,
-            help=_OPTION_HELP[option.name],
+            help=_OPTION_HELP.get(option.name),
         )
     if inspect.signature(job).return_annotation is DataFrame:
         command.add_argument("--output", help="new folder to write the result to as Parquet")
@@ -90,9 +90,8 @@ def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
     )
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """One sub-command per service and job, whose options are the job's parameters."""
-    parser = argparse.ArgumentParser(prog="moodwire", description=__doc__)
+def command_adder(parser: argparse.ArgumentParser) -> Callable[..., None]:
+    """A function that makes a job a sub-command, whose options are the job's parameters."""
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def add_command(name: str, job: Callable, summary: str = "", **defaults: object) -> None:
@@ -101,6 +100,13 @@ def build_parser() -> argparse.ArgumentParser:
         _add_options(command, job)
         command.set_defaults(job=job, clock=None, **defaults)
 
+    return add_command
+
+
+def build_parser() -> argparse.ArgumentParser:
+    """One sub-command per service and job."""
+    parser = argparse.ArgumentParser(prog="moodwire", description=__doc__)
+    add_command = command_adder(parser)
     for name, (job, seconds) in _SERVICES.items():
         summary = f"Run {job.__name__} until stopped, looking for input every {seconds} seconds."
         add_command(name, job, summary, every=seconds)
@@ -123,9 +129,9 @@ def run_command(spark: SparkSession, arguments: argparse.Namespace) -> None:
         result.show(arguments.rows, truncate=40)
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, parser: argparse.ArgumentParser | None = None) -> None:
     """Run one command. An interrupt or a termination signal stops streams cleanly."""
-    arguments = build_parser().parse_args(argv)
+    arguments = (parser or build_parser()).parse_args(argv)
     handler = logging.StreamHandler()
     handler.setFormatter(logging.Formatter("%(asctime)s %(levelname)s %(name)s: %(message)s"))
     handler.addFilter(logging.Filter("moodwire"))
