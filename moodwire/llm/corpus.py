@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from moodwire import settings
 from moodwire.operators.sizing import fits_broadcast, spread
@@ -15,6 +16,8 @@ from moodwire.sources.tables import table_path
 # Operators work on the caller's columns as one struct of this name, so that no name can clash.
 ROW = "row"
 
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ``documents`` table: ``doc_id``, ``text``, ``lang``, ``source`` and ``n_chars``."""
@@ -57,6 +60,18 @@ def in_fold(folds: int, fold: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds).eqNullSafe(fold)
 
 
+def map_texts(texts: DataFrame, work: Callable, schema: StructType | str) -> DataFrame:
+    """``mapInArrow``, with batches of 8 MiB unless the session has set their size.
+
+    Spark's default lets a batch of documents fill 64 MiB in both the JVM and Python. The setting
+    stays in the session, since the plan runs only later.
+    """
+    conf = texts.sparkSession.conf
+    if conf.get(_ARROW_BATCH_BYTES, None) is None:
+        conf.set(_ARROW_BATCH_BYTES, 8 * settings.MIB)
+    return texts.mapInArrow(work, schema)
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)``, with ``value`` computed once even if ``body`` uses it inside a lambda."""
     return F.transform(F.array(value), body)[0]

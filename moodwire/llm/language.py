@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from moodwire.llm.arrays import concatenated_ranges, run_starts, text_slices
-from moodwire.llm.corpus import decodable_text, doc_id, in_fold, read_documents, share
+from moodwire.llm.corpus import decodable_text, doc_id, in_fold, map_texts, read_documents, share
 from moodwire.llm.letters import SCRIPTS, Words, slots
 from moodwire.settings import MIB
 
@@ -160,7 +160,7 @@ def train_language_model(examples: DataFrame) -> LanguageModel:
         cells = np.flatnonzero(sums)
         yield pa.record_batch({"cell": cells, "count": sums[cells]})
 
-    summed = known.mapInArrow(count, "cell bigint, count bigint").groupBy("cell").sum("count")
+    summed = map_texts(known, count, "cell bigint, count bigint").groupBy("cell").sum("count")
     cells, values = map(np.asarray, summed.toArrow().columns)
     counts = np.zeros((len(languages), row_size))
     counts.flat[cells] = values
@@ -192,7 +192,7 @@ def identify_languages(
             yield labelled.set_column(0, "doc_id", batch["doc_id"])
 
     texts = documents.select(doc_id(), decodable_text())
-    return texts.mapInArrow(label, from_arrow_schema(_RESULT))
+    return map_texts(texts, label, from_arrow_schema(_RESULT))
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from moodwire.llm.arrays import text_slices
-from moodwire.llm.corpus import decodable_text, doc_id, read_documents, share
+from moodwire.llm.corpus import decodable_text, doc_id, map_texts, read_documents, share
 from moodwire.llm.tokens import TextEncoder, WordEncoder
 from moodwire.settings import MIB
 
@@ -132,18 +132,19 @@ def pack_sequences(
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         packer = HarmonicPacker(capacity, max_waste, pad_id)
-        for large in text_slices(batches, 12 * MIB):
+        for large in text_slices(batches, 8 * MIB):
             encoded = shared.value.encode(large["text"])
             ended = (np.asarray(ids, "<u4").tobytes() + end for ids in encoded)
             for batch in text_slices([large], MIB):
                 rows = zip(batch["doc_id"].to_pylist(), batch["row_no"].to_pylist(), ended)
                 full = [sequence for row in rows for sequence in packer.add(*row)]
                 yield pa.RecordBatch.from_pylist(full, _SEQUENCE)
+            pa.default_memory_pool().release_unused()
         yield pa.RecordBatch.from_pylist(list(packer.finish()), _SEQUENCE)
 
     number = F.monotonically_increasing_id()
     texts = documents.select(doc_id(), number.alias("row_no"), decodable_text())
-    packed = texts.mapInArrow(pack, from_arrow_schema(_SEQUENCE))
+    packed = map_texts(texts, pack, from_arrow_schema(_SEQUENCE))
     return packed.select(number.alias("sequence_id"), "*")
 
 

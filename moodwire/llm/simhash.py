@@ -18,6 +18,7 @@ from moodwire.llm.corpus import (
     ROW,
     doc_id,
     look_up,
+    map_texts,
     read_documents,
     unpack_row,
     whole_row,
@@ -63,7 +64,7 @@ def _fingerprinted(documents: DataFrame, shingle_words: int) -> DataFrame:
 
     spark, text = documents.sparkSession, whole_text().cast("binary")
     texts = documents.select(doc_id(), F.xxhash64(text).alias("text_hash"), text.alias("text"))
-    rows = texts.mapInArrow(reduce_texts, "doc_id bigint, text_hash bigint, fingerprint bigint")
+    rows = map_texts(texts, reduce_texts, "doc_id bigint, text_hash bigint, fingerprint bigint")
     folder = job_home(spark, None)
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)

@@ -25,7 +25,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from moodwire import settings
 from moodwire.llm.anchors import MAX_BYTES, AnchorRule
 from moodwire.llm.arrays import text_slices
-from moodwire.llm.corpus import doc_id, read_documents, whole_text
+from moodwire.llm.corpus import doc_id, map_texts, read_documents, whole_text
 from moodwire.llm.suffix_sort import MESSAGE, SPAN, TEXT_KEY, MergeNetwork, anchored_suffixes
 from moodwire.operators.sizing import broadcast_if_small
 from moodwire.workspace import checkpointed
@@ -62,7 +62,7 @@ def _balanced_rule(texts: DataFrame, width: int, crowd_size: int) -> AnchorRule:
                 yield pa.record_batch({name: suffixes[name] for name in ("gram", "context")})
 
         crowds = (
-            sample.mapInArrow(contexts, "gram bigint, context binary")
+            map_texts(sample, contexts, "gram bigint, context binary")
             .groupBy("gram")
             .agg(F.count_distinct(F.xxhash64("context")).alias("sightings"))
             .filter(F.col("sightings") * one_in > crowd_size)
@@ -85,7 +85,7 @@ def _sorted_into_spans(texts: DataFrame, network: MergeNetwork) -> DataFrame:
         nodes = messages.repartitionById(network.nodes, "node").groupBy("node")
         return nodes.applyInArrow(lambda received: work(received), from_arrow_schema(schema))
 
-    messages = texts.mapInArrow(network.form_runs, from_arrow_schema(MESSAGE))
+    messages = map_texts(texts, network.form_runs, from_arrow_schema(MESSAGE))
     for step in range(2, network.steps + 1):
         messages = exchange(messages, partial(network.relay, step), MESSAGE)
     return exchange(messages, network.read_repeats, SPAN)
@@ -147,7 +147,7 @@ def remove_repeated_passages(
     )
     starts = F.filter("edges", lambda _, at: at % 2 == 0).alias("start")
     ends = F.filter("edges", lambda _, at: at % 2 == 1).alias("end")
-    return marked.mapInArrow(_cut_out, marked.schema).select(
+    return map_texts(marked, _cut_out, marked.schema).select(
         "doc_id", "n_bytes", F.arrays_zip(starts, ends).alias("spans"), F.col("text").alias("kept")
     )
 

@@ -19,7 +19,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodwire.llm.arrays import run_starts, text_slices
-from moodwire.llm.corpus import decodable_text, doc_id, in_fold, read_documents, read_labels
+from moodwire.llm.corpus import (
+    decodable_text,
+    doc_id,
+    in_fold,
+    map_texts,
+    read_documents,
+    read_labels,
+)
 from moodwire.llm.letters import Words, slots
 from moodwire.operators.ragged import Ragged
 from moodwire.operators.sizing import broadcast_if_small
@@ -156,8 +163,8 @@ def _count_holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 def _select_vocabulary(examples: DataFrame, size: int) -> Vocabulary:
     """The words and stems that are most surely commoner in positive than in unlabelled texts."""
-    counts = examples.mapInArrow(
-        _count_holders, "feature bigint, positive bigint, unlabelled bigint"
+    counts = map_texts(
+        examples, _count_holders, "feature bigint, positive bigint, unlabelled bigint"
     )
     share = examples.agg(F.avg(F.col("is_positive").cast("int"))).first()[0]
     if not share or share == 1:
@@ -210,7 +217,7 @@ def train_toxicity_model(
             yield described.append_column("length", pa.array(lengths))
 
     schema = "lot bigint, is_positive boolean, held array<int>, length double"
-    table = examples.mapInArrow(describe, schema).toArrow()
+    table = map_texts(examples, describe, schema).toArrow()
     table = table.sort_by([("lot", "ascending"), ("is_positive", "ascending")])
     held, lengths = Ragged.from_arrow(table["held"].combine_chunks()), table["length"].to_numpy()
     usual = float(np.median(lengths)) if len(lengths) else 0.0
@@ -234,7 +241,7 @@ def score_toxicity(
             yield pa.record_batch({"doc_id": batch["doc_id"], "score": scores})
 
     texts = documents.select(doc_id(), decodable_text())
-    scored = texts.mapInArrow(score, "doc_id bigint, score double")
+    scored = map_texts(texts, score, "doc_id bigint, score double")
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
