@@ -69,3 +69,9 @@ def remove(spark: SparkSession, path: str) -> None:
     """Remove a folder that this run made."""
     system, location = _locate(spark, path)
     system.delete(location, True)
+
+
+def remove_at_exit(spark: SparkSession, path: str) -> None:
+    """Have a folder that this run made removed when the application ends."""
+    system, location = _locate(spark, path)
+    system.deleteOnExit(location)
