@@ -42,7 +42,7 @@ def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place all tokens in sequences of 2,048, one row per piece. ``row_no`` tells copies apart."""
+    """Pack sequences of 2,048 tokens: a row per piece, with its ids. ``row_no`` parts copies."""
     return list_pieces(pack_sequences(docs, word_encoder()))
 
 

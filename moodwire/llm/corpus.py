@@ -12,6 +12,8 @@ from pyspark.sql.types import StructType
 from moodwire import settings
 from moodwire.operators.sizing import fits_broadcast, spread
 from moodwire.sources.tables import table_path
+from moodwire.stores import files
+from moodwire.workspace import job_home
 
 # Operators work on the caller's columns as one struct of this name, so that no name can clash.
 ROW = "row"
@@ -60,6 +62,14 @@ def in_fold(folds: int, fold: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds).eqNullSafe(fold)
 
 
+def scratch_path(spark: SparkSession) -> str:
+    """A new place in the shared folder, for a table that lasts until the application ends."""
+    folder = job_home(spark, None)
+    files.make_folder(spark, folder)
+    files.remove_at_exit(spark, folder)
+    return f"{folder}/table"
+
+
 def map_texts(texts: DataFrame, work: Callable, schema: StructType | str) -> DataFrame:
     """``mapInArrow``, with batches of 8 MiB unless the session has set their size.
 

@@ -22,8 +22,16 @@ from pyspark.sql import functions as F
 from moodwire import settings
 from moodwire.llm import golomb
 from moodwire.llm.arrays import run_starts
-from moodwire.llm.corpus import ROW, doc_id, read_documents, unpack_row, whole_row, whole_text
-from moodwire.workspace import checkpointed, job_home
+from moodwire.llm.corpus import (
+    ROW,
+    doc_id,
+    read_documents,
+    scratch_path,
+    unpack_row,
+    whole_row,
+    whole_text,
+)
+from moodwire.workspace import checkpointed
 
 _ROWS_PER_SENDER_BITS = 18
 _FINGERPRINTS_PER_OWNER = 4_000_000
@@ -95,7 +103,7 @@ def _store_by_sender(documents: DataFrame) -> DataFrame:
     buckets = min(settings.shuffle_partitions(spark), most_buckets)
     writer = numbered.write.bucketBy(buckets, "sender")
     name = f"senders_{uuid.uuid4().hex}"
-    writer.saveAsTable(name, format="parquet", path=job_home(spark, None))
+    writer.saveAsTable(name, format="parquet", path=scratch_path(spark))
     stored = spark.table(name)
     # The plan now knows the files and their buckets, so the catalog need not keep the name.
     spark.sql(f"DROP TABLE {name}")

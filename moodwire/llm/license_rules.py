@@ -27,7 +27,7 @@ _SHORTHAND = {
 }
 
 
-def parse_rules(table: str, confidence: float, always_kept: bool = False) -> list[LicenseRule]:
+def parse_rules(table: str, confidence: float) -> list[LicenseRule]:
     """Read rules in the notation of this module."""
     rules = []
     for line in filter(str.strip, table.splitlines()):
@@ -35,16 +35,16 @@ def parse_rules(table: str, confidence: float, always_kept: bool = False) -> lis
         for short, long in _SHORTHAND.items():
             pattern = pattern.replace(short, long)
         (keyword,) = re.findall(r"\b[0-9]*[A-Z][A-Z0-9]*\b", pattern)
-        rules.append(LicenseRule(label, keyword.lower(), pattern.lower(), confidence, always_kept))
+        rules.append(LicenseRule(label, keyword.lower(), pattern.lower(), confidence))
     return rules
 
 
 # Phrases that are reported wherever they stand.
-_BASE = """
-mit                 under the MIT licens[e]
-apache-2            APACHE licens[e] version 2
-cc-by-nc            CC by nc
-"""
+_BASE = [
+    LicenseRule("mit", "mit", "under the mit license", 0.8, always_kept=True),
+    LicenseRule("apache-2", "apache", "apache license version 2", 0.8, always_kept=True),
+    LicenseRule("cc-by-nc", "cc", "cc by nc", 0.8, always_kept=True),
+]
 
 # Machine-readable tags and the addresses of license texts.
 _IDENTIFIERS = """
@@ -330,7 +330,7 @@ creative-commons    some rights RESERVED
 """
 
 RULES = (
-    *parse_rules(_BASE, 0.8, always_kept=True),
+    *_BASE,
     *parse_rules(_IDENTIFIERS, 1.0),
     *parse_rules(_WORDING, 0.95),
     *parse_rules(_NAMES, 0.9),

@@ -15,7 +15,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -149,24 +149,24 @@ def pack_sequences(
 
 
 def list_pieces(sequences: DataFrame) -> DataFrame:
-    """One row per piece, with the CRC-32 of the ids that its sequence holds at its offset."""
-    checksums = F.transform(
-        "pieces",
-        lambda piece: F.crc32(
-            F.substring("ids", piece["offset"] * ID_BYTES + 1, piece["length"] * ID_BYTES)
-        ),
-    )
-    paired = F.arrays_zip(F.col("pieces").alias("piece"), checksums.alias("ids_crc32"))
-    return sequences.select("sequence_id", "length_class", F.inline(paired)).select(
-        "piece.doc_id",
-        "piece.start",
-        "piece.length",
-        "ids_crc32",
-        "piece.doc_tokens",
+    """One row per piece, with the ``ids`` that its sequence holds there and their CRC-32."""
+
+    def with_ids(piece: Column) -> Column:
+        own = F.substring("ids", piece["offset"] * ID_BYTES + 1, piece["length"] * ID_BYTES)
+        return piece.withField("ids", own)
+
+    pieces = sequences.withColumn("pieces", F.transform("pieces", with_ids))
+    return pieces.select("sequence_id", "length_class", F.inline("pieces")).select(
+        "doc_id",
+        "start",
+        "length",
+        F.crc32("ids").alias("ids_crc32"),
+        "doc_tokens",
         "sequence_id",
-        "piece.offset",
-        "piece.row_no",
+        "offset",
+        "row_no",
         "length_class",
+        "ids",
     )
 
 
@@ -179,4 +179,5 @@ def packed_pieces(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Pack the corpus into sequences of 2,048 tokens, and say where every piece lies."""
-    return list_pieces(pack_sequences(read_documents(spark, data_dir), word_encoder(tokenizer_dir)))
+    sequences = pack_sequences(read_documents(spark, data_dir), word_encoder(tokenizer_dir))
+    return list_pieces(sequences).drop("ids")

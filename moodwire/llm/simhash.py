@@ -20,6 +20,7 @@ from moodwire.llm.corpus import (
     look_up,
     map_texts,
     read_documents,
+    scratch_path,
     unpack_row,
     whole_row,
     whole_text,
@@ -29,7 +30,7 @@ from moodwire.operators.columns import join_null_safe
 from moodwire.operators.components import connected_components
 from moodwire.operators.ranking import earliest_per_key
 from moodwire.operators.sizing import broadcast_if_small
-from moodwire.workspace import checkpointed, job_home
+from moodwire.workspace import checkpointed
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 3
@@ -65,7 +66,7 @@ def _fingerprinted(documents: DataFrame, shingle_words: int) -> DataFrame:
     spark, text = documents.sparkSession, whole_text().cast("binary")
     texts = documents.select(doc_id(), F.xxhash64(text).alias("text_hash"), text.alias("text"))
     rows = map_texts(texts, reduce_texts, "doc_id bigint, text_hash bigint, fingerprint bigint")
-    folder = job_home(spark, None)
+    folder = scratch_path(spark)
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 

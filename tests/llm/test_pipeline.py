@@ -9,6 +9,8 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
+from moodwire.cli import run_command
+from moodwire.llm.__main__ import build_parser
 from tests.llm.support import corpus, numbered, odd_documents, prose, with_clashing_columns
 from tests.support.compare import rows_of
 
@@ -24,6 +26,7 @@ def run_on(documents, labels, folder: Path):
     assert all(stage.column_names == documents.columns for stage in stages)
     ids = [Counter(stage["doc_id"].to_pylist()) for stage in stages]
     assert Counter(piece["doc_id"] for piece in pieces if piece["start"] == 0) == ids[-1]
+    assert all(len(piece["ids"]) == 4 * piece["length"] for piece in pieces)
     return ids
 
 
@@ -47,3 +50,9 @@ def test_every_stage_copes_with_odd_rows_and_with_none(spark, as_if_huge, tmp_pa
     good, distinct, apart, _ = run_on(with_clashing_columns(corpus(spark, rows)), [], tmp_path)
     assert apart <= distinct <= good
     assert (good[-5], distinct[-5], apart[-5]) == ((2, 1, 1) if rows else (0, 0, 0))
+
+
+def test_an_operator_runs_from_the_command_line(spark, given, tmp_path):
+    folders = ["--data", given.path, "--home", str(tmp_path), "--output", str(tmp_path / "out")]
+    run_command(spark, build_parser().parse_args(["sharded_documents", "--shards", "2", *folders]))
+    assert set(pq.read_table(tmp_path / "out")["shard"].to_pylist()) == {0, 1}
