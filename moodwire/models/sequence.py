@@ -87,10 +87,8 @@ def _local_epoch(
     """One block's change of each row of weights, times its number of examples."""
     numbers = features.values.reshape(len(rows), -1)
     layers, padding = numbers[0, :_LAYER_ROWS], numbers[0, _LAYER_ROWS]
-    token_ids = numbers[:, -INPUT_LENGTH:]
-    token_ids, classes = np.where(
-        token_ids == padding, 0, token_ids + 1
-    ), rows["class_no"].to_numpy()
+    inputs, classes = numbers[:, -INPUT_LENGTH:], rows["class_no"].to_numpy()
+    token_ids = np.where(inputs == padding, PADDING_ID, inputs + 1)
     shared = np.concatenate([matrix[layers].ravel()[:_LAYER_SIZE], np.zeros(WIDTH), matrix.ravel()])
 
     weights, mean, square = shared.copy(), np.zeros_like(shared), np.zeros_like(shared)

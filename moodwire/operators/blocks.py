@@ -55,8 +55,8 @@ class Blocks:
             return compute(rows, Ragged(numbers, lists.value_lengths().to_numpy()), matrix, names)
 
         needed = self._uses.join(weights.select("feature", "vector"), "feature")
-        rows = self._rows.repartition(self._blocks, "block").groupBy("block")
-        own = needed.repartition(self._blocks, "used_in").groupBy("used_in")
+        rows = self._rows.repartitionById(self._blocks, "block").groupBy("block")
+        own = needed.repartitionById(self._blocks, "used_in").groupBy("used_in")
         return rows.cogroup(own).applyInArrow(run, schema)
 
     def add_up(self, weights: DataFrame, step: BlockStep, width: int) -> DataFrame:

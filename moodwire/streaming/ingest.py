@@ -2,7 +2,6 @@
 
 import logging
 from collections.abc import Callable, Sequence
-from contextlib import ExitStack
 from datetime import datetime
 from functools import partial
 
@@ -104,19 +103,14 @@ class Collector(TwoStoreJob):
 
     def store(self, rows: DataFrame, batch: Batch) -> None:
         is_page = F.col("fetch_id").isNotNull()
-        with ExitStack() as caches:
-            arrived, polls = run_together(
-                self.spark,
-                lambda: caches.enter_context(cached(parse_pages(rows.filter(is_page)))),
-                lambda: caches.enter_context(
-                    cached(parse_polls(_of_polls(rows, self.read_polls())))
-                ),
-            )
-            pages = self._ready_pages(arrived, polls, rows.filter(~is_page), batch)
+        with (
+            cached(parse_pages(rows)) as parsed,
+            cached(parse_polls(_of_polls(parsed, self.read_polls()))) as polls,
+        ):
+            pages = self._ready_pages(parsed.filter(is_page), polls, parsed.filter(~is_page), batch)
             comments = as_comments(harvest(listed_entries(polls), pages))
-            self._write(
-                caches.enter_context(cached(self.model.label(comments, "user_comment"))), batch
-            )
+            with cached(self.model.label(comments, "user_comment")) as writes:
+                self._write(writes, batch)
 
     def _ready_pages(
         self, arrived: DataFrame, known_polls: DataFrame, new_polls: DataFrame, batch: Batch
