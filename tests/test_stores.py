@@ -5,6 +5,7 @@ from pathlib import Path
 from random import Random
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from moodwire import schemas
@@ -192,3 +193,17 @@ def test_a_refused_or_failed_change_leaves_nothing_in_the_database(spark):
     tables = spark.sql(f"SHOW TABLES IN {database.catalog}.APP").collect()
     assert [table.tableName for table in tables] == [PROCESSED.name]
     assert database.insert(stamp(comments(spark, "007", "A", "a "), FIXED_CLOCK)) == 3
+
+
+def test_staging_is_repeated_after_a_refused_lock_and_stores_each_row_once(spark, monkeypatch):
+    write, failures = DataFrameWriter.jdbc, [RuntimeError("made-up ERROR 40XL1")]
+
+    def write_and_fail_once(*arguments):
+        write(*arguments)
+        if failures:
+            raise failures.pop()
+
+    monkeypatch.setattr(DataFrameWriter, "jdbc", write_and_fail_once)
+    database = configured_database(spark)
+    database.upsert(stamp(comments(spark, "a", "b"), FIXED_CLOCK))
+    assert not failures and ids(database.read()) == ["a", "b"]
