@@ -46,6 +46,14 @@ def test_colliding_fingerprints_and_a_hot_text_are_settled_by_bytes(spark):
     assert_same_rows(marked.select(RESULT), stated("exact_duplicates", rows))
 
 
+def test_a_large_partition_is_cut_into_several_senders(spark):
+    documents = spark.range(300_000, numPartitions=1).selectExpr(
+        "id AS doc_id", "string(id % 299990) AS text"
+    )
+    dropped = mark_exact_duplicates(documents).filter("NOT kept").select("doc_id", "keep_id")
+    assert sorted(dropped.collect()) == [(299_990 + number, number) for number in range(10)]
+
+
 def test_few_unique_texts_become_suspects(spark, given):
     stored = exact_dedup._store_by_sender(read_documents(spark, given.path))
     suspects = exact_dedup._flag_suspects(stored, spare_bits=10).filter("is_suspect").count()
