@@ -1,6 +1,6 @@
 """Upserts on plain Parquet: append versions, and read the latest one of each key."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -20,6 +20,7 @@ _BULK_RATIO = 10
 
 # Up to this many keys are handed to Parquet, which then reads only the pages that may hold them.
 _PUSHED_KEYS = 256
+_PUSHED_RANGES = 32
 _ROWS_PER_PAGE = 1024
 
 
@@ -174,14 +175,26 @@ def with_keys_of(wanted: DataFrame, key: str, stored: DataFrame) -> DataFrame:
     """The ``stored`` rows whose ``key``, a text column, occurs in ``wanted``.
 
     A few keys become a filter, so that files sorted by key are read only where they lie. More are
-    joined, which for a batch of ordinary size still does not shuffle the stored table.
+    cut into ranges for that filter and then joined, which for a batch of ordinary size still does
+    not shuffle the stored table.
     """
     keys = wanted.select(key).distinct()
     few = [row[0] for row in keys.select(F.hex(key)).take(_PUSHED_KEYS + 1)]
-    if len(few) > _PUSHED_KEYS:
-        return join_null_safe(stored, broadcast_if_small(keys), [key], "semi")
-    tests = (f"{key} IS NULL" if own is None else f"{key} = string(X'{own}')" for own in few)
-    return stored.filter(" OR ".join(tests) or "false")
+    if len(few) <= _PUSHED_KEYS:
+        return stored.filter(_in_ranges(key, zip(few, few)))
+    parts = keys.repartitionByRange(_PUSHED_RANGES, key).withColumn("part", F.spark_partition_id())
+    ranges = parts.groupBy("part", F.isnull(key)).agg(F.hex(F.min(key)), F.hex(F.max(key)))
+    nearby = stored.filter(_in_ranges(key, (ends[2:] for ends in ranges.collect())))
+    return join_null_safe(nearby, broadcast_if_small(keys), [key], "semi")
+
+
+def _in_ranges(key: str, ranges: Iterable[tuple[str | None, str | None]]) -> str:
+    """A filter that Parquet can apply. Ends are given in hex, and as None for the null key."""
+    tests = (
+        f"{key} IS NULL" if low is None else f"{key} BETWEEN string(X'{low}') AND string(X'{high}')"
+        for low, high in ranges
+    )
+    return " OR ".join(tests) or "false"
 
 
 def _load_mark(number: int) -> Column:

@@ -89,6 +89,7 @@ def test_a_lookup_of_scattered_keys_reads_only_their_pages(spark, home):
     assert scan.metrics().apply("numOutputRows").value() < 15_000
     many = table.lookup(spark.range(1000).selectExpr("string(id) AS id"), "id")
     assert re.search(r"BroadcastHashJoin .* LeftSemi", final_plan(many))
+    assert "GreaterThanOrEqual(id,0)" in final_plan(many) and many.count() == 1000
 
 
 def test_an_upsert_reports_outcomes_without_shuffling_untouched_rows(spark, given):
