@@ -2,7 +2,7 @@
 
 A comment is too short to mix themes, so each is taken to have one. The model is a mixture of word
 distributions fitted by expectation maximisation (Nigam et al., 2000), one Spark pass per step. It
-has a row for every word that links two comments, and counts a word for less the commoner it is.
+has a row for every word that links two comments, and gives less weight to the rarest and commonest.
 """
 
 import math
@@ -28,22 +28,31 @@ _SMOOTHING = 0.1
 _WORDS_SHOWN = 10
 _COMMENTS_PER_BLOCK = 50_000
 
+# Where a word's weight has fallen to a half, on either side.
+_FEW_USES = 20
+_COMMON_SHARE = 0.05
+
 # A feature that every comment has. Its counts are the sizes of the themes.
 _ANY = -1
 
 
 def _linking_words(comments: DataFrame, size: int) -> DataFrame:
-    """Each ``word`` of several comments with a number, its ``count`` and a ``rarity`` up to 1."""
+    """Each ``word`` of several comments with a number, its ``count`` and a ``weight`` below 1.
+
+    A word that is everywhere tells no themes apart. One with very few uses would only hold its
+    comments in whichever theme they happened to start in.
+    """
     word = F.explode(F.array_distinct(words("user_comment"))).alias("word")
     usage = comments.select(word).groupBy("word").count().filter(F.col("count") > 1)
-    rarity = F.log((size + 1) / F.col("count")) / math.log((size + 2) / 2)
-    return usage.withColumns({"feature": F.monotonically_increasing_id(), "rarity": rarity})
+    uses, few = F.col("count"), min(_FEW_USES, math.sqrt(size) / 6)
+    weight = 1 / (1 + (few / uses) ** 2) / (1 + (uses / size / _COMMON_SHARE) ** 2)
+    return usage.withColumns({"feature": F.monotonically_increasing_id(), "weight": weight})
 
 
 def _log_chances(counts: DataFrame, vocabulary: DataFrame, themes: int) -> DataFrame:
     """Per feature, its ``chances`` in each theme, and as ``vector`` their weighted logarithms."""
-    rated = counts.join(vocabulary.drop("count"), "feature", "left").fillna({"rarity": 1.0})
-    smoothed = F.transform("vector", lambda count: count * F.col("rarity") + _SMOOTHING)
+    rated = counts.join(vocabulary.drop("count"), "feature", "left").fillna({"weight": 1.0})
+    smoothed = F.transform("vector", lambda count: (count + _SMOOTHING) * F.col("weight"))
     stored, is_word = checkpointed(rated.withColumn("vector", smoothed)), F.col("feature") != _ANY
     sums = dict(stored.groupBy(is_word).agg(vector_sum("vector", themes)).collect())
     all_sizes = [sum(sums.get(False, [1.0]))] * themes
@@ -52,7 +61,7 @@ def _log_chances(counts: DataFrame, vocabulary: DataFrame, themes: int) -> DataF
         "chances", F.zip_with("vector", totals, lambda own, total: own / total)
     )
     return shares.withColumn(
-        "vector", F.transform("chances", lambda own: F.log(own) * F.col("rarity"))
+        "vector", F.transform("chances", lambda own: F.log(own) * F.col("weight"))
     )
 
 
