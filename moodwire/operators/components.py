@@ -1,13 +1,15 @@
 """Connected components by alternating large-star and small-star steps.
 
 See Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). A chain of n nodes takes
-about log n passes, and no step adds to the number of edges.
+about log n passes, and no step adds to the number of edges. A node's least neighbour is found by
+partial aggregation and then looked up, so the edges of a hub never meet in one task.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from moodwire.operators.windows import KeyWindows
+from moodwire.operators.lookups import look_up
+from moodwire.operators.sizing import without_estimate
 from moodwire.workspace import checkpointed
 
 
@@ -25,7 +27,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         .distinct()
     )
     while not _only_stars(edges):
-        edges = checkpointed(_small_star(checkpointed(_large_star(edges))))
+        edges = checkpointed(_small_star(checkpointed(_large_star(without_estimate(edges)))))
     return edges.withColumnRenamed("neighbour", "root")
 
 
@@ -34,18 +36,16 @@ def _both_ways(edges: DataFrame) -> DataFrame:
     return edges.select(F.inline(F.array(F.struct("node", "neighbour"), reverse)))
 
 
-def _with_least_neighbour(edges: DataFrame) -> DataFrame:
-    windows = KeyWindows(edges, ["node"], F.xxhash64("neighbour"))
-    return windows.add(edges, totals={"least": (F.min, "neighbour")})
+def _with_least_neighbour(edges: DataFrame, end: str) -> DataFrame:
+    """Add the ``least`` of the lesser neighbours that this end of each edge has, if any."""
+    least = edges.groupBy(F.col("node").alias(end)).agg(F.min("neighbour").alias("least"))
+    return look_up(edges, checkpointed(least), end, F.struct("node", "neighbour"))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Point each node's greater neighbours at the least node around it."""
-    return (
-        _with_least_neighbour(_both_ways(edges))
-        .filter(F.col("neighbour") > F.col("node"))
-        .select(F.col("neighbour").alias("node"), F.least("node", "least").alias("neighbour"))
-    )
+    target = F.coalesce("least", "neighbour").alias("neighbour")
+    return _with_least_neighbour(edges, "neighbour").select("node", target)
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
@@ -53,7 +53,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
     is_least = F.col("neighbour") == F.col("least")
     source = F.when(is_least, F.col("node")).otherwise(F.col("neighbour"))
     return (
-        _with_least_neighbour(edges)
+        _with_least_neighbour(edges, "node")
         .select(source.alias("node"), F.col("least").alias("neighbour"))
         .distinct()
     )

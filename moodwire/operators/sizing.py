@@ -40,6 +40,16 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def without_estimate(rows: DataFrame) -> DataFrame:
+    """The same stored rows, with their size unknown to the optimizer.
+
+    A join's estimate is the product of its sides', and a checkpoint keeps it. In a loop of
+    self-joins its digits therefore multiply at every pass, until planning takes longer than work.
+    """
+    spark, inner = rows.sparkSession, rows._jdf
+    return DataFrame(spark._jsparkSession.createDataFrame(inner.rdd(), inner.schema()), spark)
+
+
 def spread(rows: DataFrame, *unique_key: str) -> DataFrame:
     """Deal a small scan out to all cores ahead of costly per-row work.
 

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from moodwire import settings
 from moodwire.operators.components import connected_components
 from moodwire.operators.lexicon import Lexicon
-from moodwire.operators.sizing import fits_broadcast
+from moodwire.operators.lookups import look_up
+from moodwire.operators.sizing import estimated_bytes, fits_broadcast
 from moodwire.operators.vectors import sum_over_partitions
 from moodwire.operators.windows import BLOCK, KeyWindows
 from tests.support.compare import assert_same_rows
@@ -75,6 +76,36 @@ def test_components_of_a_long_chain_a_star_and_a_random_graph(spark, request, is
     assert sorted(roots.collect()) == expected
 
 
+@pytest.mark.parametrize("limit", [0, 1 << 20], ids=["joined", "broadcast"])
+def test_hubs_at_both_ends_of_the_order_lead_to_one_root(spark, limit):
+    hub = F.when(F.col("id") % 2 == 0, 0).otherwise(5000)
+    links = spark.range(1, 5001).select(F.col("id").alias("node"), hub.alias("neighbour"))
+    with session_settings(spark, {settings.BROADCAST_BYTES: limit}):
+        roots = connected_components(links)
+    assert sorted(roots.collect()) == [(node, 0) for node in range(1, 5001)]
+
+
+def test_the_size_estimate_does_not_grow_with_the_passes(spark):
+    def digits(length):
+        chain = spark.range(length).selectExpr("id AS node", "id + 1 AS neighbour")
+        return len(str(estimated_bytes(connected_components(chain))))
+
+    assert digits(16) == digits(2)
+
+
+@pytest.mark.parametrize("limit", [0, 1 << 20], ids=["joined", "broadcast"])
+def test_a_lookup_keeps_every_row_and_spreads_a_hot_key(spark, limit):
+    rows = spark.range(ROWS, numPartitions=8).selectExpr("id", "if(id % 2 = 0, 0, id) AS key")
+    table = spark.range(100).selectExpr("id AS key", "-id AS value")
+    uncoalesced = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with session_settings(spark, {settings.BROADCAST_BYTES: limit} | uncoalesced):
+        joined = look_up(rows, table, "key", F.col("id"))
+        found = joined.withColumn("task", F.spark_partition_id()).collect()
+    assert sorted(row.id for row in found) == list(range(ROWS))
+    assert all(row.value == (-row.key if row.key < 100 else None) for row in found)
+    assert np.bincount([row.task for row in found]).max() < ROWS / 3
+
+
 @pytest.mark.parametrize("limit", [0, 10_000], ids=["joined", "broadcast"])
 def test_lexicon_keeps_order_repeats_and_empty_texts(spark, limit):
     entries = spark.createDataFrame([("a", [1]), ("b", [2])], "word string, vector array<bigint>")
