@@ -11,8 +11,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodwire import settings
-from moodwire.llm.corpus import doc_id, look_up, read_documents, unpack_row, whole_row, whole_text
+from moodwire.llm.corpus import doc_id, read_documents, unpack_row, whole_row, whole_text
 from moodwire.operators.columns import with_costly_column
+from moodwire.operators.lookups import look_up
 from moodwire.workspace import checkpointed
 
 Weights = Mapping[str | None, float]

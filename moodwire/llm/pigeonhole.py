@@ -18,7 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodwire.llm.arrays import concatenated_ranges, run_starts
-from moodwire.llm.corpus import look_up, share
+from moodwire.llm.corpus import share
+from moodwire.operators.lookups import look_up
 from moodwire.operators.vectors import sum_over_partitions
 from moodwire.workspace import checkpointed
 
