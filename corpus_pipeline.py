@@ -1,13 +1,13 @@
 """From raw documents to packed training sequences: filter, deduplicate, mix and pack.
 
-    spark-submit corpus_pipeline.py DATA HOME
+    spark-submit corpus_pipeline.py DATA HOME [--resume]
 
 Each stage takes the documents that the one before it kept, and is stored as Parquet. All but the
 last return the documents' own columns, extra ones included, and every stage turns no rows into no
 rows. The operator that a stage calls says what becomes of nulls, long texts and repeated rows.
 """
 
-import sys
+from argparse import ArgumentParser
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,6 +18,7 @@ from moodwire.llm.packing import list_pieces, pack_sequences, word_encoder
 from moodwire.llm.quality import drop_low_quality, learn_quality_rules
 from moodwire.llm.simhash import drop_near_duplicates
 from moodwire.session import build_session
+from moodwire.stores import files
 from moodwire.workspace import job_home
 
 
@@ -55,19 +56,33 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, home: str | None = None) -> DataFrame:
+def run(
+    spark: SparkSession, sf_dir: str, home: str | None = None, resume: bool = False
+) -> DataFrame:
     """Apply all stages to the ``documents`` of a data folder, and return the last one's result.
 
-    Each is written to a new folder of its name under ``home``, which defaults to one under
-    ``spark.checkpoint.dir``.
+    Each is written to a new or empty folder of its name under ``home``, which defaults to one under
+    ``spark.checkpoint.dir``. With ``resume``, work starts at the first stage that an earlier run
+    over the same data did not finish. Nothing is overwritten: a folder that holds files of an
+    unfinished or later stage raises ``FileExistsError``.
     """
     home, docs = job_home(spark, home), read_documents(spark, sf_dir)
-    for name, stage in STAGES:
+    pending = [(f"{home}/{name}", stage) for name, stage in STAGES]
+    while resume and pending and files.exists(spark, f"{pending[0][0]}/_SUCCESS"):
+        docs = spark.read.parquet(pending.pop(0)[0])
+    if taken := [folder for folder, _ in pending if files.children(spark, folder)]:
+        raise FileExistsError(f"use a new home, resume, or remove {' and '.join(taken)}")
+    for folder, stage in pending:
         result = stage(spark, docs, sf_dir)
-        result.write.parquet(f"{home}/{name}")
-        docs = spark.read.schema(result.schema).parquet(f"{home}/{name}")
+        result.write.parquet(folder, mode="append")
+        docs = spark.read.schema(result.schema).parquet(folder)
     return docs
 
 
 if __name__ == "__main__":
-    run(build_session(), *sys.argv[1:])
+    parser = ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("data", help="the folder with the documents and labels tables")
+    parser.add_argument("home", help="the folder in which each stage is stored")
+    parser.add_argument("--resume", action="store_true", help="keep the stages that are finished")
+    chosen = parser.parse_args()
+    run(build_session(), chosen.data, chosen.home, chosen.resume)

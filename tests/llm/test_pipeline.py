@@ -52,6 +52,34 @@ def test_every_stage_copes_with_odd_rows_and_with_none(spark, as_if_huge, tmp_pa
     assert (good[-5], distinct[-5], apart[-5]) == ((2, 1, 1) if rows else (0, 0, 0))
 
 
+def test_a_resumed_run_starts_at_the_stage_that_failed(spark, given, home, monkeypatch):
+    started = []
+
+    def stage(name, condition):
+        def apply(spark, docs, data_dir):
+            started.append(name)
+            return docs.filter(condition)
+
+        return name, apply
+
+    first = stage("first", "doc_id < 10")
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [first, stage("second", "doc_id / 0 > 1")])
+    with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
+        corpus_pipeline.run(spark, given.path, home)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [first, stage("mended", "doc_id > 6")])
+    with pytest.raises(FileExistsError, match="first"):
+        corpus_pipeline.run(spark, given.path, home)
+    Path(home, "mended").mkdir()
+    for _ in range(2):
+        resumed = corpus_pipeline.run(spark, given.path, home, resume=True)
+        assert sorted(row.doc_id for row in resumed.collect()) == [7, 8, 9]
+    assert started == ["first", "second", "mended"]
+
+    Path(home, "mended", "_SUCCESS").unlink()
+    with pytest.raises(FileExistsError, match="mended"):
+        corpus_pipeline.run(spark, given.path, home, resume=True)
+
+
 def test_an_operator_runs_from_the_command_line(spark, given, tmp_path):
     folders = ["--data", given.path, "--home", str(tmp_path), "--output", str(tmp_path / "out")]
     run_command(spark, build_parser().parse_args(["sharded_documents", "--shards", "2", *folders]))
