@@ -2,4 +2,7 @@
 
 Every operator takes a DataFrame with an integer ``doc_id`` and a ``text``. Each module ends with a
 job that applies its operator to the ``documents`` table of a data folder.
+
+Of input columns that share a name, every operator reads the first. Those that return the caller's
+columns number the later ones: ``name_2``, ``name_3`` and so on.
 """

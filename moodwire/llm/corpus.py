@@ -3,6 +3,8 @@
 import pickle
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import wraps
+from itertools import count
 
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -31,6 +33,33 @@ def read_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, "labels"))
 
 
+def _numbered_repeats(rows: DataFrame) -> DataFrame:
+    given, names = {name.lower() for name in rows.columns}, {}
+    for name in rows.columns:
+        if name.lower() in names:
+            numbered = (f"{name}_{number}" for number in count(2))
+            name = next(new for new in numbered if new.lower() not in given | names.keys())
+        names[name.lower()] = name
+    return rows if len(given) == len(names) else rows.toDF(*names.values())
+
+
+def with_unique_columns(operator: Callable) -> Callable:
+    """Let an operator take tables in which columns share a name, in any case, as after a join.
+
+    The first keeps the name and is the one that is read. Later ones become ``name_2``, ``name_3``
+    and so on, and pass through wherever other columns do.
+    """
+
+    def prepared(value: object) -> object:
+        return _numbered_repeats(value) if isinstance(value, DataFrame) else value
+
+    @wraps(operator)
+    def apply(*given: object, **named: object) -> object:
+        return operator(*map(prepared, given), **{key: prepared(named[key]) for key in named})
+
+    return apply
+
+
 def doc_id(column: str = "doc_id") -> Column:
     """The document's id as a 64-bit integer."""
     return F.col(column).cast("bigint").alias("doc_id")

@@ -30,6 +30,7 @@ from moodwire.llm.corpus import (
     unpack_row,
     whole_row,
     whole_text,
+    with_unique_columns,
 )
 from moodwire.workspace import checkpointed
 
@@ -172,6 +173,7 @@ def _judge(documents: DataFrame, spare_bits: int) -> DataFrame:
     return unique.unionByName(_verify(flagged.filter("is_suspect")))
 
 
+@with_unique_columns
 def mark_exact_duplicates(documents: DataFrame, spare_bits: int = 10) -> DataFrame:
     """Add ``keep_id``, ``group_size``, ``kept`` and ``text_sha256`` to every row.
 
@@ -187,6 +189,7 @@ def mark_exact_duplicates(documents: DataFrame, spare_bits: int = 10) -> DataFra
     return unpack_row(_judge(documents, spare_bits), "keep_id", "group_size", "kept", "text_sha256")
 
 
+@with_unique_columns
 def drop_exact_duplicates(documents: DataFrame, spare_bits: int = 10) -> DataFrame:
     """The rows that ``mark_exact_duplicates`` keeps, with their columns as they were."""
     return unpack_row(_judge(documents, spare_bits).filter("kept"))

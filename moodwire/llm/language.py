@@ -16,7 +16,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from moodwire.llm.arrays import concatenated_ranges, run_starts, text_slices
-from moodwire.llm.corpus import decodable_text, doc_id, in_fold, map_texts, read_documents, share
+from moodwire.llm.corpus import (
+    decodable_text,
+    doc_id,
+    in_fold,
+    map_texts,
+    read_documents,
+    share,
+    with_unique_columns,
+)
 from moodwire.llm.letters import SCRIPTS, Words, slots
 from moodwire.settings import MIB
 
@@ -134,6 +142,7 @@ class LanguageModel:
         return {"lang_pred": self.languages[main], "score": score, "spans": spans}
 
 
+@with_unique_columns
 def train_language_model(examples: DataFrame) -> LanguageModel:
     """Count the scripts and trigrams of every whole ``text`` under its ``lang``.
 
@@ -167,6 +176,7 @@ def train_language_model(examples: DataFrame) -> LanguageModel:
     return LanguageModel.from_counts(languages, counts)
 
 
+@with_unique_columns
 def identify_languages(
     documents: DataFrame, model: LanguageModel, switch_penalty: float = SWITCH_PENALTY
 ) -> DataFrame:

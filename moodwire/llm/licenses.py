@@ -13,7 +13,14 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodwire.llm.corpus import let, read_documents, unpack_row, whole_row, whole_text
+from moodwire.llm.corpus import (
+    let,
+    read_documents,
+    unpack_row,
+    whole_row,
+    whole_text,
+    with_unique_columns,
+)
 from moodwire.llm.license_rules import RULES, LicenseRule
 from moodwire.operators.columns import with_costly_column
 
@@ -93,6 +100,7 @@ def _detections(plain: Column, rules: Column) -> Column:
     return let(F.sort_array(F.flatten(per_rule)), resolve)
 
 
+@with_unique_columns
 def detect_licenses(documents: DataFrame, rules: Sequence[LicenseRule] = RULES) -> DataFrame:
     """Add ``n_words`` and the ``detections`` in every row's text, in their order there.
 

@@ -11,7 +11,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodwire import settings
-from moodwire.llm.corpus import doc_id, read_documents, unpack_row, whole_row, whole_text
+from moodwire.llm.corpus import (
+    doc_id,
+    read_documents,
+    unpack_row,
+    whole_row,
+    whole_text,
+    with_unique_columns,
+)
 from moodwire.operators.columns import with_costly_column
 from moodwire.operators.lookups import look_up
 from moodwire.workspace import checkpointed
@@ -50,6 +57,7 @@ def poisson_quantile(uniform: Column, mean: Column) -> Column:
     return add_up_to(uniform * add_up_to(F.lit(float("inf")))["total"])["count"]
 
 
+@with_unique_columns
 def source_rates(
     documents: DataFrame,
     weights: Weights | None = None,
@@ -103,6 +111,7 @@ def _replicate(documents: DataFrame, rates: DataFrame, seed: int) -> DataFrame:
     return copies.repartitionById(partitions, key_range).sortWithinPartitions("shuffle_key")
 
 
+@with_unique_columns
 def replicate(documents: DataFrame, rates: DataFrame, seed: int = 0) -> DataFrame:
     """One row per copy in the mix, in the global random order of ``shuffle_key``.
 
@@ -117,6 +126,7 @@ def replicate(documents: DataFrame, rates: DataFrame, seed: int = 0) -> DataFram
     return unpack_row(mixed, "rate", "n_copies", "copy_no", "shuffle_key")
 
 
+@with_unique_columns
 def mix_sources(documents: DataFrame, rates: DataFrame, seed: int = 0) -> DataFrame:
     """The rows of ``replicate``, in its order, with their columns as they were."""
     return unpack_row(_replicate(documents, rates, seed))

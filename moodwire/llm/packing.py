@@ -20,7 +20,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from moodwire.llm.arrays import text_slices
-from moodwire.llm.corpus import decodable_text, doc_id, map_texts, read_documents, share
+from moodwire.llm.corpus import (
+    decodable_text,
+    doc_id,
+    map_texts,
+    read_documents,
+    share,
+    with_unique_columns,
+)
 from moodwire.llm.tokens import TextEncoder, WordEncoder
 from moodwire.settings import MIB
 
@@ -103,6 +110,7 @@ class HarmonicPacker:
         return {"length_class": length_class, "n_tokens": size, "ids": ids, "pieces": placed}
 
 
+@with_unique_columns
 def pack_sequences(
     documents: DataFrame,
     encoder: TextEncoder,

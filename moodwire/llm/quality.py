@@ -19,6 +19,7 @@ from moodwire.llm.corpus import (
     unpack_row,
     whole_row,
     whole_text,
+    with_unique_columns,
 )
 from moodwire.llm.decision_list import Rule, first_match, learn_rules
 from moodwire.operators.columns import with_costly_column
@@ -115,6 +116,7 @@ def _statistics() -> dict[str, Column]:
     }
 
 
+@with_unique_columns
 def learn_quality_rules(
     documents: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES
 ) -> list[Rule]:
@@ -150,6 +152,7 @@ def _judge(documents: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     return with_costly_column(judged, "kept", ~F.col("base_failed") & F.isnull("failed_rule"))
 
 
+@with_unique_columns
 def judge_quality(documents: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Add counts and a verdict to every row. Words are runs of anything but ASCII white space.
 
@@ -165,6 +168,7 @@ def judge_quality(documents: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     return unpack_row(_judge(documents, rules), *_COUNTS, "base_failed", "kept", "failed_rule")
 
 
+@with_unique_columns
 def drop_low_quality(documents: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """The rows that ``judge_quality`` keeps, with their columns as they were."""
     return unpack_row(_judge(documents, rules).filter("kept"))

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodwire.llm.corpus import doc_id, read_documents, whole_text
+from moodwire.llm.corpus import doc_id, read_documents, whole_text, with_unique_columns
 from moodwire.workspace import job_home
 
 TABLE_SIZE = 65_537
@@ -48,6 +48,7 @@ def lookup_table(shards: Iterable[int], size: int = TABLE_SIZE) -> list[int]:
     return [claimed[slot] for slot in range(size)]
 
 
+@with_unique_columns
 def assign_shards(
     documents: DataFrame, shards: Iterable[int], table_size: int = TABLE_SIZE
 ) -> DataFrame:

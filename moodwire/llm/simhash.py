@@ -23,6 +23,7 @@ from moodwire.llm.corpus import (
     unpack_row,
     whole_row,
     whole_text,
+    with_unique_columns,
 )
 from moodwire.llm.pigeonhole import bit_matrix, plan_search, search_links
 from moodwire.operators.columns import join_null_safe
@@ -98,6 +99,7 @@ def _grouped(documents: DataFrame, shingle_words: int, max_distance: int) -> Dat
     return look_up(rows, checkpointed(led), "fingerprint", F.col("doc_id"))
 
 
+@with_unique_columns
 def near_duplicate_components(
     documents: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
@@ -118,6 +120,7 @@ def near_duplicate_components(
     )
 
 
+@with_unique_columns
 def drop_near_duplicates(
     documents: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:

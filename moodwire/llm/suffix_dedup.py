@@ -25,7 +25,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from moodwire import settings
 from moodwire.llm.anchors import MAX_BYTES, AnchorRule
 from moodwire.llm.arrays import text_slices
-from moodwire.llm.corpus import doc_id, map_texts, read_documents, whole_text
+from moodwire.llm.corpus import doc_id, map_texts, read_documents, whole_text, with_unique_columns
 from moodwire.llm.suffix_sort import MESSAGE, SPAN, TEXT_KEY, MergeNetwork, anchored_suffixes
 from moodwire.operators.sizing import broadcast_if_small
 from moodwire.workspace import checkpointed
@@ -114,6 +114,7 @@ def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.drop_columns("text").append_column("text", pa.array(kept, pa.binary()))
 
 
+@with_unique_columns
 def remove_repeated_passages(
     documents: DataFrame, width: int = WIDTH, crowd_size: int = 8192, max_fan: int = 1024
 ) -> DataFrame:

@@ -26,6 +26,7 @@ from moodwire.llm.corpus import (
     map_texts,
     read_documents,
     read_labels,
+    with_unique_columns,
 )
 from moodwire.llm.letters import Words, slots
 from moodwire.operators.ragged import Ragged
@@ -187,6 +188,7 @@ def _select_vocabulary(examples: DataFrame, size: int) -> Vocabulary:
     return Vocabulary(np.sort(chosen.view(np.uint64)))
 
 
+@with_unique_columns
 def train_toxicity_model(
     confirmed: DataFrame,
     unlabelled: DataFrame,
@@ -226,6 +228,7 @@ def train_toxicity_model(
     return ToxicityModel(vocabulary, weights, usual)
 
 
+@with_unique_columns
 def score_toxicity(
     documents: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD
 ) -> DataFrame:
