@@ -92,10 +92,8 @@ def source_rates(
 def _replicate(documents: DataFrame, rates: DataFrame, seed: int) -> DataFrame:
     # The prefix keeps the null source apart from all others while letting it match itself.
     source_key = F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit(""))
-    identity = F.coalesce(doc_id(), F.xxhash64(whole_text()))
-    rows = documents.select(
-        whole_row(), source_key.alias("key"), F.xxhash64(F.lit(seed), identity).alias("draw")
-    )
+    draw = F.xxhash64(F.lit(seed), doc_id(), whole_text())
+    rows = documents.select(whole_row(), source_key.alias("key"), draw.alias("draw"))
     rated = look_up(rows, rates.select(source_key.alias("key"), "rate"), "key", F.col("draw"))
     uniform = (F.shiftrightunsigned("draw", 64 - _UNIFORM_BITS) + 0.5) / (1 << _UNIFORM_BITS)
     count = poisson_quantile(uniform, F.coalesce("rate", F.lit(0.0)))
@@ -117,10 +115,10 @@ def replicate(documents: DataFrame, rates: DataFrame, seed: int = 0) -> DataFram
 
     ``rates`` has one row per ``source`` with its ``rate``. Each row gets that rate, its
     ``n_copies`` and a ``copy_no`` from 0. Documents that draw no copy, or whose source has no
-    rate, are left out. The draw depends on the seed and the id, or on the whole text (null as
-    empty) where the id is null, so repeated rows draw alike. The null source is a source like any
-    other. Input columns of the four names are replaced, and others pass through. No rows give no
-    rows.
+    rate, are left out. The draw depends on the seed, the id (if any) and the whole text (null as
+    empty). Rows that share only their id or only their text therefore draw apart and spread over
+    all tasks, while repeated rows draw alike. The null source is a source like any other. Input
+    columns of the four names are replaced, and others pass through. No rows give no rows.
     """
     mixed = _replicate(documents, rates, seed)
     return unpack_row(mixed, "rate", "n_copies", "copy_no", "shuffle_key")
