@@ -82,27 +82,30 @@ def test_of_columns_that_share_a_name_the_first_is_read(operator, documents, und
     assert_same_rows(result, (row | passed for row in undisturbed.to_pylist()))
 
 
-@pytest.fixture
-def losing_shuffle_files(spark):
-    """Spark forgets all shuffle output again and again, as it does that of a lost executor.
+@pytest.mark.slow
+def test_lost_shuffle_files_change_no_row(spark, operator, documents, undisturbed):
+    """Spark forgets all shuffle output, as it does that of a lost executor.
 
-    The pauses double, so that every stage gets through within the attempts that Spark allows it.
+    That happens up to three times while the operator runs, which is within the attempts that a
+    stage is allowed, and once more before its result is read again.
     """
     environment, finished = spark._jsc.sc().env(), Event()
 
     def lose():
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+
+    def lose_now_and_then():
         for pause in (0.3, 0.6, 1.2):
-            if finished.wait(pause):
-                return
-            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+            if not finished.wait(pause):
+                lose()
 
-    losses = Thread(target=lose)
+    losses = Thread(target=lose_now_and_then)
     losses.start()
-    yield
-    finished.set()
-    losses.join()
-
-
-@pytest.mark.slow
-def test_lost_shuffle_files_change_no_row(operator, documents, undisturbed, losing_shuffle_files):
-    assert_same_rows(operator(documents), undisturbed)
+    try:
+        result = operator(documents)
+        assert_same_rows(result, undisturbed)
+    finally:
+        finished.set()
+        losses.join()
+    lose()
+    assert_same_rows(result, undisturbed)
