@@ -36,7 +36,6 @@ from moodwire.workspace import checkpointed
 
 THRESHOLD = 0.3
 MAX_EXAMPLES = 10_000
-MAX_FEATURES = 2048
 
 _STEM_LENGTHS = (4, 5, 6, 7, 8)
 _MOST_REPEATS = 4
@@ -140,10 +139,15 @@ def _fit(
     return weights
 
 
+def _lot() -> Column:
+    """A hash of the text alone, which all its copies therefore share."""
+    return F.xxhash64(decodable_text()).alias("lot")
+
+
 def _sample(documents: DataFrame, size: int) -> DataFrame:
-    """The texts of the ``size`` rows with the least hashes, and of any repeats of those rows."""
-    texts = documents.select(F.xxhash64(doc_id(), "text").alias("lot"), decodable_text())
-    lots = texts.select("lot").orderBy("lot").limit(size).collect()
+    """The ``size`` distinct texts with the least hashes, and any copies of them."""
+    texts = documents.select(_lot(), decodable_text())
+    lots = texts.select("lot").distinct().orderBy("lot").limit(size).collect()
     return texts.filter(F.col("lot") <= lots[-1].lot) if lots else texts
 
 
@@ -162,8 +166,8 @@ def _count_holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield pa.record_batch({"feature": features, "positive": positive, "unlabelled": unlabelled})
 
 
-def _select_vocabulary(examples: DataFrame, size: int) -> Vocabulary:
-    """The words and stems that are most surely commoner in positive than in unlabelled texts."""
+def _select_vocabulary(examples: DataFrame) -> Vocabulary:
+    """Every word and stem that is surely commoner in positive than in unlabelled texts."""
     counts = map_texts(
         examples, _count_holders, "feature bigint, positive bigint, unlabelled bigint"
     )
@@ -177,14 +181,12 @@ def _select_vocabulary(examples: DataFrame, size: int) -> Vocabulary:
         return 2 * seen * F.log(F.greatest(seen, F.lit(1)) / expected)
 
     evidence = surprise(positive, share) + surprise(unlabelled, 1 - share)
-    best = (
+    telling = (
         counts.groupBy("feature")
         .agg(F.when(positive > share * (positive + unlabelled), evidence).alias("evidence"))
         .filter(F.col("evidence") >= _MIN_EVIDENCE)
-        .orderBy(F.desc("evidence"), "feature")
-        .limit(size)
     )
-    chosen = np.array([row.feature for row in best.collect()], np.int64)
+    chosen = telling.select("feature").toArrow()["feature"].to_numpy()
     return Vocabulary(np.sort(chosen.view(np.uint64)))
 
 
@@ -194,12 +196,12 @@ def train_toxicity_model(
     unlabelled: DataFrame,
     prior: float,
     max_examples: int = MAX_EXAMPLES,
-    max_features: int = MAX_FEATURES,
 ) -> ToxicityModel:
     """Learn from ``confirmed`` toxic texts and ``unlabelled`` ones, of which ``prior`` are toxic.
 
-    At most ``max_examples`` whole texts of each kind are used, picked by hash. Spark counts their
-    words and selects up to ``max_features``; only which of these each example holds is collected.
+    Copies of a text count once, so ``prior`` is a share of the distinct texts. At most
+    ``max_examples`` whole texts of each kind are used, picked by hash. Spark counts their words and
+    selects all that tell the kinds apart; only which of these each example holds is collected.
     Without examples of both kinds, the model gives every text the prior.
     """
     if not 0 < prior < 1:
@@ -210,7 +212,7 @@ def train_toxicity_model(
         .unionByName(_sample(unlabelled, max_examples).withColumn("is_positive", F.lit(False)))
         .distinct()
     )
-    vocabulary = _select_vocabulary(examples, max_features)
+    vocabulary = _select_vocabulary(examples)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, _CACHED_BYTES):
@@ -248,19 +250,26 @@ def score_toxicity(
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
+def _toxic_share(documents: DataFrame, labels: DataFrame) -> float:
+    """The share of the distinct labelled texts that some label calls toxic, never quite 0 or 1."""
+    verdicts = labels.select("doc_id", (F.col("toxic") == 1).alias("is_toxic")).dropna().distinct()
+    labelled = documents.select("doc_id", _lot()).join(verdicts, "doc_id")
+    texts = labelled.groupBy("lot").agg(F.bool_or("is_toxic").alias("is_toxic"))
+    toxic, judged = texts.agg(F.count_if("is_toxic"), F.count("*")).first()
+    return (toxic + 0.1) / (judged + 1)
+
+
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score all documents by a model learned from the three quarters that are not ``held_out``.
 
-    Labels name the confirmed toxic documents, and their toxic share serves as the prior. No
-    document is ever presented to the learner as known to be clean.
+    Labels name the confirmed toxic documents, and the toxic share of the distinct labelled texts
+    serves as the prior. No document is ever presented to the learner as known to be clean.
     """
     documents, held_out = read_documents(spark, data_dir), in_fold(4, 2)
     training, labels = documents.filter(~held_out), read_labels(spark, data_dir).filter(~held_out)
-    is_toxic = F.col("toxic") == 1
-    toxic, judged = labels.agg(F.count_if(is_toxic), F.count("toxic")).first()
-    flagged = broadcast_if_small(labels.filter(is_toxic).select("doc_id"))
+    flagged = broadcast_if_small(labels.filter(F.col("toxic") == 1).select("doc_id"))
     confirmed = training.join(flagged, "doc_id", "left_semi")
-    model = train_toxicity_model(confirmed, training, prior=(toxic + 0.1) / (judged + 1))
+    model = train_toxicity_model(confirmed, training, prior=_toxic_share(training, labels))
     return score_toxicity(documents, model).select(
         "doc_id", held_out.alias("held_out"), "score", "predicted"
     )

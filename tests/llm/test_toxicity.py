@@ -9,6 +9,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from moodwire.llm.letters import Words
 from moodwire.llm.toxicity import (
     risk_gradient,
     score_toxicity,
@@ -27,6 +28,11 @@ def made_up_text(random, is_toxic):
     return " ".join(words)
 
 
+def long_toxic_text(random):
+    """A made-up toxic text with 2,000 further words, in syllables that no other text has."""
+    return f"{prose(random, 2000, 'cha fen gor hup jal pry quo sto wix zem')} Grawlba Grawlde"
+
+
 def test_held_out_toxic_documents_are_caught_and_clean_ones_left(spark, large):
     truth = {row["doc_id"]: row["toxic"] for row in large.rows("labels")}
     rows = rows_of(toxicity_scores(spark, large.path))
@@ -59,6 +65,49 @@ def test_toxic_texts_among_the_unlabelled_are_not_learned_as_clean(spark):
     assert model.score([at_the_very_end, ""]).round().tolist() == [1, 0]
 
 
+def test_a_long_toxic_text_in_a_third_of_the_rows_counts_once(spark, tmp_path):
+    random = Random(0)
+    others = [(made_up_text(random, no % 8 == 0), no % 8 == 0) for no in range(800)]
+    copied = (long_toxic_text(random), True)
+
+    def scored(copies):
+        texts, toxic = zip(copied, *others, *[copied] * copies)
+        folder, ids = tmp_path / str(copies), range(len(texts))
+        folder.mkdir()
+        pq.write_table(pa.table({"doc_id": ids, "text": texts}), folder / "documents.parquet")
+        labels = pa.table({"doc_id": ids, "toxic": np.array(toxic, np.int32)})
+        pq.write_table(labels, folder / "labels.parquet")
+        return toxicity_scores(spark, str(folder)).toArrow().sort_by("doc_id"), np.array(toxic)
+
+    crowded, toxic = scored(copies=400)
+    held_out = crowded["held_out"].to_numpy()
+    assert (crowded["predicted"].to_numpy() == toxic)[held_out].all()
+    alone, _ = scored(copies=0)
+    np.testing.assert_allclose(crowded["score"][: len(alone)], alone["score"])
+
+
+def test_any_number_of_telling_words_is_kept(spark):
+    random = Random(0)
+    shared = long_toxic_text(random)
+    confirmed = corpus(spark, numbered(f"{shared} {made_up_text(random, True)}" for _ in range(10)))
+    unlabelled = corpus(spark, numbered(made_up_text(random, False) for _ in range(100)))
+    vocabulary = train_toxicity_model(confirmed, unlabelled, prior=0.1).vocabulary
+    _, expected = Words.of([shared]).hashes(stem_lengths=range(4, 9))
+    assert len(set(expected)) > 2500 and np.isin(expected, vocabulary.hashes).all()
+
+
+def test_copies_take_one_place_in_the_sample(spark):
+    random = Random(0)
+    texts = [made_up_text(random, no % 3 == 0) for no in range(150)]
+
+    def scores(copies):
+        confirmed = corpus(spark, numbered(texts[::3] * copies))
+        unlabelled = corpus(spark, numbered(texts * copies))
+        return train_toxicity_model(confirmed, unlabelled, 1 / 3, max_examples=40).score(texts)
+
+    np.testing.assert_allclose(scores(copies=5), scores(copies=1))
+
+
 def test_every_row_gets_a_probability(sample):
     documents = sample.documents
     model = train_toxicity_model(documents.filter("doc_id < 12"), documents, prior=0.2)
