@@ -30,7 +30,7 @@ from moodwire.llm.corpus import (
 )
 from moodwire.llm.letters import Words, slots
 from moodwire.operators.ragged import Ragged
-from moodwire.operators.sizing import broadcast_if_small
+from moodwire.operators.sizing import broadcast_if_small, fits_broadcast
 from moodwire.settings import MIB
 from moodwire.workspace import checkpointed
 
@@ -144,11 +144,30 @@ def _lot() -> Column:
     return F.xxhash64(decodable_text()).alias("lot")
 
 
-def _sample(documents: DataFrame, size: int) -> DataFrame:
-    """The ``size`` distinct texts with the least hashes, and any copies of them."""
-    texts = documents.select(_lot(), decodable_text())
-    lots = texts.select("lot").distinct().orderBy("lot").limit(size).collect()
-    return texts.filter(F.col("lot") <= lots[-1].lot) if lots else texts
+@dataclass(frozen=True)
+class _Texts:
+    """The ``rows`` of one kind, positive or unlabelled, and how many of them have each lot."""
+
+    rows: DataFrame
+    lots: DataFrame
+
+    @classmethod
+    def of(cls, documents: DataFrame, is_positive: bool) -> "_Texts":
+        rows = documents.select(_lot(), decodable_text(), F.lit(is_positive).alias("is_positive"))
+        return cls(rows, checkpointed(rows.groupBy("lot").count()))
+
+    def distinct(self) -> DataFrame:
+        """Every text once. Only copied texts are shuffled, if their lots fit a broadcast."""
+        copied = self.lots.filter(F.col("count") > 1).select("lot")
+        if not fits_broadcast(copied):
+            return self.rows.distinct()
+        lone, copies = (self.rows.join(F.broadcast(copied), "lot", how) for how in ("anti", "semi"))
+        return lone.unionByName(copies.distinct())
+
+    def sample(self, size: int) -> DataFrame:
+        """The ``size`` distinct texts with the least lots."""
+        lots = self.lots.orderBy("lot").limit(size).collect()
+        return (self.rows.filter(F.col("lot") <= lots[-1].lot) if lots else self.rows).distinct()
 
 
 def _count_holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -166,14 +185,14 @@ def _count_holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield pa.record_batch({"feature": features, "positive": positive, "unlabelled": unlabelled})
 
 
-def _select_vocabulary(examples: DataFrame) -> Vocabulary:
-    """Every word and stem that is surely commoner in positive than in unlabelled texts."""
-    counts = map_texts(
-        examples, _count_holders, "feature bigint, positive bigint, unlabelled bigint"
-    )
-    share = examples.agg(F.avg(F.col("is_positive").cast("int"))).first()[0]
-    if not share or share == 1:
+def _select_vocabulary(positives: _Texts, others: _Texts) -> Vocabulary:
+    """Every word and stem that is surely commoner in all positive than in all unlabelled texts."""
+    sizes = positives.lots.count(), others.lots.count()
+    if not all(sizes):
         return Vocabulary(np.zeros(0, np.uint64))
+    share = sizes[0] / sum(sizes)
+    texts = positives.distinct().unionByName(others.distinct())
+    counts = map_texts(texts, _count_holders, "feature bigint, positive bigint, unlabelled bigint")
     positive, unlabelled = F.sum("positive"), F.sum("unlabelled")
 
     def surprise(seen: Column, expected_share: float) -> Column:
@@ -199,20 +218,16 @@ def train_toxicity_model(
 ) -> ToxicityModel:
     """Learn from ``confirmed`` toxic texts and ``unlabelled`` ones, of which ``prior`` are toxic.
 
-    Copies of a text count once, so ``prior`` is a share of the distinct texts. At most
-    ``max_examples`` whole texts of each kind are used, picked by hash. Spark counts their words and
-    selects all that tell the kinds apart; only which of these each example holds is collected.
-    Without examples of both kinds, the model gives every text the prior.
+    Copies of a text count once, so ``prior`` is a share of the distinct texts. Spark counts the
+    words of all texts and selects all that tell the kinds apart. Their weights are fitted on at
+    most ``max_examples`` whole texts of each kind, picked by hash; only which of the words each of
+    these holds is collected. Without examples of both kinds, the model gives every text the prior.
     """
     if not 0 < prior < 1:
         raise ValueError("prior must lie strictly between 0 and 1")
-    examples = checkpointed(
-        _sample(confirmed, max_examples)
-        .withColumn("is_positive", F.lit(True))
-        .unionByName(_sample(unlabelled, max_examples).withColumn("is_positive", F.lit(False)))
-        .distinct()
-    )
-    vocabulary = _select_vocabulary(examples)
+    positives, others = _Texts.of(confirmed, True), _Texts.of(unlabelled, False)
+    vocabulary = _select_vocabulary(positives, others)
+    examples = positives.sample(max_examples).unionByName(others.sample(max_examples))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, _CACHED_BYTES):

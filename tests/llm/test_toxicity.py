@@ -108,6 +108,28 @@ def test_copies_take_one_place_in_the_sample(spark):
     np.testing.assert_allclose(scores(copies=5), scores(copies=1))
 
 
+@pytest.mark.parametrize("is_huge", [False, True], ids=["broadcast", "shuffled"])
+def test_words_are_selected_by_their_counts_in_all_distinct_texts(spark, request, is_huge):
+    if is_huge:
+        request.getfixturevalue("as_if_huge")
+    random = Random(0)
+    texts = [made_up_text(random, no % 5 == 0) for no in range(600)]
+    toxic = texts[::5]
+    in_toxic, in_all = (
+        Counter(word for text in own for word in set(Words.of([text]).hashes(range(4, 9))[1]))
+        for own in (toxic, texts)
+    )
+
+    def is_telling(word):
+        seen, sizes = np.array([in_toxic[word], in_all[word]]), np.array([len(toxic), len(texts)])
+        expected = seen.sum() * sizes / sizes.sum()
+        return seen[0] > expected[0] and 2 * seen @ np.log(seen / expected) >= 10
+
+    confirmed, unlabelled = (corpus(spark, numbered(own + own[:30] * 4)) for own in (toxic, texts))
+    model = train_toxicity_model(confirmed, unlabelled, prior=0.2, max_examples=20)
+    assert model.vocabulary.hashes.tolist() == sorted(filter(is_telling, in_toxic)) != []
+
+
 def test_every_row_gets_a_probability(sample):
     documents = sample.documents
     model = train_toxicity_model(documents.filter("doc_id < 12"), documents, prior=0.2)
