@@ -100,17 +100,20 @@ def _margins(weights: np.ndarray, held: Ragged, excess_length: np.ndarray) -> np
     return of_words + weights[-2] * excess_length + weights[-1]
 
 
-def risk_gradient(margins: np.ndarray, is_positive: np.ndarray, prior: float) -> np.ndarray:
+def risk_gradient(
+    margins: np.ndarray, is_positive: np.ndarray, prior: float, group: np.ndarray | int = 0
+) -> np.ndarray:
     """Per example, the slope of the non-negative risk with the logistic loss.
 
     The loss on clean text is held at zero or above on each side of the decision boundary apart.
-    Otherwise overfitting the toxic side would pay for raising every clean text's score.
+    Otherwise overfitting the toxic side would pay for raising every clean text's score. On the
+    toxic side it is held so in each ``group`` apart, so that none can hide another's false alarms.
     """
     as_toxic = is_positive * prior / is_positive.sum()
     as_clean = ~is_positive / (~is_positive).sum() - as_toxic
-    side, probability = (margins > 0).astype(int), _sigmoid(margins)
-    clean_risk = np.bincount(side, as_clean * np.logaddexp(0, margins))
-    return as_toxic * (probability - 1) + (clean_risk[side] > 0) * as_clean * probability
+    part, probability = (margins > 0) * (1 + group), _sigmoid(margins)
+    clean_risk = np.bincount(part, as_clean * np.logaddexp(0, margins))
+    return as_toxic * (probability - 1) + (clean_risk[part] > 0) * as_clean * probability
 
 
 def _fit(
@@ -119,16 +122,19 @@ def _fit(
     """Minimise the non-negative risk by Adam.
 
     Words can only add to a score, and a penalty on their sum leaves out those that add little.
-    Length can only lower it, to make up for the chance hits in a long text.
+    Length can only lower it, to make up for the chance hits in a long text. Texts are grouped by
+    the order of magnitude of their hits, since near copies of a long confirmed text have thousands,
+    and their loss would outweigh that of all other texts.
     """
     weights = np.zeros(features + 2)
     weights[-1] = np.log(prior / (1 - prior))
     if is_positive.all() or not is_positive.any():
         return weights
     penalty = _WEIGHT_PENALTY * prior / is_positive.sum()
+    group = np.log10(1 + held.lengths).astype(int)
     mean, square = np.zeros_like(weights), np.zeros_like(weights)
     for step in range(1, _STEPS + 1):
-        slope = risk_gradient(_margins(weights, held, excess_length), is_positive, prior)
+        slope = risk_gradient(_margins(weights, held, excess_length), is_positive, prior, group)
         of_words = held.totals_per_id(slope[:, None], features)[:, 0] + penalty
         gradient = np.append(of_words, [slope @ excess_length, slope.sum()])
         mean += (1 - _MEAN_DECAY) * (gradient - mean)

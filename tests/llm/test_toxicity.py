@@ -86,6 +86,16 @@ def test_a_long_toxic_text_in_a_third_of_the_rows_counts_once(spark, tmp_path):
     np.testing.assert_allclose(crowded["score"][: len(alone)], alone["score"])
 
 
+def test_confirmed_near_copies_do_not_make_their_ordinary_words_toxic(spark):
+    random = Random(0)
+    texts = [made_up_text(random, no % 5 == 0) for no in range(500)]
+    shared = f"{prose(random, 2000)} Grawlba Grawlde"
+    near_copies = [f"{shared} {prose(random, 3)}" for _ in range(50)]
+    confirmed = corpus(spark, numbered(texts[::10] + near_copies))
+    model = train_toxicity_model(confirmed, corpus(spark, numbered(texts + near_copies)), 1 / 3)
+    assert np.mean((model.score(texts) >= 0.3) == (np.arange(500) % 5 == 0)) > 0.98
+
+
 def test_any_number_of_telling_words_is_kept(spark):
     random = Random(0)
     shared = long_toxic_text(random)
