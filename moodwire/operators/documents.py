@@ -1,8 +1,9 @@
-"""Run a Python parser over a column of documents, one Arrow batch at a time."""
+"""Run a Python parser over a column of documents, about a megabyte of them at a time."""
 
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
@@ -10,6 +11,20 @@ from pyspark.sql.types import DataType
 
 from moodwire.functions.text import or_empty
 from moodwire.schemas import record
+from moodwire.settings import MIB
+
+# As Python objects, what is parsed from a document takes several times the document's own size.
+_PIECE_BYTES = MIB
+
+
+def _pieces(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
+    """Slices of the batch, each ending with the document that fills it. No document is cut."""
+    start = held = 0
+    for end, size in enumerate(pc.binary_length(batch[column]).to_pylist(), start=1):
+        held += size
+        if held >= _PIECE_BYTES or end == batch.num_rows:
+            yield batch.slice(start, end - start)
+            start, held = end, 0
 
 
 def parse_documents(
@@ -27,8 +42,9 @@ def parse_documents(
 
     def parse_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            parsed = pa.array([parse(document.as_py()) for document in batch[column]], arrow_kind)
-            yield batch.drop_columns(column).append_column(into, parsed)
+            for piece in _pieces(batch, column):
+                parsed = pa.array([parse(text.as_py()) for text in piece[column]], arrow_kind)
+                yield piece.drop_columns(column).append_column(into, parsed)
 
     readable = rows.withColumn(column, F.make_valid_utf8(or_empty(column)))
     return readable.mapInArrow(parse_batches, record(rows.drop(column).schema, **{into: kind}))

@@ -24,10 +24,19 @@ _RECOMMENDED = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
-def _fill_in(spark: SparkSession) -> list[str]:
+# A stream's Python steps hold a whole Arrow batch as objects, and a reused worker keeps the memory
+# of its largest. The row limit also bounds the output that a stateful step gathers before sending.
+_FOR_STREAMS = {
+    _ARROW_BATCH_BYTES: str(2 * settings.MIB),
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "2000",
+}
+
+
+def _fill_in(spark: SparkSession, recommended: Mapping[str, str]) -> list[str]:
     """Apply the recommended settings that the session leaves unset, and return their keys."""
-    wanted = dict(_RECOMMENDED)
+    wanted = dict(recommended)
     if settings.is_local(spark):
         wanted["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     unset = [key for key in wanted if spark.conf.get(key, None) is None]
@@ -39,17 +48,22 @@ def _fill_in(spark: SparkSession) -> list[str]:
 @contextmanager
 def recommended_settings(spark: SparkSession) -> Iterator[None]:
     """Use the recommended settings in a block; streams started there keep them."""
-    filled = _fill_in(spark)
+    session_bytes = spark.conf.get(_ARROW_BATCH_BYTES, None)
+    filled = _fill_in(spark, _RECOMMENDED | _FOR_STREAMS)
+    # The corpus operators leave a larger byte limit in the session, which streams must not inherit.
+    spark.conf.set(_ARROW_BATCH_BYTES, _FOR_STREAMS[_ARROW_BATCH_BYTES])
     try:
         yield
     finally:
         for key in filled:
             spark.conf.unset(key)
+        if session_bytes is not None:
+            spark.conf.set(_ARROW_BATCH_BYTES, session_bytes)
 
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session with the recommended settings; any classic session will also do."""
     builder = SparkSession.builder.appName("moodwire").config(map=_AT_START | dict(conf or {}))
     spark = (builder.master(master) if master else builder).getOrCreate()
-    _fill_in(spark)
+    _fill_in(spark, _RECOMMENDED)
     return spark
