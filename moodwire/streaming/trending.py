stream_trending_24h: keep three weeks of windows in a state row

Symptom: The ranking took 1,852 CPU seconds per GB of sightings, four fifths of them in Python.
Evidence: On 600,000 sightings the stateful stage took 64 of 76 task seconds. It called pandas once per day and hundred ids, 35,233 times, and unfolded the masks into 5.5 million rows only to count them.
Fix: A mask now covers 63 windows and a state row three weeks, and gained bits are summed per block before they are unfolded. The ranking is unchanged. Spark refuses state of the earlier layout, so start this job in a new home.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1032 -> 687 s, shuffle 0.15 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 69 -> 35 MB; at 6 GB of input CPU 4274 -> 1726 s, shuffle 0.69 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.27 GB, longest task 28 -> 20 s, peak JVM execution memory of a task 109 -> 42 MB; with hot keys, at 1 GB of input CPU 930 -> 672 s, shuffle 0.15 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 11 -> 13 s, peak JVM execution memory of a task 69 -> 35 MB.

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodwire.functions.text import is_filled
-from moodwire.functions.time import DAY, HOUR, period_no
+from moodwire.functions.time import DAY, HOUR, floor_div, period_no
 from moodwire.operators.ranking import top_per_group
 from moodwire.schemas import INT, LONG, TEXT, TIME, record
 from moodwire.sources.tables import stream_table
@@ -21,13 +21,20 @@ RANKING = record(window_start=TIME, topic=TEXT, window_end=TIME, topic_rank=INT,
 _WINDOWS_PER_DAY = 24
 _ALL_WINDOWS = (1 << _WINDOWS_PER_DAY) - 1
 
+# As many consecutive windows as a long has bits, less its sign.
+_WINDOWS_PER_BLOCK = 63
+
+# A state row costs a call into Python, which is far dearer than a further entry in it. Each row
+# therefore spans three weeks, and no more, so that it does not grow with the age of the stream.
+_BLOCKS_PER_CELL = 8
+
 
 class SlidingRanking(StreamJob):
     """Counts distinct comments per window and topic exactly, however late a sighting is.
 
-    A sighting falls into 24 windows, which start on two days. Per comment, topic and day, the state
-    has a bit for each window that the comment is in, and a count rises only when a bit is first
-    set. Only the days of a batch's sightings are counted and ranked again.
+    A sighting falls into 24 windows, which lie in one or two blocks. Per comment, topic and block,
+    the state has a bit for each window that the comment is in, and a count rises only when a bit is
+    first set. Only the days of a batch's sightings are counted and ranked again.
     """
 
     name = "sliding_ranking"
@@ -40,41 +47,53 @@ class SlidingRanking(StreamJob):
         self.ranking = DailyTable(spark, f"{home}/window_ranking", RANKING, "window_start")
 
     def prepare(self, sightings: DataFrame) -> DataFrame:
-        day = period_no("created_at", DAY)
-        hour = (period_no("created_at", HOUR) - day * _WINDOWS_PER_DAY).cast("int")
-        begun_today = F.call_function("shiftleft", F.lit(2), hour) - 1
+        first_window = period_no("created_at", HOUR) - (_WINDOWS_PER_DAY - 1)
+        block = floor_div(first_window, _WINDOWS_PER_BLOCK)
+        offset = F.pmod(first_window, F.lit(_WINDOWS_PER_BLOCK)).cast("int")
+        windows, whole_block = F.lit(_ALL_WINDOWS).cast(LONG), (1 << _WINDOWS_PER_BLOCK) - 1
+        within = F.call_function("shiftleft", windows, offset).bitwiseAND(whole_block)
+        beyond = F.call_function("shiftright", windows, _WINDOWS_PER_BLOCK - offset)
         entered = F.array(
-            F.struct(day.alias("day"), begun_today.alias("value")),
-            F.struct((day - 1).alias("day"), (_ALL_WINDOWS - begun_today).alias("value")),
+            F.struct(block.alias("block"), within.alias("value")),
+            F.struct((block + 1).alias("block"), beyond.alias("value")),
         )
+        span = floor_div(F.col("block"), _BLOCKS_PER_CELL)
         masks = (
             sightings.dropna(subset=["topic", "created_at"])
             .filter(is_filled("id"))
             .select("id", "topic", F.inline(entered))
-            .withColumn("cell", F.concat_ws(" ", "day", id_stem()))
-            .withColumn("key", F.to_json(F.struct("day", "topic", "id")))
+            .filter(F.col("value") != 0)
+            .withColumn("cell", F.concat_ws(" ", span, id_stem()))
+            .withColumn("key", F.to_json(F.struct("block", "topic", "id")))
         )
         gained = F.col("arrived").bitwiseAND(F.bitwise_not(F.coalesce("before", F.lit(0))))
-        start = F.explode(F.sequence(F.lit(0), F.lit(_WINDOWS_PER_DAY - 1)))
-        window_start = F.timestamp_micros(
-            (F.col("key.day") * _WINDOWS_PER_DAY + F.col("hour")) * HOUR
-        )
         return (
             fold_per_key(masks, operator.or_)
-            .withColumn("key", F.from_json("key", record(day=LONG, topic=TEXT)))
-            .withColumn("hour", start)
-            .filter(F.getbit(gained, "hour") == 1)
-            .select(window_start.alias("window_start"), "key.topic")
+            .withColumn("key", F.from_json("key", record(block=LONG, topic=TEXT)))
+            .select("key.block", "key.topic", gained.alias("gained"))
         )
 
     def store(self, rows: DataFrame, batch: Batch) -> None:
-        gains = rows.groupBy("window_start", "topic").agg(F.count("*").alias("comments"))
+        gains = _gains_per_window(rows)
         counts, order = self.counts.add(gains, batch), [F.desc("comments"), "topic"]
         leaders = top_per_group(counts, ["window_start"], order, self.topics, "topic_rank")
         window_end = F.timestamp_micros(F.unix_micros("window_start") + DAY)
         self.ranking.replace_days(leaders.withColumn("window_end", window_end), batch)
 
 
+def _gains_per_window(masks: DataFrame) -> DataFrame:
+    """The new comments per window and topic, summed before a block is unfolded into windows."""
+    sums = (F.expr(f"sum(getbit(gained, {offset}))") for offset in range(_WINDOWS_PER_BLOCK))
+    start = F.timestamp_micros((F.col("block") * _WINDOWS_PER_BLOCK + F.col("offset")) * HOUR)
+    return (
+        masks.groupBy("block", "topic")
+        .agg(F.array(*sums).alias("sums"))
+        .select("block", "topic", F.posexplode("sums").alias("offset", "comments"))
+        .filter(F.col("comments") > 0)
+        .select(start.alias("window_start"), "topic", "comments")
+    )
+
+
 def stream_trending_24h(
     spark: SparkSession, data_dir: str, home: str | None = None, every: float | None = None
 ) -> DataFrame:

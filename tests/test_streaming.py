@@ -319,6 +319,38 @@ def test_a_small_batch_touches_only_its_own_state_and_days(
     assert 1 <= len({day.name for day in Path(home).glob(f"{totals}/*.1/day_no=*")}) <= 2
 
 
+def test_comments_seen_day_after_day_share_few_state_rows(spark, tmp_path, home):
+    sightings = [
+        {"id": str(500 + number), "topic": "a", "created_at": START + timedelta(days=day)}
+        for number in range(100)
+        for day in range(60)
+    ]
+    data = write_tables(tmp_path / "data", {"raw_comments": sightings})
+    job = SlidingRanking(spark, home)
+    query = job.start(stream_table(spark, data.path, "raw_comments"))
+    query.awaitTermination()
+    (state,) = query.lastProgress["stateOperators"]
+    assert 3 <= state["numRowsUpdated"] <= 4
+    assert_same_rows(job.ranking.read(), data.sql(spec_sql("stream_trending_24h")))
+
+
+def test_the_ranking_counts_repeated_late_and_odd_sightings_at_any_hour(spark, tmp_path, home):
+    def seen_each_hour(later):
+        return [
+            {"id": str(hour), "topic": topic, "created_at": start + timedelta(hours=hour + later)}
+            for topic, start in [("a", START), ("", START.replace(year=1969, month=12, day=20))]
+            for hour in range(530)
+        ]
+
+    usable = {"id": "x", "topic": "a", "created_at": START}
+    odd = [usable | {name: None} for name in usable] + [usable | {"id": ""}, usable, usable]
+    data = write_tables(tmp_path / "data", {})
+    for arriving in (seen_each_hour(50) + odd, seen_each_hour(0), seen_each_hour(10), odd):
+        data.add_file("raw_comments", arriving)
+        ranking = queries.stream_trending_24h(spark, data.path, home)
+        assert_same_rows(ranking, data.sql(spec_sql("stream_trending_24h")))
+
+
 def test_a_running_dashboard_moves_a_rewritten_comment(spark, tmp_path, home):
     data = write_tables(tmp_path / "data", {"master_log": [{"seq": 5, "id": "1", "topic": "a"}]})
     job = LiveDashboard(spark, home)
