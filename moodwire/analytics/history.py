@@ -61,18 +61,22 @@ def lifetimes(sightings: DataFrame) -> DataFrame:
 
 
 def versions(
-    log: DataFrame, first: Mapping[str, str] | None = None, last: Mapping[str, str] | None = None
+    log: DataFrame,
+    first: Mapping[str, str] | None = None,
+    last: Mapping[str, str] | None = None,
+    size: int | None = None,
 ) -> DataFrame:
     """One row per run of writes that left a comment's text, topic, score and label alone.
 
     A version holds from ``from_seq`` until just before ``to_seq``, which is null for the current
     one. Going back to earlier values starts a new version; repeated log rows count once. ``first``
     and ``last`` name further columns to take from the log at a version's first and last write.
+    ``size`` is the log's number of rows, if known, and spares the pass that counts them.
 
     With a hot id, the windows run on stored digests, and texts are joined back for versions only.
     """
     first, last = first or {}, last or {}
-    windows = KeyWindows(log, ["id"], F.col("seq"))
+    windows = KeyWindows(log, ["id"], F.col("seq"), size)
     content = F.struct(digest("user_comment"), "topic", "score", "sentiment").alias("content")
     ending = F.struct("seq", *last.values()).alias("ending")
     rows = log.select("seq", "id", "user_comment", content, ending, *first.values())

@@ -3,6 +3,7 @@
 Comments are first reduced to a row per day, so a window holds no more rows than there are days.
 """
 
+from collections.abc import Set
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
@@ -94,11 +95,13 @@ def momentum(sightings: DataFrame, span: int = DAY) -> DataFrame:
     )
 
 
-def daily_rankings(log: DataFrame) -> DataFrame:
+def daily_rankings(log: DataFrame, days: Set[int] | None = None) -> DataFrame:
     """The topic ranking at the end of every day on which the log has a row.
 
     Each write is added on its day and withdrawn on the day it is replaced. Running sums of these
     changes give every day's state, so the work does not multiply with the number of days.
+
+    If all of the log's ``days`` are known, counted from 1970, it is not read again to find them.
     """
     writes = log.filter(F.col("created_at").isNotNull()).withColumn("day", utc_day("created_at"))
     by_day = Window.partitionBy("id").orderBy("day")
@@ -122,7 +125,11 @@ def daily_rankings(log: DataFrame) -> DataFrame:
         *(F.sum(name).over(by_change).alias(name) for name in TALLY.names),
     )
 
-    calendar = writes.select("day").distinct().agg(F.sort_array(F.collect_list("day"))).scalar()
+    if days is None:
+        calendar = writes.select("day").distinct().agg(F.sort_array(F.collect_list("day"))).scalar()
+    else:
+        dates = [F.date_from_unix_date(F.lit(day)) for day in sorted(days)]
+        calendar = F.array(*dates).cast("array<date>")
     start = F.array_position("calendar", F.col("changed_on"))
     stop = F.coalesce(F.array_position("calendar", F.col("next_change")), F.size("calendar") + 1)
     held_on = F.slice("calendar", start.cast("int"), (stop - start).cast("int"))

@@ -26,14 +26,17 @@ class KeyWindows:
 
     The cuts are placed from a probe of ``rows``, as in a range partitioner. They decide how the
     work is shared out and have no bearing on the result. There are at most four per shuffle
-    partition, which bounds the summaries that are broadcast.
+    partition, which bounds the summaries that are broadcast. The rows are counted for the probe,
+    unless their number is given as ``size``.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], position: Column):
+    def __init__(
+        self, rows: DataFrame, keys: Sequence[str], position: Column, size: int | None = None
+    ):
         self._keys = list(keys)
         self._position = position
         self._key_hash = F.xxhash64(*keys)
-        self._cuts = self._place_cuts(rows)
+        self._cuts = self._place_cuts(rows, rows.count() if size is None else size)
 
     @property
     def has_hot_keys(self) -> bool:
@@ -126,10 +129,9 @@ class KeyWindows:
             .select(*self._keys, BLOCK, F.struct(*carried).alias("_carried"))
         )
 
-    def _place_cuts(self, rows: DataFrame) -> list[tuple[int, int]]:
+    def _place_cuts(self, rows: DataFrame, size: int) -> list[tuple[int, int]]:
         """The (key hash, position) at which each further block of a hot key starts, in order."""
         spark = rows.sparkSession
-        size = rows.count()
         if size <= settings.split_above_rows(spark):
             return []
         probes = settings.shuffle_partitions(spark) * _BLOCKS_PER_TASK * _PROBES_PER_BLOCK

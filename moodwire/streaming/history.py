@@ -3,6 +3,7 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from moodwire.analytics.audits import daily_defects
 from moodwire.analytics.history import VERSIONED, versions
@@ -15,6 +16,13 @@ from moodwire.streaming.ingest import collect_and_store
 from moodwire.workspace import job_home, run_together
 
 
+def _size_and_days(quality: DataFrame) -> tuple[int, set[int]]:
+    """A log's number of rows and its days, taken from its quality report and not from two scans."""
+    per_day = quality.select(F.unix_date("seen_day"), F.col("writes") + F.col("repeated_rows"))
+    rows_on = dict(per_day.collect())
+    return sum(rows_on.values()), rows_on.keys() - {None}
+
+
 def live_history(
     spark: SparkSession,
     data_dir: str,
@@ -29,11 +37,13 @@ def live_history(
     home = job_home(spark, home)
     collect_and_store(spark, data_dir, home, model, clock)
     log = read_master_history(spark, home)
-    periods = versions(log, first={"from_fetch_id": "fetch_id"}, last={"last_seen": "created_at"})
-    stored, *_ = run_together(
+    size, days = _size_and_days(save_table(daily_defects(log), home, "master_quality"))
+    periods = versions(
+        log, first={"from_fetch_id": "fetch_id"}, last={"last_seen": "created_at"}, size=size
+    )
+    stored, _ = run_together(
         spark,
         lambda: save_table(periods, home, "comment_versions"),
-        lambda: save_table(daily_rankings(log), home, "trending_history"),
-        lambda: save_table(daily_defects(log), home, "master_quality"),
+        lambda: save_table(daily_rankings(log, days), home, "trending_history"),
     )
     return stored.select("id", "version_no", "from_fetch_id", "last_seen", "writes", *VERSIONED)
