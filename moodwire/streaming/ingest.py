@@ -104,12 +104,12 @@ class Collector(TwoStoreJob):
     def store(self, rows: DataFrame, batch: Batch) -> None:
         is_page = F.col("fetch_id").isNotNull()
         with (
-            cached(parse_pages(rows)) as parsed,
-            cached(parse_polls(_of_polls(parsed, self.read_polls()))) as polls,
+            cached(parse_pages(rows), eager=False) as parsed,
+            cached(parse_polls(_of_polls(parsed, self.read_polls())), eager=False) as polls,
         ):
             pages = self._ready_pages(parsed.filter(is_page), polls, parsed.filter(~is_page), batch)
             comments = as_comments(harvest(listed_entries(polls), pages))
-            with cached(self.model.label(comments, "user_comment")) as writes:
+            with cached(self.model.label(comments, "user_comment"), eager=False) as writes:
                 self._write(writes, batch)
 
     def _ready_pages(
@@ -120,9 +120,9 @@ class Collector(TwoStoreJob):
         Which pages wait is stored before anything else, so that a repeated batch decides alike.
         """
         waiting = self.early_pages.read_batch(batch)
-        if waiting is None:
+        if waiting is None and _any_poll_missing(arrived, known_polls):
             unmatched = arrived.join(known_polls.select("poll_id"), "poll_id", "anti")
-            waiting = None if unmatched.isEmpty() else self.early_pages.append(unmatched, batch)
+            waiting = self.early_pages.append(unmatched, batch)
         if waiting is not None:
             arrived = arrived.join(waiting.select("fetch_id"), "fetch_id", "anti")
         if not self.early_pages.live_folders(before=batch):
@@ -131,19 +131,26 @@ class Collector(TwoStoreJob):
 
     def _write(self, writes: DataFrame, batch: Batch) -> None:
         logged = self.warehouse.master.with_versions(writes, batch, HARVEST_ORDER)
-
-        def write_latest() -> None:
-            with cached(latest_per_key(writes, ["id"], HARVEST_ORDER)) as latest:
-                self.write_both(latest, HARVEST_ORDER, batch)
-
-        run_together(
-            self.spark, write_latest, lambda: self.warehouse.collector_log.append(logged, batch)
-        )
+        # Finding the latest writes also fills the cache of all writes, before the log reads it.
+        with cached(latest_per_key(writes, ["id"], HARVEST_ORDER)) as latest:
+            run_together(
+                self.spark,
+                lambda: self.write_both(latest, HARVEST_ORDER, batch),
+                lambda: self.warehouse.collector_log.append(logged, batch),
+            )
         counts = writes.groupBy("article_url", "article_title").agg(F.count("*").alias("comments"))
         self.saved_counts.append(counts, batch)
         log.info("comments saved per article are in %s", self.saved_counts.path)
 
 
+def _any_poll_missing(pages: DataFrame, polls: DataFrame) -> bool:
+    """Whether a page names a poll that is not among ``polls``. Each task sends a poll's id once."""
+    named = pages.select("poll_id", F.lit(False).alias("is_saved"))
+    saved = polls.select("poll_id", F.lit(True).alias("is_saved"))
+    per_poll = named.unionByName(saved).groupBy("poll_id").agg(F.max("is_saved").alias("is_saved"))
+    return not per_poll.filter(~F.col("is_saved")).isEmpty()
+
+
 def _of_polls(wanted: DataFrame, stored: DataFrame) -> DataFrame:
     """The stored rows with a ``poll_id`` of ``wanted``; the range of those ids prunes the scan."""
     first, last, size = wanted.agg(F.min("poll_id"), F.max("poll_id"), F.count("*")).first()

@@ -48,11 +48,16 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Compute and cache ``rows`` for a block. Lineage is kept, so lost partitions are rebuilt."""
+def cached(rows: DataFrame, eager: bool = True) -> Iterator[DataFrame]:
+    """Compute and cache ``rows`` for a block. Lineage is kept, so lost partitions are rebuilt.
+
+    An ``eager`` cache is filled by a pass of its own, so that actions which start together do not
+    each compute it. That pass is needless if the block's first action runs alone and reads it all.
+    """
     rows.persist()
     try:
-        rows.count()
+        if eager:
+            rows.count()
         yield rows
     finally:
         rows.unpersist()

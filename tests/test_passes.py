@@ -1,10 +1,16 @@
 """Jobs go over their data no more often than they must. All pages and feeds are made up."""
 
 from datetime import timedelta
+from pathlib import Path
+from types import SimpleNamespace
+
+import pytest
+from pyspark.sql import functions as F
 
 from moodwire import queries
 from moodwire.sources.tables import read_master_history
 from moodwire.stores.batches import load_table
+from moodwire.streaming import ingest
 from tests.support.compare import assert_same_rows
 from tests.support.folders import write_tables
 from tests.support.odd_data import START
@@ -62,3 +68,43 @@ def test_the_stored_reports_cover_undated_repeated_and_outdated_writes(
     assert mentions == {0: 1, 1: 2, 3: 2, 5: 2, 9: 2}
     for name in ("trending_history", "master_quality"):
         assert_same_rows(load_table(spark, f"{home}/{name}"), getattr(queries, name)(spark, home))
+
+
+def test_the_collector_computes_each_step_once_and_counts_only_one(
+    spark, tmp_path, home, monkeypatch
+):
+    crawl = {"feed_polls": [poll(1)], "article_pages": [page(number, 1) for number in range(5)]}
+    data, computed, counted = write_tables(tmp_path / "data", crawl), {}, []
+
+    def watched(name, step):
+        def run(*arguments):
+            rows, computed[name] = counting_reads(step(*arguments))
+            return rows
+
+        return run
+
+    def recorded(rows, count=type(spark.range(0)).count):
+        counted.append(rows)
+        return count(rows)
+
+    label = watched("labels", lambda rows, _: rows.withColumn("sentiment", F.lit("neutral")))
+    monkeypatch.setattr(ingest, "parse_pages", watched("arrivals", ingest.parse_pages))
+    monkeypatch.setattr(ingest, "parse_polls", watched("polls", ingest.parse_polls))
+    monkeypatch.setattr(type(spark.range(0)), "count", recorded)
+    master = queries.collect_and_store(spark, data.path, home, SimpleNamespace(label=label))
+    assert len(master.collect()) == 5
+    rows_made = {name: rows.value for name, rows in computed.items()}
+    assert rows_made == {"arrivals": 6, "polls": 1, "labels": 5}
+    assert len(counted) == 1
+
+
+@pytest.mark.parametrize("poll_id, waits", [(1, False), (2, True), (None, True)])
+def test_only_a_page_without_a_saved_poll_waits(spark, tmp_path, home, poll_id, waits):
+    polls = [poll(1), poll(1), poll(None), poll(3) | {"feed_xml": None}, poll(4)]
+    pages = [page(1, 1), page(1, 1), page(2, 3), page(3, 1) | {"html": None}, page(4, poll_id)]
+    data = write_tables(tmp_path / "data", {"feed_polls": polls, "article_pages": pages})
+    master = queries.collect_and_store(spark, data.path, home)
+    assert sorted(row.id for row in master.collect()) == (["1"] if waits else ["1", "4"])
+    assert Path(home, "early_pages").exists() == waits
+    if waits:
+        assert [row.fetch_id for row in load_table(spark, f"{home}/early_pages").collect()] == [4]
